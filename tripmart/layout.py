@@ -64,3 +64,5 @@ CLOSED_DAYS = _gold("dia_fechado")
 COMPANY_DAYS = _gold("empresa_dia", "month")
 LINE_WINDOWS = _gold("linha_janela", "week")
 VEHICLE_STATUS = _gold("veiculo_situacao")
+
+TABLES = tuple(table for table in list(globals().values()) if isinstance(table, Table))

@@ -37,13 +37,7 @@ def cluster_lines(
 ) -> DataFrame:
     """Each line's k-means ``cluster``, and its ``distance`` from that cluster's mean profile."""
     profiles = materialize(hourly_profiles(trip_log, min_trips), "profiles")
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
-        assigned = k_means.fit(points).transform(points)
-
+    assigned = _assign(profiles, clusters, seed)
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     means = assigned.groupBy("cluster").agg(mean_profile.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
@@ -52,3 +46,15 @@ def cluster_lines(
     return assigned.join(F.broadcast(means), "cluster").select(
         "linha", "trips", "peak_hour", "cluster", distance.alias("distance")
     )
+
+
+def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    # Spark's k-means fails if it starts from fewer distinct centres than clusters.
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    k_means = KMeans(
+        k=clusters, seed=seed, initSteps=clusters + 1, maxIter=100, predictionCol="cluster"
+    )
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    return k_means.fit(points).transform(points)

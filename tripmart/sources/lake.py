@@ -27,6 +27,11 @@ class Lake:
     encoding: str = UTF_8
     retention: Retention = Retention()
 
+    def __post_init__(self) -> None:
+        # Catalog tables and file streams offer no way to escape these characters.
+        if StoragePath(self.spark, self.root).looks_like_glob:
+            raise ValueError(f"Spark would take this root for a glob pattern: {self.root}")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the cluster's shared working folder."""

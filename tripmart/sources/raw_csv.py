@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,25 @@ class CsvFolder:
         return lookup(rows, layouts, ["file_path"]).select("file_name", *values)
 
     def stream(self, columns: Sequence[str], **options: object) -> DataFrame:
-        """The data lines of files as they land, aligned by position, with their ``file_name``."""
+        """The data lines of files as they land, aligned by position, with their file's name and path.
+
+        Pass each micro-batch through :meth:`once_per_file`.
+        """
         reader = self.folder.spark.readStream.options(**self._options, **options)
-        rows = reader.schema(_text_schema(columns)).csv(f"{self.folder.pattern}/*{CSV_SUFFIX}")
-        return rows.select(self._file_name(F.col("_metadata.file_path")), *columns)
+        return self._with_file(reader.schema(_text_schema(columns)).csv(self._pattern))
+
+    def once_per_file(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """A micro-batch of ``stream(columns)`` in which no file has been read twice.
+
+        Spark 4.1 reads a whole micro-batch once more for every path in it that looks like a glob,
+        such as ``trips [1].csv``. If the folder has such a path, the batch's files are read anew.
+        """
+        paths = self.folder.glob(f"{{*{CSV_SUFFIX},*{CSV_SUFFIX}/*}}")
+        if not any(path.looks_like_glob for path in paths):
+            return batch
+        listed = batch.select("file_path").distinct().collect()
+        files = [StoragePath(self.folder.spark, unquote(row.file_path)).pattern for row in listed]
+        return self._with_file(self._scan(columns, files)).select(*batch.columns) if files else batch
 
     def _deliveries(self) -> list[StoragePath]:
         found = self.folder.glob(f"*{CSV_SUFFIX}")
@@ -108,13 +124,21 @@ class CsvFolder:
             "file_path", self._file_name(F.col("file_path")), positions.alias("positions")
         )
 
-    def _scan(self, columns: Sequence[str]) -> DataFrame:
+    def _scan(self, columns: Sequence[str], files: list[str] | None = None) -> DataFrame:
         reader = self.folder.spark.read.options(**self._options).schema(_text_schema(columns))
-        return reader.csv(f"{self.folder.pattern}/*{CSV_SUFFIX}")
+        return reader.csv(files or self._pattern)
+
+    def _with_file(self, rows: DataFrame) -> DataFrame:
+        file_path = F.col("_metadata.file_path")
+        return rows.select(self._file_name(file_path), file_path, "*")
 
     def _file_name(self, file_path: Column) -> Column:
         return path_below(self.folder, file_path)[0].alias("file_name")
 
+    @property
+    def _pattern(self) -> str:
+        return f"{self.folder.pattern}/*{CSV_SUFFIX}"
+
     @property
     def _options(self) -> dict[str, object]:
         return {"header": True, "sep": SEPARATOR, "escape": '"', "encoding": self.encoding}

@@ -42,6 +42,11 @@ class StoragePath:
         """The path for Spark's readers, which would take brackets or stars in it for a glob."""
         return _GLOB_SYNTAX.sub(r"\\\g<0>", self.uri)
 
+    @property
+    def looks_like_glob(self) -> bool:
+        """True if the path has characters that :attr:`pattern` must escape."""
+        return self.pattern != self.uri
+
     def qualified(self) -> StoragePath:
         """The absolute path, with its scheme."""
         return StoragePath(self.spark, self._file_system.makeQualified(self._path).toString())

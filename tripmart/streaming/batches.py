@@ -23,10 +23,10 @@ def land_trips(lake: Lake, trip_log: DataFrame) -> None:
 
 
 def arriving_trips(lake: Lake) -> DataFrame:
-    """The stream of trip-log rows in the Parquet files that land in the lake."""
+    """The stream of the rows that :func:`land_trips` delivers."""
     schema = ", ".join(f"{name} string" for name in trip.COLUMNS)
     reader = lake.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(lake.path(_LANDING).pattern)
+    return reader.parquet(lake.path(_LANDING).uri)
 
 
 def start(

@@ -24,11 +24,16 @@ RECORD_COLUMNS = ("empresa_operadora", "chegada", "total_usuarios", "ocorrencia"
 
 def ingest_csv(lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append each trip file of the raw zone, once, to a silver table that also names the file."""
-    lines = lake.raw(layout.TRIP_LOG).stream(trip.COLUMNS, maxBytesPerTrigger=batches.BATCH_BYTES)
-    trips = lines.select("file_name", *(field.column() for field in silver.TRIPS.fields))
-    table = lake.table(layout.LANDED_TRIPS)
-    table.create_if_absent(trips.schema)
-    return batches.start(lake, "csv_ingest", trips, table.append, interval)
+    raw, table = lake.raw(layout.TRIP_LOG), lake.table(layout.LANDED_TRIPS)
+    columns = [F.col("file_name"), *(field.column() for field in silver.TRIPS.fields)]
+
+    def store(landed: DataFrame, batch: str) -> None:
+        table.append(raw.once_per_file(landed, trip.COLUMNS).select(*columns), batch)
+
+    lines = raw.stream(trip.COLUMNS, maxBytesPerTrigger=batches.BATCH_BYTES)
+    table.create_if_absent(lines.select(*columns).schema)
+    needed = lines.select("file_name", "file_path", *silver.TRIPS.sources)
+    return batches.start(lake, "csv_ingest", needed, store, interval)
 
 
 def load_fact(lake: Lake, interval: str | None = None) -> StreamingQuery:
