@@ -13,6 +13,9 @@ from tripmart.sources.lake import Lake
 
 pytest.register_assert_rewrite("tests.support")
 
+# On tiny inputs the optimising compiler costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,8 +30,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.legacy.timeParserPolicy", "EXCEPTION")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "3g")
-        # On tiny inputs the optimising compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

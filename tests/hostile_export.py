@@ -18,9 +18,9 @@ from tripmart.functions import trip
 MONDAYS = [f"{day}/2025" for day in "07/07 14/07 21/07 28/07 04/08 11/08 18/08 25/08 01/09".split()]
 DAYS = [*MONDAYS, "31/07/2025", "01/08/2025", "31/08/2025", "02/09/2025", "29/02/2024"]
 ODD_DAYS = [
-    *(None, "", "31/02/2025", "1/2/2025", "2025-02-01", "01/01/0000", "07/07/2025\n", "\u0660\u0661/\u0660\u0661/\u0662\u0660\u0662\u0665"),
+    *(None, "", "31/02/2025", "1/2/2025", "2025-02-01", "01/01/0000", "07/07/2025\n"),
     *("31/12/1969", "10/10/1582", "05/03/0025", "01/01/2000", "31/12/2040", "01/01/2041"),
-    "04/11/2018",
+    *("04/11/2018", "\u0660\u0661/\u0660\u0661/\u0662\u0660\u0662\u0665"),
 ]
 CLOCKS = ["00:00", "00:30", "06:00", "06:30", "07:00", "07:30", "08:31", "09:31", "23:30", "23:59"]
 ODD_CLOCKS = [None, "24:10", "7:05", "07:05:00", "07:60", " 07:00"]
@@ -117,6 +117,7 @@ class _Generator(random.Random):
         def trips() -> list[str]:
             return self.csv_lines([self.trip() for _ in range(25)])
 
+        companies = self.csv_lines(self.entries(12))
         files = {
             (layout.TRIP_LOG, "0 blank.csv"): ["", "\t"],
             (layout.TRIP_LOG, "A [1].csv"): ["", f"{HEADER};Km. (Total)", *trips(), HEADER],
@@ -125,7 +126,7 @@ class _Generator(random.Random):
             (layout.TRIP_LOG, "only header.csv"): [HEADER],
             (layout.TRIP_LOG, "old.csv.bak"): [HEADER, *trips()],
             (layout.TRIP_LOG, "loud.CSV"): [HEADER, *trips()],
-            (layout.COMPANY_LIST, "a.csv"): ["Tipo de Dia;Descricao", *self.csv_lines(self.entries(12))],
+            (layout.COMPANY_LIST, "a.csv"): ["Tipo de Dia;Descricao", *companies],
             (layout.CAUSE_LIST, "a.csv"): ["Codigo Evento;Descricao;Codigo\u2003Viagem", "1;;VN"],
             (layout.DAY_TYPE_LIST, "a.csv"): [" Tipo  de\tDia ;DESCRICAO"],
             ("frota", "a.csv"): ['VEÍCULO;"A;B";Ano Modelo;ano_modelo;;', "1;2"],

@@ -24,8 +24,12 @@ RUN_ID = "2026-02-20T12-00-00Z"
 
 # A small delivery, made up for the tests, with one example of each usual fault.
 RAW_FILES = {
-    layout.COMPANY_LIST: "\ufeffTipo de Dia;Descricao\n1;Alfa\n2;Beta Filial\n2;Beta\n07;Gama\nx;Sem\n",
-    layout.CAUSE_LIST: "Codigo Evento;Codigo Viagem;Descricao\n1;VN;Pane\n2;VI;Obra\n3;vn;Outro\nx;;\n",
+    layout.COMPANY_LIST: (
+        "\ufeffTipo de Dia;Descricao\n1;Alfa\n2;Beta Filial\n2;Beta\n07;Gama\nx;Sem\n"
+    ),
+    layout.CAUSE_LIST: (
+        "Codigo Evento;Codigo Viagem;Descricao\n1;VN;Pane\n2;VI;Obra\n3;vn;Outro\nx;;\n"
+    ),
     layout.DAY_TYPE_LIST: "Tipo de Dia;Descricao\n08;Dia útil\n1.9;Domingo\n2147483648;Feriado\n",
     layout.TRIP_LOG: (
         "Viagem;Linha;Empresa Operadora;Tipo Dia;Extra\n"

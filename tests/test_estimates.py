@@ -49,7 +49,8 @@ def test_quantiles_keep_their_rank(spark):
     for line, count, *quantiles in rows:
         assert quantiles == sorted(quantiles)
         for fraction, value in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = bisect_left(values[line], value) + 1, bisect_right(values[line], value)
+            lowest = bisect_left(values[line], value) + 1
+            highest = bisect_right(values[line], value)
             assert lowest <= min(highest, math.ceil((fraction + 0.005) * count))
             assert highest >= math.floor((fraction - 0.005) * count)
 

@@ -143,5 +143,6 @@ def test_weekdays_between_equals_counting_them(spark):
     days = [date(2025, 1, 1) + timedelta(offset) for offset in range(24)]
     spans = [(first, last) for first in days[:7] for last in days if first <= last]
     count = dates.weekdays_between(F.col("first"), F.col("last"))
-    for first, last, counted in frame(spark, "first date, last date", spans).select("*", count).collect():
+    rows = frame(spark, "first date, last date", spans).select("*", count)
+    for first, last, counted in rows.collect():
         assert counted == sum(first <= day <= last and day.weekday() < 5 for day in days)

@@ -12,7 +12,8 @@ from tripmart import sql
 from tripmart.models import anomalies, attribution, forecast, line_profiles, queries, trip_outcomes
 
 FIRST_DAY = queries.FIRST_DAY
-BEFORE = {"viagem": "20/08/2025", "linha": "A", "veiculo": "1", "saida": "08:00", "chegada": "08:30"}
+BEFORE = {"viagem": "20/08/2025", "linha": "A", "veiculo": "1"}
+BEFORE |= {"saida": "08:00", "chegada": "08:30"}
 AFTER = BEFORE | {"viagem": "03/09/2025"}
 
 
@@ -56,8 +57,8 @@ def test_risks_rank_failed_trips_above_the_others(spark, data_dir):
 def test_the_forecast_beats_last_months_daily_mean(spark, data_dir):
     folder = data_dir / "sf0.1"
     rows = table(queries.line_trips_forecast(spark, str(folder)))
-    august = query(folder, "SELECT linha, count(*) / 31 FROM trip WHERE month = '2025-08-01' GROUP BY 1")
-    naive = rows.linha.map(dict(august)).fillna(0)
+    august = "SELECT linha, count(*) / 31 FROM trip WHERE month = '2025-08-01' GROUP BY 1"
+    naive = rows.linha.map(dict(query(folder, august))).fillna(0)
     assert (rows.groupby("linha").day.nunique() == 30).all() and (rows.forecast_trips >= 0).all()
     error = ((rows.forecast_trips - rows.actual_trips) ** 2).mean()
     assert error <= 0.8 * ((naive - rows.actual_trips) ** 2).mean()
@@ -119,7 +120,7 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_stray_date(spark):
 
 def test_the_bus_decides_before_the_line_and_the_line_follows_its_month(spark):
     def run(day, line, bus, company):
-        return {"viagem": f"{day}/2025", "linha": line, "veiculo": bus, "empresa_operadora": company}
+        return dict(viagem=f"{day}/2025", linha=line, veiculo=bus, empresa_operadora=company)
 
     history = [run("10/01", "A", "a", "1")] * 3 + [run("10/08", "A", "b", "2")]
     unknown = {
@@ -130,15 +131,18 @@ def test_the_bus_decides_before_the_line_and_the_line_follows_its_month(spark):
         ("08/09", None, None): "1",
     }
     log = trip_log(spark, history + [run(*trip, "x") for trip in unknown])
-    inferred = attribution.infer_companies(log, company_list(spark, ("1", ""), ("2", "")), FIRST_DAY)
+    listed = company_list(spark, ("1", "Alfa"), ("2", "Beta"))
+    inferred = attribution.infer_companies(log, listed, FIRST_DAY)
     expected = [(*trip[1:], company) for trip, company in unknown.items()]
     assert bag(inferred.select("linha", "veiculo", "predicted_company")) == bag(expected)
 
 
 def test_equal_profiles_share_a_cluster_when_there_are_fewer_than_clusters(spark):
-    clocks = {"A": ["08:00"] * 50, "B": ["08:59"] * 70, "C": ["23:00", "01:00"] * 25, "D": ["08:00"]}
+    clocks = {"A": ["08:00"] * 50, "B": ["08:59"] * 70, "C": ["23:00", "01:00"] * 25}
+    clocks["too rare"] = ["08:00"] * 49
     trips = [{"linha": line, "saida": clock} for line in clocks for clock in clocks[line]]
-    lines = {row.linha: row for row in line_profiles.cluster_lines(trip_log(spark, trips)).collect()}
+    clustered = line_profiles.cluster_lines(trip_log(spark, trips))
+    lines = {row.linha: row for row in clustered.collect()}
     assert lines["A"].cluster == lines["B"].cluster != lines["C"].cluster
     assert {line: (row.peak_hour, row.distance) for line, row in lines.items()} == {
         "A": (8, 0),

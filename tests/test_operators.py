@@ -131,7 +131,8 @@ def test_replaying_the_change_feed_gives_every_snapshot(spark, join_mode):
         }
         for day in range(1, 13)
     }
-    rows = [(run, *entry) for run, listed in runs.items() for entry in [*listed.items(), (None, "")]]
+    rows = [(run, *entry) for run, listed in runs.items() for entry in listed.items()]
+    rows += [(run, None, "no key") for run in runs]
     feed = history.change_feed(frame(spark, "run_id string, k int, v string", rows), "k", "v")
 
     changes, state = feed.collect(), {}
@@ -186,7 +187,8 @@ def test_sessions(spark, spans, gap):
 def test_peak_concurrency(spark, spans):
     expected = []
     for key in "ab":
-        covered = {(t, label) for k, label, start, end in spans if k == key for t in range(start, end)}
+        own = [span[1:] for span in spans if span[0] == key]
+        covered = {(t, label) for label, start, end in own for t in range(start, end)}
         active = Counter(sorted(t for t, _ in covered))
         moment, peak = active.most_common(1)[0]
         expected.append((key, len({label for _, label in covered}), peak, moment))

@@ -113,7 +113,8 @@ def test_a_code_stored_twice_fails_the_suite_but_doubles_no_trip(loaded, capsys)
     dimension.append(dimension.read().where("codigo_empresa = '1'"), "by-hand")
     refresh.refresh(loaded, "gold", LATER)
     assert stored(loaded, layout.FACT_TRIPS) == bag(FACT)
-    with pytest.raises(checks.CheckFailedError, match=r"dim_empresa.sk_empresa .* 6 rows, 5 distinct"):
+    message = "dim_empresa.sk_empresa is not unique: 6 rows, 5 distinct"
+    with pytest.raises(checks.CheckFailedError, match=message):
         command(loaded, "check")
     assert str(hash_key("1")) in capsys.readouterr().out
 

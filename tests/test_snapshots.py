@@ -95,4 +95,5 @@ def test_a_lake_lists_its_own_runs(spark, lake):
     lake.bronze("things").write(spark.range(9).coalesce(1), NOW)
     make_run(lake, "tmp", "stray.parquet")
     catalog = runs.catalog_runs(lake.bronze_listing()).drop("total_bytes")
-    assert bag(catalog) == bag([("things", RUN_ID, NOW, True, 2), ("things", "tmp", None, False, 1)])
+    expected = [("things", RUN_ID, NOW, True, 2), ("things", "tmp", None, False, 1)]
+    assert bag(catalog) == bag(expected)

@@ -124,7 +124,8 @@ def test_only_newer_complete_snapshots_change_the_dimension(spark, lake, monkeyp
     loads.sync_companies(lake).awaitTermination()
 
     names = lake.company_dimension().select("nome_empresa", layout.GOLD_STAMP)
-    assert bag(names) == bag((name, utc(2025, 3, 1)) for name in ("Beta Nova", "Empresa Desconhecida"))
+    expected = [(name, utc(2025, 3, 1)) for name in ("Beta Nova", "Empresa Desconhecida")]
+    assert bag(names) == bag(expected)
 
 
 def test_a_day_is_published_once_and_later_records_are_diverted(spark, lake, monkeypatch):
@@ -147,7 +148,11 @@ def test_a_day_is_published_once_and_later_records_are_diverted(spark, lake, mon
 
     assert bag(lake.table(layout.CLOSED_DAYS).read()) == bag([(date(2025, 3, 1), 3, 0, 15)])
     assert bag(lake.table(layout.LATE_TRIPS).read().select("data_fechamento", "reason")) == bag(
-        [("04/03/2025 00:00", "closed_late"), ("02/03/2025 10:00", "arrived_late"), (None, "no_day")]
+        [
+            ("04/03/2025 00:00", "closed_late"),
+            ("02/03/2025 10:00", "arrived_late"),
+            (None, "no_day"),
+        ]
     )
     assert bag(day_close.day_report(lake).select("day", "status", "trips", "late_trips")) == bag(
         [

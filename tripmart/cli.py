@@ -74,7 +74,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     raw.add_argument("--keep-runs", type=int, default=Retention.min_runs, help="fewest bronze runs")
 
     def command(action: Callable, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, parents=shared)
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, help=action.__doc__, parents=shared)
         added.add_argument("root", help="the lake's root folder or URI")
         added.set_defaults(action=action)
         return added
@@ -140,7 +141,8 @@ def _companies(lake: Lake, options: Namespace) -> None:
 
 def _load(lake: Lake, options: Namespace) -> None:
     """append a batch of trips to the fact"""
-    maintenance.load_trips(lake, lake.spark.read.parquet(options.trips), options.batch, options.clock)
+    trips = lake.spark.read.parquet(options.trips)
+    maintenance.load_trips(lake, trips, options.batch, options.clock)
 
 
 def _stream(lake: Lake, options: Namespace) -> None:

@@ -22,8 +22,8 @@ def anomaly_scores(trip_log: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     Each measure is compared with the line's median, in robust standard deviations, which the faulty
     trips themselves barely move. Speed catches a time and a distance that are only odd together.
-    ``score`` is the length of these deviations as a vector, ``oddest`` names the largest, and a trip
-    is ``suspect`` from ``threshold`` on. Unreadable measures add nothing.
+    ``score`` is the length of these deviations as a vector, ``oddest`` names the largest, and a
+    trip is ``suspect`` from ``threshold`` on. Unreadable measures add nothing.
     """
     trips = trip_log.where(F.col("linha").isNotNull() & trip.ran_normally()).select(
         *trip.KEY,
@@ -49,7 +49,8 @@ def anomaly_scores(trip_log: DataFrame, threshold: float = 6.0) -> DataFrame:
     scored = compared.select(*trips.columns, score.alias("score"), oddest.alias("oddest"))
 
     ranked = rank_descending(materialize(scored, "scores"), [], "score")
-    return ranked.select(*scored.columns, (F.col("score") >= threshold).alias("suspect"), "position")
+    suspect = F.col("score") >= threshold
+    return ranked.select(*scored.columns, suspect.alias("suspect"), "position")
 
 
 def _deviation(name: str, measure: Column) -> Column:

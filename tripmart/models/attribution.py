@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import heaviest
 from tripmart.functions.keys import UNKNOWN_CODE
+from tripmart.operators.columns import compute_once
 from tripmart.operators.lookup import chained_lookup
 from tripmart.plans.code_lists import company_totals
 from tripmart.runtime import materialize
 
 # From the most telling to the least. A bus has one owner at a time; a line may be shared.
 CLUES = (("veiculo", "month"), ("veiculo",), ("linha", "month"), ("linha",))
+_TRIP = ("day", "linha", "veiculo")
 
 
 def infer_companies(trip_log: DataFrame, company_list: DataFrame, first_day: date) -> DataFrame:
@@ -26,11 +28,11 @@ def infer_companies(trip_log: DataFrame, company_list: DataFrame, first_day: dat
     taken. Later trips of listed companies are scored too, which shows how often the model is right.
     """
     company, day = F.col("codigo_empresa"), F.col("day")
-    dated = trip_log.withColumn("day", trip.day())
-    earlier = dated.where(day < first_day).withColumn("month", dates.month_start(day))
-    counted = {"trips": F.count("*")}
-    votes = company_totals(earlier, company_list, ["linha", "veiculo", "month"], counted)
-    votes = materialize(votes.where(company != UNKNOWN_CODE), "votes")
+    dated = compute_once(trip_log, day=trip.day())
+    totals = company_totals(dated, company_list, _TRIP, {"trips": F.count("*")})
+    totals = materialize(totals, "bus-days").withColumn("month", dates.month_start(day))
+    learned_from = ((company != UNKNOWN_CODE) & (day < first_day)).eqNullSafe(True)
+    votes = totals.where(learned_from)
     largest, last_month = (
         votes.groupBy(company)
         .agg(F.sum("trips").alias("trips"), F.max("month").alias("month"))
@@ -38,17 +40,13 @@ def infer_companies(trip_log: DataFrame, company_list: DataFrame, first_day: dat
         .first()
     )
 
-    learned_from = ((company != UNKNOWN_CODE) & (day < first_day)).eqNullSafe(True)
-    scored = (
-        company_totals(dated, company_list, ["day", "linha", "veiculo"], counted)
-        .where(~learned_from)
-        # Later trips, and those without a day, go by the last month that was learned.
-        .withColumn("month", F.least(dates.month_start(day), F.lit(last_month).cast("date")))
-    )
+    # Later trips, and those without a day, go by the last month that was learned.
+    nearest_month = F.least("month", F.lit(last_month).cast("date"))
+    scored = totals.where(~learned_from).withColumn("month", nearest_month)
     guesses = [f"by_{'_'.join(clue)}" for clue in CLUES]
     for clue, guess in zip(CLUES, guesses):
         tally = votes.groupBy(*clue, company).agg(F.sum("trips").alias("trips"))
         winners = tally.groupBy(*clue).agg(heaviest(company, F.col("trips")).alias(guess))
         scored = chained_lookup(scored, winners, clue)
     predicted = F.coalesce(*guesses, F.lit(largest)).alias("predicted_company")
-    return scored.select(day, "linha", "veiculo", company, "trips", predicted)
+    return scored.select(*_TRIP, company, "trips", predicted)

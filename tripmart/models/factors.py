@@ -35,9 +35,9 @@ class FactorModel:
     def fit(cls, cells: DataFrame, terms: Sequence[Term]) -> FactorModel:
         """Fit the terms in order, each to what the earlier ones leave unexplained.
 
-        ``cells`` has the features, an ``observed`` total and the ``exposure`` it came from. A factor
-        is observed over expected, with the prior added to both: the posterior mean of a Poisson
-        rate under a gamma prior. Fitting costs one aggregation of the cells per term.
+        ``cells`` has the features, an ``observed`` total and the ``exposure`` it came from. A
+        factor is observed over expected, with the prior added to both: the posterior mean of a
+        Poisson rate under a gamma prior. Fitting costs one aggregation of the cells per term.
         """
         cells = materialize(cells, "cells")
         overall = cells.agg(F.try_divide(F.sum("observed"), F.sum("exposure"))).first()[0]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.models.factors import FactorModel, Term
 from tripmart.reports.lines import daily_trips
+from tripmart.runtime import materialize
 
 HALF_LIFE_WEEKS = 4
 # Priors are in trips. A line that runs rarely keeps the weekly rhythm of the whole network.
@@ -25,7 +26,7 @@ def daily_forecast(trip_log: DataFrame, first_day: date, days: int = 30) -> Data
     The forecast is a level times a weekly pattern, both learned from the earlier days alone.
     """
     day, last_day = F.col("day"), first_day + timedelta(days=days - 1)
-    daily = daily_trips(trip_log)
+    daily = materialize(daily_trips(trip_log), "line-days")
     history = daily.where(day < first_day)
     model = FactorModel.fit(_weekday_cells(history, first_day), TERMS)
 
@@ -39,7 +40,7 @@ def daily_forecast(trip_log: DataFrame, first_day: date, days: int = 30) -> Data
 
 
 def _weekday_cells(history: DataFrame, first_day: date) -> DataFrame:
-    """Per line and weekday, the trips and the days since the line's first, recent weeks weighing most.
+    """Per line and weekday, the trips and the days since the line began; recent ones weigh most.
 
     Days without trips count too. Their weights are summed as a geometric series, so no row has to
     be made for them, however long ago a line's first day lies.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip
+from tripmart.operators.columns import compute_once, present
 from tripmart.runtime import materialize
 
 _HOURS = range(24)
@@ -15,7 +16,8 @@ _HOURS = range(24)
 
 def hourly_profiles(trip_log: DataFrame, min_trips: int) -> DataFrame:
     """For lines with at least ``min_trips``: their ``peak_hour`` and their 24 shares of trips."""
-    departures = trip_log.groupBy("linha", trip.hour().alias("hour")).count().dropna()
+    timed = compute_once(trip_log, hour=trip.hour()).where(present("linha", "hour"))
+    departures = timed.groupBy("linha", "hour").count()
     lines = departures.groupBy("linha").agg(
         F.sum("count").alias("trips"),
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import dates, trip
 from tripmart.models.factors import FactorModel, Term
+from tripmart.operators.columns import compute_once, present
 from tripmart.reports.service import timed_trips
 
 # Priors are in minutes: one trip says much about a line, and little about one hour of it.
@@ -31,7 +32,7 @@ RISK_TERMS = (
 
 def running_times(trip_log: DataFrame, first_day: date) -> DataFrame:
     """The actual and the predicted mean running time of each line, day and hour."""
-    trips = _with_time_features(timed_trips(trip_log))
+    trips = _with_day(timed_trips(trip_log))
     # The geometric mean keeps an arrival that was logged hours late from pulling its cell along.
     typical_total = F.exp(F.avg(F.log("minutes"))) * F.count("*")
     cells = (
@@ -50,7 +51,9 @@ def running_times(trip_log: DataFrame, first_day: date) -> DataFrame:
 
 def failure_risks(trip_log: DataFrame, first_day: date) -> DataFrame:
     """The probability that each departure is cancelled or interrupted, from hour, line and bus."""
-    trips = _with_time_features(trip_log).dropna(subset=["linha", "veiculo", "hour"])
+    departures = compute_once(trip_log, minute=trip.departure(), hour=trip.hour())
+    trips = _with_day(departures.where(present("linha", "veiculo", "hour")))
+    start = dates.minute_timestamp(dates.epoch_minute(F.col("day"), F.col("minute")))
     features = ["linha", "veiculo", "weekend", "hour"]
     failures = F.count_if(trip.failed())
     cells = (
@@ -60,7 +63,7 @@ def failure_risks(trip_log: DataFrame, first_day: date) -> DataFrame:
     )
     later = (
         trips.where(F.col("day") >= first_day)
-        .groupBy(*features, trip.start().alias("start_ts"))
+        .groupBy(*features, start.alias("start_ts"))
         .agg(F.count("*").alias("trips"), failures.alias("failed"))
     )
     scored = FactorModel.fit(cells, RISK_TERMS).predict(later, "rate")
@@ -68,6 +71,5 @@ def failure_risks(trip_log: DataFrame, first_day: date) -> DataFrame:
     return scored.select("linha", "veiculo", "start_ts", "trips", "failed", risk)
 
 
-def _with_time_features(trips: DataFrame) -> DataFrame:
-    timed = trips.withColumns({"day": trip.day(), "hour": trip.hour()})
-    return timed.withColumn("weekend", dates.is_weekend(F.col("day")))
+def _with_day(trips: DataFrame) -> DataFrame:
+    return compute_once(trips, day=trip.day()).withColumn("weekend", dates.is_weekend(F.col("day")))

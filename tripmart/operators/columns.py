@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def stamp(rows: DataFrame, name: str, clock: datetime) -> DataFrame:
     return rows.withColumn(name, F.lit(as_utc(clock)))
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with new columns that are evaluated once per row, however they are used later.
+
+    After ``withColumn``, the optimiser copies an expression into every filter on it. For parsed
+    text that multiplies the cost of a scan. It moves nothing through a generator, so the values are
+    passed through one that yields a single row. Filters on other columns still reach the scan.
+    """
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    packed = rows.withColumn("_computed", fields)
+    return packed.select("*", F.inline(F.array("_computed"))).drop("_computed")
+
+
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this is pushed into scans."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds a point or a back quote."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import utc_date
 from tripmart.functions.run_ids import parse_run_id
+from tripmart.operators.columns import present
 from tripmart.operators.lookup import lookup
 from tripmart.operators.sequences import with_previous
 
@@ -25,7 +26,7 @@ def change_feed(snapshots: DataFrame, key: str, value: str) -> DataFrame:
     runs = with_previous(valid.select("run_id").distinct(), [], "run_id", utc_date(run_ts), [])
     successors = runs.select(F.col("previous.run_id"), F.col("run_id").alias("next_run_id"))
 
-    entries = valid.dropna(subset=key).groupBy("run_id", key).agg(F.min(value).alias("value"))
+    entries = valid.where(present(key)).groupBy("run_id", key).agg(F.min(value).alias("value"))
     visits = F.array(
         F.struct(F.col("run_id"), F.lit(True).alias("is_new")),
         F.struct(F.col("next_run_id").alias("run_id"), F.lit(False).alias("is_new")),
@@ -35,7 +36,7 @@ def change_feed(snapshots: DataFrame, key: str, value: str) -> DataFrame:
     compared = (
         lookup(entries, successors, ["run_id"])
         .select(key, "value", F.inline(visits))
-        .dropna(subset="run_id")
+        .where(present("run_id"))
         .groupBy("run_id", key)
         .agg(
             change.alias("change"),

@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import heaviest
+from tripmart.runtime import materialize
+
+# Overlaps are first looked for in blocks of this many buckets.
+_BUCKETS_PER_BLOCK = 24
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, bucket: int) -> DataFrame:
@@ -22,10 +26,9 @@ def overlapping_pairs(intervals: DataFrame, key: str, bucket: int) -> DataFrame:
     overlaps. ``bucket`` should be about as long as a usual interval. Empty intervals are ignored.
     """
     start, end = F.col("start"), F.col("end")
-    spans = intervals.where(end > start).select(key, start, end).distinct()
-    covered = F.sequence(F.floor(start / bucket), F.floor((end - 1) / bucket))
+    spans = _in_crowded_blocks(intervals.where(end > start), key, bucket * _BUCKETS_PER_BLOCK)
     span = F.struct(start, end)
-    firsts = spans.select(key, F.explode(covered).alias("bucket"), span.alias("first"))
+    firsts = spans.select(key, _each_covered(bucket).alias("bucket"), span.alias("first"))
     seconds = spans.select(key, F.floor(start / bucket).alias("bucket"), span.alias("second"))
 
     first, second = F.col("first"), F.col("second")
@@ -44,27 +47,23 @@ def sessions(intervals: DataFrame, key: str, gap: int, label: str) -> DataFrame:
 
     A session has its ``start``, its ``end``, its number of ``intervals`` and its number of distinct
     ``labels``. Intervals that start within ``gap`` of each other always share a session, so they
-    are first reduced to time slots of that width. Only a key's slots are sorted together, and
-    their number is bounded by the time span, not by the rows.
+    are reduced to time slots of that width before any sort: the time span bounds a key's slots,
+    however many rows it has. Each label's intervals are merged first, and these far fewer stints
+    are then merged across labels.
     """
     if gap < 0:
         raise ValueError(f"The gap cannot be negative: {gap}")
-    start, end = F.col("start"), F.col("end")
-    slotted = intervals.withColumn("slot", F.floor(start / (gap + 1)))
-    extent = (F.min(start).alias("start"), F.max(end).alias("end"))
+    slot = F.floor(F.col("start") / (gap + 1)).alias("slot")
+    extent = (F.min("start").alias("start"), F.max("end").alias("end"))
     totals = (*extent, F.sum("intervals").alias("intervals"))
-    labelled = slotted.groupBy(key, "slot", label).agg(*extent, F.count("*").alias("intervals"))
-    slots = labelled.groupBy(key, "slot").agg(*totals)
 
-    in_order = Window.partitionBy(key).orderBy("slot")
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reach.isNull() | (start > reach + gap), start)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    assigned = slots.withColumn("opening", opening).select(
-        key, "slot", F.max("opening").over(so_far).alias("session")
-    )
+    by_label = intervals.groupBy(key, label, slot).agg(*extent, F.count("*").alias("intervals"))
+    stints = _with_session(by_label, [key, label], gap).groupBy(key, label, "session").agg(*totals)
+    stints = materialize(stints.drop("session"), "stints").withColumn("slot", slot)
+
+    slots = _with_session(stints.groupBy(key, "slot").agg(*extent), [key], gap)
     return (
-        labelled.join(assigned.hint("merge"), [key, "slot"])
+        stints.join(slots.select(key, "slot", "session").hint("merge"), [key, "slot"])
         .groupBy(key, "session")
         .agg(*totals, F.count_distinct(label).alias("labels"))
         .drop("session")
@@ -105,3 +104,34 @@ def peak_concurrency(intervals: DataFrame, keys: Sequence[str], member: str) ->
         F.max("active").alias("peak"),
         heaviest(F.col("moment"), F.col("active")).alias("peak_at"),
     )
+
+
+def _each_covered(length: int) -> Column:
+    """One row for each stretch of time, of this length, that an interval reaches into."""
+    first, last = F.col("start"), F.col("end") - 1
+    return F.explode(F.sequence(F.floor(first / length), F.floor(last / length)))
+
+
+def _in_crowded_blocks(intervals: DataFrame, key: str, block: int) -> DataFrame:
+    """The distinct intervals of those blocks of time in which any two of a key's overlap.
+
+    Overlaps are rare, so this spares the join nearly all rows. The lengths of a block and of the
+    longest interval bound the set that is collected.
+    """
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    blocks = intervals.withColumn("block", _each_covered(block)).groupBy(key, "block").agg(spans)
+
+    def reaches_next(span: Column, index: Column) -> Column:
+        return span["end"] > F.get("spans", index + 1)["start"]
+
+    crowded = blocks.where(F.size(F.filter("spans", reaches_next)) > 0)
+    return materialize(crowded.select(key, F.inline("spans")).distinct(), "crowded")
+
+
+def _with_session(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """``slots`` with ``session``: the number of gaps that the key has had up to each."""
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = slots.withColumn("opens", F.col("start") > reach + gap)
+    return flagged.withColumn("session", F.count_if("opens").over(so_far))

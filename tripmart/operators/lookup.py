@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.columns import present
 from tripmart.runtime import materialize
 
 HOT_KEYS = 10_000
@@ -30,12 +29,11 @@ def lookup(
     if fits_broadcast(members):
         return rows.join(members, keys, "left")
 
-    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    keyed = rows.where(~keyless)
+    keyed = rows.where(present(*keys))
     counts = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(counts.orderBy(F.desc("_rows"), *keys).limit(hot_keys))
 
-    staying = rows.join(hot, keys, "left").where(keyless | F.col("_rows").isNotNull())
+    staying = rows.join(hot, keys, "left").where(present("_rows") | ~present(*keys))
     hot_members = F.broadcast(members.join(hot, keys, "left_semi"))
     in_place = staying.drop("_rows").join(hot_members, keys, "left")
     shuffled = keyed.join(hot, keys, "left_anti").join(members, keys, "left")

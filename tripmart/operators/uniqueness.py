@@ -29,5 +29,6 @@ def most_repeated(rows: DataFrame, keys: Sequence[str], count: int = EVIDENCE_RO
     """The ``count`` most repeated keys with their ``position``; ties go to the smallest key."""
     order = [F.desc("copies"), *(F.asc_nulls_last(key) for key in keys)]
     top = key_counts(rows, keys).where(F.col("copies") > 1).orderBy(*order).limit(count)
+    # Only the rows that are left after the limit are numbered in one task.
     position = F.row_number().over(Window.orderBy(*order))
     return top.select(position.alias("position"), *keys, "copies")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import UNKNOWN_CODE
+from tripmart.operators.columns import present
 from tripmart.operators.lookup import lookup
 from tripmart.plans import silver
 
@@ -54,4 +55,4 @@ def company_totals(
 
 
 def _one_per_code(entries: DataFrame, code: str, name: str) -> DataFrame:
-    return entries.dropna(subset=code).groupBy(code).agg(F.min(name).alias(name))
+    return entries.where(present(code)).groupBy(code).agg(F.min(name).alias(name))

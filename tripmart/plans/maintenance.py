@@ -63,7 +63,7 @@ def key_drift(fact: DataFrame, trips: DataFrame, dimension: DataFrame) -> DataFr
 
 
 def rekey_fact(lake: Lake, clock: datetime) -> DataFrame:
-    """Bring the fact's company keys in line with the stored dimension; returns the :func:`key_drift`.
+    """Bring the fact's company keys in line with the stored dimension, and return the drift.
 
     The fact does not keep the code of an unknown company, so the days that changed are built again
     from silver. They are swapped in together, and the other days are left alone.

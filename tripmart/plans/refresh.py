@@ -54,7 +54,7 @@ def refresh_in_steps(
     waits: Sequence[float] = RETRY_WAITS,
     run_step: Callable[[Lake, str, datetime], None] = refresh,
 ) -> None:
-    """Refresh the layers one after the other, retrying a failed one after each of ``waits`` seconds.
+    """Refresh the layers in order, retrying a failed one after each of ``waits`` seconds.
 
     Finished layers are not run again. All attempts share one clock, so a retry completes the same
     bronze run. ``run_step`` may hand each layer to another session or application.

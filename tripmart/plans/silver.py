@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Field:
-    """The silver column ``name``: the bronze column ``source`` as text, or as ``parse`` reads it."""
+    """The silver column ``name``: the bronze column ``source``, read by ``parse`` if given."""
 
     name: str
     source: str

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.aggregates import total_if
 from tripmart.functions.csv_text import field_count, is_blank, normalize_header, split_fields
 from tripmart.operators.lookup import lookup
+from tripmart.runtime import materialize
 from tripmart.sources.raw_csv import CSV_SUFFIX, first_line
 
 _FILE = ("dataset", "file_name")
@@ -49,13 +50,14 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
     header, width, count = F.col("header"), F.col("width"), F.col("lines")
     non_blank = total_if(width.isNotNull(), count)
-    files = widths.groupBy(*_FILE, header).agg(
+    counts = widths.groupBy(*_FILE, header).agg(
         F.coalesce(field_count(header), F.lit(0)).alias("header_fields"),
         F.greatest(non_blank - 1, F.lit(0)).alias("data_rows"),
         total_if(width < field_count(header), count).alias("short_rows"),
         total_if(width > field_count(header), count).alias("long_rows"),
         total_if(width.isNull(), count).alias("blank_lines"),
     )
+    files = materialize(counts, "file-audit")
 
     standards = (
         files.where(header.isNotNull())

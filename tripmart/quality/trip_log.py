@@ -11,7 +11,7 @@ from tripmart.functions.aggregates import heaviest, total_if
 from tripmart.functions.keys import UNKNOWN_CODE
 from tripmart.functions.parsing import parse_integer
 from tripmart.operators.calendar import in_calendar
-from tripmart.operators.columns import named, union_all
+from tripmart.operators.columns import compute_once, named, present, union_all
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranking import deduplicate
 from tripmart.plans import code_lists
@@ -28,13 +28,13 @@ def latest_records(trip_log: DataFrame) -> DataFrame:
 def with_faults(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     """The trips with ``reasons``: why the star cannot place them, joined by ``,``, or empty."""
     faults = {
-        "bad_date": trip.day().isNull(),
-        "outside_calendar": ~in_calendar(trip.day()),
+        "bad_date": F.col("_day").isNull(),
+        "outside_calendar": ~in_calendar(F.col("_day")),
         "no_line": F.coalesce(F.trim("linha"), F.lit("")) == "",
         "unknown_company": F.col("codigo_empresa") == UNKNOWN_CODE,
     }
     reasons = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
-    resolved = code_lists.with_company(trip_log, company_list)
+    resolved = code_lists.with_company(compute_once(trip_log, _day=trip.day()), company_list)
     return resolved.select(*map(named, trip_log.columns), reasons.alias("reasons"))
 
 
@@ -65,7 +65,7 @@ def unmatched_codes(
     used = (
         trip_log.select(trip.day().alias("day"), *lists)
         .unpivot("day", list(lists), "field", "raw_value")
-        .dropna(subset="raw_value")
+        .where(present("raw_value"))
         .groupBy("field", "raw_value")
         .agg(
             F.count("*").alias("trips"),
@@ -83,10 +83,12 @@ def unmatched_codes(
 
 def day_type_consistency(trip_log: DataFrame, day_type_list: DataFrame) -> DataFrame:
     """Each day's prevailing day type, and how many trips give another or an unreadable one."""
+    spelled = trip_log.groupBy("viagem", "tipo_dia").count()
     votes = (
-        trip_log.groupBy(trip.day().alias("day"), parse_integer(F.col("tipo_dia")).alias("code"))
-        .agg(F.count("*").alias("votes"))
-        .dropna(subset="day")
+        compute_once(spelled, day=trip.day(), code=parse_integer(F.col("tipo_dia")))
+        .where(present("day"))
+        .groupBy("day", "code")
+        .agg(F.sum("count").alias("votes"))
     )
     code, count = F.col("code"), F.col("votes")
     readable = F.when(code.isNotNull(), count).otherwise(0)
@@ -109,11 +111,13 @@ def day_type_consistency(trip_log: DataFrame, day_type_list: DataFrame) -> DataF
 
 def closing_delays(trip_log: DataFrame) -> DataFrame:
     """Per month, how many days after their trip the records were closed, with the running share."""
-    delay = F.datediff(dates.utc_date(trip.closed_at()), trip.day())
+    day = F.col("day")
     counts = (
-        trip_log.groupBy(trip.month().alias("month"), delay.alias("delay_days"))
+        compute_once(trip_log, day=trip.day(), closed=dates.utc_date(trip.closed_at()))
+        .where(present("day", "closed"))
+        .withColumns({"month": dates.month_start(day), "delay_days": F.datediff("closed", day)})
+        .groupBy("month", "delay_days")
         .agg(F.count("*").alias("trips"))
-        .dropna(subset="delay_days")
     )
     month = Window.partitionBy("month")
     share = F.sum("trips").over(month.orderBy("delay_days")) / F.sum("trips").over(month)

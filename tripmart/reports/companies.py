@@ -9,6 +9,7 @@ from tripmart.functions import dates, trip
 from tripmart.functions.keys import UNKNOWN_CODE
 from tripmart.functions.run_ids import parse_run_id
 from tripmart.operators.calendar import in_calendar
+from tripmart.operators.columns import compute_once, present
 from tripmart.operators.history import DELETE
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranking import rank_descending, top_per_key
@@ -34,11 +35,8 @@ def monthly_trips(star: Star) -> DataFrame:
 
 def monthly_trips_as_listed(trip_log: DataFrame, company_runs: DataFrame) -> DataFrame:
     """The trips of each month under the code and name that the list had on each trip's day."""
-    daily = (
-        trip_log.groupBy(F.col("empresa_operadora").alias("code"), trip.day().alias("day"))
-        .count()
-        .dropna(subset="day")
-    )
+    counts = trip_log.groupBy(F.col("empresa_operadora").alias("code"), "viagem").count()
+    daily = compute_once(counts, day=trip.day()).where(present("day"))
     changes = companies.changes(company_runs).select(
         F.col("codigo_empresa").cast("string").alias("code"),
         dates.utc_date(parse_run_id(F.col("run_id"))).alias("day"),
@@ -60,13 +58,10 @@ def monthly_trips_as_listed(trip_log: DataFrame, company_runs: DataFrame) -> Dat
 
 
 def calendar_rollup(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
-    """Trips and distinct lines by month, quarter, year and in total, per company and for ``ALL``."""
+    """Trips and distinct lines by month, quarter, year and total, per company and for ``ALL``."""
     month = F.col("month")
-    by_line = (
-        trip_log.groupBy("empresa_operadora", trip.month().alias("month"), "linha")
-        .count()
-        .where(in_calendar(month))
-    )
+    dated = compute_once(trip_log, month=trip.month()).where(in_calendar(month))
+    by_line = dated.groupBy("empresa_operadora", month, "linha").count()
     parts = {"ano": F.year(month), "trimestre": F.quarter(month), "mes": F.month(month)}
     periods = [list(parts)[:depth] for depth in range(len(parts) + 1)]
     period = (
@@ -91,7 +86,7 @@ def calendar_rollup(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
 
 def share_and_growth(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     """Each company's share of a month's trips, its rank, and its growth on the month before."""
-    dated = trip_log.withColumn("month", trip.month()).dropna(subset="month")
+    dated = compute_once(trip_log, month=trip.month()).where(present("month"))
     monthly = company_totals(dated, company_list, ["month"], {"trips": F.count("*")})
 
     trips, previous = F.col("trips"), F.col("previous_trips")
@@ -134,7 +129,7 @@ def activity(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
 
 def top_lines(trip_log: DataFrame, company_list: DataFrame, count: int = 3) -> DataFrame:
     """Each company's ``count`` busiest lines in each month, with their share of all its trips."""
-    dated = trip_log.withColumn("month", trip.month()).dropna(subset=["month", "linha"])
+    dated = compute_once(trip_log, month=trip.month()).where(present("month", "linha"))
     lines = company_totals(dated, company_list, ["month", "linha"], {"trips": F.count("*")})
     group = ["month", "codigo_empresa"]
     busiest = top_per_key(lines, group, [F.desc("trips"), F.asc("linha")], count)

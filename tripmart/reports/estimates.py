@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart import layout
 from tripmart.functions import dates, trip
+from tripmart.operators.columns import compute_once, present
 from tripmart.operators.frequent import frequent_values
 from tripmart.plans.code_lists import with_company
 from tripmart.reports.service import timed_trips
@@ -22,11 +23,11 @@ _PERCENTS = (50, 90, 99)
 
 def vehicle_sketches(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     """Per company and day, the number of ``trips`` and a ``sketch`` of the buses that ran them."""
-    trips = trip_log.select("empresa_operadora", trip.day().alias("day"), "veiculo")
+    trips = compute_once(trip_log, day=trip.day()).where(present("day", "veiculo"))
     # Sketches skip empty text, which is a bus number like any other; its hash they count.
     sketch = F.hll_sketch_agg(F.xxhash64("veiculo"), _REGISTER_BITS)
     return (
-        with_company(trips.dropna(subset=["day", "veiculo"]), company_list)
+        with_company(trips, company_list)
         .groupBy("codigo_empresa", "day")
         .agg(F.count("*").alias("trips"), sketch.alias("sketch"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trip
 from tripmart.functions.dates import epoch_minute, minute_timestamp
+from tripmart.operators.columns import compute_once, present
 from tripmart.operators.intervals import overlapping_pairs, peak_concurrency, sessions
 from tripmart.plans.code_lists import with_company
 
@@ -49,9 +50,7 @@ def peak_fleet(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
 
 def _time_on_road(trip_log: DataFrame) -> DataFrame:
     """The trips of known buses with their ``day``, and ``start`` and ``end`` in epoch minutes."""
-    return (
-        trip_log.withColumn("day", trip.day())
-        .withColumn("start", epoch_minute(F.col("day"), trip.departure()))
-        .withColumn("end", F.col("start") + trip.minutes())
-        .dropna(subset=["veiculo", "end"])
-    )
+    read = compute_once(trip_log, day=trip.day(), leaves=trip.departure(), minutes=trip.minutes())
+    start = epoch_minute(F.col("day"), F.col("leaves"))
+    complete = read.where(present("veiculo", "day", "minutes"))
+    return complete.withColumns({"start": start, "end": start + F.col("minutes")})

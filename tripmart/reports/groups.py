@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import lower_case
 from tripmart.functions.run_ids import parse_run_id
+from tripmart.operators.columns import present
 from tripmart.operators.components import linked_groups
 from tripmart.operators.lookup import lookup
 from tripmart.plans import silver
@@ -15,7 +16,7 @@ from tripmart.runtime import materialize
 
 def line_fleets(trip_log: DataFrame) -> DataFrame:
     """Each line's group of lines that share buses, named by its smallest line, with its size."""
-    pairs = trip_log.select("linha", "veiculo").dropna(subset="linha").distinct()
+    pairs = trip_log.select("linha", "veiculo").where(present("linha")).distinct()
     grouped = linked_groups(pairs, "linha", "veiculo").withColumnRenamed("group", "group_line")
     sizes = grouped.groupBy("group_line").agg(
         F.count_distinct("linha").alias("group_lines"),

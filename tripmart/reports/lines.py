@@ -12,6 +12,7 @@ from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import heaviest, total_if
 from tripmart.functions.keys import UNKNOWN_CODE
 from tripmart.operators.calendar import in_calendar
+from tripmart.operators.columns import compute_once, present
 from tripmart.plans.code_lists import with_company
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -19,13 +20,15 @@ WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 def daily_trips(trip_log: DataFrame) -> DataFrame:
     """The ``trips`` of each ``linha`` on each ``day`` on which it has any."""
-    counts = trip_log.groupBy("linha", trip.day().alias("day")).agg(F.count("*").alias("trips"))
-    return counts.dropna(subset=["linha", "day"])
+    # A day has only one spelling, so it can be parsed after counting.
+    counts = trip_log.groupBy("linha", "viagem").agg(F.count("*").alias("trips"))
+    dated = compute_once(counts, day=trip.day()).where(present("linha", "day"))
+    return dated.select("linha", "day", "trips")
 
 
 def weekday_pivot(trip_log: DataFrame) -> DataFrame:
     """Each line's trips in the calendar by weekday, with its weekend share."""
-    dated = trip_log.select("linha", trip.day().alias("day")).where(in_calendar(F.col("day")))
+    dated = compute_once(trip_log, day=trip.day()).where(in_calendar(F.col("day")))
     weekday = F.weekday("day")
     counts = dated.groupBy("linha").agg(
         *(F.count_if(weekday == number).alias(name) for number, name in enumerate(WEEKDAYS)),
@@ -39,6 +42,8 @@ def daily_series(trip_log: DataFrame) -> DataFrame:
     day, month = F.col("day"), F.col("month")
     months = (
         daily_trips(trip_log)
+        # Done before the days are filled in, this one shuffle serves both windows as well.
+        .repartition("linha")
         .groupBy("linha", dates.month_start(day).alias("month"))
         .agg(F.map_from_entries(F.collect_list(F.struct(day, "trips"))).alias("by_day"))
     )
@@ -74,9 +79,8 @@ def service_gaps(trip_log: DataFrame, min_days: int = 3) -> DataFrame:
 
 def operator_changes(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     """The months in which the listed company with most of a line's trips is a new one."""
-    by_code = (
-        trip_log.groupBy("linha", trip.month().alias("month"), "empresa_operadora").count().dropna()
-    )
+    dated = compute_once(trip_log, month=trip.month()).where(present("linha", "month"))
+    by_code = dated.groupBy("linha", "month", "empresa_operadora").count()
     company, count = F.col("codigo_empresa"), F.col("count")
     main = (
         with_company(by_code, company_list)
@@ -123,9 +127,8 @@ def ridership(trip_log: DataFrame) -> DataFrame:
     metres, riders = F.col("metres"), F.col("riders")
     measured = (metres > 0) & (riders >= 0)
     return (
-        trip_log.withColumn("month", trip.month())
-        .dropna(subset=["linha", "month"])
-        .withColumns({"metres": trip.metres(), "riders": trip.riders()})
+        compute_once(trip_log, month=trip.month(), metres=trip.metres(), riders=trip.riders())
+        .where(present("linha", "month"))
         .groupBy("linha", "month")
         .agg(
             F.count("*").alias("trips"),

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trip
 from tripmart.functions.parsing import parse_integer
+from tripmart.operators.columns import compute_once, present
 from tripmart.operators.lookup import lookup
 from tripmart.plans.code_lists import cause_names
 
 
 def timed_trips(trip_log: DataFrame) -> DataFrame:
-    """The trips that ran without incident on some line, with their positive ``minutes``."""
-    normal = trip_log.where(F.col("linha").isNotNull() & trip.ran_normally())
-    return normal.withColumn("minutes", trip.minutes()).where(F.col("minutes") > 0)
+    """The trips of a line that had no incident, with their ``hour`` and positive ``minutes``."""
+    normal = trip_log.where(present("linha") & trip.ran_normally())
+    return compute_once(normal, hour=trip.hour(), minutes=trip.minutes()).where("minutes > 0")
 
 
 def duration_percentiles(trip_log: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def duration_percentiles(trip_log: DataFrame) -> DataFrame:
     The percentiles are exact. They come from counts per minute, of which a group has at most 1439.
     """
     minutes, count = F.col("minutes"), F.col("count")
-    histogram = timed_trips(trip_log).groupBy("linha", trip.hour().alias("hour"), minutes).count()
+    histogram = timed_trips(trip_log).groupBy("linha", "hour", minutes).count()
     percentiles = F.percentile(minutes, [0.5, 0.9], count)
     return histogram.groupBy("linha", "hour").agg(
         F.sum(count).alias("trips"),
@@ -38,23 +39,27 @@ def headways(trip_log: DataFrame) -> DataFrame:
 
     Departures in the same minute count once, so a line has at most 1440 on a day.
     """
-    departures = (
-        trip_log.where(~F.col("ocorrencia").eqNullSafe(trip.NOT_RUN))
-        .select("linha", trip.day().alias("day"), trip.departure().alias("minute"))
-        .dropna()
-        .distinct()
+    departed = trip_log.where(~F.col("ocorrencia").eqNullSafe(trip.NOT_RUN))
+    timetables = (
+        compute_once(departed, day=trip.day(), minute=trip.departure())
+        .where(present("linha", "day", "minute"))
+        .groupBy("linha", "day")
+        .agg(F.sort_array(F.collect_set("minute")).alias("times"))
     )
-    in_order = Window.partitionBy("linha", "day").orderBy("minute")
-    headway = F.col("headway")
+    times, count = F.col("times"), F.size("times")
+    intervals = F.transform(F.slice(times, 2, count), lambda time, index: time - times[index])
+    span = F.array_max(times) - F.array_min(times)
+    squares = F.aggregate("headways", F.lit(0), lambda so_far, headway: so_far + headway * headway)
     return (
-        departures.withColumn("headway", F.col("minute") - F.lag("minute").over(in_order))
-        .dropna(subset="headway")
-        .groupBy("linha", "day")
-        .agg(
-            (F.count("*") + 1).cast("int").alias("departures"),
-            F.avg(headway).alias("mean_headway"),
-            F.max(headway).alias("max_headway"),
-            (F.sum(headway * headway) / (2 * F.sum(headway))).alias("mean_wait"),
+        timetables.where(count > 1)
+        .withColumn("headways", intervals)
+        .select(
+            "linha",
+            "day",
+            count.alias("departures"),
+            (span / (count - 1)).alias("mean_headway"),
+            F.array_max("headways").alias("max_headway"),
+            (squares / (2 * span)).alias("mean_wait"),
         )
     )
 

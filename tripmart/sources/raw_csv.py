@@ -86,7 +86,7 @@ class CsvFolder:
         return lookup(rows, layouts, ["file_path"]).select("file_name", *values)
 
     def stream(self, columns: Sequence[str], **options: object) -> DataFrame:
-        """The data lines of files as they land, aligned by position, with their file's name and path.
+        """The data lines of files as they land, by position, with their file's name and path.
 
         Pass each micro-batch through :meth:`once_per_file`.
         """
@@ -104,7 +104,9 @@ class CsvFolder:
             return batch
         listed = batch.select("file_path").distinct().collect()
         files = [StoragePath(self.folder.spark, unquote(row.file_path)).pattern for row in listed]
-        return self._with_file(self._scan(columns, files)).select(*batch.columns) if files else batch
+        if not files:
+            return batch
+        return self._with_file(self._scan(columns, files)).select(*batch.columns)
 
     def _deliveries(self) -> list[StoragePath]:
         found = self.folder.glob(f"*{CSV_SUFFIX}")

@@ -78,7 +78,7 @@ class SnapshotStore:
 
     def latest_run_id(self) -> str:
         """The id of the newest usable run."""
-        latest = latest_runs(self.runs().coalesce(1)).select("run_id").first()
+        latest = latest_runs(self.runs()).select("run_id").first()
         if latest is None or latest.run_id is None:
             raise NoSnapshotError(f"No complete run in {self.folder / 'runs'}")
         return latest.run_id

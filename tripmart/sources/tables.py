@@ -88,7 +88,7 @@ class StoredTable:
             self.replace(self._spark.createDataFrame([], schema).limit(0))
 
     def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Replace, all at once, the partitions in which ``rows`` fall. The others are not copied."""
+        """Replace, all at once, the partitions in which ``rows`` fall. No other is copied."""
         earlier = self._current()
         folder = self._write(self._conform(rows, earlier), self._next_folder())
         written = {partition.name for partition in folder.glob(f"{self.partition_by}=*")}

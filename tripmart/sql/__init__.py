@@ -23,7 +23,7 @@ def statements(package: str) -> dict[str, str]:
 
 
 def self_contained(select: str) -> str:
-    """``select`` as a single statement, with the shared readings and with the macros written out."""
+    """``select`` as a single statement, with the shared readings and the macros written out."""
     shared = files(__name__)
     statement = f"{(shared / 'readings.sql').read_text('utf-8')}SELECT * FROM (\n{select})"
     macros = dict(_MACRO.findall((shared / "macros.sql").read_text("utf-8")))

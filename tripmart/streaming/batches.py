@@ -37,7 +37,7 @@ def start(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Feed each micro-batch of ``rows`` to ``store``, with a checkpoint called ``name`` in the lake.
+    """Feed each micro-batch of ``rows`` to ``store``, with the checkpoint ``name`` in the lake.
 
     ``store`` also gets the batch's name. After a crash Spark replays the last batch under the same
     name, which is how a table knows not to apply it twice.

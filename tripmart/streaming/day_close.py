@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart import layout
 from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import total
+from tripmart.operators.columns import compute_once
 from tripmart.sources.lake import Lake
 from tripmart.streaming import batches
 from tripmart.streaming.monitors import trip_totals
@@ -23,7 +24,9 @@ from tripmart.streaming.monitors import trip_totals
 ALLOWED_LATENESS = timedelta(days=7)
 _MEASURES = ("trips", "failed", "riders")
 # One row per day, so the calendar bounds the ledger. Times are in seconds since the epoch.
-_LEDGER = "day date, trips bigint, failed bigint, riders bigint, closing bigint, published_by string"
+_LEDGER = (
+    "day date, trips bigint, failed bigint, riders bigint, closing bigint, published_by string"
+)
 
 
 def close_days(
@@ -51,7 +54,7 @@ def settle(lake: Lake, trips: DataFrame, batch: str, lateness: timedelta, clock:
     if ledger.last_batch() != batch:
         stored = ledger.read()
         closing, reason = F.col("closing"), F.col("reason")
-        judged = trips.withColumns({"day": trip.day(), "closing": F.unix_seconds(trip.closed_at())})
+        judged = compute_once(trips, day=trip.day(), closing=F.unix_seconds(trip.closed_at()))
         judged = judged.withColumn(
             "reason",
             F.when(F.col("day").isNull(), "no_day")

@@ -75,7 +75,8 @@ def sync_companies(lake: Lake, interval: str | None = None) -> StreamingQuery:
         stored = dimension.read().agg(F.unix_seconds(F.max(layout.GOLD_STAMP))).first()[0]
         if newest and (stored is None or newest.second > stored):
             listed = silver.COMPANIES.project(snapshots.read(newest.run_id))
-            gold.publish_companies(lake, datetime.fromtimestamp(newest.second, timezone.utc), listed)
+            made_at = datetime.fromtimestamp(newest.second, timezone.utc)
+            gold.publish_companies(lake, made_at, listed)
 
     dimension.create_if_absent(companies.SCHEMA)
     return batches.start(lake, "company_sync", snapshots.announcements(), store, interval)

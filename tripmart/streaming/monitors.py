@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart import layout
 from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import total_of_positives
+from tripmart.operators.columns import compute_once, present
 from tripmart.operators.ranking import deduplicate
 from tripmart.plans.code_lists import company_totals
 from tripmart.sources.lake import Lake
@@ -38,25 +39,23 @@ def total_company_days(lake: Lake, interval: str | None = None) -> StreamingQuer
         monthly = totals.withColumn("month", dates.month_start(F.col("day")))
         batches.fold_into(table, add_up, monthly, batch)
 
-    trips = batches.arriving_trips(lake).select(
-        trip.day().alias("day"), "empresa_operadora", "ocorrencia", "total_usuarios"
-    )
-    return batches.start(lake, "company_days", trips.dropna(subset="day"), store, interval)
+    dated = compute_once(batches.arriving_trips(lake), day=trip.day()).where(present("day"))
+    trips = dated.select("day", "empresa_operadora", "ocorrencia", "total_usuarios")
+    return batches.start(lake, "company_days", trips, store, interval)
 
 
 def count_line_windows(lake: Lake, interval: str | None = None, hours: int = 3) -> StreamingQuery:
     """Keep each line's trips and failures in windows of ``hours`` that begin on every full hour."""
     windows = (
-        batches.arriving_trips(lake)
-        .select("linha", trip.start().alias("start"), trip.failed().alias("failed"))
-        .dropna()
-        .select("linha", F.window("start", f"{hours} hours", "1 hour"), "failed")
+        compute_once(batches.arriving_trips(lake), start=trip.start())
+        .where(present("linha", "start"))
+        .withColumn("window", F.window("start", f"{hours} hours", "1 hour"))
         .select(
             "linha",
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             F.lit(1).cast("bigint").alias("trips"),
-            F.col("failed").cast("bigint"),
+            trip.failed().cast("bigint").alias("failed"),
             F.trunc(dates.utc_date(F.col("window.start")), "week").alias("week"),
         )
     )
@@ -66,7 +65,7 @@ def count_line_windows(lake: Lake, interval: str | None = None, hours: int = 3)
 
 
 def alerts(lake: Lake, min_failed: int = 2, min_share: float = 0.25) -> DataFrame:
-    """The stored windows in which at least ``min_failed`` trips, and ``min_share`` of all, failed."""
+    """The stored windows with at least ``min_failed`` failures and a ``min_share`` of them."""
     failed = F.col("failed")
     windows = lake.table(layout.LINE_WINDOWS).read().drop("week")
     return windows.where((failed >= min_failed) & (failed >= F.col("trips") * min_share))
@@ -94,9 +93,8 @@ def track_vehicles(
     now = F.lit(dates.as_utc(clock)) if clock else F.current_timestamp()
     latest_first = F.struct(-F.unix_seconds(start), line.isNull(), line)
     status = (
-        batches.arriving_trips(lake)
-        .withColumn("start", trip.start())
-        .where(F.col("veiculo").isNotNull() & (start <= now))
+        compute_once(batches.arriving_trips(lake), start=trip.start())
+        .where(present("veiculo") & (start <= now))
         .groupBy("veiculo")
         .agg(
             F.count("*").alias("trips"),
