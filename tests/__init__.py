@@ -1,0 +1,5 @@
+"""Tests of tripmart."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -8,11 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tripmart.runtime import settings
+from tests.support import settings
 from tripmart.sources.lake import Lake
 
-pytest.register_assert_rewrite("tests.support")
-
 # On tiny inputs the optimising compiler costs more than it saves.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 

@@ -8,11 +8,10 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, RUN_ID, frame, hash_key, records, trip_log, utc
+from tests.support import NOW, RUN_ID, frame, hash_key, records, settings, trip_log, utc
 from tripmart.functions import csv_text, dates, parsing, trip
 from tripmart.functions.keys import key_or_unknown, surrogate_key
 from tripmart.functions.run_ids import format_run_id, parse_run_id
-from tripmart.runtime import settings
 
 
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
@@ -47,6 +46,8 @@ def test_dates(read):
         [None, "29/02/2025", "29/02/1500", "1/2/2025", "2025-02-01", "01/01/0000", "02/01/2025\n"]
     )
     assert read(parsing.parse_date, expected) == expected
+    keys = {text: day and int(day.isoformat().replace("-", "")) for text, day in expected.items()}
+    assert read(parsing.parse_date_key, keys) == keys
 
 
 def test_iso_dates(read):

@@ -41,8 +41,8 @@ def test_the_calendar(spark):
     assert date_spine(spark, date(2025, 1, 2), date(2025, 1, 1)).isEmpty()
 
 
-@pytest.mark.parametrize("hot_keys", [2, 100])
-def test_lookup_keeps_every_row_once(spark, join_mode, hot_keys):
+@pytest.mark.parametrize("hot_share", [0.0, 0.1, 1.0])
+def test_lookup_keeps_every_row_once(spark, join_mode, hot_share):
     dice = random.Random(1)
     rows = [(dice.choice([1, 1, 1, 2, 3, 4, 5, None]), dice.choice("aab")) for _ in range(200)]
     members = {(1, "a"): "hot", (3, "b"): "cold", (4, "a"): None, (9, "a"): "unused"}
@@ -51,7 +51,7 @@ def test_lookup_keeps_every_row_once(spark, join_mode, hot_keys):
         frame(spark, "k int, j string", rows),
         frame(spark, "k int, j string, name string", listed),
         ["k", "j"],
-        hot_keys,
+        hot_share=hot_share,
     )
     assert bag(found) == bag((*row, members.get(row)) for row in rows)
 

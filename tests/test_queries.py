@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.hostile_export import write_export
@@ -17,16 +19,29 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def hostile_export(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("hostile"))
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, started side by side.
 
+    On small data one query leaves most cores idle. This also shows that queries in one session do
+    not disturb each other, although their scratch lakes use the same catalog names.
+    """
+    exports = {
+        "sample": data_dir / "sf0.001",
+        "hostile": write_export(tmp_path_factory.mktemp("hostile")),
+    }
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_export(spark, data_dir, name):
-    folder = data_dir / "sf0.001"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+    def compare(name, export):
+        folder = exports[export]
+        assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["export"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("export", ["sample", "hostile"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_hostile_export(spark, hostile_export, name):
-    assert_matches_sql(QUERIES[name](spark, str(hostile_export)), STATEMENTS[name], hostile_export)
+def test_the_query_returns_what_its_sql_states(comparisons, name, export):
+    comparisons[name, export].result()

@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame, write_raw
+from tests.support import bag, frame, settings, write_raw
 from tripmart.operators.columns import ColumnError
 from tripmart.quality.raw_files import file_audit
-from tripmart.runtime import settings
 from tripmart.sources.exports import restore_raw_zone
 
 LINES = "dataset string, file_name string, line_no bigint, line_text string"

@@ -219,6 +219,23 @@ def test_validation_splits_the_log_and_a_rerun_replaces_both_tables(loaded, caps
     assert [line[-9:] for line in capsys.readouterr().out.splitlines()] == ["000000001"] * 2
 
 
+def test_the_audit_finds_lost_rows_and_broken_keys(loaded):
+    fact, dimension = loaded.table(layout.FACT_TRIPS), loaded.table(layout.DIM_COMPANY)
+    fact.replace(fact.read().where("codigo_linha <> '200'"))
+    remaining = dimension.read().where("codigo_empresa <> '1'")
+    dimension.replace(remaining.union(remaining.where("codigo_empresa = '2'")))
+
+    unbalanced = checks.reconcile(loaded).where("NOT balanced")
+    assert bag(unbalanced) == bag([(layout.TRIP_LOG, 8, 8, 8, 7, False)])
+    broken = checks.star_integrity(gold.Star.stored(loaded)).where("NOT passed")
+    assert dict(broken.select("rule", "failed_rows").collect()) == {
+        "company_key_unique": 2,
+        "trip_company_resolves": 2,
+        "trip_company_known": 3,
+        "trip_day_known": 1,
+    }
+
+
 def test_a_query_on_a_lake_does_not_change_it(spark, loaded, tmp_path):
     before = files_under(loaded, "")
     command(loaded, "query", "gold_fact_trips", "--output", str(tmp_path / "result"))

@@ -17,6 +17,7 @@ FIRST = {"viagem": "01/03/2025", "linha": "10", "veiculo": "7", "saida": "08:00"
 FIRST |= {"empresa_operadora": "1", "extensao": "500", "data_fechamento": "02/03/2025 09:00"}
 CORRECTION = FIRST | {"ocorrencia": "VI", "data_fechamento": "03/03/2025 09:00"}
 EARLIER = FIRST | {"viagem": "01/02/2025", "linha": "20", "total_usuarios": "30"}
+EARLIER |= {"ocorrencia": "VN"}
 MARCH_1, FEBRUARY_1 = utc(2025, 3, 1, 8), utc(2025, 2, 1, 8)
 HOUR = timedelta(hours=1)
 
@@ -52,24 +53,31 @@ def crash_after_storing(stream, lake, monkeypatch):
             loads.upsert_trips,
             layout.CURRENT_TRIPS,
             "linha ocorrencia",
-            [("10", "VI"), ("20", None)],
+            [("10", "VI"), ("20", "VN")],
             id="trip_upsert",
         ),
         pytest.param(
             monitors.total_company_days,
             layout.COMPANY_DAYS,
             "day codigo_empresa trips failed riders",
-            [(MARCH_1.date(), "1", 2, 1, 0), (FEBRUARY_1.date(), "1", 1, 0, 30)],
+            [(MARCH_1.date(), "1", 2, 1, 0), (FEBRUARY_1.date(), "1", 1, 1, 30)],
             id="company_days",
         ),
         pytest.param(
-            monitors.count_line_windows,
+            monitors.watch_lines,
             layout.LINE_WINDOWS,
             "linha window_start trips failed",
             [("10", MARCH_1 - back * HOUR, 2, 1) for back in range(3)]
-            + [("20", FEBRUARY_1 - back * HOUR, 1, 0) for back in range(3)],
+            + [("20", FEBRUARY_1 - back * HOUR, 1, 1) for back in range(3)],
             id="line_windows",
         ),
+        pytest.param(
+            partial(monitors.watch_lines, rule=monitors.AlertRule(hours=1, min_failed=1)),
+            layout.LINE_ALERTS,
+            "linha window_start trips failed",
+            [("10", MARCH_1, 1, 1), ("20", FEBRUARY_1, 1, 1)],
+            id="line_alerts",
+        ),
         pytest.param(
             monitors.track_vehicles,
             layout.VEHICLE_STATUS,

@@ -70,9 +70,11 @@ def test_create_if_absent(lake, table):
 
 def test_a_batch_is_appended_once_and_rewrites_nothing(spark, lake, table):
     stored, batch = files_under(lake, "things"), [(1, "a"), (3, "d"), (None, "e")]
+    before = table.read()
     for _ in range(2):
         table.append(frame(spark, SCHEMA, batch).select("name", "day"), "first")
     assert_holds(table, ROWS + batch)
+    assert bag(before) == bag(ROWS)
     assert stored.items() <= files_under(lake, "things").items()
     table.append(frame(spark, SCHEMA, batch), "second")
     assert_holds(table, ROWS + batch + batch)
@@ -97,6 +99,16 @@ def test_an_interrupted_append_is_finished_by_the_next_attempt(
     assert_holds(table, ROWS + batch)
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
+    assert table.compact() == 0
+    for number in range(9):
+        table.append(frame(spark, SCHEMA, [(1, "late")]), f"batch-{number}")
+    files = len(table.read().inputFiles())
+    assert table.compact() == 1
+    assert_holds(table, ROWS + [(1, "late")] * 9)
+    assert len(table.read().inputFiles()) < files
+
+
 def test_an_append_must_fit_the_table(spark, table):
     with pytest.raises(ValueError, match="has the columns"):
         table.append(frame(spark, "day int, name int", [(1, 1)]), "batch")

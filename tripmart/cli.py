@@ -9,7 +9,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from tripmart import layout
 from tripmart.operators.runs import Retention
 from tripmart.plans import gold, maintenance, marts, refresh
 from tripmart.quality import checks, trip_log
@@ -19,6 +18,8 @@ from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import UTF_8
 from tripmart.streaming import day_close, loads, monitors
 
+log = logging.getLogger(__name__)
+
 # The tables that are not part of every refresh.
 PUBLISHERS = {
     "company_history": marts.publish_company_history,
@@ -33,7 +34,7 @@ STREAMS = {
     "csv_ingest": loads.ingest_csv,
     "day_close": day_close.close_days,
     "fact_load": loads.load_fact,
-    "line_windows": monitors.count_line_windows,
+    "line_alerts": monitors.watch_lines,
     "trip_upsert": loads.upsert_trips,
     "vehicle_status": monitors.track_vehicles,
 }
@@ -87,6 +88,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         "--waits", type=float, nargs="*", default=refresh.RETRY_WAITS, help="seconds before retries"
     )
     command(_check)
+    command(_audit, raw)
     command(_publish).add_argument("table", choices=PUBLISHERS)
     command(_companies, timed).add_argument(
         "--keep-delisted", action="store_true", help="upsert instead of synchronising"
@@ -100,6 +102,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     querier = command(_query)
     querier.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querier.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
+    command(_compact)
     command(_unused)
     return parser.parse_args(arguments)
 
@@ -127,6 +130,12 @@ def _check(lake: Lake, _options: Namespace) -> None:
     checks.run_gold_suite(lake)
 
 
+def _audit(lake: Lake, _options: Namespace) -> None:
+    """show the rows in each layer and the integrity of the stored star"""
+    checks.reconcile(lake).show(truncate=False)
+    checks.star_integrity(gold.Star.stored(lake)).show(truncate=False)
+
+
 def _publish(lake: Lake, options: Namespace) -> None:
     """rebuild a table that is not part of every refresh"""
     PUBLISHERS[options.table](lake, lake)
@@ -159,9 +168,14 @@ def _query(lake: Lake, options: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _compact(lake: Lake, _options: Namespace) -> None:
+    """rewrite what appends have left in many small files"""
+    for table in lake.published_tables():
+        log.info("Compacted %d folders of %s", table.compact(), table.name)
+
+
 def _unused(lake: Lake, _options: Namespace) -> None:
     """print the folders of table versions that are no longer read"""
-    for table in map(lake.table, layout.TABLES):
-        if table.exists():
-            for folder in table.superseded_folders():
-                print(folder)
+    for table in lake.published_tables():
+        for folder in table.superseded_folders():
+            print(folder)

@@ -31,6 +31,11 @@ def parse_date(text: Column) -> Column:
     return F.when(has_shape(text, _DATE), _leading_date(text))
 
 
+def parse_date_key(text: Column) -> Column:
+    """The day that :func:`parse_date` reads, as the number ``yyyyMMdd``."""
+    return F.when(parse_date(text).isNotNull(), _year_first(text, "").try_cast("int"))
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real day written as ``yyyy-MM-dd``."""
     return F.when(has_shape(text, _ISO_DATE), text.try_cast("date"))
@@ -60,8 +65,12 @@ def decode(code: Column, labels: Mapping[str, str], default: str) -> Column:
 
 def _leading_date(text: Column) -> Column:
     # A cast takes half the time of a date pattern and does not depend on the parser policy.
+    return _year_first(text, "-").try_cast("date")
+
+
+def _year_first(text: Column, separator: str) -> Column:
     year, month, day = F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)
-    return F.concat_ws("-", year, month, day).try_cast("date")
+    return F.concat_ws(separator, year, month, day)
 
 
 def _clock_at(text: Column, position: int) -> Column:

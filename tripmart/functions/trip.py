@@ -41,6 +41,11 @@ def day() -> Column:
     return parsing.parse_date(F.col("viagem"))
 
 
+def day_key() -> Column:
+    """That day as the star's key, ``yyyyMMdd``."""
+    return parsing.parse_date_key(F.col("viagem"))
+
+
 def month() -> Column:
     """The first day of the trip's month."""
     return dates.month_start(day())

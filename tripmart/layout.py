@@ -63,6 +63,7 @@ DAY_LEDGER = _silver("dia_apuracao")
 CLOSED_DAYS = _gold("dia_fechado")
 COMPANY_DAYS = _gold("empresa_dia", "month")
 LINE_WINDOWS = _gold("linha_janela", "week")
+LINE_ALERTS = _gold("linha_alerta")
 VEHICLE_STATUS = _gold("veiculo_situacao")
 
 TABLES = tuple(table for table in list(globals().values()) if isinstance(table, Table))

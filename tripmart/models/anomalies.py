@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripmart.functions import trip
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranking import rank_descending
-from tripmart.runtime import materialize
 
 # The measures, each with the least spread that it is given. They are on a logarithmic scale, so
 # 0.1 is about 10%. A route has one length; without a floor, every detour would be endlessly odd.
@@ -42,13 +41,13 @@ def anomaly_scores(trip_log: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
     deviations = {f"{name}_deviation": _deviation(name, value) for name, value in measures.items()}
-    compared = lookup(trips, materialize(norms, "norms"), ["linha"]).withColumns(deviations)
+    compared = lookup(trips, norms, ["linha"]).withColumns(deviations)
     score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in deviations)), 2)
     largest = F.nullif(F.greatest(*deviations), F.lit(0.0))
     oddest = F.coalesce(*(F.when(F.col(f"{name}_deviation") == largest, name) for name in measures))
     scored = compared.select(*trips.columns, score.alias("score"), oddest.alias("oddest"))
 
-    ranked = rank_descending(materialize(scored, "scores"), [], "score")
+    ranked = rank_descending(scored, [], "score")
     suspect = F.col("score") >= threshold
     return ranked.select(*scored.columns, suspect.alias("suspect"), "position")
 

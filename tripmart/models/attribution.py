@@ -11,7 +11,7 @@ from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import heaviest
 from tripmart.functions.keys import UNKNOWN_CODE
 from tripmart.operators.columns import compute_once
-from tripmart.operators.lookup import chained_lookup
+from tripmart.operators.lookup import lookup
 from tripmart.plans.code_lists import company_totals
 from tripmart.runtime import materialize
 
@@ -47,6 +47,6 @@ def infer_companies(trip_log: DataFrame, company_list: DataFrame, first_day: dat
     for clue, guess in zip(CLUES, guesses):
         tally = votes.groupBy(*clue, company).agg(F.sum("trips").alias("trips"))
         winners = tally.groupBy(*clue).agg(heaviest(company, F.col("trips")).alias(guess))
-        scored = chained_lookup(scored, winners, clue)
+        scored = lookup(scored, winners, clue, costly=True)
     predicted = F.coalesce(*guesses, F.lit(largest)).alias("predicted_company")
     return scored.select(*_TRIP, company, "trips", predicted)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.lookup import chained_lookup
+from tripmart.operators.lookup import lookup
 from tripmart.runtime import materialize
 
 
@@ -67,4 +67,4 @@ class FactorModel:
 
 def _scale(rows: DataFrame, name: str, term: Term, factors: DataFrame) -> DataFrame:
     scaled = F.col(name) * F.coalesce("_factor", F.lit(1.0))
-    return chained_lookup(rows, factors, term.keys).withColumn(name, scaled).drop("_factor")
+    return lookup(rows, factors, term.keys, costly=True).withColumn(name, scaled).drop("_factor")

@@ -45,3 +45,9 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
         F.dayofmonth(F.last_day(day)).alias("ultimo_dia_mes"),
         dates.month_label(day).alias("mes_ano"),
     )
+
+
+def with_calendar(rows: DataFrame, days: DataFrame, *attributes: str) -> DataFrame:
+    """``rows`` with attributes of their ``sk_data`` from the calendar ``days``, else with nulls."""
+    # A calendar has one row per day, whatever the size of the data.
+    return rows.join(F.broadcast(days.select("sk_data", *attributes)), "sk_data", "left")

@@ -10,47 +10,59 @@ from pyspark.sql import functions as F
 from tripmart.operators.columns import present
 from tripmart.runtime import materialize
 
-HOT_KEYS = 10_000
+# A key is hot if it has more than this share of the rows, so fewer than 2,000 keys can be.
+HOT_SHARE = 0.0005
 
 
 def lookup(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], hot_keys: int = HOT_KEYS
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    *,
+    costly: bool = False,
+    hot_share: float = HOT_SHARE,
 ) -> DataFrame:
     """``rows`` with the other columns of the member that has the same keys, or with nulls.
 
     ``members`` must have each key once. Every row stays, and a null key matches nothing.
 
-    Members that fit the session's broadcast threshold are joined without moving the rows.
-    Beyond it, only the members of the ``hot_keys`` commonest keys are broadcast. Their rows, and
-    rows with a null key, stay where they are; the rest are shuffled, and none of their keys can
-    hold more than one row in ``hot_keys``.
+    Members within the session's broadcast threshold are joined without moving the rows. Beyond it
+    the rows are shuffled, after a first pass has found their hot keys. Set ``costly`` for rows that
+    come out of an aggregation or a join, to have them stored instead of computed twice.
     """
     keys = list(keys)
-    if fits_broadcast(members):
+    if not _fits_broadcast(members):
+        # An estimate can be far too high. Once stored, the members have a real size.
+        members = materialize(members, "members")
+    if _fits_broadcast(members):
         return rows.join(members, keys, "left")
+    return _salted_join(materialize(rows, "rows") if costly else rows, members, keys, hot_share)
 
-    keyed = rows.where(present(*keys))
-    counts = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(counts.orderBy(F.desc("_rows"), *keys).limit(hot_keys))
 
-    staying = rows.join(hot, keys, "left").where(present("_rows") | ~present(*keys))
-    hot_members = F.broadcast(members.join(hot, keys, "left_semi"))
-    in_place = staying.drop("_rows").join(hot_members, keys, "left")
-    shuffled = keyed.join(hot, keys, "left_anti").join(members, keys, "left")
-    return in_place.unionByName(shuffled)
-
-
-def chained_lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`lookup` for rows that come out of other lookups.
-
-    Against large members the rows are read three times, which would multiply along a chain, so in
-    that case they are stored first.
-    """
-    return lookup(rows if fits_broadcast(members) else materialize(rows, "lookup"), members, keys)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    state = rows.sparkSession._jsparkSession.sessionState()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= state.conf().autoBroadcastJoinThreshold()
+def _salted_join(
+    rows: DataFrame, members: DataFrame, keys: list[str], hot_share: float
+) -> DataFrame:
+    """Hot keys get their member by broadcast, so their rows may be spread freely in the shuffle."""
+    values = [name for name in members.columns if name not in keys]
+    packed = members.select(*keys, F.struct(*values).alias("_member"))
+
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
+    hot = counts.where(F.col("_hot_rows") > counts.agg(F.sum("_hot_rows")).scalar() * hot_share)
+    hot_members = hot.join(packed.withColumnRenamed("_member", "_hot_member"), keys, "left")
+    marked = rows.join(F.broadcast(materialize(hot_members, "hot-keys")), keys, "left")
+
+    # Salting by input partition spreads even identical rows, and is the same if a task is retried.
+    unsalted = F.hash(*keys)
+    needs_no_member = present("_hot_rows") | ~present(*keys)
+    salt = F.when(needs_no_member, F.spark_partition_id()).otherwise(unsalted)
+    joined = marked.withColumn("_salt", salt).join(
+        packed.withColumn("_salt", unsalted), ["_salt", *keys], "left"
+    )
+    member = F.coalesce("_hot_member", "_member")
+    found = joined.withColumns({name: member[name] for name in values})
+    return found.drop("_salt", "_hot_rows", "_hot_member", "_member")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.lookup import lookup
+from tripmart.runtime import materialize
 
 
 def top_per_key(
@@ -41,7 +42,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     scores, which repeat: counts that add up to n take fewer than ``sqrt(2n)`` values. Neither
     keys nor values may be null.
     """
-    tied = F.col("_tied")
+    rows, tied = materialize(rows, "ranked"), F.col("_tied")
     group = Window.partitionBy(*keys)
     values = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
     standings = values.select(

@@ -31,14 +31,15 @@ def cause_names(cause_list: DataFrame) -> DataFrame:
     return _one_per_code(silver.CAUSES.project(cause_list), "codigo_evento", "descricao")
 
 
-def with_company(trips: DataFrame, company_list: DataFrame) -> DataFrame:
+def with_company(trips: DataFrame, company_list: DataFrame, *, costly: bool = False) -> DataFrame:
     """``trips`` with ``codigo_empresa``: their ``empresa_operadora`` if listed, else ``UNKNOWN``.
 
     As in the trip fact, the text must equal the listed integer printed plainly: ``07`` is not 7.
     """
     code = F.col("codigo_empresa").cast("string")
     listed = company_names(company_list).select(code.alias("empresa_operadora"), code)
-    return lookup(trips, listed, ["empresa_operadora"]).fillna({"codigo_empresa": UNKNOWN_CODE})
+    found = lookup(trips, listed, ["empresa_operadora"], costly=costly)
+    return found.fillna({"codigo_empresa": UNKNOWN_CODE})
 
 
 def company_totals(
@@ -50,7 +51,7 @@ def company_totals(
     """
     aggregates = (aggregate.alias(name) for name, aggregate in sums.items())
     partial = trips.groupBy("empresa_operadora", *by).agg(*aggregates)
-    resolved = with_company(partial, company_list).groupBy(*by, "codigo_empresa")
+    resolved = with_company(partial, company_list, costly=True).groupBy(*by, "codigo_empresa")
     return resolved.agg(*(F.sum(name).alias(name) for name in sums))
 
 

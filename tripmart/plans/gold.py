@@ -16,7 +16,7 @@ from tripmart.operators.calendar import calendar
 from tripmart.operators.columns import stamp
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranking import deduplicate
-from tripmart.plans import companies, silver
+from tripmart.plans import companies
 from tripmart.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -36,26 +36,19 @@ class Star:
         tables = (layout.FACT_TRIPS, layout.DIM_COMPANY, layout.DIM_DATE)
         return cls(*(lake.table(table).read() for table in tables))
 
-    @classmethod
-    def derived(cls, trip_log: DataFrame, company_list: DataFrame) -> Star:
-        """The star that two bronze snapshots would give, without storing anything."""
-        dimension = companies.dimension(silver.COMPANIES.project(company_list))
-        fact = trip_fact(silver.TRIPS.project(trip_log), dimension)
-        return cls(fact, dimension, calendar(trip_log.sparkSession))
-
     def company_labels(self) -> DataFrame:
         """The code and name of each company key, once even if the dimension repeats the key."""
         labels = self.companies.select("sk_empresa", "codigo_empresa", "nome_empresa")
         return deduplicate(labels, ["sk_empresa"])
 
 
-def with_company_key(trips: DataFrame, dimension: DataFrame) -> DataFrame:
+def with_company_key(trips: DataFrame, dimension: DataFrame, *, costly: bool = False) -> DataFrame:
     """``trips`` with the ``sk_empresa`` of exactly their ``codigo_empresa``, or the unknown key.
 
     A dimension that holds a code twice, after an edit by hand, does not double any trip.
     """
     keys = dimension.groupBy("codigo_empresa").agg(F.min("sk_empresa").alias("sk_empresa"))
-    found = lookup(trips, keys, ["codigo_empresa"])
+    found = lookup(trips, keys, ["codigo_empresa"], costly=costly)
     return found.withColumn("sk_empresa", key_or_unknown(F.col("sk_empresa")))
 
 
@@ -68,6 +61,17 @@ def trip_fact(trips: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def fact_counts(trips: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Counts of ``trips`` that add up to the rows of :func:`trip_fact` for each day and company.
+
+    Trips are counted before their keys are looked up, which costs far less than the fact itself.
+    """
+    day = F.col("data_viagem").alias("sk_data")
+    by_code = trips.groupBy(day, "codigo_empresa").agg(F.count("*").alias("trips"))
+    keyed = with_company_key(by_code, dimension, costly=True)
+    return keyed.select("sk_data", "sk_empresa", "trips")
+
+
 def publish_calendar(lake: Lake, clock: datetime) -> None:
     """Rebuild the calendar dimension."""
     _publish(lake, layout.DIM_DATE, stamp(calendar(lake.spark), GOLD_STAMP, clock))

@@ -45,10 +45,9 @@ def key_drift(fact: DataFrame, trips: DataFrame, dimension: DataFrame) -> DataFr
     is not needed.
     """
     key = ["sk_data", "sk_empresa"]
-    by_code = trips.groupBy(F.col("data_viagem").alias("sk_data"), "codigo_empresa").count()
-    wanted = gold.with_company_key(by_code, dimension).select(*key, "count")
-    stored = fact.groupBy(*key).agg((-F.count("*")).alias("count"))
-    balance = wanted.unionByName(stored).groupBy(*key).agg(F.sum("count").alias("gain"))
+    stored = fact.groupBy(*key).agg((-F.count("*")).alias("trips"))
+    both = gold.fact_counts(trips, dimension).unionByName(stored)
+    balance = both.groupBy(*key).agg(F.sum("trips").alias("gain"))
 
     gain, known = F.col("gain"), F.col("sk_empresa") != UNKNOWN_KEY
     return (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmart import layout
 from tripmart.functions import trip
-from tripmart.functions.dates import date_key
 from tripmart.functions.keys import UNKNOWN_CODE, key_or_unknown, surrogate_key
 from tripmart.functions.parsing import parse_integer
 from tripmart.operators.lookup import lookup
@@ -23,7 +22,7 @@ def trip_details(
     """One row per trip with the star's keys, typed measures, and labels from the code lists."""
     incident = F.col("ocorrencia")
     typed = trip_log.select(
-        date_key(trip.day()).alias("sk_data"),
+        trip.day_key().alias("sk_data"),
         F.col("empresa_operadora").alias("codigo_empresa"),
         F.col("linha").alias("codigo_linha"),
         "veiculo",

@@ -18,12 +18,10 @@ from tripmart.operators.columns import stamp
 from tripmart.plans import bronze, companies, gold, maintenance, marts, rehearsal, silver, summaries
 from tripmart.plans.gold import Star
 from tripmart.plans.refresh import refresh
-from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF
+from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF, STAR_INPUTS
 from tripmart.sources.exports import open_source, restore_raw_zone, restore_runs
 from tripmart.sources.lake import Lake
 
-_STAR_INPUTS = (silver.COMPANIES, silver.TRIPS)
-
 
 def bronze_trips(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """The snapshot that ingesting the trip log's CSV files stores."""
@@ -138,7 +136,7 @@ def dim_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_fact_trips(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """The day-partitioned trip fact, with company keys looked up."""
-    lake = rehearsal.lake_with_silver(open_source(spark, folder), _STAR_INPUTS)
+    lake = rehearsal.lake_with_silver(open_source(spark, folder), STAR_INPUTS)
     gold.publish_companies(lake, clock)
     gold.publish_fact(lake, clock)
     return lake.table(layout.FACT_TRIPS).read()
@@ -171,7 +169,7 @@ def fact_incremental_load(
 def fact_rekey_companies(spark: SparkSession, folder: str) -> DataFrame:
     """How each day of a fact built on the oldest company list changes under the current list."""
     source = open_source(spark, folder)
-    lake = rehearsal.lake_with_silver(source, _STAR_INPUTS)
+    lake = rehearsal.lake_with_silver(source, STAR_INPUTS)
     oldest, _ = rehearsal.oldest_company_list(source)
     gold.publish_companies(lake, CLOCK, silver.COMPANIES.project(oldest))
     gold.publish_fact(lake, CLOCK)
@@ -197,7 +195,7 @@ def refresh_silver_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_gold_layer(spark: SparkSession, folder: str) -> DataFrame:
     """The trips and companies of each day in the star that the gold layer publishes."""
-    lake = rehearsal.lake_with_silver(open_source(spark, folder), _STAR_INPUTS)
+    lake = rehearsal.lake_with_silver(open_source(spark, folder), STAR_INPUTS)
     refresh(lake, "GOLD", CLOCK)
     return summaries.star_by_day(Star.stored(lake))
 

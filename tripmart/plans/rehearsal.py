@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import trip
 from tripmart.functions.dates import as_utc
 from tripmart.functions.run_ids import parse_run_id
-from tripmart.plans.silver import SilverJob
+from tripmart.plans.silver import COMPANIES, TRIPS, SilverJob
 from tripmart.sources.exports import Source, restore_raw_zone
 from tripmart.sources.lake import Lake
 
@@ -19,6 +19,8 @@ from tripmart.sources.lake import Lake
 CLOCK = datetime(2026, 2, 20, 12, tzinfo=timezone.utc)
 # By default, trips closed from this moment on are the newest delivery.
 DELIVERY_CUTOFF = datetime(2025, 9, 1, tzinfo=timezone.utc)
+# The silver tables from which the gold layer is built.
+STAR_INPUTS = (COMPANIES, TRIPS)
 
 
 def lake_with_raw_files(source: Source, datasets: Iterable[str] | None = None) -> Lake:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import layout
-from tripmart.functions.dates import date_key
-from tripmart.functions.parsing import parse_date, parse_integer
+from tripmart.functions.parsing import parse_date_key, parse_integer
 from tripmart.functions.trip import outcome_label
 from tripmart.operators.columns import require_columns
 from tripmart.sources.lake import Lake
@@ -66,7 +65,7 @@ TRIPS = SilverJob(
     layout.TRIP_LOG,
     layout.SILVER_TRIPS,
     (
-        Field("data_viagem", "viagem", lambda text: date_key(parse_date(text))),
+        Field("data_viagem", "viagem", parse_date_key),
         Field("numero_linha", "linha"),
         Field("codigo_empresa", "empresa_operadora"),
         Field("tipo_dia", "tipo_dia"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart import layout
 from tripmart.functions.keys import UNKNOWN_KEY
+from tripmart.operators.calendar import with_calendar
 from tripmart.operators.columns import union_all
 from tripmart.operators.lookup import lookup
 from tripmart.plans import silver
@@ -61,7 +62,7 @@ def fact_days(fact: DataFrame) -> DataFrame:
 
 def star_by_day(star: Star) -> DataFrame:
     """:func:`fact_days` with the calendar's date, which is null for a key outside it."""
-    dated = lookup(fact_days(star.fact), star.calendar.select("sk_data", "data"), ["sk_data"])
+    dated = with_calendar(fact_days(star.fact), star.calendar, "data")
     return dated.select("sk_data", "data", "trips", "unknown_trips", "companies")
 
 
@@ -76,7 +77,7 @@ def star_by_day_and_company(star: Star) -> DataFrame:
     counts = star.fact.groupBy("sk_data", "sk_empresa").agg(
         F.count("*").alias("trips"), F.count_distinct("codigo_linha").alias("lines")
     )
-    coded = lookup(counts, star.company_labels(), ["sk_empresa"])
+    coded = lookup(counts, star.company_labels(), ["sk_empresa"], costly=True)
     return coded.select("sk_data", "sk_empresa", "codigo_empresa", "trips", "lines")
 
 
@@ -84,8 +85,8 @@ def star_by_day_company_and_line(star: Star) -> DataFrame:
     """The number of trips at the fact's full grain, labelled from both dimensions."""
     grain = ["sk_data", "sk_empresa", "codigo_linha"]
     counts = star.fact.groupBy(*grain).agg(F.count("*").alias("trips"))
-    named = lookup(counts, star.company_labels(), ["sk_empresa"])
-    dated = lookup(named, star.calendar.select("sk_data", "mes_ano"), ["sk_data"])
+    named = lookup(counts, star.company_labels(), ["sk_empresa"], costly=True)
+    dated = with_calendar(named, star.calendar, "mes_ano")
     return dated.select(*grain, "nome_empresa", "mes_ano", "trips")
 
 

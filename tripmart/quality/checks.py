@@ -13,7 +13,9 @@ from tripmart.functions.aggregates import total, total_if
 from tripmart.functions.keys import UNKNOWN_KEY
 from tripmart.operators.columns import union_all
 from tripmart.operators.uniqueness import EVIDENCE_ROWS, key_counts, most_repeated, uniqueness
+from tripmart.plans import silver
 from tripmart.plans.gold import Star
+from tripmart.quality.raw_files import file_audit
 from tripmart.sources.lake import Lake
 from tripmart.sources.tables import StoredTable
 
@@ -54,6 +56,28 @@ def gold_suite_report(lake: Lake) -> DataFrame:
     )
 
 
+def reconcile(lake: Lake) -> DataFrame:
+    """Each dataset's rows in every layer, and whether no layer lost or gained any.
+
+    The raw files are counted as plain lines, not by the reader that loaded them. Only the trip log
+    keeps all its rows up to gold; for the code lists ``gold_rows`` is null.
+    """
+
+    def count(dataset: str, layer: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(dataset), F.lit(layer), F.count("*")).toDF("dataset", "layer", "n")
+
+    raw = file_audit(lake.raw_lines()).where(F.col("dataset").isin(*layout.DATASETS))
+    counts = [
+        raw.select("dataset", F.lit("raw_rows").alias("layer"), F.col("data_rows").alias("n")),
+        *(count(dataset, "bronze_rows", lake.snapshot(dataset)) for dataset in layout.DATASETS),
+        *(count(job.dataset, "silver_rows", lake.table(job.table).read()) for job in silver.JOBS),
+        count(layout.TRIP_LOG, "gold_rows", lake.table(layout.FACT_TRIPS).read()),
+    ]
+    layers = ["raw_rows", "bronze_rows", "silver_rows", "gold_rows"]
+    side_by_side = union_all(counts).groupBy("dataset").pivot("layer", layers).sum("n")
+    return side_by_side.withColumn("balanced", F.least(*layers) == F.greatest(*layers))
+
+
 def star_integrity(star: Star) -> DataFrame:
     """How many rows break each rule that reports on the star rely on.
 

@@ -16,6 +16,7 @@ from tripmart.operators.columns import union_all
 from tripmart.operators.profile import profile_text_columns
 from tripmart.operators.uniqueness import most_repeated, uniqueness
 from tripmart.plans import gold, rehearsal, silver
+from tripmart.plans.refresh import refresh
 from tripmart.plans.rehearsal import CLOCK
 from tripmart.quality import checks, raw_files, trip_log
 from tripmart.runtime import scratch_folder
@@ -110,8 +111,16 @@ def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated, dangling and unknown keys of the star that the newest snapshots would give."""
-    star = gold.Star.derived(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
-    return checks.star_integrity(star)
+    lake = rehearsal.lake_with_silver(open_source(spark, folder), rehearsal.STAR_INPUTS)
+    refresh(lake, "gold", CLOCK)
+    return checks.star_integrity(gold.Star.stored(lake))
+
+
+def refresh_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset's rows in every layer after a whole refresh, as proof that none was lost."""
+    lake = rehearsal.lake_with_raw_files(open_source(spark, folder))
+    refresh(lake, clock=CLOCK)
+    return checks.reconcile(lake)
 
 
 def trips_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,8 @@ def unmatched_codes(
         )
         .withColumn("code", parse_integer(F.col("raw_value")))
     )
-    found = lookup(used, listed.withColumn("repaired_code", F.col("code")), ["field", "code"])
+    repairs = listed.withColumn("repaired_code", F.col("code"))
+    found = lookup(used, repairs, ["field", "code"], costly=True)
     exact = F.col("raw_value").eqNullSafe(F.col("repaired_code").cast("string"))
     return found.where(~exact).select(
         "field", "raw_value", "trips", "repaired_code", "first_day", "last_day"
@@ -98,7 +99,7 @@ def day_type_consistency(trip_log: DataFrame, day_type_list: DataFrame) -> DataF
         (F.sum(readable) - F.max(readable)).alias("disagreeing"),
         total_if(code.isNull(), count).alias("unreadable"),
     )
-    return lookup(days, code_lists.day_type_names(day_type_list), ["codigo_tipo_dia"]).select(
+    return days.join(code_lists.day_type_names(day_type_list), "codigo_tipo_dia", "left").select(
         "day",
         dates.is_weekend(F.col("day")).alias("fim_de_semana"),
         "codigo_tipo_dia",

@@ -8,29 +8,28 @@ from pyspark.sql import functions as F
 from tripmart.functions import dates, trip
 from tripmart.functions.keys import UNKNOWN_CODE
 from tripmart.functions.run_ids import parse_run_id
-from tripmart.operators.calendar import in_calendar
+from tripmart.operators.calendar import calendar, in_calendar, with_calendar
 from tripmart.operators.columns import compute_once, present
 from tripmart.operators.history import DELETE
-from tripmart.operators.lookup import lookup
 from tripmart.operators.ranking import rank_descending, top_per_key
 from tripmart.operators.sequences import as_of_join
-from tripmart.plans import companies, silver
+from tripmart.plans import companies, gold, silver
 from tripmart.plans.code_lists import company_totals, with_company
-from tripmart.plans.gold import Star
 
 ALL_COMPANIES = "ALL"
 
 
-def monthly_trips(star: Star) -> DataFrame:
-    """The trips of each company in each month; ``mes_ano`` is null for days not in the calendar."""
-    daily = star.fact.groupBy("sk_empresa", "sk_data").count()
-    monthly = (
-        lookup(daily, star.calendar.select("sk_data", "mes_ano"), ["sk_data"])
+def monthly_trips(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
+    """The star's trips per company and month; ``mes_ano`` is null for days not in the calendar."""
+    dimension = companies.dimension(silver.COMPANIES.project(company_list))
+    daily = gold.fact_counts(silver.TRIPS.project(trip_log), dimension)
+    return (
+        with_calendar(daily, calendar(trip_log.sparkSession), "mes_ano")
         .groupBy("sk_empresa", "mes_ano")
-        .agg(F.sum("count").alias("trips"))
+        .agg(F.sum("trips").alias("trips"))
+        .join(dimension, "sk_empresa", "left")
+        .select("codigo_empresa", "nome_empresa", "mes_ano", "trips")
     )
-    named = lookup(monthly, star.company_labels(), ["sk_empresa"])
-    return named.select("codigo_empresa", "nome_empresa", "mes_ano", "trips")
 
 
 def monthly_trips_as_listed(trip_log: DataFrame, company_runs: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def calendar_rollup(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
         .otherwise("month")
     )
     return (
-        with_company(by_line, company_list)
+        with_company(by_line, company_list, costly=True)
         .withColumns(parts)
         .groupingSets(periods + [["codigo_empresa", *p] for p in periods], "codigo_empresa", *parts)
         .agg(
@@ -112,7 +111,7 @@ def activity(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     day = F.col("day")
     service = trip_log.groupBy("empresa_operadora", "linha", trip.day().alias("day")).count()
     totals = (
-        with_company(service, company_list)
+        with_company(service, company_list, costly=True)
         .groupBy("codigo_empresa")
         .agg(
             F.sum("count").alias("trips"),

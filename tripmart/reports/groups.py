@@ -11,7 +11,6 @@ from tripmart.operators.columns import present
 from tripmart.operators.components import linked_groups
 from tripmart.operators.lookup import lookup
 from tripmart.plans import silver
-from tripmart.runtime import materialize
 
 
 def line_fleets(trip_log: DataFrame) -> DataFrame:
@@ -23,9 +22,7 @@ def line_fleets(trip_log: DataFrame) -> DataFrame:
         F.count_distinct("veiculo").alias("group_vehicles"),
     )
     lines = grouped.select("linha", "group_line").distinct()
-    return lookup(lines, materialize(sizes, "groups"), ["group_line"]).select(
-        "linha", *sizes.columns
-    )
+    return lookup(lines, sizes, ["group_line"], costly=True).select("linha", *sizes.columns)
 
 
 def company_identities(company_runs: DataFrame, company_list: DataFrame) -> DataFrame:
@@ -53,6 +50,4 @@ def company_identities(company_runs: DataFrame, company_list: DataFrame) -> Data
         F.count("*").alias("group_codes"),
         F.max(F.when(F.col("listed"), code)).alias("current_code"),
     )
-    return lookup(codes, materialize(groups, "groups"), ["company_id"]).select(
-        code, *groups.columns
-    )
+    return lookup(codes, groups, ["company_id"], costly=True).select(code, *groups.columns)

@@ -83,7 +83,7 @@ def operator_changes(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     by_code = dated.groupBy("linha", "month", "empresa_operadora").count()
     company, count = F.col("codigo_empresa"), F.col("count")
     main = (
-        with_company(by_code, company_list)
+        with_company(by_code, company_list, costly=True)
         .where(company != UNKNOWN_CODE)
         .groupBy("linha", "month")
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.layout import CAUSE_LIST, COMPANY_LIST, TRIP_LOG, VEHICLE_SKETCHES
-from tripmart.plans.gold import Star
 from tripmart.reports import companies, estimates, fleet, groups, lines, service
 from tripmart.sources.exports import open_source, snapshots
 from tripmart.sources.lake import Lake
@@ -13,7 +12,7 @@ from tripmart.sources.lake import Lake
 
 def trips_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
     """The trips that each company ran in each month, from the fact and both dimensions."""
-    return companies.monthly_trips(Star.derived(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST)))
+    return companies.monthly_trips(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
 
 
 def trips_by_company_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripmart.functions import trip
 from tripmart.functions.parsing import parse_integer
 from tripmart.operators.columns import compute_once, present
-from tripmart.operators.lookup import lookup
 from tripmart.plans.code_lists import cause_names
 
 
@@ -76,7 +75,7 @@ def interruption_causes(trip_log: DataFrame, cause_list: DataFrame) -> DataFrame
     )
     outcome = Window.partitionBy("realizacao_viagem")
     ranked = outcome.orderBy(F.desc("trips"), F.asc_nulls_last("codigo_evento"))
-    return lookup(causes, cause_names(cause_list), ["codigo_evento"]).select(
+    return causes.join(cause_names(cause_list), "codigo_evento", "left").select(
         "realizacao_viagem",
         "codigo_evento",
         "descricao",

@@ -38,6 +38,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A handful of rows as one constant in the plan, so that no Python worker has to start."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
@@ -45,16 +55,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> D
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a session setting a value for the length of a block, unless it has been set already."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
     try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.conf.unset(name)

@@ -53,6 +53,10 @@ class Lake:
         """A silver or gold table."""
         return StoredTable(table.name, self.path(table.folder), table.partition_by)
 
+    def published_tables(self) -> list[StoredTable]:
+        """The silver and gold tables that have been written."""
+        return [table for table in map(self.table, layout.TABLES) if table.exists()]
+
     def snapshot(self, dataset: str) -> DataFrame:
         """The newest bronze snapshot of a dataset."""
         return self.bronze(dataset).read()

@@ -19,7 +19,7 @@ from tripmart.functions.csv_text import SEPARATOR, is_blank, normalize_header, s
 from tripmart.operators.columns import column_names
 from tripmart.operators.lookup import lookup
 from tripmart.runtime import materialize
-from tripmart.sources.storage import StoragePath, path_below
+from tripmart.sources.storage import GLOB_CHARACTER, StoragePath, path_below
 
 CSV_SUFFIX = ".csv"
 UTF_8 = "UTF-8"
@@ -99,8 +99,8 @@ class CsvFolder:
         Spark 4.1 reads a whole micro-batch once more for every path in it that looks like a glob,
         such as ``trips [1].csv``. If the folder has such a path, the batch's files are read anew.
         """
-        paths = self.folder.glob(f"{{*{CSV_SUFFIX},*{CSV_SUFFIX}/*}}")
-        if not any(path.looks_like_glob for path in paths):
+        glob_like = f"*{GLOB_CHARACTER}*"
+        if not (self.folder.glob(glob_like) or self.folder.glob(f"*{CSV_SUFFIX}/{glob_like}")):
             return batch
         listed = batch.select("file_path").distinct().collect()
         files = [StoragePath(self.folder.spark, unquote(row.file_path)).pattern for row in listed]

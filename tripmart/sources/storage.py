@@ -7,11 +7,13 @@ import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+# Any one character that has a meaning in globs; valid both as a glob and as a regular expression.
+GLOB_CHARACTER = r"[\\\*\?\[\]\{\}]"
 
 
 @dataclass(frozen=True, order=True)
@@ -40,7 +42,7 @@ class StoragePath:
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would take brackets or stars in it for a glob."""
-        return _GLOB_SYNTAX.sub(r"\\\g<0>", self.uri)
+        return re.sub(GLOB_CHARACTER, r"\\\g<0>", self.uri)
 
     @property
     def looks_like_glob(self) -> bool:
@@ -57,13 +59,17 @@ class StoragePath:
 
     def glob(self, pattern: str) -> list[StoragePath]:
         """What matches ``pattern`` under this folder, in name order; nothing if it is missing."""
-        found = self._file_system.globStatus(self._hadoop("fs.Path")(f"{self.pattern}/{pattern}"))
+        found = self._statuses(pattern)
         if not found:
             return []
         paths = self._hadoop("fs.FileUtil").stat2Paths(found)
         uris = (paths[index].toString() for index in range(len(paths)))
         return sorted(StoragePath(self.spark, uri) for uri in uris)
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The sizes in bytes of the files that match ``pattern`` under this folder."""
+        return [status.getLen() for status in self._statuses(pattern) or ()]
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._path)
@@ -100,6 +106,9 @@ class StoragePath:
     def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _statuses(self, pattern: str) -> JavaArray | None:
+        return self._file_system.globStatus(self._hadoop("fs.Path")(f"{self.pattern}/{pattern}"))
+
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 

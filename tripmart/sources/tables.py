@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.operators.columns import named
-from tripmart.runtime import settings
+from tripmart.runtime import default_setting
 from tripmart.sources import catalog
 from tripmart.sources.storage import StoragePath
 
@@ -26,6 +26,8 @@ _VERSION = "table_version"
 _DESCRIPTION = "_version.json"
 _STAGED = "_STAGED"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class NoTableError(LookupError):
@@ -112,6 +114,25 @@ class StoredTable:
         self._move_in(attempts.glob(f"*/{_STAGED}")[0].parent, version)
         self._register(version)
 
+    def compact(self, min_files: int = 8, small_bytes: int = 8 * 2**20) -> int:
+        """Rewrite the partitions that appends have left in many small files; returns how many.
+
+        These have at least ``min_files`` files that average less than ``small_bytes``. A table
+        without partitions is judged, and rewritten, as a whole.
+        """
+
+        def is_fragmented(folder: StoragePath) -> bool:
+            sizes = folder.sizes("*.parquet")
+            return len(sizes) >= min_files and sum(sizes) < len(sizes) * small_bytes
+
+        version = self._current()
+        candidates = self._partitions(version) if self.partition_by else [version.folder]
+        fragmented = list(filter(is_fragmented, candidates))
+        if fragmented:
+            rewrite = self.replace_partitions if self.partition_by else self.replace
+            rewrite(self._scan(version, fragmented), version.batch)
+        return len(fragmented)
+
     def superseded_folders(self) -> list[StoragePath]:
         """The folders of earlier writes that the table no longer reads."""
         version = self._current()
@@ -167,8 +188,7 @@ class StoredTable:
             return folder
         # Rebalancing gives a small partition one file and splits a hot one over many tasks. Opening
         # files costs more than their bytes do, so even a small write is spread over all cores.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with settings(rows.sparkSession, spread):
+        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
             balanced = rows.hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).parquet(folder.uri)
         return folder
@@ -208,7 +228,6 @@ class StoredTable:
         reader = self._spark.read.schema(version.schema).option("basePath", self.folder.uri)
         # By default Spark starts one task for every folder that it lists.
         cores = self._spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with settings(self._spark, listing):
+        with default_setting(self._spark, _LISTING_TASKS, cores):
             rows = reader.parquet(*(folder.pattern for folder in folders))
         return rows.select(*map(named, version.schema.names))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import layout
 from tripmart.functions import trip
+from tripmart.runtime import cached
 from tripmart.sources.lake import Lake
 from tripmart.sources.tables import StoredTable
 
@@ -71,12 +72,13 @@ def fold_into(
     if not table.exists():
         table.replace(combine(rows), batch)
         return
-    changes = combine(rows).persist()
-    try:
-        # Partitions are days, weeks or months, so the calendar bounds this list.
-        touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-        if touched:
-            stored = table.read_partitions(touched)
-            table.replace_partitions(combine(stored.unionByName(changes)), batch)
-    finally:
-        changes.unpersist()
+    with cached(combine(rows)) as changes:
+        stored = partitions_touched(table, changes)
+        table.replace_partitions(combine(stored.unionByName(changes)), batch)
+
+
+def partitions_touched(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The stored rows of the partitions in which ``rows`` fall."""
+    # Partitions are days, weeks or months, so the calendar bounds this list.
+    touched = rows.select(table.partition_by).distinct().collect()
+    return table.read_partitions(row[0] for row in touched)

@@ -17,6 +17,7 @@ from tripmart import layout
 from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import total
 from tripmart.operators.columns import compute_once
+from tripmart.runtime import cached
 from tripmart.sources.lake import Lake
 from tripmart.streaming import batches
 from tripmart.streaming.monitors import trip_totals
@@ -64,12 +65,9 @@ def settle(lake: Lake, trips: DataFrame, batch: str, lateness: timedelta, clock:
         late = judged.where(reason.isNotNull()).drop("closing")
         lake.table(layout.LATE_TRIPS).append(late, batch)
 
-        updated = _counted(stored, judged.where(reason.isNull()), clock).persist()
-        try:
+        with cached(_counted(stored, judged.where(reason.isNull()), clock)) as updated:
             publisher = F.coalesce("published_by", F.when(_is_due(updated, lateness), batch))
             ledger.replace(updated.withColumn("published_by", publisher), batch)
-        finally:
-            updated.unpersist()
 
     due = ledger.read().where(F.col("published_by") == batch)
     lake.table(layout.CLOSED_DAYS).append(due.select("day", *_MEASURES), batch)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import layout
 from tripmart.functions import trip
-from tripmart.functions.dates import date_key
 from tripmart.functions.run_ids import parse_run_id
 from tripmart.operators.ranking import deduplicate
 from tripmart.plans import companies, gold, maintenance, silver
@@ -52,7 +51,7 @@ def upsert_trips(lake: Lake, interval: str | None = None) -> StreamingQuery:
         *trip.KEY,
         trip.closed_at().alias("closed_at"),
         *RECORD_COLUMNS,
-        date_key(trip.day()).alias("sk_data"),
+        trip.day_key().alias("sk_data"),
     )
     current = partial(deduplicate, keys=trip.KEY, prefer=[F.desc_nulls_last("closed_at")])
     store = partial(batches.fold_into, lake.table(layout.CURRENT_TRIPS), current)

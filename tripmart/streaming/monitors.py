@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -16,10 +17,25 @@ from tripmart.functions.aggregates import total_of_positives
 from tripmart.operators.columns import compute_once, present
 from tripmart.operators.ranking import deduplicate
 from tripmart.plans.code_lists import company_totals
+from tripmart.runtime import cached
 from tripmart.sources.lake import Lake
 from tripmart.streaming import batches
 
 
+@dataclass(frozen=True)
+class AlertRule:
+    """When a line's failures pile up, in windows of ``hours`` that begin on every full hour."""
+
+    hours: int = 3
+    min_failed: int = 2
+    min_share: float = 0.25
+
+    def is_met(self) -> Column:
+        """True for a window whose ``failed`` trips reach both thresholds."""
+        failed = F.col("failed")
+        return (failed >= self.min_failed) & (failed >= F.col("trips") * self.min_share)
+
+
 def trip_totals() -> dict[str, Column]:
     """The additive measures that are kept per day: ``trips``, ``failed`` trips and ``riders``."""
     return {
@@ -44,12 +60,27 @@ def total_company_days(lake: Lake, interval: str | None = None) -> StreamingQuer
     return batches.start(lake, "company_days", trips, store, interval)
 
 
-def count_line_windows(lake: Lake, interval: str | None = None, hours: int = 3) -> StreamingQuery:
-    """Keep each line's trips and failures in windows of ``hours`` that begin on every full hour."""
-    windows = (
+def watch_lines(
+    lake: Lake, interval: str | None = None, rule: AlertRule = AlertRule()
+) -> StreamingQuery:
+    """Count each line's trips and failures in sliding windows, and raise alerts.
+
+    A window is added to the alert table whenever a batch brings it a failure and it then meets
+    ``rule``. Late trips may clear it again; :func:`standing_alerts` has those that still hold.
+    """
+    table, window = lake.table(layout.LINE_WINDOWS), ["week", "linha", "window_start", "window_end"]
+
+    def store(trips: DataFrame, batch: str) -> None:
+        batches.fold_into(table, partial(_add_up, keys=window), trips, batch)
+        with cached(trips.where(F.col("failed") > 0).select(*window).distinct()) as worsened:
+            alarming = batches.partitions_touched(table, worsened).where(rule.is_met())
+            raised = alarming.join(worsened, window, "left_semi").drop("week")
+            lake.table(layout.LINE_ALERTS).append(raised, batch)
+
+    trips = (
         compute_once(batches.arriving_trips(lake), start=trip.start())
         .where(present("linha", "start"))
-        .withColumn("window", F.window("start", f"{hours} hours", "1 hour"))
+        .withColumn("window", F.window("start", f"{rule.hours} hours", "1 hour"))
         .select(
             "linha",
             F.col("window.start").alias("window_start"),
@@ -59,16 +90,12 @@ def count_line_windows(lake: Lake, interval: str | None = None, hours: int = 3)
             F.trunc(dates.utc_date(F.col("window.start")), "week").alias("week"),
         )
     )
-    add_up = partial(_add_up, keys=["week", "linha", "window_start", "window_end"])
-    store = partial(batches.fold_into, lake.table(layout.LINE_WINDOWS), add_up)
-    return batches.start(lake, "line_windows", windows, store, interval)
+    return batches.start(lake, "line_alerts", trips, store, interval)
 
 
-def alerts(lake: Lake, min_failed: int = 2, min_share: float = 0.25) -> DataFrame:
-    """The stored windows with at least ``min_failed`` failures and a ``min_share`` of them."""
-    failed = F.col("failed")
-    windows = lake.table(layout.LINE_WINDOWS).read().drop("week")
-    return windows.where((failed >= min_failed) & (failed >= F.col("trips") * min_share))
+def standing_alerts(lake: Lake, rule: AlertRule = AlertRule()) -> DataFrame:
+    """The windows that meet ``rule`` by all trips that have arrived so far."""
+    return lake.table(layout.LINE_WINDOWS).read().where(rule.is_met()).drop("week")
 
 
 def track_vehicles(

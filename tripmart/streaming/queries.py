@@ -71,12 +71,12 @@ def stream_daily_company_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_interruption_alerts(
-    spark: SparkSession, folder: str, min_failed: int = 2, min_share: float = 0.25
+    spark: SparkSession, folder: str, rule: monitors.AlertRule = monitors.AlertRule()
 ) -> DataFrame:
     """The three-hour windows in which a line's failed trips pile up."""
     lake = Lake.scratch(spark)
-    _replay_trips(open_source(spark, folder), lake, monitors.count_line_windows)
-    return monitors.alerts(lake, min_failed, min_share)
+    _replay_trips(open_source(spark, folder), lake, partial(monitors.watch_lines, rule=rule))
+    return monitors.standing_alerts(lake, rule)
 
 
 def stream_vehicle_status(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
