@@ -1,4 +1,4 @@
-"""Every query with an exact result against the SQL that states it."""
+"""The queries against the SQL that states their results, or the exact part of their results."""
 
 from __future__ import annotations
 
@@ -11,10 +11,22 @@ from tests.support import assert_matches_sql
 from tripmart import sql
 from tripmart.queries import QUERIES
 
-STATEMENTS = {
-    name: statement
-    for package in ("plans", "quality", "reports", "streaming")
-    for name, statement in sql.statements(f"tripmart.{package}").items()
+STATEMENTS = {}
+for package in ("plans", "quality", "reports", "streaming"):
+    STATEMENTS |= sql.statements(f"tripmart.{package}")
+for package in ("models", "reports"):
+    STATEMENTS |= sql.statements(f"tripmart.{package}", "sql/exact_part")
+
+# The columns that SQL cannot state. Their accuracy has tests of its own.
+ESTIMATED = {
+    "approx_distinct_vehicles": ["vehicles"],
+    "approx_duration_quantiles": ["p50_minutes", "p90_minutes", "p99_minutes"],
+    "interruption_risk_model": ["risk"],
+    "line_profile_clusters": ["cluster", "distance"],
+    "line_trips_forecast": ["forecast_trips"],
+    "missing_company_model": ["predicted_company"],
+    "trip_anomaly_scores": ["score", "oddest", "suspect", "position"],
+    "trip_duration_model": ["predicted_minutes"],
 }
 
 
@@ -32,7 +44,8 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
 
     def compare(name, export):
         folder = exports[export]
-        assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+        exact_part = QUERIES[name](spark, str(folder)).drop(*ESTIMATED.get(name, ()))
+        assert_matches_sql(exact_part, STATEMENTS[name], folder)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["export"]) for item in selected]

@@ -238,6 +238,18 @@ def test_the_audit_finds_lost_rows_and_broken_keys(loaded):
 
 def test_a_query_on_a_lake_does_not_change_it(spark, loaded, tmp_path):
     before = files_under(loaded, "")
-    command(loaded, "query", "gold_fact_trips", "--output", str(tmp_path / "result"))
-    assert bag(spark.read.parquet(str(tmp_path / "result")).drop(layout.GOLD_STAMP)) == bag(FACT)
+    result = str(tmp_path / "result")
+    command(loaded, "query", "gold_fact_trips", "--output", result, "--clock", LATER.isoformat())
+    assert bag(spark.read.parquet(result)) == bag((*row, LATER) for row in FACT)
     assert files_under(loaded, "") == before
+    with pytest.raises(SystemExit):
+        command(loaded, "query", "gold_fact_trips", "--first-day", "2025-01-01")
+
+
+def test_a_stream_can_start_before_anything_has_landed(spark, loaded, tmp_path):
+    command(loaded, "stream", "fact_load")
+    trip_log(spark, [{"viagem": "09/01/2025", "linha": "9"}]).write.parquet(str(tmp_path / "new"))
+    command(loaded, "land", str(tmp_path / "new"))
+    command(loaded, "stream", "fact_load")
+    command(loaded, "compact")
+    assert stored(loaded, layout.FACT_TRIPS) == bag([*FACT, (20250109, -1, "9")])

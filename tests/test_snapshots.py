@@ -32,6 +32,8 @@ def test_only_the_newest_complete_run_is_read(spark, lake):
     make_run(lake, "2026-13-40T00-00-00Z", "_SUCCESS", "impossible.parquet")
     assert store.write(spark.range(2), NOW) == store.latest_run_id() == RUN_ID
     assert bag(store.read()) == bag([(0,), (1,)])
+    with pytest.raises(NoSnapshotError):
+        store.read(noon(25))
 
 
 def test_having_no_usable_run_is_an_error(spark, lake):
@@ -53,7 +55,7 @@ def test_a_rerun_replaces_its_run_and_keeps_the_earlier_attempt_aside(spark, lak
     assert spark.read.parquet(store.folder.glob("replaced/*")[0].pattern).count() == 5
 
 
-def test_expired_runs_are_listed_and_nothing_is_removed(spark, lake):
+def test_expired_runs_are_listed_and_nothing_is_removed(lake):
     store = lake.bronze("things")
     for day in (1, 2, 3):
         make_run(lake, noon(day), "_SUCCESS")
@@ -63,8 +65,8 @@ def test_expired_runs_are_listed_and_nothing_is_removed(spark, lake):
     make_run(lake, noon(4), "unfinished.parquet")
     make_run(lake, noon(20), "_SUCCESS")
     stored = files_under(lake, "bronze/things/runs")
-    listed = spark.read.text(store.list_expired(NOW, runs.Retention()).pattern)
-    assert bag(listed) == bag((store.run_folder(noon(day)).uri,) for day in (1, 4))
+    listed = store.list_expired(NOW, runs.Retention()).read_text().splitlines()
+    assert listed == [store.run_folder(noon(day)).uri for day in (1, 4)]
     assert files_under(lake, "bronze/things/runs") == stored
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -103,13 +105,14 @@ def test_a_replayed_batch_of_late_records_counts_once(
     assert bag(lake.table(table).read().select(columns.split())) == bag(expected)
 
 
-def test_each_csv_file_is_ingested_once(lake, monkeypatch):
+def test_each_csv_file_is_ingested_once_whatever_its_name_or_age(lake, monkeypatch):
     def land(*names):
         write_raw(lake, layout.TRIP_LOG, dict.fromkeys(names, "Any;Header\n01/03/2025;10\n"))
 
     land("a.csv", "b [1].csv", "c.txt")
     crash_after_storing(loads.ingest_csv, lake, monkeypatch)
     land("d.csv")
+    os.utime(Path(lake.root, "raw", layout.TRIP_LOG, "d.csv"), (10**9, 10**9))
     running = loads.ingest_csv(lake, interval="100 milliseconds")
     running.processAllAvailable()
     running.stop()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ from tripmart.queries import QUERIES
 from tripmart.reports import estimates
 from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import UTF_8
-from tripmart.streaming import day_close, loads, monitors
+from tripmart.streaming import batches, day_close, loads, monitors
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +72,9 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     )
     raw = ArgumentParser(add_help=False)
     raw.add_argument("--encoding", default=UTF_8, help="of the raw files, such as ISO-8859-1")
-    raw.add_argument("--keep-days", type=int, default=Retention.days, help="days of bronze runs")
-    raw.add_argument("--keep-runs", type=int, default=Retention.min_runs, help="fewest bronze runs")
+    kept = ArgumentParser(add_help=False)
+    kept.add_argument("--keep-days", type=int, default=Retention.days, help="days of bronze runs")
+    kept.add_argument("--keep-runs", type=int, default=Retention.min_runs, help="fewest runs kept")
 
     def command(action: Callable, *shared: ArgumentParser) -> ArgumentParser:
         name = action.__name__.lstrip("_")
@@ -81,10 +83,10 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         added.set_defaults(action=action)
         return added
 
-    command(_refresh, timed, raw).add_argument(
+    command(_refresh, timed, raw, kept).add_argument(
         "--layer", type=_layer_name, help="bronze, silver, gold or all (default: all)"
     )
-    command(_workflow, timed, raw).add_argument(
+    command(_workflow, timed, raw, kept).add_argument(
         "--waits", type=float, nargs="*", default=refresh.RETRY_WAITS, help="seconds before retries"
     )
     command(_check)
@@ -96,15 +98,29 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     loader = command(_load, timed)
     loader.add_argument("trips", help="Parquet files with rows of the trip log")
     loader.add_argument("--batch", required=True, help="a name under which they load only once")
+    command(_land).add_argument("trips", help="Parquet files with rows of the trip log")
     streamer = command(_stream, raw)
     streamer.add_argument("name", choices=STREAMS)
     streamer.add_argument("--interval", help='such as "1 minute" (default: catch up, then stop)')
     querier = command(_query)
     querier.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querier.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
+    querier.add_argument("--clock", type=datetime.fromisoformat, help="if the query takes one")
+    querier.add_argument("--first-day", type=date.fromisoformat, help="that a model is to score")
     command(_compact)
-    command(_unused)
-    return parser.parse_args(arguments)
+    command(_unused, timed, kept)
+
+    options = parser.parse_args(arguments)
+    if options.action is _query:
+        accepted = inspect.signature(QUERIES[options.name]).parameters
+        for name in _query_arguments(options).keys() - accepted:
+            querier.error(f"{options.name} takes no --{name.replace('_', '-')}")
+    return options
+
+
+def _query_arguments(options: Namespace) -> dict[str, object]:
+    given = {"clock": options.clock, "first_day": options.first_day}
+    return {name: value for name, value in given.items() if value is not None}
 
 
 def _layer_name(text: str) -> str:
@@ -154,6 +170,11 @@ def _load(lake: Lake, options: Namespace) -> None:
     maintenance.load_trips(lake, trips, options.batch, options.clock)
 
 
+def _land(lake: Lake, options: Namespace) -> None:
+    """deliver trips to the folder that the trip streams watch"""
+    batches.land_trips(lake, lake.spark.read.parquet(options.trips))
+
+
 def _stream(lake: Lake, options: Namespace) -> None:
     """run a streaming job"""
     STREAMS[options.name](lake, options.interval).awaitTermination()
@@ -161,7 +182,7 @@ def _stream(lake: Lake, options: Namespace) -> None:
 
 def _query(lake: Lake, options: Namespace) -> None:
     """run a named query on a lake or an export"""
-    result = QUERIES[options.name](lake.spark, options.root)
+    result = QUERIES[options.name](lake.spark, options.root, **_query_arguments(options))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -174,8 +195,7 @@ def _compact(lake: Lake, _options: Namespace) -> None:
         log.info("Compacted %d folders of %s", table.compact(), table.name)
 
 
-def _unused(lake: Lake, _options: Namespace) -> None:
-    """print the folders of table versions that are no longer read"""
-    for table in lake.published_tables():
-        for folder in table.superseded_folders():
-            print(folder)
+def _unused(lake: Lake, options: Namespace) -> None:
+    """print the folders of expired runs and superseded table versions"""
+    for folder in lake.unused_folders(options.clock):
+        print(folder)

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class StaleFactError(RuntimeError):
-    """The trip fact does not hold the trips of the silver table, so it needs a full rebuild."""
+    """The fact does not hold the silver trips: a load is unfinished, or gold needs a refresh."""
 
 
 def load_trips(lake: Lake, new_trips: DataFrame, batch: str, clock: datetime) -> None:
@@ -74,7 +74,7 @@ def rekey_fact(lake: Lake, clock: datetime) -> DataFrame:
 
     days, stale = drift.agg(F.count("*"), F.count_if(F.col("missing") != 0)).first()
     if stale:
-        raise StaleFactError(f"{fact.name} differs from silver on {stale} days; refresh gold")
+        raise StaleFactError(f"{fact.name} and silver have different trips on {stale} days")
     if days:
         # There is one row per day, so the calendar bounds this broadcast.
         same_day = F.col("data_viagem").eqNullSafe(F.col("sk_data"))

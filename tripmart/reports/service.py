@@ -64,7 +64,10 @@ def headways(trip_log: DataFrame) -> DataFrame:
 
 
 def interruption_causes(trip_log: DataFrame, cause_list: DataFrame) -> DataFrame:
-    """The causes of each kind of incident, commonest first, with their cumulative share."""
+    """The causes of each kind of incident, commonest first, with their cumulative share.
+
+    The windows see one row per cause code, not the trips.
+    """
     causes = (
         trip_log.where(~trip.ran_normally())
         .groupBy(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,12 @@ class Lake:
         """The silver and gold tables that have been written."""
         return [table for table in map(self.table, layout.TABLES) if table.exists()]
 
+    def unused_folders(self, clock: datetime) -> list[StoragePath]:
+        """The expired bronze runs and the superseded table versions, which nothing reads."""
+        stores, tables = map(self.bronze, layout.DATASETS), self.published_tables()
+        expired = [run for store in stores for run in store.expired_runs(clock, self.retention)]
+        return expired + [folder for table in tables for folder in table.superseded_folders()]
+
     def snapshot(self, dataset: str) -> DataFrame:
         """The newest bronze snapshot of a dataset."""
         return self.bronze(dataset).read()

@@ -19,10 +19,11 @@ from tripmart.functions.csv_text import SEPARATOR, is_blank, normalize_header, s
 from tripmart.operators.columns import column_names
 from tripmart.operators.lookup import lookup
 from tripmart.runtime import materialize
-from tripmart.sources.storage import GLOB_CHARACTER, StoragePath, path_below
+from tripmart.sources.storage import GLOB_CHARACTER, STREAM_OPTIONS, StoragePath, path_below
 
 CSV_SUFFIX = ".csv"
 UTF_8 = "UTF-8"
+_DELIVERY = f"*{CSV_SUFFIX}"
 
 
 def first_line() -> Column:
@@ -37,9 +38,8 @@ def read_lines(raw_root: StoragePath, encoding: str = UTF_8) -> DataFrame:
     read by many tasks. Each part of a delivery that is a folder appears as a file of its own.
     """
     parts = path_below(raw_root, F.col("file_path"))
-    lines = _scan_lines(raw_root, f"/*/*{CSV_SUFFIX}", encoding)
     file_name = F.concat_ws(" of ", F.get(parts, 2), parts[1])
-    return lines.select(
+    return _scan_lines(_visible(raw_root, f"*/{_DELIVERY}"), encoding).select(
         parts[0].alias("dataset"), file_name.alias("file_name"), "line_no", "line_text"
     )
 
@@ -49,25 +49,17 @@ class CsvFolder:
     """The deliveries of one dataset.
 
     Every field is read as untrimmed text, and an empty one as null. Blank lines are skipped, short
-    rows are padded with nulls and surplus fields are dropped.
+    rows are padded with nulls and surplus fields are dropped. Spark's reader also drops NUL
+    characters, and takes a line of nothing but control characters for blank.
     """
 
     folder: StoragePath
     encoding: str = UTF_8
 
-    def header(self) -> list[str]:
-        """The fields of the first header in file-name order, as they are spelled."""
-        for delivery in self._deliveries():
-            lines = _scan_lines(delivery, "", self.encoding)
-            text = F.col("line_text")
-            found = lines.where(~is_blank(text)).select(split_fields(text)).first()
-            if found:
-                return found[0]
-        raise ValueError(f"None of the files in {self.folder} has a header")
-
     def read(self) -> DataFrame:
-        """All data lines, aligned by position, under the normalised names of :meth:`header`."""
-        return self._scan(column_names(self.header()))
+        """All data lines, aligned by position. The first header in file-name order names them."""
+        files = _visible(self.folder, _DELIVERY)
+        return self._scan(files, column_names(self._first_header(files)))
 
     def read_by_header(self, columns: Sequence[str]) -> DataFrame:
         """All data lines with their ``file_name``, aligned by the names in each file's own header.
@@ -75,23 +67,27 @@ class CsvFolder:
         A column that a file lacks is null; of a name that repeats, the first field counts. One
         scan finds the headers and one reads the rows, however many layouts there are.
         """
-        layouts = materialize(self._layouts(columns), "csv-layouts")
+        files = _visible(self.folder, _DELIVERY)
+        layouts = materialize(self._layouts(files, columns), "csv-layouts")
         width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
         fields = [f"field_{position}" for position in range(width)]
-        rows = self._scan(fields).select("_metadata.file_path", F.array(*fields).alias("fields"))
+        rows = self._scan(files, fields).select(
+            "_metadata.file_path", F.array(*fields).alias("fields")
+        )
         values = (
             F.get("fields", F.col("positions")[index] - 1).alias(name)
             for index, name in enumerate(columns)
         )
         return lookup(rows, layouts, ["file_path"]).select("file_name", *values)
 
-    def stream(self, columns: Sequence[str], **options: object) -> DataFrame:
+    def stream(self, columns: Sequence[str]) -> DataFrame:
         """The data lines of files as they land, by position, with their file's name and path.
 
         Pass each micro-batch through :meth:`once_per_file`.
         """
-        reader = self.folder.spark.readStream.options(**self._options, **options)
-        return self._with_file(reader.schema(_text_schema(columns)).csv(self._pattern))
+        reader = self.folder.spark.readStream.options(**self._options, **STREAM_OPTIONS)
+        watched = f"{self.folder.pattern}/{_DELIVERY}"
+        return self._with_file(reader.schema(_text_schema(columns)).csv(watched))
 
     def once_per_file(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
         """A micro-batch of ``stream(columns)`` in which no file has been read twice.
@@ -100,25 +96,26 @@ class CsvFolder:
         such as ``trips [1].csv``. If the folder has such a path, the batch's files are read anew.
         """
         glob_like = f"*{GLOB_CHARACTER}*"
-        if not (self.folder.glob(glob_like) or self.folder.glob(f"*{CSV_SUFFIX}/{glob_like}")):
+        if not (self.folder.glob(glob_like) or self.folder.glob(f"{_DELIVERY}/{glob_like}")):
             return batch
         listed = batch.select("file_path").distinct().collect()
-        files = [StoragePath(self.folder.spark, unquote(row.file_path)).pattern for row in listed]
+        files = [StoragePath(self.folder.spark, unquote(row.file_path)) for row in listed]
         if not files:
             return batch
-        return self._with_file(self._scan(columns, files)).select(*batch.columns)
+        return self._with_file(self._scan(files, columns)).select(*batch.columns)
 
-    def _deliveries(self) -> list[StoragePath]:
-        found = self.folder.glob(f"*{CSV_SUFFIX}")
-        visible = [path for path in found if not path.name.startswith(("_", "."))]
-        if not visible:
-            raise FileNotFoundError(f"No {CSV_SUFFIX} file in {self.folder}")
-        return visible
+    def _first_header(self, files: Sequence[StoragePath]) -> list[str]:
+        text = F.col("line_text")
+        for file in files:
+            lines = _scan_lines([file], self.encoding)
+            found = lines.where(~is_blank(text)).select(split_fields(text)).first()
+            if found:
+                return found[0]
+        raise ValueError(f"None of the files in {self.folder} has a header")
 
-    def _layouts(self, columns: Sequence[str]) -> DataFrame:
+    def _layouts(self, files: Sequence[StoragePath], columns: Sequence[str]) -> DataFrame:
         """Per file, the position of each column in its header: from 1, or 0 if it is not there."""
-        self._deliveries()
-        lines = _scan_lines(self.folder, f"/*{CSV_SUFFIX}", self.encoding)
+        lines = _scan_lines(files, self.encoding)
         headers = lines.groupBy("file_path").agg(first_line()["line_text"].alias("header"))
         names = F.transform(split_fields(F.col("header")), normalize_header)
         positions = F.array(*(F.array_position("names", name).cast("int") for name in columns))
@@ -126,9 +123,9 @@ class CsvFolder:
             "file_path", self._file_name(F.col("file_path")), positions.alias("positions")
         )
 
-    def _scan(self, columns: Sequence[str], files: list[str] | None = None) -> DataFrame:
+    def _scan(self, files: Sequence[StoragePath], columns: Sequence[str]) -> DataFrame:
         reader = self.folder.spark.read.options(**self._options).schema(_text_schema(columns))
-        return reader.csv(files or self._pattern)
+        return reader.csv([file.pattern for file in files])
 
     def _with_file(self, rows: DataFrame) -> DataFrame:
         file_path = F.col("_metadata.file_path")
@@ -137,16 +134,19 @@ class CsvFolder:
     def _file_name(self, file_path: Column) -> Column:
         return path_below(self.folder, file_path)[0].alias("file_name")
 
-    @property
-    def _pattern(self) -> str:
-        return f"{self.folder.pattern}/*{CSV_SUFFIX}"
-
     @property
     def _options(self) -> dict[str, object]:
         return {"header": True, "sep": SEPARATOR, "escape": '"', "encoding": self.encoding}
 
 
-def _scan_lines(folder: StoragePath, pattern: str, encoding: str) -> DataFrame:
+def _visible(folder: StoragePath, pattern: str) -> list[StoragePath]:
+    found = [path for path in folder.glob(pattern) if not path.name.startswith(("_", "."))]
+    if not found:
+        raise FileNotFoundError(f"No {CSV_SUFFIX} file in {folder}")
+    return found
+
+
+def _scan_lines(files: Sequence[StoragePath], encoding: str) -> DataFrame:
     text = F.col("value")
     if encoding.upper() != UTF_8:
         text = F.decode(text.cast("binary"), encoding)
@@ -155,9 +155,8 @@ def _scan_lines(folder: StoragePath, pattern: str, encoding: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return folder.spark.read.text(folder.pattern + pattern).select(
-        "_metadata.file_path", order.alias("line_no"), text.alias("line_text")
-    )
+    lines = files[0].spark.read.text([file.pattern for file in files])
+    return lines.select("_metadata.file_path", order.alias("line_no"), text.alias("line_text"))
 
 
 def _text_schema(columns: Sequence[str]) -> StructType:

@@ -26,7 +26,7 @@ from tripmart.operators.runs import (
     latest_runs,
 )
 from tripmart.runtime import literal_rows
-from tripmart.sources.storage import StoragePath, path_below
+from tripmart.sources.storage import STREAM_OPTIONS, StoragePath, path_below
 
 
 class NoSnapshotError(LookupError):
@@ -86,6 +86,8 @@ class SnapshotStore:
     def read(self, run_id: str | None = None) -> DataFrame:
         """The rows of one run, by default the newest. No other run's files are opened."""
         folder = self.run_folder(run_id or self.latest_run_id())
+        if not (folder / SUCCESS_MARKER).exists():
+            raise NoSnapshotError(f"{folder} is not a complete run")
         return self.folder.spark.read.parquet(folder.pattern)
 
     def read_history(self) -> DataFrame:
@@ -100,32 +102,39 @@ class SnapshotStore:
 
     def announcements(self) -> DataFrame:
         """A stream with the ``run_id`` of each run as it becomes complete."""
-        announced = self.folder.spark.readStream.text(f"{self.folder.pattern}/announced/*")
-        return announced.toDF("run_id")
+        announced = self.folder / "announced"
+        announced.make_folder()
+        reader = self.folder.spark.readStream.options(**STREAM_OPTIONS)
+        return reader.text(announced.uri).toDF("run_id")
 
-    def list_expired(self, clock: datetime, retention: Retention) -> StoragePath | None:
-        """Write down the folders of the runs that ``retention`` expires at ``clock``.
-
-        Returns where the list lies, or None if nothing has expired. The runs themselves stay.
-        """
+    def expired_runs(self, clock: datetime, retention: Retention) -> list[StoragePath]:
+        """The folders of the runs that ``retention`` expires at ``clock``."""
         oldest_by_age = format_run_id(retention.cutoff(clock))
-        if all(run.name > oldest_by_age for run in self.folder.glob("runs/*")):
-            return None
+        if all(run.name >= oldest_by_age for run in self.folder.glob("runs/*")):
+            return []
         decisions = decide_retention(self.runs(), clock, retention)
-        expired = decisions.where(F.col("action") == "expire")
-        if expired.isEmpty():
+        expired = decisions.where(F.col("action") == "expire").collect()
+        return sorted(self.run_folder(run.run_id) for run in expired)
+
+    def list_expired(self, clock: datetime, retention: Retention) -> StoragePath | None:
+        """Write :meth:`expired_runs` to a text file and return it; None if there are none."""
+        expired = self.expired_runs(clock, retention)
+        if not expired:
             return None
-        target = self.folder / "expired" / f"{format_run_id(clock)}-{uuid.uuid4().hex}"
-        expired.select(F.concat(F.lit(self.run_folder("").uri), "run_id")).write.text(target.uri)
-        return target
+        listing = self.folder / "expired" / f"{format_run_id(clock)}-{uuid.uuid4().hex}.txt"
+        listing.write_text("".join(f"{folder}\n" for folder in expired))
+        return listing
 
 
 def list_files(bronze_root: StoragePath) -> DataFrame:
-    """A listing of the data files and success markers in the runs of every dataset."""
+    """A listing of the data files and success markers in the runs of every dataset.
+
+    For a zone with very many files, give the operators the storage's own inventory instead.
+    """
     spark = bronze_root.spark
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     parts = path_below(bronze_root, F.col("_metadata.file_path"))
-    data = files.load(f"{bronze_root.pattern}/*/runs").select(
+    data = files.load([runs.pattern for runs in bronze_root.glob("*/runs")]).select(
         parts[0].alias("dataset"),
         parts[2].alias("run_id"),
         F.array_join(F.slice(parts, 4, F.size(parts)), "/").alias("file_name"),

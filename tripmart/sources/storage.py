@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # Any one character that has a meaning in globs; valid both as a glob and as a regular expression.
 GLOB_CHARACTER = r"[\\\*\?\[\]\{\}]"
 
+# For every stream of files. A backlog is worked off in micro-batches of bounded size, and no file
+# is too old: by default Spark skips one whose time stamp is a week behind the newest it has seen.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True, order=True)
 class StoragePath:
@@ -88,14 +92,17 @@ class StoragePath:
             stream.close()
         draft.move_to(self)
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless it exists."""
+        if not self.exists():
+            self._file_system.mkdirs(self._path)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to ``target``, which must not exist yet."""
-        file_system, folder = self._file_system, target._path.getParent()
-        if file_system.exists(target._path):
+        if target.exists():
             raise FileExistsError(f"{target} exists already")
-        if not file_system.exists(folder):
-            file_system.mkdirs(folder)
-        if not file_system.rename(self._path, target._path):
+        target.parent.make_folder()
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
     @cached_property

@@ -91,6 +91,8 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace, all at once, the partitions in which ``rows`` fall. No other is copied."""
+        if not self.partition_by:
+            raise ValueError(f"{self.name} has no partitions")
         earlier = self._current()
         folder = self._write(self._conform(rows, earlier), self._next_folder())
         written = {partition.name for partition in folder.glob(f"{self.partition_by}=*")}

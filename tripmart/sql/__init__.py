@@ -3,6 +3,7 @@
 The statements lie in the ``sql`` folder beside each package's queries. They are written for
 clarity, not for scale, share no code with the Spark jobs, and are what the tests compare those
 with. They read the tables of an export, through the common table expressions in ``readings.sql``.
+For an estimate or a model, ``sql/exact_part`` states the rows and columns that are exact anyway.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from importlib.resources import files
 _MACRO = re.compile(r"^CREATE MACRO (\w+)\(argument\) AS(.*?);$", re.MULTILINE | re.DOTALL)
 
 
-def statements(package: str) -> dict[str, str]:
+def statements(package: str, folder: str = "sql") -> dict[str, str]:
     """The self-contained statements of a package such as ``tripmart.reports``, by query name."""
-    found = (file for file in (files(package) / "sql").iterdir() if file.name.endswith(".sql"))
+    found = (file for file in (files(package) / folder).iterdir() if file.name.endswith(".sql"))
     return {
         file.name.removesuffix(".sql"): self_contained(file.read_text("utf-8"))
         for file in sorted(found, key=lambda file: file.name)

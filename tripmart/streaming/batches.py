@@ -11,10 +11,9 @@ from tripmart import layout
 from tripmart.functions import trip
 from tripmart.runtime import cached
 from tripmart.sources.lake import Lake
+from tripmart.sources.storage import STREAM_OPTIONS
 from tripmart.sources.tables import StoredTable
 
-# A backlog is worked off in micro-batches of about this much input.
-BATCH_BYTES = 256 * 2**30
 _LANDING = f"landing/{layout.TRIP_LOG}"
 
 
@@ -25,9 +24,11 @@ def land_trips(lake: Lake, trip_log: DataFrame) -> None:
 
 def arriving_trips(lake: Lake) -> DataFrame:
     """The stream of the rows that :func:`land_trips` delivers."""
+    landing = lake.path(_LANDING)
+    landing.make_folder()
     schema = ", ".join(f"{name} string" for name in trip.COLUMNS)
-    reader = lake.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(lake.path(_LANDING).uri)
+    reader = lake.spark.readStream.schema(schema).options(**STREAM_OPTIONS)
+    return reader.parquet(landing.uri)
 
 
 def start(

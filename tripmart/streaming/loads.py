@@ -29,7 +29,7 @@ def ingest_csv(lake: Lake, interval: str | None = None) -> StreamingQuery:
     def store(landed: DataFrame, batch: str) -> None:
         table.append(raw.once_per_file(landed, trip.COLUMNS).select(*columns), batch)
 
-    lines = raw.stream(trip.COLUMNS, maxBytesPerTrigger=batches.BATCH_BYTES)
+    lines = raw.stream(trip.COLUMNS)
     table.create_if_absent(lines.select(*columns).schema)
     needed = lines.select("file_name", "file_path", *silver.TRIPS.sources)
     return batches.start(lake, "csv_ingest", needed, store, interval)
