@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, failing, files_under, frame
+from tripmart.layout import DIM_LINE
+from tripmart.sources.lake import Lake
 from tripmart.sources.storage import StoragePath
 from tripmart.sources.tables import NoTableError, StoredTable
 
@@ -132,6 +134,15 @@ def test_partitions_are_swapped_together_or_not_at_all(spark, lake, table):
     assert [folder.uri[-7:] for folder in table.superseded_folders()] == ["1/day=1", "2/day=3"]
 
 
+def test_a_scratch_lake_leaves_the_names_in_a_shared_metastore_alone(spark, lake, monkeypatch):
+    lake.table(DIM_LINE).replace(spark.range(3))
+    setting, shared = spark.conf.get, {"spark.sql.catalogImplementation": "hive"}
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: shared.get(key, setting(key, *rest)))
+    Lake.scratch(spark).table(DIM_LINE).replace(spark.range(1))
+    assert spark.table(DIM_LINE.name).count() == 3
+    assert spark.table(f"scratch_{DIM_LINE.name}").count() == 1
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     spark.range(3).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="not an external table"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -54,13 +54,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, options: Namespace) -> None:
     """Carry out a parsed command in ``spark``."""
     retention = Retention(options.keep_days, options.keep_runs)
-    options.action(Lake(spark, options.root, options.encoding, retention), options)
+    lake = Lake(spark, options.root, options.encoding, retention, options.database_prefix)
+    options.action(lake, options)
 
 
 def parse(arguments: Sequence[str] | None = None) -> Namespace:
     """The command and its options."""
     parser = ArgumentParser(prog="tripmart", description="Load, check and query a bus-trip lake.")
     parser.set_defaults(encoding=UTF_8, keep_days=Retention.days, keep_runs=Retention.min_runs)
+    parser.add_argument("--database-prefix", default="", help="for a second lake in one metastore")
     commands = parser.add_subparsers(dest="command", required=True)
 
     timed = ArgumentParser(add_help=False)
@@ -103,7 +105,11 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     streamer.add_argument("name", choices=STREAMS)
     streamer.add_argument("--interval", help='such as "1 minute" (default: catch up, then stop)')
     querier = command(_query)
-    querier.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    querier.formatter_class = RawDescriptionHelpFormatter
+    querier.epilog = "queries:\n" + "\n".join(
+        f"  {name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()
+    )
+    querier.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     querier.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
     querier.add_argument("--clock", type=datetime.fromisoformat, help="if the query takes one")
     querier.add_argument("--first-day", type=date.fromisoformat, help="that a model is to score")

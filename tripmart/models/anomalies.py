@@ -42,7 +42,8 @@ def anomaly_scores(trip_log: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     deviations = {f"{name}_deviation": _deviation(name, value) for name, value in measures.items()}
     compared = lookup(trips, norms, ["linha"]).withColumns(deviations)
-    score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in deviations)), 2)
+    # Two decimals keep the number of distinct scores, which ranking sorts, small.
+    score = F.rint(F.sqrt(sum(F.col(name) * F.col(name) for name in deviations)) * 100) / 100
     largest = F.nullif(F.greatest(*deviations), F.lit(0.0))
     oddest = F.coalesce(*(F.when(F.col(f"{name}_deviation") == largest, name) for name in measures))
     scored = compared.select(*trips.columns, score.alias("score"), oddest.alias("oddest"))

@@ -15,6 +15,7 @@ from tripmart.operators.columns import stamp
 from tripmart.operators.merge import IN_TARGET, SOURCE_ROW, merge, pair_rows
 from tripmart.runtime import literal_rows
 
+# The published name of the unknown member.
 UNKNOWN_NAME = "Empresa Desconhecida"
 _MEMBER_SCHEMA = "sk_empresa bigint, codigo_empresa string, nome_empresa string"
 SCHEMA = f"{_MEMBER_SCHEMA}, {GOLD_STAMP} timestamp"

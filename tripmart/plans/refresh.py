@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 ALL_LAYERS = "all"
+# The seconds before the first and the second retry of a step.
 RETRY_WAITS = (10.0, 20.0)
 
 

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
@@ -41,7 +43,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. What a lost executor held is computed again."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps all its partitions, however few rows it has.
+    with default_setting(rows.sparkSession, _COALESCE_CACHED, True):
+        rows.persist()
     try:
         yield rows
     finally:

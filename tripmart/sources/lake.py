@@ -20,13 +20,15 @@ from tripmart.sources.tables import StoredTable
 class Lake:
     """The lake at ``root``, the encoding of its raw files and the retention of its snapshots.
 
-    All state lies in storage, so any session can pick up where another one stopped.
+    All state lies in storage, so any session can pick up where another one stopped. Lakes that
+    share a metastore need different values of ``database_prefix``.
     """
 
     spark: SparkSession
     root: str
     encoding: str = UTF_8
     retention: Retention = Retention()
+    database_prefix: str = ""
 
     def __post_init__(self) -> None:
         # Catalog tables and file streams offer no way to escape these characters.
@@ -35,8 +37,13 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared working folder."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        """A new, empty lake in the cluster's shared working folder.
+
+        In a metastore that others use too, it keeps clear of the real tables' names.
+        """
+        private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        prefix = "" if private else "scratch_"
+        return cls(spark, scratch_folder(spark, "lake"), database_prefix=prefix)
 
     def path(self, relative: str) -> StoragePath:
         """A place under the root."""
@@ -52,7 +59,8 @@ class Lake:
 
     def table(self, table: layout.Table) -> StoredTable:
         """A silver or gold table."""
-        return StoredTable(table.name, self.path(table.folder), table.partition_by)
+        name = self.database_prefix + table.name
+        return StoredTable(name, self.path(table.folder), table.partition_by)
 
     def published_tables(self) -> list[StoredTable]:
         """The silver and gold tables that have been written."""
