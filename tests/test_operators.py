@@ -72,7 +72,7 @@ def test_merge(spark, join_mode):
 
 def test_deduplication_keeps_whole_rows(spark):
     rows = [(1, 5, None, "a"), (1, 5, "x", "z"), (1, 4, "a", "a"), (None, 1, "b", "b")]
-    table = frame(spark, "k int, version int, a string, b string", rows * 2)
+    table = frame(spark, "k int, version int, a string, position string", rows * 2)
     assert bag(deduplicate(table, ["k"], [F.desc("version")])) == bag([rows[1], rows[3]])
     assert bag(deduplicate(table.select("k"), ["k"])) == bag([(1,), (None,)])
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOW, bag, deliver, files_under, frame, hash_key, trip_log
+from tests.support import NOW, RUN_ID, bag, deliver, files_under, frame, hash_key, trip_log
 from tripmart import cli, layout
 from tripmart.operators.columns import ColumnError
-from tripmart.plans import gold, maintenance, refresh, silver
+from tripmart.operators.runs import Retention
+from tripmart.plans import bronze, companies, gold, maintenance, refresh, silver
 from tripmart.quality import checks
 from tripmart.queries import QUERIES
 from tripmart.sources.lake import Lake
@@ -52,8 +56,8 @@ def member(code, name):
     return (hash_key(code), code, name)
 
 
-def list_companies(lake, *companies):
-    rows = frame(lake.spark, "codigo_empresa int, nome_empresa string", companies)
+def list_companies(lake, *listed):
+    rows = frame(lake.spark, "codigo_empresa int, nome_empresa string", listed)
     lake.table(layout.SILVER_COMPANIES).replace(rows)
 
 
@@ -107,6 +111,19 @@ def test_an_empty_list_leaves_only_the_unknown_member(loaded):
         assert stored(loaded, layout.DIM_COMPANY) == bag([UNKNOWN])
 
 
+@pytest.mark.parametrize(
+    "by_hand",
+    [[], [(-1, "N/D", "renamed")], [(-1, "1", "given a listed code")], [(5, "UNKNOWN", "rekeyed")]],
+)
+def test_the_unknown_member_is_repaired_and_merging_again_changes_nothing(spark, by_hand):
+    rows = [(*row, NOW) for row in [(9, None, "old"), *by_hand]]
+    listed = frame(spark, "codigo_empresa int, nome_empresa string", [(1, "Alfa"), (None, "Sem")])
+    expected = [(*row, LATER) for row in (member("1", "Alfa"), (42, None, "Sem"), UNKNOWN)]
+    for dimension in (rows, expected):
+        merged = companies.synchronize(frame(spark, companies.SCHEMA, dimension), listed, LATER)
+        assert bag(merged) == bag(expected)
+
+
 def test_a_code_stored_twice_fails_the_suite_but_doubles_no_trip(loaded, capsys):
     command(loaded, "check")
     dimension = loaded.table(layout.DIM_COMPANY)
@@ -127,6 +144,27 @@ def test_an_unknown_layer_fails_before_any_write(lake):
     assert not Path(lake.root).exists()
 
 
+def test_an_ingest_lists_the_runs_that_it_expires(loaded):
+    strict = replace(loaded, retention=Retention(days=0, min_runs=1))
+    bronze.ingest(strict, layout.DAY_TYPE_LIST, LATER)
+    store = strict.bronze(layout.DAY_TYPE_LIST)
+    (listing,) = store.folder.glob("expired/*")
+    assert listing.read_text() == f"{store.run_folder(RUN_ID)}\n"
+    assert strict.unused_folders(LATER) == [store.run_folder(RUN_ID)]
+
+
+def test_the_command_line_works_from_storage_alone_in_a_new_application(loaded, tmp_path):
+    list_companies(loaded, (99, "Nova"))
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(cli.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
+    }
+    arguments = [sys.executable, "-m", "tripmart", "refresh", loaded.root, "--layer", "gold"]
+    subprocess.run(arguments, env=environment, cwd=tmp_path, check=True, timeout=600)
+    assert stored(loaded, layout.DIM_COMPANY) == bag([member("99", "Nova"), UNKNOWN])
+    assert stored(loaded, layout.FACT_TRIPS)[20250103, hash_key("99"), "100"] == 1
+
+
 def test_a_root_that_looks_like_a_glob_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="glob pattern"):
         Lake(spark, str(tmp_path / "lake [1]"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.support import NOW, RUN_ID, bag, failing, files_under, frame, utc
+from tripmart.functions.run_ids import format_run_id
 from tripmart.operators import runs
 from tripmart.sources.snapshots import NoSnapshotError
 
@@ -93,6 +96,25 @@ def test_retention(spark, join_mode):
     assert bag(runs.expired_files(listing, decisions)) == bag(doomed)
 
 
+@pytest.mark.parametrize(
+    "retention", [runs.Retention(), runs.Retention(0, 1), runs.Retention(5, 0)]
+)
+def test_retention_keeps_recent_runs_or_else_the_minimum_and_then_rests(spark, retention):
+    dice, files, kept = random.Random(6), [], []
+    for dataset in map(str, range(60)):
+        ages = sorted(dice.sample(range(-2, 16), dice.randint(1, 8)))
+        times = [NOW - timedelta(hours=12 * age) for age in ages]
+        recent = [time for time in times if time >= retention.cutoff(NOW)]
+        staying = recent if len(recent) >= retention.min_runs else times[: retention.min_runs]
+        files += [(dataset, format_run_id(time), "_SUCCESS", 0) for time in times]
+        kept += [(dataset, format_run_id(time)) for time in staying]
+
+    remaining = runs.catalog_runs(frame(spark, LISTING, files))
+    for _ in range(2):
+        remaining = runs.decide_retention(remaining, NOW, retention).where("action = 'keep'")
+        assert bag(remaining.select(*runs.RUN)) == bag(kept)
+
+
 def test_a_lake_lists_its_own_runs(spark, lake):
     lake.bronze("things").write(spark.range(9).coalesce(1), NOW)
     make_run(lake, "tmp", "stray.parquet")

@@ -12,15 +12,19 @@ from tripmart.runtime import materialize
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    count: int,
+    name: str = "position",
 ) -> DataFrame:
-    """The first ``count`` rows of each key in ``order``, numbered from 1 in ``position``.
+    """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``name``.
 
     Spark applies a limit on a row number before the shuffle too (``WindowGroupLimit``), so a hot
     key sends at most ``count`` rows from each input partition. Null keys form one group.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
 def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
@@ -32,7 +36,7 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] =
     ties = [F.asc_nulls_last(name) for name in rows.columns if name not in keys]
     if not ties:
         return rows.distinct()
-    return top_per_key(rows, keys, [*prefer, *ties], 1).drop("position")
+    return top_per_key(rows, keys, [*prefer, *ties], 1, "_position").drop("_position")
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,6 +6,7 @@ is first restored into a lake of its own.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from itertools import groupby
 from urllib.parse import unquote
@@ -13,7 +14,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.runtime import scratch_folder
 from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import first_line
 from tripmart.sources.storage import StoragePath
@@ -83,7 +83,7 @@ def restore_raw_zone(lake: Lake, lines: DataFrame, lines_per_part: int = LINES_P
         .select(*file, "header.*", F.explode("parts").alias("part"))
         .where(F.col("part") * lines_per_part > F.col("line_no"))
     )
-    staging = StoragePath(lake.spark, scratch_folder(lake.spark, "raw-files"))
+    staging = _staging_folder(lake)
     (
         parts.unionByName(repeated_headers)
         .repartition(*file, "part")
@@ -102,7 +102,7 @@ def restore_raw_zone(lake: Lake, lines: DataFrame, lines_per_part: int = LINES_P
 def restore_runs(lake: Lake, dataset: str, runs: DataFrame) -> None:
     """Lay the rows of ``runs`` out as finished bronze runs, one for each ``run_id``."""
     store = lake.bronze(dataset)
-    staging = StoragePath(lake.spark, scratch_folder(lake.spark, "runs"))
+    staging = _staging_folder(lake)
     runs.write.partitionBy("run_id").parquet(staging.uri)
     for folder in staging.glob("run_id=*"):
         # Left escaped as Spark wrote it, any id is a harmless name, and a valid one is unchanged.
@@ -111,6 +111,11 @@ def restore_runs(lake: Lake, dataset: str, runs: DataFrame) -> None:
         store.finish(run_id)
 
 
+def _staging_folder(lake: Lake) -> StoragePath:
+    # Files can be moved only within one file system.
+    return lake.path(f"staging/{uuid.uuid4().hex}")
+
+
 def _folder_value(partition: StoragePath) -> str:
     name = unquote(partition.name.partition("=")[2])
     if "/" in name or name in (".", ".."):
