@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import first_line
-from tripmart.sources.storage import StoragePath
+from tripmart.sources.storage import StoragePath, move_all
 
 LINES_PER_PART = 1_000_000
 
@@ -92,11 +92,13 @@ def restore_raw_zone(lake: Lake, lines: DataFrame, lines_per_part: int = LINES_P
         .write.partitionBy(*file, "part")
         .text(staging.uri)
     )
+    moves = {}
     for folder, found in groupby(staging.glob("*/*/*/*.txt"), lambda part: part.parent.parent):
         target = lake.raw(_folder_value(folder.parent)).folder / _folder_value(folder)
         written = list(found)
         for number, part in enumerate(written):
-            part.move_to(target if len(written) == 1 else target / f"part-{number:05d}")
+            moves[part] = target if len(written) == 1 else target / f"part-{number:05d}"
+    move_all(moves)
 
 
 def restore_runs(lake: Lake, dataset: str, runs: DataFrame) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,6 +20,7 @@ GLOB_CHARACTER = r"[\\\*\?\[\]\{\}]"
 # For every stream of files. A backlog is worked off in micro-batches of bounded size, and no file
 # is too old: by default Spark skips one whose time stamp is a week behind the newest it has seen.
 STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+_PARALLEL_MOVES = 16
 
 
 @dataclass(frozen=True, order=True)
@@ -120,6 +123,12 @@ class StoragePath:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
 
+def move_all(moves: Mapping[StoragePath, StoragePath]) -> None:
+    """Move each path to its target, several at a time: on an object store a move is a copy."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(StoragePath.move_to, moves, moves.values()))
+
+
 def path_below(folder: StoragePath, file_path: Column) -> Column:
     """The parts of a scan's ``_metadata.file_path`` that follow ``folder``, as an array."""
     # The path is percent-encoded, but a plus sign in it is a real one and not a space.

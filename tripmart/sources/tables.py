@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tripmart.operators.columns import named
 from tripmart.runtime import default_setting
 from tripmart.sources import catalog
-from tripmart.sources.storage import StoragePath
+from tripmart.sources.storage import StoragePath, move_all
 
 _VERSION = "table_version"
 _DESCRIPTION = "_version.json"
@@ -216,15 +216,13 @@ class StoredTable:
 
     def _move_in(self, staged: StoragePath, version: _Version) -> None:
         if not self.partition_by:
-            for file in staged.glob("*.parquet"):
-                file.move_to(version.folder / file.name)
+            move_all({file: version.folder / file.name for file in staged.glob("*.parquet")})
             return
         homes = {partition.name: partition for partition in self._partitions(version)}
-        for partition in staged.glob(f"{self.partition_by}=*"):
-            if partition.name not in homes:
-                partition.move_to(version.folder / partition.name)
-        for file in staged.glob(f"{self.partition_by}=*/*.parquet"):
-            file.move_to(homes[file.parent.name] / file.name)
+        new = (found for found in staged.glob(f"{self.partition_by}=*") if found.name not in homes)
+        move_all({partition: version.folder / partition.name for partition in new})
+        left = staged.glob(f"{self.partition_by}=*/*.parquet")
+        move_all({file: homes[file.parent.name] / file.name for file in left})
 
     def _scan(self, version: _Version, folders: list[StoragePath]) -> DataFrame:
         reader = self._spark.read.schema(version.schema).option("basePath", self.folder.uri)
