@@ -284,6 +284,16 @@ def test_a_query_on_a_lake_does_not_change_it(spark, loaded, tmp_path):
         command(loaded, "query", "gold_fact_trips", "--first-day", "2025-01-01")
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("bronze_trips", len(FACT)), ("stream_csv_ingest", len(FACT)), ("refresh_existing_lake", 5)],
+)
+def test_queries_read_the_raw_files_of_a_lake_in_place(spark, loaded, name, rows):
+    before = files_under(loaded, "")
+    assert QUERIES[name](spark, loaded.root).count() == rows
+    assert files_under(loaded, "") == before
+
+
 def test_a_stream_can_start_before_anything_has_landed(spark, loaded, tmp_path):
     command(loaded, "stream", "fact_load")
     trip_log(spark, [{"viagem": "09/01/2025", "linha": "9"}]).write.parquet(str(tmp_path / "new"))

@@ -19,7 +19,7 @@ from tripmart.plans import bronze, companies, gold, maintenance, marts, rehearsa
 from tripmart.plans.gold import Star
 from tripmart.plans.refresh import refresh
 from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF, STAR_INPUTS
-from tripmart.sources.exports import open_source, restore_raw_zone, restore_runs
+from tripmart.sources.exports import open_source, restore_runs
 from tripmart.sources.lake import Lake
 
 
@@ -223,7 +223,7 @@ def refresh_existing_lake(spark: SparkSession, folder: str) -> DataFrame:
     refresh(lake, "gold", day_before)
     before = Star.stored(lake)
 
-    restore_raw_zone(lake, source.raw_lines())
+    lake = rehearsal.with_raw_files(lake, source)
     refresh(lake, clock=CLOCK)
     return summaries.company_effects(before, Star.stored(lake))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,14 @@ STAR_INPUTS = (COMPANIES, TRIPS)
 
 def lake_with_raw_files(source: Source, datasets: Iterable[str] | None = None) -> Lake:
     """A lake that holds only the raw files of ``datasets``, by default of all."""
-    lake, lines = Lake.scratch(source.spark), source.raw_lines()
+    return with_raw_files(Lake.scratch(source.spark), source, datasets)
+
+
+def with_raw_files(lake: Lake, source: Source, datasets: Iterable[str] | None = None) -> Lake:
+    """``lake`` with the source's raw files: a lake's are read in place, an export's restored."""
+    if isinstance(source, Lake):
+        return replace(lake, raw_root=source.raw_zone().uri, encoding=source.encoding)
+    lines = source.raw_lines()
     if datasets is not None:
         lines = lines.where(F.col("dataset").isin(*datasets))
     restore_raw_zone(lake, lines)

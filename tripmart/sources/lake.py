@@ -21,7 +21,8 @@ class Lake:
     """The lake at ``root``, the encoding of its raw files and the retention of its snapshots.
 
     All state lies in storage, so any session can pick up where another one stopped. Lakes that
-    share a metastore need different values of ``database_prefix``.
+    share a metastore need different values of ``database_prefix``. The raw zone, which jobs only
+    read, may lie elsewhere, at ``raw_root``.
     """
 
     spark: SparkSession
@@ -29,11 +30,13 @@ class Lake:
     encoding: str = UTF_8
     retention: Retention = Retention()
     database_prefix: str = ""
+    raw_root: str | None = None
 
     def __post_init__(self) -> None:
         # Catalog tables and file streams offer no way to escape these characters.
-        if StoragePath(self.spark, self.root).looks_like_glob:
-            raise ValueError(f"Spark would take this root for a glob pattern: {self.root}")
+        for root in filter(None, (self.root, self.raw_root)):
+            if StoragePath(self.spark, root).looks_like_glob:
+                raise ValueError(f"Spark would take this root for a glob pattern: {root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -49,9 +52,13 @@ class Lake:
         """A place under the root."""
         return StoragePath(self.spark, self.root).qualified() / relative
 
+    def raw_zone(self) -> StoragePath:
+        """The folder that holds the raw datasets."""
+        return StoragePath(self.spark, self.raw_root) if self.raw_root else self.path("raw")
+
     def raw(self, dataset: str) -> CsvFolder:
         """The CSV files of a dataset."""
-        return CsvFolder(self.path(f"raw/{dataset}"), self.encoding)
+        return CsvFolder(self.raw_zone() / dataset, self.encoding)
 
     def bronze(self, dataset: str) -> SnapshotStore:
         """The snapshots of a dataset."""
@@ -78,7 +85,7 @@ class Lake:
 
     def raw_lines(self) -> DataFrame:
         """The lines of the raw files."""
-        return read_lines(self.path("raw"), self.encoding)
+        return read_lines(self.raw_zone(), self.encoding)
 
     def bronze_listing(self) -> DataFrame:
         """The files of the bronze runs."""

@@ -18,18 +18,22 @@ from tripmart.plans import gold, rehearsal, silver
 from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF
 from tripmart.sources.exports import Source, open_source, restore_runs
 from tripmart.sources.lake import Lake
-from tripmart.sources.storage import StoragePath
+from tripmart.sources.storage import StoragePath, move_all
 from tripmart.streaming import batches, day_close, loads, monitors
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The silver rows of the trip CSV files, each file ingested once as it lands."""
-    waiting = rehearsal.lake_with_raw_files(open_source(spark, folder), [layout.TRIP_LOG])
-    lake = Lake.scratch(spark)
-    for delivery in _halves(waiting.raw(layout.TRIP_LOG).folder.glob("*")):
-        for file in delivery:
-            file.move_to(lake.raw(layout.TRIP_LOG).folder / file.name)
+    source = open_source(spark, folder)
+    lake = rehearsal.lake_with_raw_files(source, [layout.TRIP_LOG])
+    if isinstance(source, Lake):
+        # These are the source's own files. They must stay where they are, so they come at once.
         loads.ingest_csv(lake).awaitTermination()
+    else:
+        restored, lake = lake.raw(layout.TRIP_LOG).folder, Lake.scratch(spark)
+        for delivery in _halves(restored.glob("*")):
+            move_all({file: lake.raw(layout.TRIP_LOG).folder / file.name for file in delivery})
+            loads.ingest_csv(lake).awaitTermination()
     return lake.table(layout.LANDED_TRIPS).read()
 
 
