@@ -24,12 +24,15 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     # Tying every member to its link's smallest one connects as much as all pairs would.
     anchors = linked.groupBy(link).agg(F.min(member).alias("low"))
     edges = lookup(linked, anchors, [link]).select(F.col(member).alias("high"), "low")
-    roots = _contract(edges).toDF(member, "group")
+    roots = contract(edges).toDF(member, "group")
     return lookup(pairs, roots, [member]).withColumn("group", F.coalesce("group", member))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Rewire edges (``high``, ``low``) until each leads to the smallest node of its component."""
+def contract(edges: DataFrame) -> DataFrame:
+    """Rewire edges (``high``, ``low``) until each leads to the smallest node of its component.
+
+    ``high`` must not be less than ``low``. Every node but those smallest ones ends as a ``high``.
+    """
     edges = _store(edges)
     while not _is_star_forest(edges):
         edges = _store(_small_star(_store(_large_star(edges))))
