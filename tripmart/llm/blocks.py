@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,12 +41,16 @@ class Block(NamedTuple):
     number: int
     ids: np.ndarray
     texts: pa.Array
+    tags: np.ndarray
 
 
 class Blocks:
-    """``docs`` in blocks of about ``block_bytes`` of text. ``size`` is the bytes of them all."""
+    """``docs`` in blocks of about ``block_bytes`` of text. ``size`` is the bytes of them all.
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    ``tag`` is a further integer, never null, that the passes need to know of each document.
+    """
+
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, tag: Column | int = 0) -> None:
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
         self.size = docs.agg(F.sum(row_bytes)).first()[0] or 0
         count = group_count(docs.sparkSession, self.size, block_bytes)
@@ -54,6 +58,7 @@ class Blocks:
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"),
             F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
             whole_text().alias("body"),
+            F.lit(tag).alias("tag"),
             F.struct("*").withField("text", F.isnotnull("text")).alias("original"),
         )
 
@@ -103,8 +108,8 @@ class Blocks:
 
         def visit(rows: pa.Table, mail: pa.Table | None) -> pa.Table:
             rows = rows.sort_by([("id", "ascending"), ("body", "ascending")])
-            texts = rows["body"].combine_chunks()
-            block = Block(rows["block"][0].as_py(), rows["id"].to_numpy(), texts)
+            number, texts = rows["block"][0].as_py(), rows["body"].combine_chunks()
+            block = Block(number, rows["id"].to_numpy(), texts, rows["tag"].to_numpy())
             by_topic = (mail.filter(pc.equal(mail["topic"], topic)) for topic in topics)
             return compute(rows, block, *(_read(part.sort_by("shard"))[0] for part in by_topic))
 

@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.byte_repeats import remove_repeated_bytes
+from tripmart.llm.kneser_ney import train_model
 from tripmart.llm.language import identify_language, learn_languages
+from tripmart.llm.line_templates import drop_recurring_lines
+from tripmart.llm.merge_dropout import PieceModel, decode, encode
 from tripmart.llm.packing import cut_into_pieces, pack
+from tripmart.llm.quality import judge_quality
+from tripmart.llm.simhash import near_duplicate_groups
 from tripmart.llm.substrings import remove_repeated_windows
+from tripmart.llm.toxicity import score_toxicity, train_toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -44,6 +51,15 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), end_id=END_OF_DOCUMENT))
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and perplexity, under a model of all documents, and the verdict."""
+    docs = read_table(spark, folder).select("doc_id", "text", "lang")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    perplexities = ["perplexity", "min_perplexity", "max_perplexity"]
+    judged = judge_quality(docs, train_model(docs))
+    return judged.select("doc_id", *counts, "base_failed", "kept", *perplexities)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that stay."""
     cleaned = remove_repeated_windows(read_table(spark, folder).select("doc_id", "text"))
@@ -52,6 +68,24 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids under merge dropout, and whether they decode to its very text."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    decoded = decode(encode(read_table(spark, folder), model), model, "decoded")
+    return decoded.select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines of recurring templates, and how many it lost."""
+    return drop_recurring_lines(read_table(spark, folder).select("doc_id", "text"))
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document lie in long repeats, and a digest of the bytes that stay."""
     cleaned = remove_repeated_bytes(read_table(spark, folder).select("doc_id", "text"))
@@ -62,3 +96,17 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, folder))
+    fingerprint = F.format_string("%016x", "simhash").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from those rows of ``labels`` that are not held out."""
+    docs, labels = read_table(spark, folder), read_table(spark, folder, "labels")
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
