@@ -17,6 +17,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,8 +29,8 @@ from tripmart.llm.texts import lists, split_words, to_bytes
 from tripmart.runtime import materialize
 
 SEQUENCE_LENGTH = 4096
-# A task remembers the tokens of so many words, in about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# What a Python worker may spend on remembering the tokens of words: some two million of them.
+_MEMO_BYTES = 80 << 20
 _WHITE_SPACE_PROBE = " It's  a\tcafé,\r\n\n12 o'clock \x0b\x0c. "
 
 
@@ -54,14 +55,15 @@ def cut_into_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     by_word = _ignores_white_space(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    remembered: dict[str, bytes] = {}
+    # A worker keeps a broadcast value from task to task, and with it what it has put in the memo.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def cut(texts: pa.Array) -> list[pa.Array]:
+        encoder, memo = shared.value
         if by_word:
-            data, offsets = _encode_by_word(shared.value, texts, remembered)
+            data, offsets = _encode_by_word(encoder, texts, memo)
         else:
-            data, offsets = to_bytes(pa.array(_encode(shared.value, texts.to_pylist())))
+            data, offsets = to_bytes(pa.array(_encode(encoder, texts.to_pylist())))
         ids = np.insert(data.view(np.int32), offsets[1:] // 4, end_id)
         return [_pieces(ids, offsets // 4 + np.arange(len(offsets)), capacity, with_ids)]
 
@@ -171,18 +173,24 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, bytes]
+    tokenizer: Tokenizer, texts: pa.Array, memo: dict[str, pa.Table]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts' ids and their offsets. Only new words reach the tokenizer."""
     words, word_offsets = split_words(texts)
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(False).tolist()
-    if len(remembered) > _REMEMBERED_WORDS:
-        remembered.clear()
-    new = [word for word in distinct if word not in remembered]
-    remembered.update(zip(new, _encode(tokenizer, new)))
-    encoded = pa.array([remembered[word] for word in distinct], pa.large_binary())
-    data, offsets = to_bytes(encoded.take(coded.indices))
+    known = memo.get("words", pa.table({"word": words[:0], "ids": pa.array([], pa.binary())}))
+    codes = pc.index_in(known["word"], coded.dictionary)
+    remembered = codes.drop_null().to_numpy()
+    new = np.delete(np.arange(len(coded.dictionary)), remembered)
+    new_words = coded.dictionary.take(new)
+    learned = pa.table([new_words, _encode(tokenizer, new_words.to_pylist())], schema=known.schema)
+
+    ids = pa.concat_tables([known.filter(codes.is_valid()), learned])["ids"]
+    places = np.argsort(np.concatenate([remembered, new])).take(coded.indices.to_numpy())
+    data, offsets = to_bytes(ids.cast(pa.large_binary()).combine_chunks().take(places))
+    # Frequent words are met early, so a full memo forgets its later half.
+    kept = known if known.nbytes < _MEMO_BYTES else known[: len(known) // 2]
+    memo["words"] = pa.concat_tables([kept, learned]) if len(learned) else kept
     return data, offsets[word_offsets]
 
 
