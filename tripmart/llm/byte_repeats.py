@@ -49,9 +49,10 @@ from tripmart.llm.run_index import RunLengthIndex
 from tripmart.llm.texts import framed, from_bytes, lists, to_bytes
 
 _TEXT_BYTES_PER_SHARD = 4 << 20
-_INDEX_BYTES = 1 << 18
+_INDEX_BYTES = 1 << 19
 # Anchors are chosen for so many windows at a time, which keeps the work in the processor's cache.
 _SCAN_WINDOWS = 1 << 15
+_MULTIPLIER = 0xD1342543DE82EF95
 _PASSAGE = "shard long, anchor long, passage binary, copies long, block long, number long"
 _RESULT = "kept binary, spans array<struct<start: long, stop: long>>, n_bytes long, n_removed long"
 
@@ -188,9 +189,10 @@ def _anchored_passages(data: np.ndarray, offsets: np.ndarray, length: int) -> _P
 def _minimizers(data: np.ndarray, length: int, first: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows from ``first`` on at which the anchor changes, and the new anchors' hashes."""
     hashes, width = octets(data[first : first + _SCAN_WINDOWS + length - 1])[:-7], 8
+    hashes *= _MULTIPLIER
+    hashes ^= hashes >> 32
     while width < 32 and 4 * width <= length:
-        hashes, width = scramble(hashes[:-width] + width) + hashes[width:], 2 * width
-    hashes = scramble(hashes)
+        hashes, width = hashes[:-width] * pow(_MULTIPLIER, width, 2**64) + hashes[width:], 2 * width
     # With its place in the low bits, the smallest hash tells where it is, and the leftmost wins.
     place_bits = len(hashes).bit_length()
     smallest = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)

@@ -32,7 +32,9 @@ class RunLengthIndex:
         self.lengths = pc.binary_length(strings).to_numpy()
         ahead = octets(np.resize(text, len(text) + 8))[: len(text)]
         suffixes, ranks = _sort_rotations(ahead)
-        rows = offsets_of(np.repeat(copies, np.diff(self.offsets))[suffixes])
+        # A third copy matches nothing that the second does not.
+        weights = np.minimum(copies, 2).astype(np.uint8)
+        rows = offsets_of(np.repeat(weights, np.diff(self.offsets))[suffixes])
         self._mark_rows = rows[ranks[self.offsets[:-1] + self.lengths]]
 
         transform = text[suffixes - 1]
@@ -40,18 +42,24 @@ class RunLengthIndex:
         self.symbols, self.run_starts = transform[runs[:-1]], rows[runs]
         first_samples, last_samples = suffixes[runs[:-1]], suffixes[runs[1:] - 1]
 
+        # One bit per row marks where runs start, so counting bits finds the run of a row.
+        is_start = np.zeros(64 * (rows[-1] // 64 + 1), bool)
+        is_start[self.run_starts[1:]] = True
+        self._start_bits = np.packbits(is_start).view(">u8").astype(np.uint64)
+        self._starts_before = offsets_of(np.bitwise_count(self._start_bits))
+
         # Stepping back over a symbol lays its runs end to end, in order: the LF mapping.
         by_symbol = np.argsort(self.symbols, kind="stable")
-        self._shifts = np.empty(len(by_symbol), np.int64)
-        self._shifts[by_symbol] = offsets_of(np.diff(self.run_starts)[by_symbol])[:-1]
-        self._shifts -= self.run_starts[:-1]
+        shift, above, below = np.zeros((3, len(by_symbol)), np.int32)
+        shift[by_symbol] = offsets_of(np.diff(self.run_starts)[by_symbol])[:-1]
 
         # That brings each run's last row next to the first row of the symbol's following run.
         upper, lower = by_symbol[:-1], by_symbol[1:]
         shared = 1 + _common_prefixes(ahead, last_samples[upper], first_samples[lower])
         shared[self.symbols[upper] != self.symbols[lower]] = 0
-        self._above, self._below = np.zeros((2, len(by_symbol)), np.int32)
-        self._above[lower] = self._below[upper] = shared
+        above[lower] = below[upper] = shared
+        first, last = self.run_starts[:-1], self.run_starts[1:] - 1
+        self._runs = np.stack([first, last, shift - first, above, below], axis=1, dtype=np.int32)
 
     def matching_statistics(self) -> np.ndarray:
         """For each place of the text, the length of the longest string there that occurs twice.
@@ -68,14 +76,18 @@ class RunLengthIndex:
         for read in range(1, int(lengths[0]) + 1):
             active = np.count_nonzero(lengths >= read)
             row = row[:active]
-            run = np.searchsorted(self.run_starts, row, "right") - 1
-            is_first, is_last = row == self.run_starts[run], row + 1 == self.run_starts[run + 1]
-            above = np.where(is_first, self._above[run], above[:active] + 1)
-            below = np.where(is_last, self._below[run], below[:active] + 1)
+            first, last, shift, new_above, new_below = self._runs.take(self._run_of(row), axis=0).T
+            above = np.where(row == first, new_above, above[:active] + 1)
+            below = np.where(row == last, new_below, below[:active] + 1)
             statistics[ends[:active] - read] = np.minimum(np.maximum(above, below), read)
-            row = row + self._shifts[run]
+            row = row + shift
         return statistics
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        words = rows >> 6
+        up_to_row = self._start_bits.take(words) >> (~rows & 63).view(np.uint64)
+        return self._starts_before.take(words) + np.bitwise_count(up_to_row)
+
 
 def _marks(count: int) -> pa.Array:
     """A different end mark for each string: its number in octal, in bytes that no text has."""
