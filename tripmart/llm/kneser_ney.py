@@ -34,6 +34,9 @@ BROADCAST_ENTRIES = 8_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 _START, _END = b"\xff", b"\xfe"
+# Every character outside ASCII is taken for a letter. The second table is indexed by two bytes.
+_IN_WORD = np.array([bytes([byte]).isalnum() or 0x80 <= byte < ord(_END) for byte in range(256)])
+_STARTS_WORD = np.outer(~_IN_WORD, _IN_WORD).ravel()
 _GRAM, _CONTEXT = 0, 1
 _SLICE_BYTES = 1 << 21
 _PENDING_GRAMS = 1 << 21
@@ -75,12 +78,13 @@ def train_model(docs: DataFrame, order: int = 5, shard_entries: int = 1 << 18) -
 def add_perplexity(
     docs: DataFrame, model: NgramModel, broadcast_entries: int = BROADCAST_ENTRIES
 ) -> DataFrame:
-    """``docs`` with the ``perplexity`` per byte of the text, under the model of its ``lang``.
+    """``docs`` with ``log_perplexity``: the text's nats per word under the model of its ``lang``.
 
-    The end of the text counts as a byte, so null and empty texts have a perplexity too. In a
-    language that the model has not seen, every text has 256.
+    Every byte is scored, but only runs of letters and digits count as words, so markup between them
+    makes a text costlier. The end of the text counts as a byte and a word, so null and empty texts
+    have a value too. In a language that the model has not seen, all bytes are equally likely.
     """
-    order, schema = model.order, "perplexity double"
+    order, schema = model.order, "log_perplexity double"
     if model.entries <= broadcast_entries:
         stored = model.arrays.toArrow().sort_by("shard")
         shared = docs.sparkSession.sparkContext.broadcast(_arrays_of(stored))
@@ -234,7 +238,8 @@ def _perplexities(texts: pa.Array, languages: np.ndarray, order: int, find: Call
     for language, rows, some in _by_language(texts, languages):
         grams, offsets = _ngrams(some, order)
         logarithms = np.log(_probabilities(grams, order, language, find))
-        found[rows] = np.exp(-sums(logarithms, offsets) / np.diff(offsets))
+        words = sums(_STARTS_WORD.take(grams & 0xFFFF), offsets)
+        found[rows] = -sums(logarithms, offsets) / (words + 1)
     return found
 
 

@@ -30,13 +30,13 @@ _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 class QualityRules:
     """A text needs ``min_words``, of which at most ``max_repeat_percent`` lie in repeats. The band
     reaches so many interquartile ranges ``below`` and ``above`` the quartiles. That range counts as
-    at least ``min_spread``, so that a mass of copies cannot narrow the band to themselves."""
+    at least ``min_spread``, so that a few similar texts cannot narrow the band to themselves."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    below: float = 3.0
-    above: float = 6.0
-    min_spread: float = 0.03
+    below: float = 3.5
+    above: float = 3.5
+    min_spread: float = 0.25
 
 
 def add_text_counts(docs: DataFrame) -> DataFrame:
@@ -53,28 +53,28 @@ def judge_quality(docs: DataFrame, model: NgramModel, rules: QualityRules = Qual
     """A verdict for each row: its columns except ``text``, those of ``add_text_counts``, and
 
     - ``base_failed``: it has too few words or too many repeated ones, as null and empty texts do;
-    - ``perplexity``, and its language's band from ``min_perplexity`` to ``max_perplexity``;
+    - ``log_perplexity``, and its language's band from ``band_low`` to ``band_high``;
     - ``kept``: it passed the base rules and lies in the band, whose ends are included.
 
-    A band is set by all rows of the language that passed the base rules, and is null if none did.
-    Rows whose ``lang`` is null have a band of their own.
+    A band is set by all texts of the language that passed the base rules, and is null if none did.
+    Copies of a text count once. Rows whose ``lang`` is null have a band of their own.
     """
-    words, perplexity, language = F.col("n_words"), F.col("perplexity"), spare_name("language")
+    words, perplexity, language = F.col("n_words"), F.col("log_perplexity"), spare_name("language")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     measured = add_perplexity(add_text_counts(docs), model).drop("text")
     measured = measured.withColumn("base_failed", (words < rules.min_words) | repetitive)
-    measured = materialize(measured.drop("min_perplexity", "max_perplexity"), "measures")
+    measured = materialize(measured.drop("band_low", "band_high"), "measures")
     measured = measured.withColumn(language, language_key())
 
     # Rounded, the logarithms take few values, so their exact quartiles need little memory.
-    quartiles = F.percentile(F.round(F.log(perplexity), 3), [0.25, 0.75])
+    quartiles = F.percentile(F.round(perplexity, 2), [0.25, 0.75])
     spread = F.greatest(quartiles[1] - quartiles[0], F.lit(rules.min_spread))
-    bands = measured.where(~F.col("base_failed")).groupBy(language)
-    bands = bands.agg(
-        F.exp(quartiles[0] - rules.below * spread).alias("min_perplexity"),
-        F.exp(quartiles[1] + rules.above * spread).alias("max_perplexity"),
+    passed = measured.where(~F.col("base_failed")).select(language, perplexity).distinct()
+    bands = passed.groupBy(language).agg(
+        (quartiles[0] - rules.below * spread).alias("band_low"),
+        (quartiles[1] + rules.above * spread).alias("band_high"),
     )
-    in_band = perplexity.between(F.col("min_perplexity"), F.col("max_perplexity"))
+    in_band = perplexity.between(F.col("band_low"), F.col("band_high"))
     judged = lookup_numbers(measured, bands, [language]).drop(language)
     return judged.withColumn("kept", ~F.col("base_failed") & in_band)
 

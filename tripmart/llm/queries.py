@@ -55,7 +55,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and perplexity, under a model of all documents, and the verdict."""
     docs = read_table(spark, folder).select("doc_id", "text", "lang")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    perplexities = ["perplexity", "min_perplexity", "max_perplexity"]
+    perplexities = ["log_perplexity", "band_low", "band_high"]
     judged = judge_quality(docs, train_model(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", *perplexities)
 
