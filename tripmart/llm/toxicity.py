@@ -41,7 +41,7 @@ IDENTITY_TERMS = (
 )
 # Swaps also lead to these, or all identity terms could agree on being equally toxic.
 NEUTRAL_TERMS = ("people", "person", "local", "tall", "other", "ordinary", "several", "typical")
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 2
 _SLICE_BYTES = 1 << 21
 
