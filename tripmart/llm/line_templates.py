@@ -52,7 +52,7 @@ def drop_recurring_lines(
     lines = _recurring_lines(docs, rules)
     if keep_first:
         lines = lines.where(F.col("key") != F.col("first"))
-    drops = lines.groupBy("key").agg(F.sort_array(F.collect_list("number")).alias("dropped"))
+    drops = lines.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("dropped"))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("original"))
     rows = rows.join(materialize(drops, "dropped-lines"), "key", "left")
 
@@ -63,7 +63,7 @@ def drop_recurring_lines(
         .withField("n_lines", F.when(text != "", _parts(text, "\n")).otherwise(0).cast("long"))
         .withField("n_dropped", F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
     )
-    return rows.select(F.inline(F.array(cleaned)))
+    return rows.select(cleaned.alias("cleaned")).select("cleaned.*")
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
