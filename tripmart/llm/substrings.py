@@ -15,8 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import covered, offsets_of, owners, run_offsets, scramble, sums
 from tripmart.llm.blocks import BLOCK_BYTES, Block, Blocks, answer, as_key, hash_shard_width
@@ -50,7 +52,7 @@ def remove_repeated_windows(
     """
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be at least 1")
-    spark, blocks = docs.sparkSession, Blocks(docs, block_bytes)
+    spark, blocks = docs.sparkSession, Blocks(docs, block_bytes, tag=F.isnull("text").cast("int"))
     width = max(1, round(blocks.size * counters_per_byte))
     windows_of = partial(_Windows, length=window, depth=depth, width=width)
 
@@ -76,7 +78,7 @@ class _Windows:
 
     def __init__(self, block: Block, length: int, depth: int, width: int) -> None:
         words, self.word_offsets = split_words(block.texts)
-        self.texts, self.length = block.texts, length
+        self.texts, self.is_null, self.length = block.texts, block.tags > 0, length
         self.starts, offsets = window_starts(self.word_offsets, length)
         self.ids = block.ids[owners(offsets)]
         high, low = _fingerprints(words, length)[self.starts].T
@@ -101,7 +103,7 @@ class _Windows:
         group, ids = owners(offsets), self.ids[suspects]
         starts = self.starts[suspects[(preceded[group] > 0) | (ids > ids[offsets[group]])]]
         removed = covered(starts, starts + self.length, self.word_offsets[-1])
-        kept = _without_words(self.texts, removed)
+        kept = pc.if_else(self.is_null, None, _without_words(self.texts, removed))
         return [kept, np.diff(self.word_offsets), sums(removed, self.word_offsets)]
 
     def _suspects(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
