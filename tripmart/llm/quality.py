@@ -3,6 +3,9 @@
 Text that its language's model finds very surprising is noise or another language, and text that it
 finds very dull is a pattern. Both ends of a band are Tukey's fences around the middle half of the
 language's documents, on a logarithmic scale, so a clean corpus loses next to nothing.
+
+A model that was counted on the corpus itself learns a foreign script from the very text that has
+it. To reject such text too, identify languages first, or count the model on a trusted corpus.
 """
 
 from __future__ import annotations
