@@ -26,9 +26,10 @@ def lookup(
 
     ``members`` must have each key once. Every row stays, and a null key matches nothing.
 
-    Members within the session's broadcast threshold are joined without moving the rows. Beyond it
-    the rows are shuffled, after a first pass has found their hot keys. Set ``costly`` for rows that
-    come out of an aggregation or a join, to have them stored instead of computed twice.
+    Members within the session's broadcast threshold are joined without moving the rows. Beyond it,
+    a first pass finds the keys that the rows have. If even their members are too many, the rows are
+    shuffled, with hot keys spread out. Set ``costly`` for rows that come out of an aggregation or a
+    join, to have them stored instead of computed twice.
     """
     keys = list(keys)
     if not _fits_broadcast(members):
@@ -36,31 +37,36 @@ def lookup(
         members = materialize(members, "members")
     if _fits_broadcast(members):
         return rows.join(members, keys, "left")
-    return _salted_join(materialize(rows, "rows") if costly else rows, members, keys, hot_share)
 
-
-def _salted_join(
-    rows: DataFrame, members: DataFrame, keys: list[str], hot_share: float
-) -> DataFrame:
-    """Hot keys get their member by broadcast, so their rows may be spread freely in the shuffle."""
+    rows = materialize(rows, "rows") if costly else rows
     values = [name for name in members.columns if name not in keys]
     packed = members.select(*keys, F.struct(*values).alias("_member"))
+    used = materialize(_used_members(rows, packed, keys, hot_share), "members")
+    joined = rows.join(used, keys, "left") if _fits_broadcast(used) else _salted_join(rows, used, keys)
+    found = joined.withColumns({name: F.col("_member")[name] for name in values})
+    return found.drop("_hot", "_member")
+
 
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
-    hot = counts.where(F.col("_hot_rows") > counts.agg(F.sum("_hot_rows")).scalar() * hot_share)
-    hot_members = hot.join(packed.withColumnRenamed("_member", "_hot_member"), keys, "left")
-    marked = rows.join(F.broadcast(materialize(hot_members, "hot-keys")), keys, "left")
+def _used_members(rows: DataFrame, packed: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
+    """The keys of ``rows`` that have a ``_member`` or are ``_hot``."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    is_hot = F.col("_rows") > counts.agg(F.sum("_rows")).scalar() * hot_share
+    found = counts.select(*keys, is_hot.alias("_hot")).join(packed, keys, "left")
+    return found.where(F.col("_hot") | present("_member"))
+
+
+def _salted_join(rows: DataFrame, used: DataFrame, keys: list[str]) -> DataFrame:
+    """Hot keys get their member by broadcast, so their rows may be spread freely in the shuffle."""
+    hot = used.where("_hot").withColumnRenamed("_member", "_hot_member")
+    marked = rows.join(F.broadcast(hot), keys, "left")
 
     # Salting by input partition spreads even identical rows, and is the same if a task is retried.
     unsalted = F.hash(*keys)
-    needs_no_member = present("_hot_rows") | ~present(*keys)
-    salt = F.when(needs_no_member, F.spark_partition_id()).otherwise(unsalted)
-    joined = marked.withColumn("_salt", salt).join(
-        packed.withColumn("_salt", unsalted), ["_salt", *keys], "left"
-    )
-    member = F.coalesce("_hot_member", "_member")
-    found = joined.withColumns({name: member[name] for name in values})
-    return found.drop("_salt", "_hot_rows", "_hot_member", "_member")
+    salt = F.when(present("_hot") | ~present(*keys), F.spark_partition_id()).otherwise(unsalted)
+    others = used.where("NOT _hot").select(unsalted.alias("_salt"), *keys, "_member")
+    joined = marked.withColumn("_salt", salt).join(others, ["_salt", *keys], "left")
+    found = joined.withColumn("_member", F.coalesce("_hot_member", "_member"))
+    return found.drop("_salt", "_hot_member")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
