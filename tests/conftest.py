@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the exports ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

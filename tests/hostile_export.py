@@ -123,6 +123,7 @@ class _Generator(random.Random):
             (layout.TRIP_LOG, "A [1].csv"): ["", f"{HEADER};Km. (Total)", *trips(), HEADER],
             (layout.TRIP_LOG, "a+b 100%.csv"): [f"\ufeff{HEADER.upper()}", *trips()],
             (layout.TRIP_LOG, "março.csv"): ['Linha;"Viagem"; linha ;;Tipo\u00a0Dia', *trips()],
+            (layout.TRIP_LOG, "_late.csv"): [HEADER, *trips(), "\x0c", " \x1a"],
             (layout.TRIP_LOG, "only header.csv"): [HEADER],
             (layout.TRIP_LOG, "old.csv.bak"): [HEADER, *trips()],
             (layout.TRIP_LOG, "loud.CSV"): [HEADER, *trips()],

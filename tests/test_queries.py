@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.hostile_export import write_export
@@ -28,6 +29,23 @@ ESTIMATED = {
     "trip_anomaly_scores": ["score", "oddest", "suspect", "position"],
     "trip_duration_model": ["predicted_minutes"],
 }
+# Without a file or a run to read, these fail instead of returning no rows.
+NEED_INPUT = {
+    *(name for name in STATEMENTS if name.startswith("bronze_") and name != "bronze_zone_cleanup"),
+    "csv_ingest_by_header",
+    "curate_trip_history",
+    "latest_snapshot_scan",
+    "refresh_all_layers",
+    "refresh_bronze_layer",
+    "refresh_existing_lake",
+    "refresh_reconciliation",
+}
+
+
+def without_rows(export, folder):
+    for table in export.glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -35,16 +53,21 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     """The selected comparisons, started side by side.
 
     On small data one query leaves most cores idle. This also shows that queries in one session do
-    not disturb each other, although their scratch lakes use the same catalog names.
+    not disturb each other, although their scratch lakes use the same catalog names. The hostile
+    export is read with broadcasts off, which is the path that large data takes.
     """
+    no_broadcasts = spark.newSession()
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    hostile = write_export(tmp_path_factory.mktemp("hostile"))
     exports = {
-        "sample": data_dir / "sf0.001",
-        "hostile": write_export(tmp_path_factory.mktemp("hostile")),
+        "sample": (spark, data_dir / "sf0.001"),
+        "hostile": (no_broadcasts, hostile),
+        "empty": (spark, without_rows(hostile, tmp_path_factory.mktemp("empty"))),
     }
 
     def compare(name, export):
-        folder = exports[export]
-        exact_part = QUERIES[name](spark, str(folder)).drop(*ESTIMATED.get(name, ()))
+        session, folder = exports[export]
+        exact_part = QUERIES[name](session, str(folder)).drop(*ESTIMATED.get(name, ()))
         assert_matches_sql(exact_part, STATEMENTS[name], folder)
 
     selected = [item for item in request.session.items if item.module is request.module]
@@ -54,7 +77,10 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("export", ["sample", "hostile"])
+@pytest.mark.parametrize("export", ["sample", "hostile", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_the_query_returns_what_its_sql_states(comparisons, name, export):
-    comparisons[name, export].result()
+    if export == "empty" and name in NEED_INPUT:
+        assert isinstance(comparisons[name, export].exception(), (FileNotFoundError, LookupError))
+    else:
+        comparisons[name, export].result()

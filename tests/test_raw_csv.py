@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame, settings, write_raw
+from tests.support import bag, final_plan, frame, settings, write_raw
 from tripmart.operators.columns import ColumnError
-from tripmart.quality.raw_files import file_audit
+from tripmart.quality.raw_files import file_audit, header_names
 from tripmart.sources.exports import restore_raw_zone
+from tripmart.sources.raw_csv import HiddenDeliveryError
 
 LINES = "dataset string, file_name string, line_no bigint, line_text string"
 
@@ -48,6 +50,40 @@ def test_a_file_that_many_tasks_read_has_one_header(spark, lake):
         assert bag(audit) == bag([("things", "big.csv", 2, 300, 0, 0, 1, False)])
 
 
+def test_a_line_of_control_characters_is_a_row(lake):
+    write_raw(lake, "things", {"a.csv": "A;B\n\x0c\n \t\n1;2\n \x1a"})
+    expected = [("\x0c", None), ("1", "2"), (" \x1a", None)]
+    assert bag(lake.raw("things").read()) == bag(expected)
+    assert bag(lake.raw("things").read_by_header(["a", "b"]).drop("file_name")) == bag(expected)
+
+
+def test_a_folder_is_listed_as_one_root_and_its_other_folders_are_skipped(lake):
+    write_raw(lake, "things", {f"{number}.csv": f"n\n{number}\n" for number in range(40)})
+    for others in ({}, {"old/day=1/a.csv": "n\nold\n", "old/b.csv": "n\nold\n"}):
+        write_raw(lake, "things", others)
+        rows = lake.raw("things").read()
+        assert bag(rows) == bag((str(number),) for number in range(40))
+        assert set(re.findall(r"FileIndex\((\d+) paths", final_plan(rows))) == {"1"}
+
+
+def test_headers_keep_their_byte_order_marks(lake):
+    files = {"a.csv": "\ufeffA\r\n1\r\n2\r\n3\r\n", "b.csv": "B\r\n1\r\n2\r\n3", "c.csv": "\ufeffC"}
+    write_raw(lake, "things", files)
+    originals = header_names(lake.raw_headers()).select("original")
+    assert bag(originals) == bag([("\ufeffA",), ("B",), ("\ufeffC",)])
+
+
+def test_hidden_names_are_restored_so_that_they_are_read_in_their_order(spark, lake):
+    names = ["Z.csv", "_late.csv", "_b.csv"]
+    lines = [("things", name, number, name[:2]) for name in names for number in (1, 2)]
+    others = [("_more", name, 1, "x") for name in (".csv", "%_.csv")]
+    restore_raw_zone(lake, frame(spark, LINES, lines + others))
+    rows = lake.raw("things").read()
+    assert (rows.columns, bag(rows)) == (["z."], bag([("Z.",), ("_l",), ("_b",)]))
+    files = file_audit(lake.raw_lines()).select("dataset", "file_name")
+    assert bag(files) == bag({line[:2] for line in lines + others})
+
+
 def test_latin_1(lake):
     write_raw(lake, "things", {"a.csv": "Descrição\nDia útil\n"}, "latin-1")
     rows = replace(lake, encoding="ISO-8859-1").raw("things").read()
@@ -59,6 +95,7 @@ def test_latin_1(lake):
     [
         ({}, FileNotFoundError, "No .csv file"),
         ({"a.txt": "a\n1\n"}, FileNotFoundError, "No .csv file"),
+        ({"a.csv": "a\n1\n", "_late.csv": "a\n2\n"}, HiddenDeliveryError, "'_late.csv'"),
         ({"a.csv": "\n"}, ValueError, "has a header"),
         ({"a.csv": "Ano Modelo;ano_modelo\n"}, ColumnError, "'Ano Modelo' and 'ano_modelo'"),
     ],
@@ -84,6 +121,7 @@ def test_a_long_file_is_restored_in_parts_that_read_as_one(spark, lake):
     assert bag(lake.raw("things").read()) == bag((str(number),) for number in range(40))
     by_header = lake.raw("things").read_by_header(["n"])
     assert bag(by_header) == bag(("a.csv", str(number)) for number in range(40))
+    assert bag(file_audit(lake.raw_lines())) == bag([("things", "a.csv", 1, 40, 0, 0, 12, False)])
 
 
 def test_a_restored_file_cannot_leave_its_folder(spark, lake):

@@ -12,7 +12,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOW, RUN_ID, bag, deliver, files_under, frame, hash_key, trip_log
+from tests.support import (
+    NOW,
+    RUN_ID,
+    bag,
+    deliver,
+    failing,
+    files_under,
+    frame,
+    hash_key,
+    trip_log,
+    write_raw,
+)
 from tripmart import cli, layout
 from tripmart.operators.columns import ColumnError
 from tripmart.operators.runs import Retention
@@ -233,6 +244,77 @@ def test_loading_and_rekeying_equal_a_full_rebuild(spark, loaded, tmp_path):
     assert repaired.total() == len(FACT) + 2
 
 
+def late_trips(spark):
+    return trip_log(spark, [{"viagem": "29/02/2024", "linha": "9", "empresa_operadora": "1"}] * 2)
+
+
+def test_a_batch_that_a_refresh_dropped_can_be_loaded_again(spark, loaded):
+    fact = loaded.table(layout.FACT_TRIPS)
+    maintenance.load_trips(loaded, late_trips(spark), "b1", NOW)
+    silver.TRIPS.publish(loaded)
+    gold.publish_fact(loaded, LATER)
+    assert fact.read().count() == len(FACT)
+    maintenance.load_trips(loaded, late_trips(spark), "b1", LATER)
+    assert fact.read().count() == len(FACT) + 2
+
+
+def test_an_interrupted_load_a_rebuild_and_a_retry_double_nothing(spark, loaded):
+    loaded.table(layout.SILVER_TRIPS).append(silver.TRIPS.project(late_trips(spark)), "b1", 2)
+    gold.publish_fact(loaded, LATER)
+    maintenance.load_trips(loaded, late_trips(spark), "b1", LATER)
+    assert loaded.table(layout.FACT_TRIPS).read().count() == len(FACT) + 2
+
+
+def test_reports_audits_and_the_catalog_see_loaded_trips(spark, loaded):
+    maintenance.load_trips(loaded, late_trips(spark), "b1", NOW)
+    report = QUERIES["trips_by_company_month"](spark, loaded.root)
+    assert sum(row.trips for row in report.collect()) == len(FACT) + 2
+    audit = checks.reconcile(loaded).where("loaded_rows > 0 OR NOT balanced")
+    assert bag(audit) == bag([(layout.TRIP_LOG, 8, 8, 10, 10, 2, True)])
+    assert QUERIES["gold_fact_trips"](spark, loaded.root).count() == len(FACT)
+    assert spark.table(layout.FACT_TRIPS.name).count() == len(FACT) + 2
+
+
+def test_the_latest_snapshot_is_read_past_a_corrupt_older_run(spark, loaded):
+    older = Path(loaded.root, "bronze", layout.COMPANY_LIST, "runs/2026-01-01T00-00-00Z")
+    older.mkdir()
+    for name in ("_SUCCESS", "part.parquet"):
+        (older / name).write_text("not data")
+    assert QUERIES["latest_snapshot_scan"](spark, loaded.root).count() == 5
+
+
+def test_a_hidden_delivery_stops_a_refresh_before_any_write(lake):
+    deliver(lake)
+    write_raw(lake, layout.TRIP_LOG, {"_late.csv": "Viagem\n02/01/2025\n"})
+    with pytest.raises(ValueError, match="_late.csv"):
+        refresh.refresh(lake)
+    assert os.listdir(lake.root) == ["raw"]
+
+
+def test_a_query_reads_raw_files_in_the_given_encoding(spark, lake, tmp_path):
+    write_raw(lake, layout.DAY_TYPE_LIST, {"a.csv": "Tipo de Dia;Descricao\n8;Útil\n"}, "latin-1")
+    result = str(tmp_path / "result")
+    command(lake, "query", "bronze_day_types", "--encoding", "ISO-8859-1", "--output", result)
+    assert spark.read.parquet(result).first().descricao == "Útil"
+
+
+def test_a_workflow_whose_writes_fail_midway_ends_in_the_same_star(lake, monkeypatch):
+    def fail_once(owner, name):
+        works = getattr(owner, name)
+
+        def fails(*arguments):
+            monkeypatch.setattr(owner, name, works)
+            return failing(works(*arguments))
+
+        monkeypatch.setattr(owner, name, fails)
+
+    deliver(lake)
+    fail_once(bronze, "stamp")
+    fail_once(gold, "trip_fact")
+    refresh.refresh_in_steps(lake, NOW, waits=[0])
+    assert stored(lake, layout.FACT_TRIPS) == bag(FACT)
+
+
 def test_an_upsert_keeps_the_trips_of_delisted_companies(loaded):
     list_companies(loaded, (1, "Alfa"))
     command(loaded, "companies", "--keep-delisted")
@@ -254,7 +336,9 @@ def test_validation_splits_the_log_and_a_rerun_replaces_both_tables(loaded, caps
     assert accepted.total() == 3
     assert accepted + rejected == bag(loaded.snapshot(layout.TRIP_LOG))
     command(loaded, "unused")
-    assert [line[-9:] for line in capsys.readouterr().out.splitlines()] == ["000000001"] * 2
+    unused = [Path(line) for line in capsys.readouterr().out.splitlines()]
+    assert [folder.name[-9:] for folder in unused[:2]] == ["000000001"] * 2
+    assert [folder.parent.name for folder in unused[2:]] == ["staging"] * 2
 
 
 def test_the_audit_finds_lost_rows_and_broken_keys(loaded):
@@ -264,7 +348,7 @@ def test_the_audit_finds_lost_rows_and_broken_keys(loaded):
     dimension.replace(remaining.union(remaining.where("codigo_empresa = '2'")))
 
     unbalanced = checks.reconcile(loaded).where("NOT balanced")
-    assert bag(unbalanced) == bag([(layout.TRIP_LOG, 8, 8, 8, 7, False)])
+    assert bag(unbalanced) == bag([(layout.TRIP_LOG, 8, 8, 8, 7, 0, False)])
     broken = checks.star_integrity(gold.Star.stored(loaded)).where("NOT passed")
     assert dict(broken.select("rule", "failed_rows").collect()) == {
         "company_key_unique": 2,

@@ -7,12 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import company_list, final_plan, settings, trip_log
 from tripmart.operators.lookup import lookup
 from tripmart.queries import QUERIES
-from tripmart.runtime import materialize, scratch_folder
+from tripmart.reports.estimates import vehicle_sketches
+from tripmart.runtime import materialize, scratch_folder, short_lived_results
 from tripmart.sources.tables import StoredTable
 
 
@@ -61,6 +63,34 @@ def test_hot_and_null_keys_are_spread_when_members_cannot_be_broadcast(spark):
     assert max(sizes) < 2 * 60_000 / len(sizes)
 
 
+def test_only_the_members_in_use_have_to_fit_a_broadcast(spark):
+    rows = spark.range(50_000).select((F.col("id") % 20).alias("id"))
+    members = spark.range(50_000).withColumn("name", F.sha1(F.col("id").cast("string")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        plan = final_plan(lookup(rows, members, ["id"]))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_no_raw_trip_is_joined_before_it_is_sketched(spark):
+    trips = [{"viagem": "02/01/2025", "empresa_operadora": "1", "veiculo": "7"}] * 50
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        sketches = vehicle_sketches(trip_log(spark, trips), company_list(spark, ("1", "Alfa")))
+        assert "veiculo" not in final_plan(sketches)
+
+
+def test_validation_joins_the_log_in_a_single_write(spark, data_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        QUERIES["trips_validate_quarantine"](spark, str(data_dir / "sf0.001"))
+    assert sum("unknown_company" in plan for plan in plans) == 1
+
+
 def test_a_hot_day_is_written_by_many_tasks_and_a_small_day_by_one(spark, lake):
     number = F.col("id")
     day = F.when(number % 100 == 0, number % 700).otherwise(1).cast("int")
@@ -82,6 +112,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_only_results_made_within_a_block_are_removed_at_its_end(spark):
+    earlier = materialize(spark.range(1), "trial")
+    with short_lived_results():
+        brief, lasting = (materialize(earlier, "trial", lasting=flag) for flag in (False, True))
+    files = (rows.inputFiles()[0].removeprefix("file://") for rows in (earlier, brief, lasting))
+    assert [Path(file).exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

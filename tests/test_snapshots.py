@@ -10,7 +10,9 @@ import pytest
 
 from tests.support import NOW, RUN_ID, bag, failing, files_under, frame, utc
 from tripmart.functions.run_ids import format_run_id
+from tripmart.layout import TRIP_LOG
 from tripmart.operators import runs
+from tripmart.quality.queries import bronze_zone_cleanup, snapshot_retention
 from tripmart.sources.snapshots import NoSnapshotError
 
 LISTING = "dataset string, run_id string, file_name string, size_bytes bigint"
@@ -24,7 +26,8 @@ def make_run(lake, run_id: str, *files: str) -> None:
     folder = Path(lake.root, "bronze/things/runs", run_id)
     folder.mkdir(parents=True)
     for name in files:
-        (folder / name).write_text("not data")
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("" if name == "empty" else "not data")
 
 
 def test_only_the_newest_complete_run_is_read(spark, lake):
@@ -58,6 +61,17 @@ def test_a_rerun_replaces_its_run_and_keeps_the_earlier_attempt_aside(spark, lak
     assert spark.read.parquet(store.folder.glob("replaced/*")[0].pattern).count() == 5
 
 
+def test_a_failed_rerun_leaves_the_complete_run_in_place(spark, lake):
+    store = lake.bronze(TRIP_LOG)
+    store.write(spark.range(1), utc(2026, 2, 19, 12))
+    store.write(spark.range(5), NOW)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        store.write(failing(spark.range(2)), NOW)
+    assert store.read().count() == 5
+    store.write(spark.range(2), NOW)
+    assert "replaced" in {folder.parent.name for folder in lake.unused_folders(NOW)}
+
+
 def test_expired_runs_are_listed_and_nothing_is_removed(lake):
     store = lake.bronze("things")
     for day in (1, 2, 3):
@@ -121,3 +135,32 @@ def test_a_lake_lists_its_own_runs(spark, lake):
     catalog = runs.catalog_runs(lake.bronze_listing()).drop("total_bytes")
     expected = [("things", RUN_ID, NOW, True, 2), ("things", "tmp", None, False, 1)]
     assert bag(catalog) == bag(expected)
+
+
+def test_crashed_runs_of_a_lake_are_decided_and_listed_for_removal(spark, lake, tmp_path):
+    make_run(lake, noon(1), "_temporary/0/part.parquet", ".hidden")
+    make_run(lake, noon(2), "empty")
+    make_run(lake, noon(3), "_SUCCESS")
+    removal_list = str(tmp_path / "to-remove")
+    assert bag(snapshot_retention(spark, lake.root, removal_list=removal_list)) == bag(
+        [
+            ("things", noon(1), "expire", 16),
+            ("things", noon(2), "expire", 0),
+            ("things", noon(3), "keep", 0),
+        ]
+    )
+    assert bag(spark.read.parquet(removal_list).select("run_id", "file_name")) == bag(
+        [(noon(1), "_temporary/0/part.parquet"), (noon(1), ".hidden"), (noon(2), "empty")]
+    )
+
+
+def test_a_rehearsed_cleanup_removes_only_its_own_stand_ins(spark, lake):
+    make_run(lake, noon(1), "_temporary/0/part.parquet", "empty")
+    make_run(lake, noon(3), "_SUCCESS")
+    make_run(lake, "tmp", "stray")
+    before = files_under(lake, "")
+    left = bronze_zone_cleanup(spark, lake.root)
+    assert bag(left) == bag([("things", noon(3), "_SUCCESS"), ("things", "tmp", "stray")])
+    zone = Path(left.inputFiles()[0].removeprefix("file://")).parents[1]
+    assert len(list(zone.glob("run=*"))) == 2
+    assert files_under(lake, "") == before

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -42,32 +43,32 @@ def crash_after_storing(stream, lake, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("stream", "table", "columns", "expected"),
+    ("stream", "read", "columns", "expected"),
     [
         pytest.param(
             loads.load_fact,
-            layout.FACT_TRIPS,
+            lambda lake: lake.table(layout.FACT_TRIPS).read(),
             "sk_data sk_empresa",
             [(20250301, hash_key("1"))] * 2 + [(20250201, hash_key("1"))],
             id="fact_load",
         ),
         pytest.param(
             loads.upsert_trips,
-            layout.CURRENT_TRIPS,
+            loads.current_trips,
             "linha ocorrencia",
             [("10", "VI"), ("20", "VN")],
             id="trip_upsert",
         ),
         pytest.param(
             monitors.total_company_days,
-            layout.COMPANY_DAYS,
+            monitors.company_days,
             "day codigo_empresa trips failed riders",
             [(MARCH_1.date(), "1", 2, 1, 0), (FEBRUARY_1.date(), "1", 1, 1, 30)],
             id="company_days",
         ),
         pytest.param(
             monitors.watch_lines,
-            layout.LINE_WINDOWS,
+            monitors.line_windows,
             "linha window_start trips failed",
             [("10", MARCH_1 - back * HOUR, 2, 1) for back in range(3)]
             + [("20", FEBRUARY_1 - back * HOUR, 1, 1) for back in range(3)],
@@ -75,14 +76,14 @@ def crash_after_storing(stream, lake, monkeypatch):
         ),
         pytest.param(
             partial(monitors.watch_lines, rule=monitors.AlertRule(hours=1, min_failed=1)),
-            layout.LINE_ALERTS,
+            lambda lake: lake.table(layout.LINE_ALERTS).read(),
             "linha window_start trips failed",
             [("10", MARCH_1, 1, 1), ("20", FEBRUARY_1, 1, 1)],
             id="line_alerts",
         ),
         pytest.param(
             monitors.track_vehicles,
-            layout.VEHICLE_STATUS,
+            monitors.vehicle_status,
             "veiculo trips metres last_start last_line last_failure",
             [("7", 3, 1500, MARCH_1, "10", MARCH_1)],
             id="vehicle_status",
@@ -90,7 +91,7 @@ def crash_after_storing(stream, lake, monkeypatch):
     ],
 )
 def test_a_replayed_batch_of_late_records_counts_once(
-    spark, lake, monkeypatch, stream, table, columns, expected
+    spark, lake, monkeypatch, stream, read, columns, expected
 ):
     listed = company_list(spark, ("1", "Alfa"))
     lake.bronze(layout.COMPANY_LIST).write(listed, NOW)
@@ -102,7 +103,31 @@ def test_a_replayed_batch_of_late_records_counts_once(
     crash_after_storing(stream, lake, monkeypatch)
     batches.land_trips(lake, trip_log(spark, []))
     stream(lake).awaitTermination()
-    assert bag(lake.table(table).read().select(columns.split())) == bag(expected)
+    assert bag(read(lake).select(columns.split())) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "read"),
+    [
+        (loads.upsert_trips, layout.CURRENT_TRIPS, loads.current_trips),
+        (monitors.watch_lines, layout.LINE_HOURS, monitors.line_windows),
+        (monitors.track_vehicles, layout.VEHICLE_STATUS, monitors.vehicle_status),
+    ],
+)
+def test_a_late_record_costs_one_row_until_a_compaction(spark, lake, monkeypatch, stream, table, read):
+    def deliver(trips):
+        batches.land_trips(lake, trip_log(spark, trips))
+        stream(lake).awaitTermination()
+        files = Path(lake.root, table.folder).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 3)
+    assert deliver([FIRST | {"linha": str(n + 3), "veiculo": str(n)} for n in range(200)]) == 200
+    assert deliver([CORRECTION]) == 201
+    before = bag(read(lake))
+    deliver([])
+    assert lake.table(table).read().count() == 200
+    assert bag(read(lake)) == before
 
 
 def test_each_csv_file_is_ingested_once_whatever_its_name_or_age(lake, monkeypatch):

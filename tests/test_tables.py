@@ -36,7 +36,7 @@ def test_replacement_takes_the_new_schema_and_leaves_no_old_partition(spark, tab
     table.replace(frame(spark, "size double, day int", [(0.5, 3)]))
     assert_holds(table, [(0.5, 3)])
     assert bag(before) == bag(ROWS)
-    assert [folder.name for folder in table.superseded_folders()] == ["table_version=000000001"]
+    assert [folder.name for folder in table.unused_folders()] == ["table_version=000000001"]
 
 
 def test_a_table_can_be_replaced_from_itself_or_with_nothing(table):
@@ -82,9 +82,11 @@ def test_a_batch_is_appended_once_and_rewrites_nothing(spark, lake, table):
     assert_holds(table, ROWS + batch + batch)
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2])
+@pytest.mark.parametrize(
+    ("moves_before_the_stop", "compacted_meanwhile"), [(0, False), (1, False), (2, False), (2, True)]
+)
 def test_an_interrupted_append_is_finished_by_the_next_attempt(
-    spark, table, monkeypatch, moves_before_the_stop
+    spark, table, monkeypatch, moves_before_the_stop, compacted_meanwhile
 ):
     batch = [(1, "x"), (2, "y"), (3, "z")]
     move, moves_left = StoragePath.move_to, iter(range(moves_before_the_stop))
@@ -97,6 +99,9 @@ def test_an_interrupted_append_is_finished_by_the_next_attempt(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(StoragePath, "move_to", move_or_stop)
         table.append(frame(spark, SCHEMA, batch), "batch")
+    assert len(table.unused_folders()) == (moves_before_the_stop == 0)
+    if compacted_meanwhile:
+        assert table.compact(min_files=1)
     table.append(frame(spark, SCHEMA, batch), "batch")
     assert_holds(table, ROWS + batch)
 
@@ -107,10 +112,18 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
         table.append(frame(spark, SCHEMA, [(1, "late")]), f"batch-{number}")
     files = len(table.read().inputFiles())
     assert table.compact() == 1
+    table.append(frame(spark, SCHEMA, [(1, "late")]), "batch-8")
     assert_holds(table, ROWS + [(1, "late")] * 9)
     assert len(table.read().inputFiles()) < files
 
 
+def test_the_batches_of_a_stream_are_remembered_as_one(spark, table):
+    for name in ("by-hand", "feed+000000000009", "feed+000000000010"):
+        table.append(frame(spark, SCHEMA, [(1, "late")]), name, size=1)
+    table.compact(min_files=2)
+    assert table.appended_batches() == {"by-hand": 1, "feed+000000000010": 2}
+
+
 def test_an_append_must_fit_the_table(spark, table):
     with pytest.raises(ValueError, match="has the columns"):
         table.append(frame(spark, "day int, name int", [(1, 1)]), "batch")
@@ -131,7 +144,7 @@ def test_partitions_are_swapped_together_or_not_at_all(spark, lake, table):
     assert table.read_partitions([9]).isEmpty()
     assert table.last_batch() == "b2"
     assert len(list(Path(lake.root).glob("things/*/day=2"))) == 1
-    assert [folder.uri[-7:] for folder in table.superseded_folders()] == ["1/day=1", "2/day=3"]
+    assert [folder.uri[-7:] for folder in table.unused_folders()] == ["1/day=1", "2/day=3"]
 
 
 def test_a_scratch_lake_leaves_the_names_in_a_shared_metastore_alone(spark, lake, monkeypatch):
@@ -143,6 +156,12 @@ def test_a_scratch_lake_leaves_the_names_in_a_shared_metastore_alone(spark, lake
     assert spark.table(f"scratch_{DIM_LINE.name}").count() == 1
 
 
+def test_a_scratch_lake_leaves_a_real_lake_of_the_session_its_names(spark, lake):
+    lake.table(DIM_LINE).replace(spark.range(3))
+    Lake.scratch(spark).table(DIM_LINE).replace(spark.range(1))
+    assert spark.table(DIM_LINE.name).count() == 3
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     spark.range(3).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="not an external table"):

@@ -113,6 +113,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     querier.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
     querier.add_argument("--clock", type=datetime.fromisoformat, help="if the query takes one")
     querier.add_argument("--first-day", type=date.fromisoformat, help="that a model is to score")
+    querier.add_argument("--encoding", dest="raw_encoding", help="if the query reads raw files")
     command(_compact)
     command(_unused, timed, kept)
 
@@ -125,7 +126,11 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
 
 
 def _query_arguments(options: Namespace) -> dict[str, object]:
-    given = {"clock": options.clock, "first_day": options.first_day}
+    given = {
+        "clock": options.clock,
+        "first_day": options.first_day,
+        "encoding": options.raw_encoding,
+    }
     return {name: value for name, value in given.items() if value is not None}
 
 
@@ -202,6 +207,6 @@ def _compact(lake: Lake, _options: Namespace) -> None:
 
 
 def _unused(lake: Lake, options: Namespace) -> None:
-    """print the folders of expired runs and superseded table versions"""
+    """print the folders of expired runs, superseded table versions and abandoned attempts"""
     for folder in lake.unused_folders(options.clock):
         print(folder)

@@ -50,6 +50,8 @@ FACT_TRIPS = _gold("fato_viagem", "sk_data")
 # Published on request.
 ACCEPTED_TRIPS = _silver("viagem_aceita")
 QUARANTINED_TRIPS = _silver("viagem_quarentena")
+TRIP_HISTORY = _silver("viagem_historico", "sk_data")
+REJECTED_RECORDS = _silver("viagem_rejeitada")
 DIM_COMPANY_HISTORY = _gold("dim_empresa_historico")
 DIM_LINE = _gold("dim_linha")
 FACT_TRIP_DETAILS = _gold("fato_viagem_detalhe", "sk_data")
@@ -57,13 +59,16 @@ VEHICLE_SKETCHES = _gold("frota_dia_resumo")
 
 # Kept up to date by streams.
 LANDED_TRIPS = _silver("viagem_recebida")
-CURRENT_TRIPS = _silver("viagem_vigente", "sk_data")
 LATE_TRIPS = _silver("viagem_atrasada")
 DAY_LEDGER = _silver("dia_apuracao")
 CLOSED_DAYS = _gold("dia_fechado")
-COMPANY_DAYS = _gold("empresa_dia", "month")
-LINE_WINDOWS = _gold("linha_janela", "week")
 LINE_ALERTS = _gold("linha_alerta")
+
+# Streams append their changes to these, so a key may have several rows until they are compacted.
+# The function beside each stream reads them as one.
+CURRENT_TRIPS = _silver("viagem_vigente", "sk_data")
+COMPANY_DAYS = _gold("empresa_dia", "month")
+LINE_HOURS = _gold("linha_hora", "week")
 VEHICLE_STATUS = _gold("veiculo_situacao")
 
 TABLES = tuple(table for table in list(globals().values()) if isinstance(table, Table))

@@ -31,15 +31,18 @@ def cause_names(cause_list: DataFrame) -> DataFrame:
     return _one_per_code(silver.CAUSES.project(cause_list), "codigo_evento", "descricao")
 
 
+def listed_codes(company_list: DataFrame) -> DataFrame:
+    """Each listed code, printed plainly, as both ``empresa_operadora`` and ``codigo_empresa``."""
+    code = F.col("codigo_empresa").cast("string")
+    return company_names(company_list).select(code.alias("empresa_operadora"), code)
+
+
 def with_company(trips: DataFrame, company_list: DataFrame, *, costly: bool = False) -> DataFrame:
     """``trips`` with ``codigo_empresa``: their ``empresa_operadora`` if listed, else ``UNKNOWN``.
 
     As in the trip fact, the text must equal the listed integer printed plainly: ``07`` is not 7.
     """
-    code = F.col("codigo_empresa").cast("string")
-    listed = company_names(company_list).select(code.alias("empresa_operadora"), code)
-    found = lookup(trips, listed, ["empresa_operadora"], costly=costly)
-    return found.fillna({"codigo_empresa": UNKNOWN_CODE})
+    return _with_code(trips, listed_codes(company_list), costly)
 
 
 def company_totals(
@@ -49,11 +52,23 @@ def company_totals(
 
     Trips are aggregated under their raw codes first, so that only totals meet the company list.
     """
+    return totals_by_code(trips, listed_codes(company_list), by, sums)
+
+
+def totals_by_code(
+    trips: DataFrame, listed: DataFrame, by: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """:func:`company_totals` for a caller that keeps the :func:`listed_codes` between calls."""
     aggregates = (aggregate.alias(name) for name, aggregate in sums.items())
     partial = trips.groupBy("empresa_operadora", *by).agg(*aggregates)
-    resolved = with_company(partial, company_list, costly=True).groupBy(*by, "codigo_empresa")
+    resolved = _with_code(partial, listed, costly=True).groupBy(*by, "codigo_empresa")
     return resolved.agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def _with_code(trips: DataFrame, listed: DataFrame, costly: bool) -> DataFrame:
+    found = lookup(trips, listed, ["empresa_operadora"], costly=costly)
+    return found.fillna({"codigo_empresa": UNKNOWN_CODE})
+
+
 def _one_per_code(entries: DataFrame, code: str, name: str) -> DataFrame:
     return entries.where(present(code)).groupBy(code).agg(F.min(name).alias(name))

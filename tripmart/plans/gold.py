@@ -21,6 +21,8 @@ from tripmart.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+STAR_TABLES = (layout.FACT_TRIPS, layout.DIM_COMPANY, layout.DIM_DATE)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -33,8 +35,7 @@ class Star:
     @classmethod
     def stored(cls, lake: Lake) -> Star:
         """The star as the lake holds it now."""
-        tables = (layout.FACT_TRIPS, layout.DIM_COMPANY, layout.DIM_DATE)
-        return cls(*(lake.table(table).read() for table in tables))
+        return cls(*(lake.table(table).read() for table in STAR_TABLES))
 
     def company_labels(self) -> DataFrame:
         """The code and name of each company key, once even if the dimension repeats the key."""
@@ -100,10 +101,15 @@ def upsert_companies(lake: Lake, clock: datetime) -> None:
 
 
 def publish_fact(lake: Lake, clock: datetime) -> None:
-    """Rebuild the trip fact from the silver trips and the stored company dimension."""
-    trips = lake.table(layout.SILVER_TRIPS).read()
-    dimension = lake.table(layout.DIM_COMPANY).read()
-    _publish(lake, layout.FACT_TRIPS, stamp(trip_fact(trips, dimension), GOLD_STAMP, clock))
+    """Rebuild the trip fact from the silver trips and the stored company dimension.
+
+    It then has exactly the batches that were loaded into silver, so a retry adds none twice.
+    """
+    trips = lake.table(layout.SILVER_TRIPS)
+    trips.finish_appends()
+    fact = stamp(trip_fact(trips.read(), lake.table(layout.DIM_COMPANY).read()), GOLD_STAMP, clock)
+    lake.table(layout.FACT_TRIPS).replace(fact, appended=trips.appended_batches())
+    log.info("Published %s", layout.FACT_TRIPS.name)
 
 
 def _publish(lake: Lake, table: layout.Table, rows: DataFrame) -> None:

@@ -28,11 +28,12 @@ def load_trips(lake: Lake, new_trips: DataFrame, batch: str, clock: datetime) ->
     """Append rows of the trip log to the silver trips and to the fact.
 
     A late trip lands in its own day's partition, and no stored file is rewritten. Loading the same
-    ``batch`` again adds nothing, or finishes a load that was cut short.
+    ``batch`` again adds nothing, or finishes a load that was cut short. A refresh of silver drops
+    the loaded trips, and then they can be loaded again.
     """
     trips = silver.TRIPS.project(new_trips)
     fact = gold.trip_fact(trips, lake.table(layout.DIM_COMPANY).read())
-    lake.table(layout.SILVER_TRIPS).append(trips, batch)
+    lake.table(layout.SILVER_TRIPS).append(trips, batch, trips.count())
     lake.table(layout.FACT_TRIPS).append(stamp(fact, GOLD_STAMP, clock), batch)
     log.info("Batch %s is in %s", batch, layout.FACT_TRIPS.name)
 

@@ -16,44 +16,60 @@ from tripmart.functions import trip
 from tripmart.functions.run_ids import format_run_id
 from tripmart.operators.columns import stamp
 from tripmart.plans import bronze, companies, gold, maintenance, marts, rehearsal, silver, summaries
+from tripmart.plans.curation import publish_trip_history
 from tripmart.plans.gold import Star
 from tripmart.plans.refresh import refresh
 from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF, STAR_INPUTS
-from tripmart.sources.exports import open_source, restore_runs
+from tripmart.sources.exports import Source, open_source, restore_runs
 from tripmart.sources.lake import Lake
+from tripmart.sources.raw_csv import UTF_8
 
 
-def bronze_trips(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+def bronze_trips(
+    spark: SparkSession, folder: str, clock: datetime = CLOCK, encoding: str = UTF_8
+) -> DataFrame:
     """The snapshot that ingesting the trip log's CSV files stores."""
-    return _ingested(spark, folder, layout.TRIP_LOG, trip.COLUMNS, clock)
+    source = open_source(spark, folder, encoding)
+    return _ingested(source, layout.TRIP_LOG, trip.COLUMNS, clock)
 
 
-def bronze_companies(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+def bronze_companies(
+    spark: SparkSession, folder: str, clock: datetime = CLOCK, encoding: str = UTF_8
+) -> DataFrame:
     """The snapshot that ingesting the company list's CSV files stores."""
-    return _ingested(spark, folder, layout.COMPANY_LIST, silver.COMPANIES.sources, clock)
+    source = open_source(spark, folder, encoding)
+    return _ingested(source, layout.COMPANY_LIST, silver.COMPANIES.sources, clock)
 
 
-def bronze_interruptions(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+def bronze_interruptions(
+    spark: SparkSession, folder: str, clock: datetime = CLOCK, encoding: str = UTF_8
+) -> DataFrame:
     """The snapshot that ingesting the interruption codes' CSV files stores."""
-    return _ingested(spark, folder, layout.CAUSE_LIST, silver.CAUSES.sources, clock)
+    source = open_source(spark, folder, encoding)
+    return _ingested(source, layout.CAUSE_LIST, silver.CAUSES.sources, clock)
 
 
-def bronze_day_types(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+def bronze_day_types(
+    spark: SparkSession, folder: str, clock: datetime = CLOCK, encoding: str = UTF_8
+) -> DataFrame:
     """The snapshot that ingesting the day types' CSV files stores."""
-    return _ingested(spark, folder, layout.DAY_TYPE_LIST, silver.DAY_TYPES.sources, clock)
+    source = open_source(spark, folder, encoding)
+    return _ingested(source, layout.DAY_TYPE_LIST, silver.DAY_TYPES.sources, clock)
 
 
-def csv_ingest_by_header(spark: SparkSession, folder: str) -> DataFrame:
+def csv_ingest_by_header(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """The trip snapshot when each file is aligned by its own header instead of by position."""
-    lake = rehearsal.lake_with_raw_files(open_source(spark, folder), [layout.TRIP_LOG])
+    lake = rehearsal.lake_with_raw_files(open_source(spark, folder, encoding), [layout.TRIP_LOG])
     run_id = bronze.ingest_by_header(lake, layout.TRIP_LOG, trip.COLUMNS, CLOCK)
     return lake.bronze(layout.TRIP_LOG).read(run_id).drop(layout.BRONZE_STAMP)
 
 
 def latest_snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the newest valid run among the stored runs of the company list."""
-    lake = Lake.scratch(spark)
-    restore_runs(lake, layout.COMPANY_LIST, open_source(spark, folder).company_runs())
+    source = lake = open_source(spark, folder)
+    if not isinstance(source, Lake):
+        lake = source.scratch_lake()
+        restore_runs(lake, layout.COMPANY_LIST, source.company_runs())
     store = lake.bronze(layout.COMPANY_LIST)
     run_id = store.latest_run_id()
     return store.read(run_id).select(F.lit(run_id).alias("run_id"), *silver.COMPANIES.sources)
@@ -122,15 +138,17 @@ def company_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The company dimension that keeps history: every name of a code, with its validity."""
-    lake = Lake.scratch(spark)
-    marts.publish_company_history(lake, open_source(spark, folder))
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    marts.publish_company_history(lake, source)
     return lake.table(layout.DIM_COMPANY_HISTORY).read()
 
 
 def dim_line(spark: SparkSession, folder: str) -> DataFrame:
     """The bus-line dimension, derived from the trip log."""
-    lake = Lake.scratch(spark)
-    marts.publish_lines(lake, open_source(spark, folder))
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    marts.publish_lines(lake, source)
     return lake.table(layout.DIM_LINE).read()
 
 
@@ -144,11 +162,20 @@ def gold_fact_trips(spark: SparkSession, folder: str, clock: datetime = CLOCK) -
 
 def fact_trip_details(spark: SparkSession, folder: str) -> DataFrame:
     """The wide trip fact, with typed measures and labels."""
-    lake = Lake.scratch(spark)
-    marts.publish_trip_details(lake, open_source(spark, folder))
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    marts.publish_trip_details(lake, source)
     return lake.table(layout.FACT_TRIP_DETAILS).read()
 
 
+def curate_trip_history(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
+    """One repaired, deduplicated trip history from the stored log and the raw files."""
+    source = open_source(spark, folder, encoding)
+    lake = rehearsal.lake_with_raw_files(source, [layout.TRIP_LOG, layout.COMPANY_LIST])
+    publish_trip_history(lake, source)
+    return lake.table(layout.TRIP_HISTORY).read()
+
+
 def fact_incremental_load(
     spark: SparkSession, folder: str, cutoff: datetime = DELIVERY_CUTOFF
 ) -> DataFrame:
@@ -179,9 +206,11 @@ def fact_rekey_companies(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.rekey_effects(lake.table(layout.FACT_TRIPS).read(), drift)
 
 
-def refresh_bronze_layer(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
+def refresh_bronze_layer(
+    spark: SparkSession, folder: str, clock: datetime = CLOCK, encoding: str = UTF_8
+) -> DataFrame:
     """The four snapshots that the bronze layer stores, with their sizes and columns."""
-    lake = rehearsal.lake_with_raw_files(open_source(spark, folder))
+    lake = rehearsal.lake_with_raw_files(open_source(spark, folder, encoding))
     refresh(lake, "Bronze", clock)
     return summaries.bronze_runs(lake)
 
@@ -208,16 +237,16 @@ def gold_dim_date_usage(spark: SparkSession, folder: str, clock: datetime = CLOC
     return summaries.calendar_usage(calendar.read(), trips.read())
 
 
-def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_all_layers(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """The trips per day, company and line after a whole refresh from the raw files."""
-    lake = rehearsal.lake_with_raw_files(open_source(spark, folder))
+    lake = rehearsal.lake_with_raw_files(open_source(spark, folder, encoding))
     refresh(lake, clock=CLOCK)
     return summaries.star_by_day_company_and_line(Star.stored(lake))
 
 
-def refresh_existing_lake(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_existing_lake(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """What each company gains or loses when a loaded lake is refreshed from its new raw files."""
-    source, day_before = open_source(spark, folder), CLOCK - timedelta(days=1)
+    source, day_before = open_source(spark, folder, encoding), CLOCK - timedelta(days=1)
     lake = rehearsal.lake_with_snapshots(source, layout.DATASETS, day_before)
     refresh(lake, "silver", day_before)
     refresh(lake, "gold", day_before)
@@ -228,11 +257,9 @@ def refresh_existing_lake(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.company_effects(before, Star.stored(lake))
 
 
-def _ingested(
-    spark: SparkSession, folder: str, dataset: str, columns: tuple[str, ...], clock: datetime
-) -> DataFrame:
+def _ingested(source: Source, dataset: str, columns: tuple[str, ...], clock: datetime) -> DataFrame:
     """The stamp and ``columns`` of a dataset's new snapshot; null for those it lacks."""
-    lake = rehearsal.lake_with_raw_files(open_source(spark, folder), [dataset])
+    lake = rehearsal.lake_with_raw_files(source, [dataset])
     snapshot = lake.bronze(dataset).read(bronze.ingest(lake, dataset, clock))
     absent = {name: F.lit(None).cast("string") for name in columns if name not in snapshot.columns}
     return snapshot.withColumns(absent).select(*columns, layout.BRONZE_STAMP)

@@ -38,6 +38,8 @@ def refresh(lake: Lake, layer: str | None = None, clock: datetime | None = None)
     layers = choose_layers(layer)
     clock = clock or datetime.now(timezone.utc)
     if "bronze" in layers:
+        for dataset in layout.DATASETS:
+            lake.raw(dataset).check_names()
         for dataset in layout.DATASETS:
             bronze.ingest(lake, dataset, clock)
     if "silver" in layers:

@@ -26,7 +26,7 @@ STAR_INPUTS = (COMPANIES, TRIPS)
 
 def lake_with_raw_files(source: Source, datasets: Iterable[str] | None = None) -> Lake:
     """A lake that holds only the raw files of ``datasets``, by default of all."""
-    return with_raw_files(Lake.scratch(source.spark), source, datasets)
+    return with_raw_files(source.scratch_lake(), source, datasets)
 
 
 def with_raw_files(lake: Lake, source: Source, datasets: Iterable[str] | None = None) -> Lake:
@@ -42,7 +42,7 @@ def with_raw_files(lake: Lake, source: Source, datasets: Iterable[str] | None =
 
 def lake_with_snapshots(source: Source, datasets: Iterable[str], clock: datetime) -> Lake:
     """A lake that holds only the newest snapshots of ``datasets``, as runs made at ``clock``."""
-    lake = Lake.scratch(source.spark)
+    lake = source.scratch_lake()
     for dataset in datasets:
         lake.bronze(dataset).write(source.snapshot(dataset), clock)
     return lake
@@ -50,7 +50,7 @@ def lake_with_snapshots(source: Source, datasets: Iterable[str], clock: datetime
 
 def lake_with_silver(source: Source, jobs: Iterable[SilverJob]) -> Lake:
     """A lake that holds only the silver tables of ``jobs``."""
-    lake = Lake.scratch(source.spark)
+    lake = source.scratch_lake()
     for job in jobs:
         job.publish(lake, source.snapshot(job.dataset))
     return lake

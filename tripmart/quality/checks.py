@@ -60,7 +60,8 @@ def reconcile(lake: Lake) -> DataFrame:
     """Each dataset's rows in every layer, and whether no layer lost or gained any.
 
     The raw files are counted as plain lines, not by the reader that loaded them. Only the trip log
-    keeps all its rows up to gold; for the code lists ``gold_rows`` is null.
+    keeps all its rows up to gold; for the code lists ``gold_rows`` is null. ``loaded_rows`` are the
+    trips that were appended to silver and gold since the last refresh, past the raw files.
     """
 
     def count(dataset: str, layer: str, rows: DataFrame) -> DataFrame:
@@ -75,7 +76,11 @@ def reconcile(lake: Lake) -> DataFrame:
     ]
     layers = ["raw_rows", "bronze_rows", "silver_rows", "gold_rows"]
     side_by_side = union_all(counts).groupBy("dataset").pivot("layer", layers).sum("n")
-    return side_by_side.withColumn("balanced", F.least(*layers) == F.greatest(*layers))
+    appended = sum(lake.table(layout.SILVER_TRIPS).appended_batches().values())
+    loaded = F.when(F.col("dataset") == layout.TRIP_LOG, appended).otherwise(0).cast("bigint")
+    refreshed = [*layers[:2], *(F.col(layer) - loaded for layer in layers[2:])]
+    balanced = F.least(*refreshed) == F.greatest(*refreshed)
+    return side_by_side.withColumns({"loaded_rows": loaded, "balanced": balanced})
 
 
 def star_integrity(star: Star) -> DataFrame:

@@ -18,22 +18,22 @@ from tripmart.operators.uniqueness import most_repeated, uniqueness
 from tripmart.plans import gold, rehearsal, silver
 from tripmart.plans.refresh import refresh
 from tripmart.plans.rehearsal import CLOCK
-from tripmart.quality import checks, raw_files, trip_log
+from tripmart.quality import checks, cleanup_trial, raw_files, trip_log
 from tripmart.runtime import scratch_folder
 from tripmart.sources.exports import open_source, snapshots
-from tripmart.sources.lake import Lake
+from tripmart.sources.raw_csv import UTF_8
 
 log = logging.getLogger(__name__)
 
 
-def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_headers(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """The column name that each header field of each raw file gets, with collisions flagged."""
-    return raw_files.header_names(open_source(spark, folder).raw_lines())
+    return raw_files.header_names(open_source(spark, folder, encoding).raw_headers())
 
 
-def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+def csv_file_audit(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """The malformed rows, blank lines and header drift of each raw file."""
-    return raw_files.file_audit(open_source(spark, folder).raw_lines())
+    return raw_files.file_audit(open_source(spark, folder, encoding).raw_lines())
 
 
 def run_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +68,17 @@ def snapshot_retention(
     return decisions.select(*runs.RUN, "action", freed.alias("bytes_freed"))
 
 
+def bronze_zone_cleanup(
+    spark: SparkSession,
+    folder: str,
+    clock: datetime = CLOCK,
+    retention: runs.Retention = runs.Retention(),
+) -> DataFrame:
+    """The files that remain in a stand-in of the bronze zone once its expired runs are removed."""
+    listing = open_source(spark, folder).bronze_listing()
+    return cleanup_trial.rehearse_cleanup(listing, clock, retention).drop("size_bytes")
+
+
 def snapshot_size_drift(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
     """Each bronze run's size against the run before, flagged if it jumped or collapsed."""
     return runs.size_drift(run_catalog(spark, folder), factor)
@@ -116,9 +127,9 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.star_integrity(gold.Star.stored(lake))
 
 
-def refresh_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_reconciliation(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """Each dataset's rows in every layer after a whole refresh, as proof that none was lost."""
-    lake = rehearsal.lake_with_raw_files(open_source(spark, folder))
+    lake = rehearsal.lake_with_raw_files(open_source(spark, folder, encoding))
     refresh(lake, clock=CLOCK)
     return checks.reconcile(lake)
 
@@ -130,8 +141,9 @@ def trips_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The trips that validation quarantines, with their reasons."""
-    lake = Lake.scratch(spark)
-    trip_log.publish_validated(lake, open_source(spark, folder))
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    trip_log.publish_validated(lake, source)
     quarantine = lake.table(layout.QUARANTINED_TRIPS).read()
     return quarantine.select("viagem", "linha", "empresa_operadora", "veiculo", "saida", "reasons")
 

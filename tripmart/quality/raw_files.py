@@ -1,6 +1,7 @@
 """Audits of the raw CSV files, before anything is loaded.
 
-Both take the lines of the raw zone: ``dataset``, ``file_name``, ``line_no`` and ``line_text``.
+Both take the lines of the raw zone: ``dataset``, ``file_name``, ``part``, ``line_no`` and
+``line_text``. Each part of a file has a header, and the first part's stands for the file.
 Lines are reduced where they are read, so a huge file never meets in one task.
 """
 
@@ -20,7 +21,8 @@ _FILE = ("dataset", "file_name")
 
 def header_names(lines: DataFrame) -> DataFrame:
     """Each header field with the column name it gets, and whether another field gets that too."""
-    headers = _csv_lines(lines).groupBy(*_FILE).agg(first_line()["line_text"].alias("header"))
+    in_order = _csv_lines(lines).withColumn("line_no", F.struct("part", "line_no"))
+    headers = in_order.groupBy(*_FILE).agg(first_line()["line_text"].alias("header"))
     fields = headers.select(
         *_FILE, F.posexplode(split_fields(F.col("header"))).alias("index", "original")
     )
@@ -43,16 +45,18 @@ def file_audit(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     widths = (
         _csv_lines(lines)
-        .groupBy(*_FILE, F.when(~is_blank(text), field_count(text)).alias("width"))
+        .groupBy(*_FILE, "part", F.when(~is_blank(text), field_count(text)).alias("width"))
         .agg(F.count("*").alias("lines"), first_line().alias("first"))
-        .withColumn("header", F.min("first").over(Window.partitionBy(*_FILE))["line_text"])
+        .withColumn("header", F.min("first").over(Window.partitionBy(*_FILE, "part"))["line_text"])
     )
 
     header, width, count = F.col("header"), F.col("width"), F.col("lines")
-    non_blank = total_if(width.isNotNull(), count)
-    counts = widths.groupBy(*_FILE, header).agg(
-        F.coalesce(field_count(header), F.lit(0)).alias("header_fields"),
-        F.greatest(non_blank - 1, F.lit(0)).alias("data_rows"),
+    first_header = F.min_by(header, F.when(header.isNotNull(), F.col("part")))
+    headers = F.count_if(F.col("first.line_text") == header)
+    counts = widths.groupBy(*_FILE).agg(
+        first_header.alias("header"),
+        F.coalesce(field_count(first_header), F.lit(0)).alias("header_fields"),
+        (total_if(width.isNotNull(), count) - headers).alias("data_rows"),
         total_if(width < field_count(header), count).alias("short_rows"),
         total_if(width > field_count(header), count).alias("long_rows"),
         total_if(width.isNull(), count).alias("blank_lines"),

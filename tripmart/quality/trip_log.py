@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tripmart.operators.columns import compute_once, named, present, union_all
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranking import deduplicate
 from tripmart.plans import code_lists
+from tripmart.runtime import default_setting
 from tripmart.sources.exports import Source
 from tripmart.sources.lake import Lake
 
@@ -39,11 +42,19 @@ def with_faults(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
 
 
 def publish_validated(lake: Lake, source: Source) -> None:
-    """Split the trip log of ``source`` into the accepted and the quarantine table of ``lake``."""
+    """Split the trip log of ``source`` into the accepted and the quarantine table of ``lake``.
+
+    The log is judged once, in a write that has a folder for each verdict.
+    """
     judged = with_faults(source.snapshot(layout.TRIP_LOG), source.snapshot(layout.COMPANY_LIST))
-    accepted = F.col("reasons") == ""
-    lake.table(layout.QUARANTINED_TRIPS).replace(judged.where(~accepted))
-    lake.table(layout.ACCEPTED_TRIPS).replace(judged.where(accepted).drop("reasons"))
+    staging = lake.path(f"staging/{uuid.uuid4().hex}")
+    verdicts = judged.withColumn("is_accepted", F.col("reasons") == "")
+    # With a file open for each verdict, tasks need not sort their rows.
+    with default_setting(lake.spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        verdicts.write.partitionBy("is_accepted").parquet(staging.uri)
+    accepted, quarantined = map(lake.table, (layout.ACCEPTED_TRIPS, layout.QUARANTINED_TRIPS))
+    quarantined.adopt(staging / "is_accepted=false", judged.schema)
+    accepted.adopt(staging / "is_accepted=true", judged.drop("reasons").schema)
 
 
 def unmatched_codes(

@@ -19,12 +19,22 @@ from tripmart.plans.code_lists import company_totals, with_company
 ALL_COMPANIES = "ALL"
 
 
-def monthly_trips(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
+def monthly_trips(star: gold.Star) -> DataFrame:
     """The star's trips per company and month; ``mes_ano`` is null for days not in the calendar."""
+    daily = star.fact.groupBy("sk_data", "sk_empresa").agg(F.count("*").alias("trips"))
+    return _by_month(daily, star.company_labels(), star.calendar)
+
+
+def monthly_trips_of_snapshots(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
+    """:func:`monthly_trips` of the star that two snapshots would give, without building it."""
     dimension = companies.dimension(silver.COMPANIES.project(company_list))
     daily = gold.fact_counts(silver.TRIPS.project(trip_log), dimension)
+    return _by_month(daily, dimension, calendar(trip_log.sparkSession))
+
+
+def _by_month(daily: DataFrame, dimension: DataFrame, days: DataFrame) -> DataFrame:
     return (
-        with_calendar(daily, calendar(trip_log.sparkSession), "mes_ano")
+        with_calendar(daily, days, "mes_ano")
         .groupBy("sk_empresa", "mes_ano")
         .agg(F.sum("trips").alias("trips"))
         .join(dimension, "sk_empresa", "left")

@@ -22,14 +22,20 @@ _PERCENTS = (50, 90, 99)
 
 
 def vehicle_sketches(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
-    """Per company and day, the number of ``trips`` and a ``sketch`` of the buses that ran them."""
+    """Per company and day, the number of ``trips`` and a ``sketch`` of the buses that ran them.
+
+    Trips are sketched under their raw codes first, so that only sketches meet the company list.
+    """
     trips = compute_once(trip_log, day=trip.day()).where(present("day", "veiculo"))
     # Sketches skip empty text, which is a bus number like any other; its hash they count.
     sketch = F.hll_sketch_agg(F.xxhash64("veiculo"), _REGISTER_BITS)
+    by_code = trips.groupBy("empresa_operadora", "day").agg(
+        F.count("*").alias("trips"), sketch.alias("sketch")
+    )
     return (
-        with_company(trips, company_list)
+        with_company(by_code, company_list, costly=True)
         .groupBy("codigo_empresa", "day")
-        .agg(F.count("*").alias("trips"), sketch.alias("sketch"))
+        .agg(F.sum("trips").alias("trips"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.layout import CAUSE_LIST, COMPANY_LIST, TRIP_LOG, VEHICLE_SKETCHES
-from tripmart.reports import companies, estimates, fleet, groups, lines, service
+from tripmart.plans.gold import STAR_TABLES, Star
+from tripmart.reports import companies, estimates, fleet, groups, lines, reliability, service
 from tripmart.sources.exports import open_source, snapshots
 from tripmart.sources.lake import Lake
 
 
 def trips_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips that each company ran in each month, from the fact and both dimensions."""
-    return companies.monthly_trips(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
+    """The trips that each company ran in each month, from the fact and both dimensions.
+
+    Where no star is stored, they are those of the star that the newest snapshots would give.
+    """
+    source = open_source(spark, folder)
+    if isinstance(source, Lake) and all(source.table(table).exists() for table in STAR_TABLES):
+        return companies.monthly_trips(Star.stored(source))
+    return companies.monthly_trips_of_snapshots(*map(source.snapshot, (TRIP_LOG, COMPANY_LIST)))
 
 
 def trips_by_company_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +113,12 @@ def company_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.peak_fleet(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
 
 
+def fleet_reliability_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each company's buses run before a trip is interrupted, as survival curves."""
+    spells = reliability.spells(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
+    return reliability.survival_curves(spells)
+
+
 def line_fleet_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of lines that depend on each other through shared buses."""
     return groups.line_fleets(*snapshots(spark, folder, TRIP_LOG))
@@ -119,8 +132,9 @@ def company_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's estimated buses by day, by month and in total, from stored daily sketches."""
-    lake = Lake.scratch(spark)
-    estimates.publish_vehicle_sketches(lake, open_source(spark, folder))
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    estimates.publish_vehicle_sketches(lake, source)
     return estimates.distinct_vehicles(lake.table(VEHICLE_SKETCHES).read())
 
 

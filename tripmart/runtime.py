@@ -7,11 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.sources.storage import StoragePath
+
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHORT_LIVED: ContextVar[list[StoragePath]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,17 +33,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 
-    The result has no lineage, outlives any executor, and tells the planner its real size.
+    The result has no lineage, outlives any executor, and tells the planner its real size. Only if
+    it is ``lasting`` does it outlive a surrounding block of :func:`short_lived_results`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
+    if not lasting:
+        _SHORT_LIVED.get([]).append(StoragePath(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """At the end of a block, remove the folders that :func:`materialize` created within it."""
+    created: list[StoragePath] = []
+    token = _SHORT_LIVED.set(created)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in created:
+            folder.file_system.delete(folder.hadoop_path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. What a lost executor held is computed again."""

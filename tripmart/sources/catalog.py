@@ -24,6 +24,15 @@ def points_at(spark: SparkSession, name: str, folder: StoragePath) -> bool:
     return catalog.tableExists(name) and catalog.getTable(name).description == _comment(folder)
 
 
+def only_scratch_tables(spark: SparkSession, database: str, scratch_mark: str) -> bool:
+    """True if every table of ``database`` lies in a folder whose path has ``scratch_mark``."""
+    if not spark.catalog.databaseExists(database):
+        return True
+    with LOCK:
+        tables = spark.sql(f"SHOW TABLE EXTENDED IN {database} LIKE '*'").collect()
+    return all(table.isTemporary or scratch_mark in table.information for table in tables)
+
+
 def register(
     spark: SparkSession,
     name: str,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sources.lake import Lake
-from tripmart.sources.raw_csv import first_line
+from tripmart.sources.raw_csv import UTF_8, first_line, visible_name
 from tripmart.sources.storage import StoragePath, move_all
 
 LINES_PER_PART = 1_000_000
@@ -32,9 +32,17 @@ class Export:
         """The newest bronze snapshot of a dataset."""
         return self._table(dataset)
 
+    def scratch_lake(self) -> Lake:
+        """A new, empty lake in which to try jobs on this export."""
+        return Lake.scratch(self.spark)
+
     def raw_lines(self) -> DataFrame:
-        """The lines of the raw files."""
-        return self._table("raw_csv_lines")
+        """The lines of the raw files, each of which is a single ``part``."""
+        return self._table("raw_csv_lines").withColumn("part", F.lit(""))
+
+    def raw_headers(self) -> DataFrame:
+        """Lines of the raw files among which are all headers, with their byte order marks."""
+        return self.raw_lines()
 
     def bronze_listing(self) -> DataFrame:
         """The files of the bronze runs."""
@@ -56,11 +64,14 @@ class Export:
 Source = Lake | Export
 
 
-def open_source(spark: SparkSession, folder: str) -> Source:
-    """The lake at ``folder`` if it has a raw or a bronze zone, and otherwise the export there."""
+def open_source(spark: SparkSession, folder: str, encoding: str = UTF_8) -> Source:
+    """The lake at ``folder`` if it has a raw or a bronze zone, and otherwise the export there.
+
+    ``encoding`` is that of a lake's raw files. An export holds them as text already.
+    """
     root = StoragePath(spark, str(folder))
     is_lake = (root / "raw").exists() or (root / "bronze").exists()
-    return Lake(spark, root.uri) if is_lake else Export(spark, root.uri)
+    return Lake(spark, root.uri, encoding) if is_lake else Export(spark, root.uri)
 
 
 def snapshots(spark: SparkSession, folder: str, *datasets: str) -> list[DataFrame]:
@@ -122,4 +133,4 @@ def _folder_value(partition: StoragePath) -> str:
     name = unquote(partition.name.partition("=")[2])
     if "/" in name or name in (".", ".."):
         raise ValueError(f"{name!r} cannot be the name of a file or folder")
-    return name
+    return visible_name(name)

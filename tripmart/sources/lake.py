@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import layout
 from tripmart.operators.runs import Retention
 from tripmart.runtime import scratch_folder
-from tripmart.sources.raw_csv import UTF_8, CsvFolder, read_lines
+from tripmart.sources import catalog
+from tripmart.sources.raw_csv import UTF_8, CsvFolder, read_headers, read_lines
 from tripmart.sources.snapshots import SnapshotStore, list_files
 from tripmart.sources.storage import StoragePath
 from tripmart.sources.tables import StoredTable
 
+SCRATCH_PREFIX = "scratch_"
+_SCRATCH_FOLDER = "scratch-lake"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -42,11 +46,20 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the cluster's shared working folder.
 
-        In a metastore that others use too, it keeps clear of the real tables' names.
+        Its tables get their usual names only in a session's own catalog in which no real lake has
+        them. Otherwise their databases start with ``SCRATCH_PREFIX``.
         """
-        private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        prefix = "" if private else "scratch_"
-        return cls(spark, scratch_folder(spark, "lake"), database_prefix=prefix)
+        databases = {table.name.partition(".")[0] for table in layout.TABLES}
+        free = spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and all(
+            catalog.only_scratch_tables(spark, name, f"/{_SCRATCH_FOLDER}-") for name in databases
+        )
+        prefix = "" if free else SCRATCH_PREFIX
+        return cls(spark, scratch_folder(spark, _SCRATCH_FOLDER), database_prefix=prefix)
+
+    def scratch_lake(self) -> Lake:
+        """A new, empty lake in which to try jobs on this one. It never takes this one's names."""
+        root = scratch_folder(self.spark, _SCRATCH_FOLDER)
+        return replace(self, root=root, database_prefix=SCRATCH_PREFIX, raw_root=None)
 
     def path(self, relative: str) -> StoragePath:
         """A place under the root."""
@@ -74,10 +87,17 @@ class Lake:
         return [table for table in map(self.table, layout.TABLES) if table.exists()]
 
     def unused_folders(self, clock: datetime) -> list[StoragePath]:
-        """The expired bronze runs and the superseded table versions, which nothing reads."""
-        stores, tables = map(self.bronze, layout.DATASETS), self.published_tables()
-        expired = [run for store in stores for run in store.expired_runs(clock, self.retention)]
-        return expired + [folder for table in tables for folder in table.superseded_folders()]
+        """What nothing reads: expired runs, superseded table versions and abandoned attempts.
+
+        A write in progress looks abandoned too, so ask while no job is running.
+        """
+        stores, tables = list(map(self.bronze, layout.DATASETS)), map(self.table, layout.TABLES)
+        return [
+            *(run for store in stores for run in store.expired_runs(clock, self.retention)),
+            *(attempt for store in stores for attempt in store.leftovers()),
+            *(folder for table in tables for folder in table.unused_folders()),
+            *self.path("staging").glob("*"),
+        ]
 
     def snapshot(self, dataset: str) -> DataFrame:
         """The newest bronze snapshot of a dataset."""
@@ -87,6 +107,10 @@ class Lake:
         """The lines of the raw files."""
         return read_lines(self.raw_zone(), self.encoding)
 
+    def raw_headers(self) -> DataFrame:
+        """Lines of the raw files among which are all headers, with their byte order marks."""
+        return read_headers(self.raw_zone(), self.encoding)
+
     def bronze_listing(self) -> DataFrame:
         """The files of the bronze runs."""
         return list_files(self.path("bronze"))

@@ -1,22 +1,32 @@
 """The raw zone: one folder per dataset, holding ``;``-separated files with a header each.
 
 A delivery is a file ``<name>.csv``, or a folder of that name whose parts each repeat the header,
-which is how Spark writes a large one. As everywhere in Spark, names that start with ``_`` or
-``.`` are hidden.
+which is how Spark writes a large one.
+
+Spark cannot see a name that starts with ``_`` or ``.``, so such a delivery is an error rather than
+a silent loss. With a percent sign in front, as in ``%_late.csv``, it is read, ordered and reported
+under its real name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripmart.functions.csv_text import SEPARATOR, is_blank, normalize_header, split_fields
-from tripmart.operators.columns import column_names
+from tripmart.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    SEPARATOR,
+    is_blank,
+    normalize_header,
+    split_fields,
+)
+from tripmart.operators.columns import normalize_columns, union_all
 from tripmart.operators.lookup import lookup
 from tripmart.runtime import materialize
 from tripmart.sources.storage import GLOB_CHARACTER, STREAM_OPTIONS, StoragePath, path_below
@@ -24,6 +34,19 @@ from tripmart.sources.storage import GLOB_CHARACTER, STREAM_OPTIONS, StoragePath
 CSV_SUFFIX = ".csv"
 UTF_8 = "UTF-8"
 _DELIVERY = f"*{CSV_SUFFIX}"
+_ESCAPE = "^%(?=[_.%])"
+
+# Applies a reader's settings, given as a function of the reader, to a set of files.
+_Loader = Callable[[Callable], DataFrame]
+
+
+class HiddenDeliveryError(ValueError):
+    """A delivery has a name that Spark's readers would skip."""
+
+
+def visible_name(name: str) -> str:
+    """The name under which a file or folder called ``name`` has to be stored in the raw zone."""
+    return f"%{name}" if re.match(_ESCAPE, f"%{name}") else name
 
 
 def first_line() -> Column:
@@ -32,48 +55,71 @@ def first_line() -> Column:
 
 
 def read_lines(raw_root: StoragePath, encoding: str = UTF_8) -> DataFrame:
-    """Every line of every delivery: ``dataset``, ``file_name``, ``line_no`` and ``line_text``.
+    """Each line of each delivery: ``dataset``, ``file_name``, ``part``, ``line_no``, ``line_text``.
 
-    ``line_no`` orders the lines of a file but does not count them, so that a large file can be
-    read by many tasks. Each part of a delivery that is a folder appears as a file of its own.
+    ``part`` tells apart the files of a delivery that is a folder. ``line_no`` orders the lines of
+    a part but does not count them, so that a large file can be read by many tasks.
     """
+    _deliveries(raw_root, "*/")
+    lines = _scan_lines(_folder_loader(raw_root, "*/"), encoding)
     parts = path_below(raw_root, F.col("file_path"))
-    file_name = F.concat_ws(" of ", F.get(parts, 2), parts[1])
-    return _scan_lines(_visible(raw_root, f"*/{_DELIVERY}"), encoding).select(
-        parts[0].alias("dataset"), file_name.alias("file_name"), "line_no", "line_text"
+    return lines.select(
+        _real_name(parts[0]).alias("dataset"),
+        _real_name(parts[1]).alias("file_name"),
+        F.col("file_path").alias("part"),
+        "line_no",
+        "line_text",
     )
 
 
+def read_headers(raw_root: StoragePath, encoding: str = UTF_8) -> DataFrame:
+    """The header lines among :func:`read_lines`, with the byte order marks that Spark skips.
+
+    A file starts with a mark if it is that much longer than its lines and their line feeds.
+    """
+    lines = read_lines(raw_root, encoding).groupBy("dataset", "file_name", "part")
+    headers = lines.agg(first_line().alias("header")).dropna()
+    unsplit = _folder_loader(raw_root, "*/")(lambda read: read.format("text").option("lineSep", "\n"))
+    unread = F.max("_metadata.file_size") - F.sum(F.octet_length("value") + 1)
+    marks = unsplit.groupBy(F.col("_metadata.file_path").alias("part"))
+    marks = marks.agg(F.when(unread > 0, BYTE_ORDER_MARK).otherwise("").alias("mark"))
+    text = F.concat("mark", "header.line_text").alias("line_text")
+    return headers.join(marks, "part").select("dataset", "file_name", "part", "header.line_no", text)
+
+
 @dataclass(frozen=True)
 class CsvFolder:
     """The deliveries of one dataset.
 
     Every field is read as untrimmed text, and an empty one as null. Blank lines are skipped, short
-    rows are padded with nulls and surplus fields are dropped. Spark's reader also drops NUL
-    characters, and takes a line of nothing but control characters for blank.
+    rows are padded with nulls and surplus fields are dropped.
     """
 
     folder: StoragePath
     encoding: str = UTF_8
 
+    def check_names(self) -> None:
+        """Fail with a :class:`HiddenDeliveryError` if Spark would overlook a delivery."""
+        _refuse_hidden(self.folder, self.folder.glob(_DELIVERY))
+
     def read(self) -> DataFrame:
         """All data lines, aligned by position. The first header in file-name order names them."""
-        files = _visible(self.folder, _DELIVERY)
-        return self._scan(files, column_names(self._first_header(files)))
+        header = self._first_header(_deliveries(self.folder))
+        rows = self._scan(_folder_loader(self.folder), len(header))
+        return normalize_columns(rows.drop("origin").toDF(*header))
 
     def read_by_header(self, columns: Sequence[str]) -> DataFrame:
         """All data lines with their ``file_name``, aligned by the names in each file's own header.
 
         A column that a file lacks is null; of a name that repeats, the first field counts. One
-        scan finds the headers and one reads the rows, however many layouts there are.
+        pass finds the headers and one reads the rows, however many layouts there are.
         """
-        files = _visible(self.folder, _DELIVERY)
-        layouts = materialize(self._layouts(files, columns), "csv-layouts")
+        _deliveries(self.folder)
+        load = _folder_loader(self.folder)
+        layouts = materialize(self._layouts(load, columns), "csv-layouts")
         width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-        fields = [f"field_{position}" for position in range(width)]
-        rows = self._scan(files, fields).select(
-            "_metadata.file_path", F.array(*fields).alias("fields")
-        )
+        rows = self._scan(load, width)
+        rows = rows.select("origin.file_path", F.array(*rows.columns[1:]).alias("fields"))
         values = (
             F.get("fields", F.col("positions")[index] - 1).alias(name)
             for index, name in enumerate(columns)
@@ -81,13 +127,17 @@ class CsvFolder:
         return lookup(rows, layouts, ["file_path"]).select("file_name", *values)
 
     def stream(self, columns: Sequence[str]) -> DataFrame:
-        """The data lines of files as they land, by position, with their file's name and path.
+        """The data lines of files as they land, by position, with ``file_name`` and ``origin``.
 
-        Pass each micro-batch through :meth:`once_per_file`.
+        Pass each micro-batch, with these two columns, through :meth:`once_per_file`.
         """
-        reader = self.folder.spark.readStream.options(**self._options, **STREAM_OPTIONS)
-        watched = f"{self.folder.pattern}/{_DELIVERY}"
-        return self._with_file(reader.schema(_text_schema(columns)).csv(watched))
+
+        def watch(configure: Callable) -> DataFrame:
+            reader = configure(self.folder.spark.readStream).options(**STREAM_OPTIONS)
+            return reader.load(f"{self.folder.pattern}/{_DELIVERY}")
+
+        self.check_names()
+        return self._named(self._scan(watch, len(columns)), columns)
 
     def once_per_file(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
         """A micro-batch of ``stream(columns)`` in which no file has been read twice.
@@ -95,27 +145,29 @@ class CsvFolder:
         Spark 4.1 reads a whole micro-batch once more for every path in it that looks like a glob,
         such as ``trips [1].csv``. If the folder has such a path, the batch's files are read anew.
         """
+        self.check_names()
         glob_like = f"*{GLOB_CHARACTER}*"
         if not (self.folder.glob(glob_like) or self.folder.glob(f"{_DELIVERY}/{glob_like}")):
             return batch
-        listed = batch.select("file_path").distinct().collect()
-        files = [StoragePath(self.folder.spark, unquote(row.file_path)) for row in listed]
-        if not files:
-            return batch
-        return self._with_file(self._scan(files, columns)).select(*batch.columns)
-
-    def _first_header(self, files: Sequence[StoragePath]) -> list[str]:
+        listed = batch.groupBy("origin.parsed").agg(F.collect_set("origin.file_path")).collect()
+        scans = []
+        for parsed, paths in listed:
+            load = _file_loader([StoragePath(self.folder.spark, unquote(path)) for path in paths])
+            scans.append((self._parsed_lines if parsed else _control_lines)(load, len(columns)))
+        return self._named(union_all(scans), columns).select(*batch.columns) if scans else batch
+
+    def _first_header(self, deliveries: Sequence[StoragePath]) -> list[str]:
         text = F.col("line_text")
-        for file in files:
-            lines = _scan_lines([file], self.encoding)
+        for delivery in deliveries:
+            lines = _scan_lines(_file_loader([delivery]), self.encoding)
             found = lines.where(~is_blank(text)).select(split_fields(text)).first()
             if found:
                 return found[0]
         raise ValueError(f"None of the files in {self.folder} has a header")
 
-    def _layouts(self, files: Sequence[StoragePath], columns: Sequence[str]) -> DataFrame:
+    def _layouts(self, load: _Loader, columns: Sequence[str]) -> DataFrame:
         """Per file, the position of each column in its header: from 1, or 0 if it is not there."""
-        lines = _scan_lines(files, self.encoding)
+        lines = _scan_lines(load, self.encoding)
         headers = lines.groupBy("file_path").agg(first_line()["line_text"].alias("header"))
         names = F.transform(split_fields(F.col("header")), normalize_header)
         positions = F.array(*(F.array_position("names", name).cast("int") for name in columns))
@@ -123,30 +175,65 @@ class CsvFolder:
             "file_path", self._file_name(F.col("file_path")), positions.alias("positions")
         )
 
-    def _scan(self, files: Sequence[StoragePath], columns: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.options(**self._options).schema(_text_schema(columns))
-        return reader.csv([file.pattern for file in files])
+    def _scan(self, load: _Loader, width: int) -> DataFrame:
+        """Each data line's ``origin`` and its first ``width`` fields."""
+        return self._parsed_lines(load, width).unionByName(_control_lines(load, width))
 
-    def _with_file(self, rows: DataFrame) -> DataFrame:
-        file_path = F.col("_metadata.file_path")
-        return rows.select(self._file_name(file_path), file_path, "*")
+    def _parsed_lines(self, load: _Loader, width: int) -> DataFrame:
+        options = {"header": True, "sep": SEPARATOR, "escape": '"', "encoding": self.encoding}
+        schema = StructType([StructField(name, StringType()) for name in _field_names(width)])
+        rows = load(lambda read: read.format("csv").options(**options).schema(schema))
+        return rows.select(_origin(parsed=True), "*")
 
-    def _file_name(self, file_path: Column) -> Column:
-        return path_below(self.folder, file_path)[0].alias("file_name")
+    def _named(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.toDF("origin", *columns).select(self._file_name(F.col("origin.file_path")), "*")
 
-    @property
-    def _options(self) -> dict[str, object]:
-        return {"header": True, "sep": SEPARATOR, "escape": '"', "encoding": self.encoding}
+    def _file_name(self, file_path: Column) -> Column:
+        return _real_name(path_below(self.folder, file_path)[0]).alias("file_name")
 
 
-def _visible(folder: StoragePath, pattern: str) -> list[StoragePath]:
-    found = [path for path in folder.glob(pattern) if not path.name.startswith(("_", "."))]
+def _deliveries(folder: StoragePath, levels: str = "") -> list[StoragePath]:
+    """The deliveries in ``folder``, or in the glob ``levels`` below it, by their real names."""
+    found = folder.glob(levels + _DELIVERY)
     if not found:
         raise FileNotFoundError(f"No {CSV_SUFFIX} file in {folder}")
-    return found
+    _refuse_hidden(folder, found)
+    return sorted(found, key=lambda path: re.sub(_ESCAPE, "", path.name))
 
 
-def _scan_lines(files: Sequence[StoragePath], encoding: str) -> DataFrame:
+def _refuse_hidden(folder: StoragePath, deliveries: Sequence[StoragePath]) -> None:
+    hidden = [path.name for path in deliveries if path.name.startswith(("_", "."))]
+    if hidden:
+        raise HiddenDeliveryError(
+            f"Spark cannot read {hidden[:10]} in {folder}, as the names start with '_' or '.'. "
+            f"Rename them, for example to {visible_name(hidden[0])!r}"
+        )
+
+
+def _real_name(stored: Column) -> Column:
+    return F.regexp_replace(stored, _ESCAPE, "")
+
+
+def _folder_loader(folder: StoragePath, levels: str = "") -> _Loader:
+    """Loads the deliveries with ``folder`` as the only root, as Spark lists each root by itself."""
+    is_flat = not levels and not folder.glob("*/*")
+    above = folder.depth + levels.count("/")
+    delivery = rf"\A/*(?:[^/]++/++){{{above}}}[^/]*\{CSV_SUFFIX}(?:/[^/]+)?\z"
+
+    def load(configure: Callable[[DataFrameReader], DataFrameReader]) -> DataFrame:
+        reader = configure(folder.spark.read).option("recursiveFileLookup", True)
+        if is_flat:
+            return reader.option("pathGlobFilter", _DELIVERY).load(folder.pattern)
+        return reader.load(folder.pattern).where(F.col("_metadata.file_path").rlike(delivery))
+
+    return load
+
+
+def _file_loader(files: Sequence[StoragePath]) -> _Loader:
+    return lambda configure: configure(files[0].spark.read).load([file.pattern for file in files])
+
+
+def _scan_lines(load: _Loader, encoding: str) -> DataFrame:
     text = F.col("value")
     if encoding.upper() != UTF_8:
         text = F.decode(text.cast("binary"), encoding)
@@ -155,9 +242,25 @@ def _scan_lines(files: Sequence[StoragePath], encoding: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    lines = files[0].spark.read.text([file.pattern for file in files])
+    lines = load(lambda read: read.format("text"))
     return lines.select("_metadata.file_path", order.alias("line_no"), text.alias("line_text"))
 
 
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
+def _control_lines(load: _Loader, width: int) -> DataFrame:
+    """The lines of nothing but control characters, which Spark's CSV reader takes for blank.
+
+    Nothing is parsed here, and nearly every line is dismissed by its first byte.
+    """
+    line = F.col("value")
+    lines = load(lambda read: read.format("text"))
+    lines = lines.where((line < "!") & line.rlike(r"\A[\x00-\x20]*\z") & ~is_blank(line))
+    fields = [line, *[F.lit(None).cast("string")] * (width - 1)]
+    return lines.select(_origin(parsed=False), *fields).toDF("origin", *_field_names(width))
+
+
+def _origin(parsed: bool) -> Column:
+    return F.struct("_metadata.file_path", F.lit(parsed).alias("parsed")).alias("origin")
+
+
+def _field_names(width: int) -> list[str]:
+    return [f"field_{position}" for position in range(width)]

@@ -5,6 +5,7 @@
     runs/<run id>/       one full snapshot, complete once it holds _SUCCESS
     announced/<run id>   written after that, for streams that wait for whole snapshots
     expired/             lists of the run folders that retention has expired
+    drafts/              a new attempt at a run id that exists, until it is complete
     replaced/            earlier attempts at a run id that was written again
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,12 @@ from tripmart.operators.runs import (
     is_usable,
     latest_runs,
 )
-from tripmart.runtime import literal_rows
+from tripmart.runtime import literal_rows, scratch_folder
 from tripmart.sources.storage import STREAM_OPTIONS, StoragePath, path_below
 
+_LISTING = "dataset string, run_id string, file_name string, size_bytes bigint"
+_FILES_PER_WRITE = 200_000
+
 
 class NoSnapshotError(LookupError):
     """A dataset has no finished run with a valid id."""
@@ -46,16 +51,33 @@ class SnapshotStore:
     def write(self, rows: DataFrame, clock: datetime) -> str:
         """Store ``rows`` as the run of ``clock`` and return its id.
 
-        An earlier attempt with the same id is set aside first, so a rerun doubles nothing.
+        An earlier attempt with the same id is set aside, so a rerun doubles nothing, but only once
+        the new one is complete, so a failed rerun loses nothing.
         """
         run_id = format_run_id(clock)
         target = self.run_folder(run_id)
         if target.exists():
-            target.move_to(self.folder / "replaced" / f"{run_id}-{uuid.uuid4().hex}")
-        rows.write.parquet(target.uri)
+            self._rewrite(rows, target)
+        else:
+            rows.write.parquet(target.uri)
         self.finish(run_id)
         return run_id
 
+    def _rewrite(self, rows: DataFrame, target: StoragePath) -> None:
+        attempt = f"{target.name}-{uuid.uuid4().hex}"
+        draft, aside = self.folder / "drafts" / attempt, self.folder / "replaced" / attempt
+        rows.write.parquet(draft.uri)
+        target.move_to(aside)
+        try:
+            draft.move_to(target)
+        except Exception:
+            aside.move_to(target)
+            raise
+
+    def leftovers(self) -> list[StoragePath]:
+        """The attempts that were replaced or never finished, which nothing reads."""
+        return self.folder.glob("{drafts,replaced}/*")
+
     def finish(self, run_id: str) -> None:
         """Mark a run whose files are all in place as complete, and announce it."""
         marker = self.run_folder(run_id) / SUCCESS_MARKER
@@ -127,25 +149,20 @@ class SnapshotStore:
 
 
 def list_files(bronze_root: StoragePath) -> DataFrame:
-    """A listing of the data files and success markers in the runs of every dataset.
+    """A listing of all files in the runs of every dataset, hidden and empty ones included.
 
-    For a zone with very many files, give the operators the storage's own inventory instead.
+    Spark's readers would skip those, and with them every crashed run. So the file system is walked,
+    one dataset at a time, into a table. For a zone with millions of files, give the operators the
+    storage's own inventory instead.
     """
     spark = bronze_root.spark
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    parts = path_below(bronze_root, F.col("_metadata.file_path"))
-    data = files.load([runs.pattern for runs in bronze_root.glob("*/runs")]).select(
-        parts[0].alias("dataset"),
-        parts[2].alias("run_id"),
-        F.array_join(F.slice(parts, 4, F.size(parts)), "/").alias("file_name"),
-        F.col("length").alias("size_bytes"),
-    )
-    # Spark's readers hide the markers.
-    markers = [
-        {"dataset": marker.parent.parent.parent.name, "run_id": marker.parent.name}
-        for marker in bronze_root.glob(f"*/runs/*/{SUCCESS_MARKER}")
-    ]
-    finished = literal_rows(spark, markers, "dataset string, run_id string")
-    return data.unionByName(
-        finished.withColumns({"file_name": F.lit(SUCCESS_MARKER), "size_bytes": F.lit(0)})
+    files = (
+        (runs.parent.name, *path.uri.removeprefix(f"{runs}/").split("/", 1), size)
+        for runs in bronze_root.glob("*/runs")
+        for path, size in runs.walk("*/*")
     )
+    listing = StoragePath(spark, scratch_folder(spark, "listing"))
+    listing.make_folder()
+    while some := list(islice(files, _FILES_PER_WRITE)):
+        spark.createDataFrame(some, _LISTING).coalesce(1).write.mode("append").parquet(listing.uri)
+    return spark.read.schema(_LISTING).parquet(listing.pattern)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -20,6 +20,8 @@ GLOB_CHARACTER = r"[\\\*\?\[\]\{\}]"
 # For every stream of files. A backlog is worked off in micro-batches of bounded size, and no file
 # is too old: by default Spark skips one whose time stamp is a week behind the newest it has seen.
 STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+# By default Spark starts one task for every folder that it lists; this setting bounds them.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PARALLEL_MOVES = 16
 
 
@@ -56,22 +58,33 @@ class StoragePath:
         """True if the path has characters that :attr:`pattern` must escape."""
         return self.pattern != self.uri
 
+    @property
+    def depth(self) -> int:
+        """The number of parts of the absolute path, with the scheme as the first."""
+        return len([part for part in self.qualified().uri.split("/") if part])
+
     def qualified(self) -> StoragePath:
         """The absolute path, with its scheme."""
-        return StoragePath(self.spark, self._file_system.makeQualified(self._path).toString())
+        return StoragePath(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
     def exists(self) -> bool:
         """True if there is a file or folder here."""
-        return self._file_system.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def glob(self, pattern: str) -> list[StoragePath]:
         """What matches ``pattern`` under this folder, in name order; nothing if it is missing."""
-        found = self._statuses(pattern)
-        if not found:
-            return []
-        paths = self._hadoop("fs.FileUtil").stat2Paths(found)
-        uris = (paths[index].toString() for index in range(len(paths)))
-        return sorted(StoragePath(self.spark, uri) for uri in uris)
+        return sorted(self._paths_of(self._statuses(pattern)))
+
+    def walk(self, pattern: str = "*") -> Iterator[tuple[StoragePath, int]]:
+        """Each file that matches ``pattern`` or lies below a match, with its size in bytes.
+
+        Unlike Spark's readers, this skips neither hidden names nor empty files.
+        """
+        while found := self._statuses(pattern):
+            for path, status in zip(self._paths_of(found), found):
+                if status.isFile():
+                    yield path, status.getLen()
+            pattern += "/*"
 
     def sizes(self, pattern: str) -> list[int]:
         """The sizes in bytes of the files that match ``pattern`` under this folder."""
@@ -79,7 +92,7 @@ class StoragePath:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._file_system.open(self._path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -88,7 +101,7 @@ class StoragePath:
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._path, False)
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
@@ -98,26 +111,36 @@ class StoragePath:
     def make_folder(self) -> None:
         """Create this folder and its parents, unless it exists."""
         if not self.exists():
-            self._file_system.mkdirs(self._path)
+            self.file_system.mkdirs(self.hadoop_path)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to ``target``, which must not exist yet."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
         target.parent.make_folder()
-        if not self._file_system.rename(self._path, target._path):
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"Could not move {self} to {target}")
 
     @cached_property
-    def _path(self) -> JavaObject:
+    def hadoop_path(self) -> JavaObject:
+        """The path as Hadoop's own object."""
         return self._hadoop("fs.Path")(self.uri)
 
     @cached_property
-    def _file_system(self) -> JavaObject:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> JavaObject:
+        """The Hadoop file system that holds the path."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _statuses(self, pattern: str) -> JavaArray | None:
-        return self._file_system.globStatus(self._hadoop("fs.Path")(f"{self.pattern}/{pattern}"))
+        return self.file_system.globStatus(self._hadoop("fs.Path")(f"{self.pattern}/{pattern}"))
+
+    def _paths_of(self, statuses: JavaArray | None) -> list[StoragePath]:
+        if not statuses:
+            return []
+        # One call into the JVM fetches all the names.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [StoragePath(self.spark, uri) for uri in joined.split("\0")]
 
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
@@ -134,5 +157,4 @@ def path_below(folder: StoragePath, file_path: Column) -> Column:
     # The path is percent-encoded, but a plus sign in it is a real one and not a space.
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     parts = F.array_remove(F.split(decoded, "/"), "")
-    depth = len([part for part in folder.qualified().uri.split("/") if part])
-    return F.slice(parts, depth + 1, F.size(parts))
+    return F.slice(parts, folder.depth + 1, F.size(parts))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,15 @@ from pyspark.sql.types import StructType
 from tripmart.operators.columns import named
 from tripmart.runtime import default_setting
 from tripmart.sources import catalog
-from tripmart.sources.storage import StoragePath, move_all
+from tripmart.sources.storage import LISTING_TASKS, StoragePath, move_all
 
 _VERSION = "table_version"
 _DESCRIPTION = "_version.json"
+_BATCHES = "_batches"
 _STAGED = "_STAGED"
-_BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+# A stream's batches end in "+" and a padded number. Only its newest one can come again.
+_BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.-]*(\+\d{12})?", re.ASCII)
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class NoTableError(LookupError):
@@ -36,12 +37,14 @@ class NoTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Version:
-    """A finished write, the partitions it takes over from earlier ones, and the batch it holds."""
+    """A finished write, the partitions it takes over from earlier ones, the batch that made it,
+    and the appended batches that were in its rows from the start."""
 
     folder: StoragePath
     schema: StructType
     inherited: list[StoragePath]
     batch: str | None
+    appended: Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -80,9 +83,47 @@ class StoredTable:
         folders = self._partitions(version)
         return self._scan(version, [f for f in folders if f.name.partition("=")[2] in wanted])
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Replace all rows and the schema. If that fails, the table stays as it was."""
-        self._commit(_Version(self._write(rows, self._next_folder()), rows.schema, [], batch))
+    def appended_batches(self) -> dict[str, int]:
+        """The appended batches that the table's rows include, with the sizes given for them.
+
+        A stream's batches are summed up under the name of the newest.
+        """
+        version = self._current()
+        sizes = dict(version.appended)
+        for attempt in self._staged(version):
+            sizes[attempt.parent.name] = int((attempt / _STAGED).read_text())
+        newest: dict[str, tuple[str, int]] = {}
+        for name in sorted(sizes):
+            series = name.partition("+")[0]
+            newest[series] = name, sizes[name] + newest.get(series, (name, 0))[1]
+        return dict(newest.values())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        *,
+        appended: Mapping[str, int] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace all rows and the schema. If that fails, the table stays as it was.
+
+        Earlier batches can be appended again, except those that ``rows`` include: ``appended``.
+        ``check`` gets the rows as they were written, and may refuse them by raising an error.
+        """
+        folder = self._write(rows, self._next_folder())
+        version = _Version(folder, rows.schema, [], batch, appended or {})
+        if check:
+            check(self._scan(version, [folder]))
+        self._commit(version)
+
+    def adopt(self, written: StoragePath, schema: StructType) -> None:
+        """Like :meth:`replace`, for rows that are in the folder ``written`` already, which is moved
+        into the table. If there is no such folder, the table has no rows."""
+        folder = self._next_folder()
+        written.make_folder()
+        written.move_to(folder)
+        self._commit(_Version(folder, schema, [], None, {}))
 
     def create_if_absent(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
@@ -93,57 +134,83 @@ class StoredTable:
         """Replace, all at once, the partitions in which ``rows`` fall. No other is copied."""
         if not self.partition_by:
             raise ValueError(f"{self.name} has no partitions")
-        earlier = self._current()
+        self.finish_appends()
+        earlier, appended = self._current(), self.appended_batches()
         folder = self._write(self._conform(rows, earlier), self._next_folder())
         written = {partition.name for partition in folder.glob(f"{self.partition_by}=*")}
         inherited = [old for old in self._partitions(earlier) if old.name not in written]
-        self._commit(_Version(folder, earlier.schema, inherited, batch))
+        self._commit(_Version(folder, earlier.schema, inherited, batch, appended))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows`` once, however often the batch of this name is submitted or restarted.
+    def append(self, rows: DataFrame, batch: str, size: int = 0) -> None:
+        """Add ``rows`` unless the table has the batch of this name, and note its ``size``.
 
         The batch is written aside in full, and its files are then moved into their partitions.
         A restart moves those that are left. No stored file is rewritten.
         """
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name has only letters, digits, '.', '_' and '-': {batch!r}")
-        self.create_if_absent(rows.schema)
+        if not self.exists():
+            self.replace(rows, appended={batch: size})
+            return
         version = self._current()
-        attempts = self.folder / "_batches" / batch
-        if not attempts.glob(f"*/{_STAGED}"):
-            attempt = self._write(self._conform(rows, version), attempts / uuid.uuid4().hex)
-            (attempt / _STAGED).write_text("")
-        self._move_in(attempts.glob(f"*/{_STAGED}")[0].parent, version)
+        if batch in version.appended:
+            return
+        if not self._staged(version, batch):
+            attempt = version.folder / _BATCHES / batch / uuid.uuid4().hex
+            (self._write(self._conform(rows, version), attempt) / _STAGED).write_text(str(size))
+        self._move_in(self._staged(version, batch)[0], version)
         self._register(version)
 
-    def compact(self, min_files: int = 8, small_bytes: int = 8 * 2**20) -> int:
+    def finish_appends(self) -> None:
+        """Move in what interrupted appends have left aside, so that each batch is there whole."""
+        version = self._current()
+        pattern = f"{_BATCHES}/*/*/{'*/' if self.partition_by else ''}*.parquet"
+        folders = {file.parent for file in version.folder.glob(pattern)}
+        unmoved = folders | {folder.parent for folder in folders}
+        for attempt in unmoved.intersection(self._staged(version)):
+            self._move_in(attempt, version)
+            self._register(version)
+
+    def compact(
+        self,
+        min_files: int = 8,
+        small_bytes: int = 8 * 2**20,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> int:
         """Rewrite the partitions that appends have left in many small files; returns how many.
 
-        These have at least ``min_files`` files that average less than ``small_bytes``. A table
-        without partitions is judged, and rewritten, as a whole.
+        These have at least ``min_files`` files that average less than ``small_bytes``. Their rows
+        pass through ``combine``. A table without partitions is judged, and rewritten, as a whole.
         """
 
         def is_fragmented(folder: StoragePath) -> bool:
             sizes = folder.sizes("*.parquet")
             return len(sizes) >= min_files and sum(sizes) < len(sizes) * small_bytes
 
+        self.finish_appends()
         version = self._current()
         candidates = self._partitions(version) if self.partition_by else [version.folder]
         fragmented = list(filter(is_fragmented, candidates))
-        if fragmented:
-            rewrite = self.replace_partitions if self.partition_by else self.replace
-            rewrite(self._scan(version, fragmented), version.batch)
+        if not fragmented:
+            return 0
+        rows = combine(self._scan(version, fragmented))
+        if self.partition_by:
+            self.replace_partitions(rows, version.batch)
+        else:
+            self.replace(rows, version.batch, appended=self.appended_batches())
         return len(fragmented)
 
-    def superseded_folders(self) -> list[StoragePath]:
-        """The folders of earlier writes that the table no longer reads."""
-        version = self._current()
-        older = [folder for folder in self._version_folders() if folder < version.folder]
+    def unused_folders(self) -> list[StoragePath]:
+        """The folders of earlier or failed writes and appends, which the table does not read."""
+        version = self._latest()
+        if version is None:
+            return self._version_folders()
         partly_used = {partition.parent for partition in version.inherited}
-        unused = [folder for folder in older if folder not in partly_used]
+        unused = set(self._version_folders()) - partly_used - {version.folder}
         for folder in partly_used:
-            unused += set(folder.glob(f"{self.partition_by}=*")) - set(version.inherited)
-        return sorted(unused)
+            unused.update(folder.glob(f"{{{self.partition_by}=*,{_BATCHES}}}"))
+        unused.update(version.folder.glob(f"{_BATCHES}/*/*"))
+        return sorted(unused - {*version.inherited, *self._staged(version)})
 
     @property
     def _spark(self) -> SparkSession:
@@ -162,7 +229,8 @@ class StoredTable:
                 stored = json.loads((folder / _DESCRIPTION).read_text())
                 inherited = [self.folder / path for path in stored["inherited"]]
                 schema = StructType.fromJson(stored["schema"])
-                return _Version(folder, schema, inherited, stored["batch"])
+                appended = stored.get("appended", {})
+                return _Version(folder, schema, inherited, stored["batch"], appended)
         return None
 
     def _current(self) -> _Version:
@@ -171,6 +239,10 @@ class StoredTable:
             raise NoTableError(f"{self.name} has not been published under {self.folder}")
         return version
 
+    def _staged(self, version: _Version, batch: str = "*") -> list[StoragePath]:
+        """The folders in which appended batches were written in full."""
+        return [mark.parent for mark in version.folder.glob(f"{_BATCHES}/{batch}/*/{_STAGED}")]
+
     def _partitions(self, version: _Version) -> list[StoragePath]:
         if not self.partition_by:
             return []
@@ -200,6 +272,7 @@ class StoredTable:
             "schema": version.schema.toNullable().jsonValue(),
             "inherited": [f"{path.parent.name}/{path.name}" for path in version.inherited],
             "batch": version.batch,
+            "appended": dict(version.appended),
         }
         (version.folder / _DESCRIPTION).write_text(json.dumps(description))
         self._register(version)
@@ -226,8 +299,7 @@ class StoredTable:
 
     def _scan(self, version: _Version, folders: list[StoragePath]) -> DataFrame:
         reader = self._spark.read.schema(version.schema).option("basePath", self.folder.uri)
-        # By default Spark starts one task for every folder that it lists.
         cores = self._spark.sparkContext.defaultParallelism
-        with default_setting(self._spark, _LISTING_TASKS, cores):
+        with default_setting(self._spark, LISTING_TASKS, cores):
             rows = reader.parquet(*(folder.pattern for folder in folders))
         return rows.select(*map(named, version.schema.names))

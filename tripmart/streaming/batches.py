@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import layout
 from tripmart.functions import trip
-from tripmart.runtime import cached
+from tripmart.runtime import short_lived_results
 from tripmart.sources.lake import Lake
 from tripmart.sources.storage import STREAM_OPTIONS
 from tripmart.sources.tables import StoredTable
 
 _LANDING = f"landing/{layout.TRIP_LOG}"
+COMPACT_EVERY = 32
 
 
 def land_trips(lake: Lake, trip_log: DataFrame) -> None:
@@ -47,7 +48,8 @@ def start(
 
     def store_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{name}-{query_id}-{number}")
+        with short_lived_results():
+            store(batch, f"{name}-{query_id}+{number:012d}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -59,23 +61,19 @@ def start(
     )
 
 
-def fold_into(
-    table: StoredTable, combine: Callable[[DataFrame], DataFrame], rows: DataFrame, batch: str
+def append_changes(
+    table: StoredTable, combine: Callable[[DataFrame], DataFrame], changes: DataFrame, batch: str
 ) -> None:
-    """Combine a batch with the stored partitions in which it falls, and swap those in.
+    """Append a micro-batch's ``changes``, so that a write is as small as the batch, however late.
 
-    ``combine`` reduces rows to one per key and keeps their schema; a key must lie in one partition.
-    The table is the only state. Nothing is held in memory between batches, so a record may come
-    any time late without a watermark having to drop it.
+    ``combine`` reduces the table's rows to one per key and keeps their schema; a key must lie in
+    one partition. Readers apply it, and so does a compaction of the fragmented partitions after
+    every ``COMPACT_EVERY`` batches. The table is the only state, so no watermark has to drop a
+    late record.
     """
-    if table.last_batch() == batch:
-        return
-    if not table.exists():
-        table.replace(combine(rows), batch)
-        return
-    with cached(combine(rows)) as changes:
-        stored = partitions_touched(table, changes)
-        table.replace_partitions(combine(stored.unionByName(changes)), batch)
+    table.append(changes, batch)
+    if (int(batch.rpartition("+")[2]) + 1) % COMPACT_EVERY == 0:
+        table.compact(min_files=max(COMPACT_EVERY // 2, 2), combine=combine)
 
 
 def partitions_touched(table: StoredTable, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ def ingest_csv(lake: Lake, interval: str | None = None) -> StreamingQuery:
 
     lines = raw.stream(trip.COLUMNS)
     table.create_if_absent(lines.select(*columns).schema)
-    needed = lines.select("file_name", "file_path", *silver.TRIPS.sources)
+    needed = lines.select("file_name", "origin", *silver.TRIPS.sources)
     return batches.start(lake, "csv_ingest", needed, store, interval)
 
 
@@ -53,11 +52,18 @@ def upsert_trips(lake: Lake, interval: str | None = None) -> StreamingQuery:
         *RECORD_COLUMNS,
         trip.day_key().alias("sk_data"),
     )
-    current = partial(deduplicate, keys=trip.KEY, prefer=[F.desc_nulls_last("closed_at")])
-    store = partial(batches.fold_into, lake.table(layout.CURRENT_TRIPS), current)
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        batches.append_changes(lake.table(layout.CURRENT_TRIPS), _winners, _winners(arrived), batch)
+
     return batches.start(lake, "trip_upsert", records, store, interval)
 
 
+def current_trips(lake: Lake) -> DataFrame:
+    """The record of each trip that :func:`upsert_trips` holds. A filter on ``sk_data`` prunes."""
+    return _winners(lake.table(layout.CURRENT_TRIPS).read())
+
+
 def sync_companies(lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Synchronise the company dimension with each new bronze snapshot of the company list.
 
@@ -79,3 +85,7 @@ def sync_companies(lake: Lake, interval: str | None = None) -> StreamingQuery:
 
     dimension.create_if_absent(companies.SCHEMA)
     return batches.start(lake, "company_sync", snapshots.announcements(), store, interval)
+
+
+def _winners(records: DataFrame) -> DataFrame:
+    return deduplicate(records, ["sk_data", *trip.KEY], [F.desc_nulls_last("closed_at")])

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +14,14 @@ from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import total_of_positives
 from tripmart.operators.columns import compute_once, present
 from tripmart.operators.ranking import deduplicate
-from tripmart.plans.code_lists import company_totals
-from tripmart.runtime import cached
+from tripmart.plans.code_lists import listed_codes, totals_by_code
+from tripmart.runtime import cached, materialize
 from tripmart.sources.lake import Lake
 from tripmart.streaming import batches
 
+_MEASURES = ("trips", "failed", "riders")
+_WINDOW = ["linha", "window_start", "window_end"]
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -47,55 +48,74 @@ def trip_totals() -> dict[str, Column]:
 
 def total_company_days(lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep each company's daily totals, correcting earlier days when late records come."""
-    table = lake.table(layout.COMPANY_DAYS)
-    add_up = partial(_add_up, keys=["month", "day", "codigo_empresa"])
+    table, snapshots = lake.table(layout.COMPANY_DAYS), lake.bronze(layout.COMPANY_LIST)
+    codes_of_run: dict[str, DataFrame] = {}
+
+    def newest_codes() -> DataFrame:
+        run_id = snapshots.latest_run_id()
+        if run_id not in codes_of_run:
+            codes_of_run.clear()
+            codes = listed_codes(snapshots.read(run_id))
+            codes_of_run[run_id] = materialize(codes, "companies", lasting=True)
+        return codes_of_run[run_id]
 
     def store(trips: DataFrame, batch: str) -> None:
-        totals = company_totals(trips, lake.snapshot(layout.COMPANY_LIST), ["day"], trip_totals())
+        totals = totals_by_code(trips, newest_codes(), ["day"], trip_totals())
         monthly = totals.withColumn("month", dates.month_start(F.col("day")))
-        batches.fold_into(table, add_up, monthly, batch)
+        batches.append_changes(table, _add_up, monthly, batch)
 
     dated = compute_once(batches.arriving_trips(lake), day=trip.day()).where(present("day"))
     trips = dated.select("day", "empresa_operadora", "ocorrencia", "total_usuarios")
     return batches.start(lake, "company_days", trips, store, interval)
 
 
+def company_days(lake: Lake) -> DataFrame:
+    """The totals that :func:`total_company_days` holds. A filter on ``month`` prunes."""
+    return _add_up(lake.table(layout.COMPANY_DAYS).read())
+
+
 def watch_lines(
     lake: Lake, interval: str | None = None, rule: AlertRule = AlertRule()
 ) -> StreamingQuery:
-    """Count each line's trips and failures in sliding windows, and raise alerts.
+    """Count each line's trips and failures by the hour, and raise alerts on sliding windows.
 
     A window is added to the alert table whenever a batch brings it a failure and it then meets
     ``rule``. Late trips may clear it again; :func:`standing_alerts` has those that still hold.
     """
-    table, window = lake.table(layout.LINE_WINDOWS), ["week", "linha", "window_start", "window_end"]
+    table = lake.table(layout.LINE_HOURS)
 
     def store(trips: DataFrame, batch: str) -> None:
-        batches.fold_into(table, partial(_add_up, keys=window), trips, batch)
-        with cached(trips.where(F.col("failed") > 0).select(*window).distinct()) as worsened:
-            alarming = batches.partitions_touched(table, worsened).where(rule.is_met())
-            raised = alarming.join(worsened, window, "left_semi").drop("week")
-            lake.table(layout.LINE_ALERTS).append(raised, batch)
+        with cached(_add_up(trips)) as hours:
+            batches.append_changes(table, _add_up, hours, batch)
+            worsened = _windows(hours.where(F.col("failed") > 0), rule).select(_WINDOW)
+            weeks = F.sequence(_week("window_start"), _week("window_end"), F.expr("INTERVAL 7 DAYS"))
+            nearby = batches.partitions_touched(table, worsened.select(F.explode(weeks).alias("week")))
+            alarming = _windows(nearby.join(worsened, "linha", "left_semi"), rule).where(rule.is_met())
+            lake.table(layout.LINE_ALERTS).append(alarming.join(worsened, _WINDOW, "left_semi"), batch)
 
     trips = (
-        compute_once(batches.arriving_trips(lake), start=trip.start())
+        compute_once(batches.arriving_trips(lake), start=trip.start_minute())
         .where(present("linha", "start"))
-        .withColumn("window", F.window("start", f"{rule.hours} hours", "1 hour"))
+        .withColumn("hour", dates.minute_timestamp(F.col("start") - F.pmod("start", 60)))
         .select(
             "linha",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            "hour",
             F.lit(1).cast("bigint").alias("trips"),
             trip.failed().cast("bigint").alias("failed"),
-            F.trunc(dates.utc_date(F.col("window.start")), "week").alias("week"),
+            _week("hour").alias("week"),
         )
     )
     return batches.start(lake, "line_alerts", trips, store, interval)
 
 
+def line_windows(lake: Lake, rule: AlertRule = AlertRule()) -> DataFrame:
+    """Each line's ``trips`` and ``failed`` trips so far, in the windows of ``rule``."""
+    return _windows(lake.table(layout.LINE_HOURS).read(), rule)
+
+
 def standing_alerts(lake: Lake, rule: AlertRule = AlertRule()) -> DataFrame:
     """The windows that meet ``rule`` by all trips that have arrived so far."""
-    return lake.table(layout.LINE_WINDOWS).read().where(rule.is_met()).drop("week")
+    return line_windows(lake, rule).where(rule.is_met())
 
 
 def track_vehicles(
@@ -105,16 +125,15 @@ def track_vehicles(
 
     Trips that start after ``clock``, by default the time of their batch, are mistakes that would
     stay the latest for good, and are left out. Spark's state has one small row per bus, and only
-    the buses that changed are merged into the table.
+    the buses that changed are appended to the table.
     """
     table = lake.table(layout.VEHICLE_STATUS)
 
     def store(changed: DataFrame, batch: str) -> None:
-        if table.exists():
-            # A bus's count only grows, so its newest row is the one with the most trips.
-            both = table.read().unionByName(changed)
-            changed = deduplicate(both, ["veiculo"], [F.desc("trips")])
-        table.replace(changed, batch)
+        with cached(changed):
+            # Spark's state advances only if the batch is computed, also when it is a replay.
+            changed.count()
+            batches.append_changes(table, _newest_status, changed, batch)
 
     start, line = F.col("start"), F.col("linha")
     now = F.lit(dates.as_utc(clock)) if clock else F.current_timestamp()
@@ -134,6 +153,28 @@ def track_vehicles(
     return batches.start(lake, "vehicle_status", status, store, interval, output_mode="update")
 
 
-def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+def vehicle_status(lake: Lake) -> DataFrame:
+    """The status of each bus that :func:`track_vehicles` holds."""
+    return _newest_status(lake.table(layout.VEHICLE_STATUS).read())
+
+
+def _newest_status(rows: DataFrame) -> DataFrame:
+    # A bus's count only grows, so its newest row is the one with the most trips.
+    return deduplicate(rows, ["veiculo"], [F.desc("trips")])
+
+
+def _windows(hours: DataFrame, rule: AlertRule) -> DataFrame:
+    window = F.window("hour", f"{rule.hours} hours", "1 hour").alias("window")
+    spread = hours.select("linha", window, "trips", "failed")
+    return _add_up(spread.select("linha", "window.*", "trips", "failed").toDF(*_WINDOW, "trips", "failed"))
+
+
+def _week(moment: str) -> Column:
+    return F.trunc(dates.utc_date(F.col(moment)), "week")
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    """One row for each value of the columns that are not measures."""
+    keys = [name for name in rows.columns if name not in _MEASURES]
+    sums = (F.sum(name).alias(name) for name in rows.columns if name in _MEASURES)
     return rows.groupBy(*keys).agg(*sums).select(*rows.columns)

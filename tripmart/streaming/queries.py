@@ -18,19 +18,20 @@ from tripmart.plans import gold, rehearsal, silver
 from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF
 from tripmart.sources.exports import Source, open_source, restore_runs
 from tripmart.sources.lake import Lake
+from tripmart.sources.raw_csv import UTF_8
 from tripmart.sources.storage import StoragePath, move_all
 from tripmart.streaming import batches, day_close, loads, monitors
 
 
-def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """The silver rows of the trip CSV files, each file ingested once as it lands."""
-    source = open_source(spark, folder)
+    source = open_source(spark, folder, encoding)
     lake = rehearsal.lake_with_raw_files(source, [layout.TRIP_LOG])
     if isinstance(source, Lake):
         # These are the source's own files. They must stay where they are, so they come at once.
         loads.ingest_csv(lake).awaitTermination()
     else:
-        restored, lake = lake.raw(layout.TRIP_LOG).folder, Lake.scratch(spark)
+        restored, lake = lake.raw(layout.TRIP_LOG).folder, source.scratch_lake()
         for delivery in _halves(restored.glob("*")):
             move_all({file: lake.raw(layout.TRIP_LOG).folder / file.name for file in delivery})
             loads.ingest_csv(lake).awaitTermination()
@@ -39,8 +40,9 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_company_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The company dimension after the stored snapshots of the company list have arrived."""
-    waiting, lake = Lake.scratch(spark), Lake.scratch(spark)
-    restore_runs(waiting, layout.COMPANY_LIST, open_source(spark, folder).company_runs())
+    source = open_source(spark, folder)
+    waiting, lake = source.scratch_lake(), source.scratch_lake()
+    restore_runs(waiting, layout.COMPANY_LIST, source.company_runs())
     snapshots = lake.bronze(layout.COMPANY_LIST)
     for delivery in _halves(waiting.bronze(layout.COMPANY_LIST).folder.glob("runs/*")):
         for run in delivery:
@@ -61,9 +63,10 @@ def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trip_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current record of each trip, upserted from repeats, corrections and late records."""
-    lake = Lake.scratch(spark)
-    _replay_trips(open_source(spark, folder), lake, loads.upsert_trips)
-    return lake.table(layout.CURRENT_TRIPS).read().drop("sk_data")
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    _replay_trips(source, lake, loads.upsert_trips)
+    return loads.current_trips(lake).drop("sk_data")
 
 
 def stream_daily_company_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,23 +74,25 @@ def stream_daily_company_trips(spark: SparkSession, folder: str) -> DataFrame:
     source = open_source(spark, folder)
     lake = rehearsal.lake_with_snapshots(source, [layout.COMPANY_LIST], CLOCK)
     _replay_trips(source, lake, monitors.total_company_days)
-    return lake.table(layout.COMPANY_DAYS).read().drop("month")
+    return monitors.company_days(lake).drop("month")
 
 
 def stream_interruption_alerts(
     spark: SparkSession, folder: str, rule: monitors.AlertRule = monitors.AlertRule()
 ) -> DataFrame:
     """The three-hour windows in which a line's failed trips pile up."""
-    lake = Lake.scratch(spark)
-    _replay_trips(open_source(spark, folder), lake, partial(monitors.watch_lines, rule=rule))
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    _replay_trips(source, lake, partial(monitors.watch_lines, rule=rule))
     return monitors.standing_alerts(lake, rule)
 
 
 def stream_vehicle_status(spark: SparkSession, folder: str, clock: datetime = CLOCK) -> DataFrame:
     """Each bus's latest trip and running totals."""
-    lake = Lake.scratch(spark)
-    _replay_trips(open_source(spark, folder), lake, partial(monitors.track_vehicles, clock=clock))
-    return lake.table(layout.VEHICLE_STATUS).read()
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
+    _replay_trips(source, lake, partial(monitors.track_vehicles, clock=clock))
+    return monitors.vehicle_status(lake)
 
 
 def stream_day_close(
@@ -97,9 +102,10 @@ def stream_day_close(
     clock: datetime = CLOCK,
 ) -> DataFrame:
     """Each day's totals as they were published, once, with the records that came too late."""
-    lake = Lake.scratch(spark)
+    source = open_source(spark, folder)
+    lake = source.scratch_lake()
     stream = partial(day_close.close_days, lateness=lateness, clock=clock)
-    _replay_trips(open_source(spark, folder), lake, stream)
+    _replay_trips(source, lake, stream)
     return day_close.day_report(lake)
 
 
