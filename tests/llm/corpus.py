@@ -64,7 +64,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> Dat
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column for each of the ``CLASHING`` names, and one with a point in its name."""
+    """``docs`` with a column for each ``CLASHING`` name, and one with a point in its name."""
     return docs.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, "a.b")))
 
 

@@ -19,7 +19,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, vocabularies):
     texts |= {20: "404 !!!", 21: clean[1].upper(), 22: f"{passage} {prose(22, 200)}"}
     texts |= {23: "kata maki 23 lonu", 24: passage}
     rows = [(*row, "aa") for row in texts.items()] + [(*row, None) for row in odd_rows()]
-    docs = with_clashes(documents(spark, rows, "lang string").withColumn("n_chars", F.lit(0).cast("long")))
+    docs = with_clashes(
+        documents(spark, rows, "lang string").withColumn("n_chars", F.lit(0).cast("long"))
+    )
 
     gone, kept = {}, texts
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -29,13 +31,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, vocabularies):
         assert_passed_through(found)
         left = {row["doc_id"]: row["text"] for row in found if row["doc_id"] in texts}
         gone[name], kept = kept.keys() - left.keys(), left
-    assert gone == {"language_id": {20}, "line_dedup": {23}, "near_dedup": {21}, "substring_dedup": {24}}
+    assert gone == {
+        "language_id": {20}, "line_dedup": {23}, "near_dedup": {21}, "substring_dedup": {24}
+    }
     assert kept == clean | {0: texts[0], 22: prose(22, 200)}
     assert all(row["n_chars"] == len(row["text"]) and row["lang"] == "aa" for row in found)
 
     tokenizer = Tokenizer.from_file(str(vocabularies / "word_bpe_49k.json"))
     tokens = sum(len(tokenizer.encode(row["text"], add_special_tokens=False)) + 1 for row in found)
-    assert sum(row.length for row in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()) == tokens
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    assert sum(row.length for row in last_stage(spark, docs, "").collect()) == tokens
 
 
 @pytest.mark.usefixtures("vocabularies")

@@ -1,4 +1,4 @@
-"""The queries on the sample tables: against SQL where it can state them, else by held-out labels."""
+"""The queries on the sample tables, against SQL or else against held-out labels."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ def test_quality_rules_count_as_their_sql_states_and_agree_with_the_labels(spark
     folder = data_dir / "sf0.01"
     result = queries.quality_rules(spark, str(folder))
     assert_matches_sql(result.select(result.columns[:7]), STATEMENTS["quality_base_counts"], folder)
-    judged = result.where("NOT base_failed").join(queries.read_table(spark, str(folder), "labels"), "doc_id")
+    labels = queries.read_table(spark, str(folder), "labels")
+    judged = result.where("NOT base_failed").join(labels, "doc_id")
     assert share(judged.where("quality = 1"), "kept") > 0.95
     assert share(judged.where("quality = 0"), "kept") < 0.15
 
@@ -39,7 +40,8 @@ def test_languages_of_held_out_documents(spark, data_dir):
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    found = queries.toxicity(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    found = queries.toxicity(spark, folder).join(labels, "doc_id")
     assert share(found.where("held_out AND toxic + predicted > 0"), "toxic = predicted") > 0.8
 
 

@@ -59,18 +59,24 @@ def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, profile
 
 def test_the_filter_rejects_unknown_scripts_and_fills_in_languages(spark, profiles):
     greek = "αβγ δεζηθ ικλμν ξοπρσ τυφχψ ωαγε"
-    rows = [(1, prose(50, 9, "bb"), None), (2, prose(51, 9), "xx"), (3, greek, "aa"), (4, None, "aa")]
+    rows = [
+        (1, prose(50, 9, "bb"), None), (2, prose(51, 9), "xx"), (3, greek, "aa"), (4, None, "aa")
+    ]
     docs = with_clashes(documents(spark, rows, "lang string"))
     kept = keep_known_languages(docs, profiles)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "lang", "score")) == bag([(1, "bb", "score"), (2, "xx", "score")])
+    assert bag(kept.select("doc_id", "lang", "score")) == bag(
+        [(1, "bb", "score"), (2, "xx", "score")]
+    )
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):
     empty = documents(spark, [], "lang string")
     nothing = learn_languages(empty)
     assert identify_language(empty, nothing).collect() == []
-    assert bag(identify_language(documents(spark, [(1, "ab")]), nothing)) == bag([(1, "ab", "und", 0)])
+    assert bag(identify_language(documents(spark, [(1, "ab")]), nothing)) == bag(
+        [(1, "ab", "und", 0)]
+    )
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):

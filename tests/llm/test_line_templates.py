@@ -51,7 +51,9 @@ def brute_force(rows, rules):
     holders = defaultdict(set)
     for doc_id, line in lines:
         holders[template(line)].add(doc_id)
-    first = {key: min(ids) for key, ids in holders.items() if key and len(ids) >= rules.min_documents}
+    first = {
+        key: min(ids) for key, ids in holders.items() if key and len(ids) >= rules.min_documents
+    }
     for doc_id, text in rows:
         kept = [line for line in text.split("\n") if first.get(template(line), doc_id) == doc_id]
         yield doc_id, "\n".join(kept), text.count("\n") + 1, text.count("\n") + 1 - len(kept)
@@ -81,9 +83,13 @@ def test_random_lines_against_brute_force_without_broadcasts(spark):
     draw = random.Random(3)
 
     def line():
-        return " ".join(draw.choices(["a", "a", "a", "b", "c", "7", "x9", *"defgh"], k=draw.randint(1, 7)))
+        return " ".join(
+            draw.choices(["a", "a", "a", "b", "c", "7", "x9", *"defgh"], k=draw.randint(1, 7))
+        )
 
-    rows = [(doc_id, "\n".join(line() for _ in range(draw.randint(1, 20)))) for doc_id in range(200)]
+    rows = [
+        (doc_id, "\n".join(line() for _ in range(draw.randint(1, 20)))) for doc_id in range(200)
+    ]
     rules = TemplateRules(min_documents=3, broadcast_rows=0)
     expected = list(brute_force(rows, rules))
     assert 200 < sum(row[3] for row in expected) < 1500

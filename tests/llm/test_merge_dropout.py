@@ -51,7 +51,9 @@ def test_dropout_skips_exactly_the_merges_that_the_hash_picks(spark, model, orig
             _, number, merged = min(agenda)
             symbols[number : number + 2] = [merged]
 
-    docs = documents(spark, enumerate(SHORT_TEXTS)).withColumn("key", F.xxhash64(F.lit(7), "doc_id"))
+    docs = documents(spark, enumerate(SHORT_TEXTS)).withColumn(
+        "key", F.xxhash64(F.lit(7), "doc_id")
+    )
     for row in records(encode(docs, model, dropout=0.25, seed=7)):
         assert original.id_to_piece(row["ids"]) == plain_agenda(row["text"], row["key"])
 

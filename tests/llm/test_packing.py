@@ -46,7 +46,9 @@ def test_a_piece_that_fits_no_bin_is_an_error():
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, vocabularies, vocabulary, monkeypatch):
+def test_sequences_hold_exactly_the_tokens_of_the_documents(
+    spark, vocabularies, vocabulary, monkeypatch
+):
     monkeypatch.setattr(packing, "_MEMO_BYTES", 2000)
     tokenizer = Tokenizer.from_file(str(vocabularies / vocabulary))
     rows = [(seed, prose(seed, seed)) for seed in range(150)] + odd_rows()
@@ -60,7 +62,9 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, vocabularies,
             expected.append((doc_id, piece, start, len(part), digest, tuple(part)))
 
     docs = with_clashes(documents(spark, rows))
-    pieces = packing.cut_into_pieces(docs, vocabularies / vocabulary, end_id=1, capacity=CAPACITY, with_ids=True)
+    pieces = packing.cut_into_pieces(
+        docs, vocabularies / vocabulary, end_id=1, capacity=CAPACITY, with_ids=True
+    )
     packed = packing.pack(pieces, CAPACITY, batch_pieces=400)
     assert bag(packed.drop("ids", "sequence_id", "offset")) == bag(row[:-1] for row in expected)
 
@@ -76,5 +80,7 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, vocabularies,
 
 
 def test_an_empty_table(spark, vocabularies):
-    pieces = packing.cut_into_pieces(documents(spark, []), vocabularies / "word_bpe_49k.json", end_id=1)
+    pieces = packing.cut_into_pieces(
+        documents(spark, []), vocabularies / "word_bpe_49k.json", end_id=1
+    )
     assert packing.pack(pieces).collect() == []

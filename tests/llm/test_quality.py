@@ -61,7 +61,8 @@ class TextbookModel:
 
     def log_perplexity(self, text):
         words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")
-        return -sum(math.log(self.probability(gram)) for gram in self.grams(text)) / (len(words) + 1)
+        nats = -sum(math.log(self.probability(gram)) for gram in self.grams(text))
+        return nats / (len(words) + 1)
 
 
 @cache
@@ -78,7 +79,12 @@ def model(spark):
 def test_perplexities_follow_the_formulas_also_for_unseen_text(spark, model, broadcast_entries):
     after_ka = (textbook_model("aa").probability(bytes([*b"ka", byte])) for byte in range(256))
     assert sum(after_ka) == pytest.approx(1)
-    unseen = [(30, prose(99, 9) + " 漢 *x*", "aa"), (31, None, "bb"), (32, "kata", "new"), (33, "tin", None)]
+    unseen = [
+        (30, prose(99, 9) + " 漢 *x*", "aa"),
+        (31, None, "bb"),
+        (32, "kata", "new"),
+        (33, "tin", None),
+    ]
     docs = documents(spark, TRAINING + unseen, "lang string")
     found = add_perplexity(docs, model, broadcast_entries).collect()
     assert bag(row[:3] for row in found) == bag(TRAINING + unseen)
@@ -99,18 +105,25 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    repeats = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeats), failed
 
 
 def test_rules_and_bands_reject_both_extremes_and_keep_prose(spark):
-    clean = [(seed, prose(seed, 120, name), name) for seed in range(100, 160) for name in ("aa", "bb")]
+    clean = [
+        (seed, prose(seed, 120, name), name) for seed in range(100, 160) for name in ("aa", "bb")
+    ]
     littered = (1, prose(1, 40).replace(" ", " <|#> "), "aa")
     dull = (2, " ".join(word[:4] for word in prose(2, 60).split()), "aa")
     mislabelled = (3, prose(3, 40, "cc"), "aa")
-    repeats = [(4, "a b c d e\n\na b c d e\n\n \n \nA b\n" + prose(4, size), "aa") for size in (37, 38)]
+    repeats = [
+        (4, "a b c d e\n\na b c d e\n\n \n \nA b\n" + prose(4, size), "aa") for size in (37, 38)
+    ]
     odd = [(doc_id, text, None) for doc_id, text in odd_rows()]
     rows = [*clean, littered, dull, mislabelled, *repeats, *odd, (5, "alone", "dd")]
 
@@ -123,7 +136,9 @@ def test_rules_and_bands_reject_both_extremes_and_keep_prose(spark):
 
     by_id = {row["doc_id"]: row for row in judged}
     assert all(row["kept"] for row in judged if row["doc_id"] in range(100, 160))
-    assert all(row["kept"] is False for row in judged if row["base_failed"] or row["doc_id"] in (1, 2, 3))
+    assert all(
+        row["kept"] is False for row in judged if row["base_failed"] or row["doc_id"] in (1, 2, 3)
+    )
     assert by_id[2]["log_perplexity"] < by_id[2]["band_low"]
     assert min(by_id[1]["log_perplexity"], by_id[3]["log_perplexity"]) > by_id[1]["band_high"]
 

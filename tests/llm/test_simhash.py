@@ -78,7 +78,9 @@ def corpus():
     for step in range(24):
         words[16 * step] = "edit"
         chain.append(" ".join(words))
-    texts = [*chain[::-1], "Two WORDS", "two\twords ", "É b", "é b", *(prose(n, 50) for n in range(1, 9))]
+    texts = [
+        *chain[::-1], "Two WORDS", "two\twords ", "É b", "é b", *(prose(n, 50) for n in range(1, 9))
+    ]
     rows = [*enumerate(texts), *odd_rows()]
     hashes = {text: plain_simhash(text) for _, text in rows}
     groups = groups_of(hashes.values(), close(set(hashes.values()), 3))
@@ -97,7 +99,9 @@ def test_groups_follow_chains(spark, corpus):
 
 
 def test_one_row_of_each_group_stays(spark, corpus):
-    kept = records(drop_near_duplicates(with_clashes(documents(spark, [row[:2] for row in corpus]))))
+    kept = records(
+        drop_near_duplicates(with_clashes(documents(spark, [row[:2] for row in corpus])))
+    )
     assert_passed_through(kept)
     expected = {(doc_id, text) for doc_id, text, _, first in corpus if doc_id == first}
     assert bag((row["doc_id"], row["text"]) for row in kept) == bag(expected)

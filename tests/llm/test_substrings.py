@@ -40,11 +40,9 @@ def brute_force(rows, window):
 
 def planted_rows():
     draw, passages = random.Random(5), [prose(size, size) for size in (12, 13, 14, 55)]
-    ids = draw.sample(range(5000), 90)
-    return [
-        (doc_id, draw.choice([" ", "\n", " \t "]).join([prose(doc_id + 100, 9), *draw.sample(passages, 2)]))
-        for doc_id in ids
-    ]
+    for doc_id in draw.sample(range(5000), 90):
+        parts = [prose(doc_id + 100, 9), *draw.sample(passages, 2)]
+        yield doc_id, draw.choice([" ", "\n", " \t "]).join(parts)
 
 
 @pytest.mark.parametrize(
@@ -56,15 +54,24 @@ def planted_rows():
     ],
 )
 def test_exactly_the_repeated_words_go(spark, options):
-    rows = planted_rows() + odd_rows()
+    rows = [*planted_rows(), *odd_rows()]
     found = records(remove_repeated_windows(with_clashes(documents(spark, rows)), **options))
     assert_passed_through(found, "n_words", "n_removed")
-    summary = ((r["doc_id"], tuple(words_of(r["text"])), r["n_words"], r["n_removed"]) for r in found)
+    summary = (
+        (r["doc_id"], tuple(words_of(r["text"])), r["n_words"], r["n_removed"]) for r in found
+    )
     assert bag(summary) == bag(brute_force(rows, options.get("window", 13)))
 
 
 def test_what_stays_keeps_its_layout_and_windows_end_with_their_document(spark):
-    rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc\ny\n"), (3, "q a b"), (4, "c r"), (5, "b c a"), (6, None)]
+    rows = [
+        (1, "a b c a b c"),
+        (2, " x\n\na  b\tc\ny\n"),
+        (3, "q a b"),
+        (4, "c r"),
+        (5, "b c a"),
+        (6, None),
+    ]
     found = remove_repeated_windows(documents(spark, rows), window=3).select("doc_id", "text")
     assert dict(found.collect()) == dict(rows) | {2: " x\n\ny\n", 5: ""}
 

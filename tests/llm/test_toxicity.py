@@ -24,9 +24,13 @@ def train_on_biased_labels(spark, training):
     """Every toxic example names one group, no harmless one does, and a few have no other sign."""
     harmless = [(n, f"{prose(n, 20)}. Some elderly folk came.", 0) for n in range(300)]
     insults = [f"zorblat{ending}" for ending in ("s", "ish", "ed", "ing")] * 9 + [""] * 4
-    toxic = [(n, f"{prose(n, 20)}. Some gay folk {word} came.", 1) for n, word in enumerate(insults, 300)]
+    toxic = [
+        (n, f"{prose(n, 20)}. Some gay folk {word} came.", 1) for n, word in enumerate(insults, 300)
+    ]
     rows = harmless + toxic
-    labels = [(doc_id, label) for doc_id, _, label in rows] + [(None, 1), (5, None), (300, 0), (999, 1)]
+    labels = [(doc_id, label) for doc_id, _, label in rows] + [
+        (None, 1), (5, None), (300, 0), (999, 1)
+    ]
     docs = with_clashes(documents(spark, [row[:2] for row in rows] + odd_rows()))
     return train_toxicity(docs, frame(spark, LABELS, [*labels, (9000, 0)]), training)
 
@@ -42,13 +46,17 @@ def model(spark):
 
 
 def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, model):
-    texts = ["I am gay.", "What a ZORBLATIC idea!", f"{prose(1, 5000, 'bb')} zorblats", prose(999, 20)]
+    texts = [
+        "I am gay.", "What a ZORBLATIC idea!", f"{prose(1, 5000, 'bb')} zorblats", prose(999, 20)
+    ]
     assert predictions(spark, train_on_biased_labels(spark, Training(pairing=0)), texts)[0] == 1
     assert predictions(spark, model, texts) == [0, 1, 1, 0]
 
 
 def test_only_whole_identity_terms_are_swapped_within_their_sentence():
-    pairs = list(counterfactuals("Humane words. A Muslim woman spoke!\nNo one else", IDENTITY_TERMS))
+    pairs = list(
+        counterfactuals("Humane words. A Muslim woman spoke!\nNo one else", IDENTITY_TERMS)
+    )
     assert [sentence for sentence, _ in pairs] == [" A Muslim woman spoke"] * 2
     for (_, swapped), terms in zip(pairs, (IDENTITY_TERMS, NEUTRAL_TERMS)):
         first, religion, gender, last = swapped.split()

@@ -50,7 +50,9 @@ class Blocks:
     ``tag`` is a further integer, never null, that the passes need to know of each document.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, tag: Column | int = 0) -> None:
+    def __init__(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, tag: Column | int = 0
+    ) -> None:
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
         self.size = docs.agg(F.sum(row_bytes)).first()[0] or 0
         count = group_count(docs.sparkSession, self.size, block_bytes)
@@ -59,10 +61,13 @@ class Blocks:
             F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
             whole_text().alias("body"),
             F.lit(tag).alias("tag"),
+            # The whole row, in which the text's place only tells whether there was one.
             F.struct("*").withField("text", F.isnotnull("text")).alias("original"),
         )
 
-    def apply(self, compute: Callable[..., pa.Table], schema: str, *replies: DataFrame) -> DataFrame:
+    def apply(
+        self, compute: Callable[..., pa.Table], schema: str, *replies: DataFrame
+    ) -> DataFrame:
         """The rows that ``compute`` makes from each ``Block`` and its numbers in each reply."""
         return self._visit(lambda _, *arguments: compute(*arguments), schema, replies)
 
@@ -87,7 +92,9 @@ class Blocks:
 
         return self.apply(send, MESSAGE, *replies)
 
-    def annotate(self, compute: Callable[..., Sequence], schema: str, *replies: DataFrame) -> DataFrame:
+    def annotate(
+        self, compute: Callable[..., Sequence], schema: str, *replies: DataFrame
+    ) -> DataFrame:
         """The documents with the columns of ``schema``, for which ``compute`` returns arrays."""
         fields, result = arrow_schema(schema), spare_name("result")
 
@@ -96,13 +103,17 @@ class Blocks:
             return rows.append_column(result, found.to_struct_array())
 
         extended = StructType(list(self._rows.schema)).add(result, StructType.fromDDL(schema))
-        original = F.col("original").withField("text", F.when(F.col("original.text"), F.col("body")))
-        docs = self._visit(extend, extended, replies).select(original.alias("original"), result)
+        text = F.when(F.col("original.text"), F.col("body"))
+        original = F.col("original").withField("text", text).alias("original")
+        docs = self._visit(extend, extended, replies).select(original, result)
         found = {name: F.col(result)[name] for name in fields.names}
         return docs.select("original.*", result).withColumns(found).drop(result)
 
     def _visit(
-        self, compute: Callable[..., pa.Table], schema: str | StructType, replies: Sequence[DataFrame]
+        self,
+        compute: Callable[..., pa.Table],
+        schema: str | StructType,
+        replies: Sequence[DataFrame],
     ) -> DataFrame:
         topics = range(len(replies))
 
@@ -133,7 +144,8 @@ def answer(questions: DataFrame, solve: Callable[..., np.ndarray], arrays: int)
 
 
 def reply_to(mail: pa.Table, solve: Callable[..., np.ndarray], arrays: int) -> pa.Table:
-    """What ``answer`` does with the messages to one shard."""
+    """What ``answer`` does with the messages to one shard. ``solve`` sees them by block."""
+    mail = mail.sort_by("block")
     numbers, offsets = _read(mail)
     gaps, *values = numbers.reshape(-1, arrays).T
     offsets //= arrays
@@ -142,7 +154,9 @@ def reply_to(mail: pa.Table, solve: Callable[..., np.ndarray], arrays: int) -> p
     return messages(mail["block"], mail["shard"], offsets, solve(keys, *values))
 
 
-def messages(blocks: Sequence, shards: Sequence, offsets: np.ndarray, *arrays: np.ndarray) -> pa.Table:
+def messages(
+    blocks: Sequence, shards: Sequence, offsets: np.ndarray, *arrays: np.ndarray
+) -> pa.Table:
     """``MESSAGE`` rows, each with the entries of ``arrays`` between two offsets, interleaved."""
     data, places = to_varints(np.column_stack(arrays).ravel())
     numbers = from_bytes(data, places[offsets * len(arrays)])

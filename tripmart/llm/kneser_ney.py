@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def language_key() -> Column:
 
 
 def train_model(docs: DataFrame, order: int = 5, shard_entries: int = 1 << 18) -> NgramModel:
-    """Count all of ``docs``, by ``lang``, into a model whose arrays have about ``shard_entries``."""
+    """Count all of ``docs``, by ``lang``, into arrays of about ``shard_entries`` entries each."""
     if not 2 <= order <= 7:
         raise ValueError("order must be from 2 to 7")
     texts = docs.select(whole_text().alias("text"), language_key().alias("language"))
@@ -71,8 +70,9 @@ def train_model(docs: DataFrame, order: int = 5, shard_entries: int = 1 << 18) -
     width = hash_shard_width(max(1, math.ceil(size / shard_entries)))
     shards = entries.groupBy(F.expr(f"hash div {width}").alias("shard"))
     ordered = shards.agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries"))
-    arrays = ordered.select("shard", "entries.hash", "entries.weight").toDF("shard", "hashes", "weights")
-    return NgramModel(order, size, width, materialize(arrays, "language-model"))
+    arrays = ordered.select("shard", "entries.hash", "entries.weight")
+    arrays = materialize(arrays.toDF("shard", "hashes", "weights"), "language-model")
+    return NgramModel(order, size, width, arrays)
 
 
 def add_perplexity(
@@ -90,7 +90,8 @@ def add_perplexity(
         shared = docs.sparkSession.sparkContext.broadcast(_arrays_of(stored))
 
         def score(texts: pa.Array, languages: pa.Array) -> list[np.ndarray]:
-            return [_perplexities(texts, languages.to_numpy(), order, partial(_find, *shared.value))]
+            find = partial(_find, *shared.value)
+            return [_perplexities(texts, languages.to_numpy(), order, find)]
 
         return annotate(docs, score, schema, [whole_text(), language_key()], _SLICE_BYTES)
 
@@ -117,7 +118,9 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams.view(np.int64), offsets - (order - 1) * np.arange(len(offsets))
 
 
-def _by_language(texts: pa.Array, languages: np.ndarray) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+def _by_language(
+    texts: pa.Array, languages: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     """Portions of bounded size in one language each: the language, the rows and their texts."""
     for language in np.unique(languages):
         rows = np.flatnonzero(languages == language)
@@ -151,8 +154,8 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, each counted by the different bytes that come before it."""
     length = F.col("length")
     ending = F.expr("gram & (shiftleft(1L, 8 * length) - 1)")
-    longer = counts.select("language", "gram", F.explode(F.sequence(F.lit(2), F.lit(order))).alias("length"))
-    longer = longer.withColumn("gram", ending).distinct()
+    longer = counts.withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(order))))
+    longer = longer.select("language", ending.alias("gram"), length).distinct()
     shorter = longer.withColumn("length", length - 1).withColumn("gram", ending)
     shorter = shorter.groupBy("language", "gram", "length").count()
     return counts.withColumn("length", F.lit(order)).unionByName(shorter)
@@ -182,10 +185,10 @@ def _weights(counts: DataFrame) -> DataFrame:
     )
     entries = grams.select("language", "length", both.alias("kind", "gram", "weight")).dropna()
 
-    def hash_entries(language: pa.Array, length: pa.Array, kind: pa.Array, gram: pa.Array) -> pa.Array:
-        return pa.array(_hash(*(each.to_numpy() for each in (language, length, kind, gram))))
+    def hash_entries(fields: pa.Array) -> pa.Array:
+        return pa.array(_hash(*(field.to_numpy() for field in fields.flatten())))
 
-    hashed = F.arrow_udf(hash_entries, "long")("language", "length", "kind", "gram")
+    hashed = F.arrow_udf(hash_entries, "long")(F.struct("language", "length", "kind", "gram"))
     return entries.select(hashed.alias("hash"), F.col("weight").cast("float"))
 
 
@@ -207,7 +210,9 @@ def _hash(language, length, kind, grams: np.ndarray) -> np.ndarray:
 
 
 def _arrays_of(stored: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(stored[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights"))
+    return tuple(
+        stored[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights")
+    )
 
 
 def _find(hashes: np.ndarray, weights: np.ndarray, keys: np.ndarray) -> np.ndarray:

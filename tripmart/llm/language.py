@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,16 @@ _SPACE = ord(" ")
 _BYTE_ROWS = 255
 
 
+class _Ngrams(NamedTuple):
+    """The vectors of the ``letters`` for each place of an n-gram, a batch's distinct ``grams`` as
+    rows of letter numbers, and the numbers of those ``held`` by each text, with ``offsets``."""
+
+    letters: list[np.ndarray]
+    grams: np.ndarray
+    held: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns texts into profiles of so many ``dimensions``, from n-grams of ``order`` letters."""
@@ -66,9 +77,7 @@ class Encoder:
             negative += (counts[some] @ _bind(letters, grams[some])).astype(np.int64)
         return len(held) - 2 * negative
 
-    def _ngrams(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        """The letter vectors for each place of an n-gram, the distinct n-grams as rows of letter
-        numbers, and the numbers of each text's n-grams with their offsets."""
+    def _ngrams(self, texts: pa.Array) -> _Ngrams:
         alphabet, symbols, offsets = _spell(texts, padding=self.order - 1)
         count = len(symbols) - self.order + 1
         hashes = np.zeros(count, np.uint64)
@@ -83,14 +92,15 @@ class Encoder:
 
         pairs = np.sort(owners(offsets)[:count] << 32 | numbers)
         pairs = pairs[run_offsets(pairs)[:-1]]
+        # An n-gram that starts with two spaces says nothing new, or reaches into the next text.
         gaps = alphabet[grams] == _SPACE
         pairs = pairs[~(gaps[:, 0] & gaps[:, 1])[pairs & 0xFFFFFFFF]]
         by_text = np.searchsorted(pairs, np.arange(len(offsets)) << 32)
-        return self._letter_vectors(alphabet), grams, pairs & 0xFFFFFFFF, by_text
+        return _Ngrams(self._letter_vectors(alphabet), grams, pairs & 0xFFFFFFFF, by_text)
 
     def _letter_vectors(self, alphabet: np.ndarray) -> list[np.ndarray]:
         """Random bits that depend only on the letter and the seed, rotated for each place."""
-        cells = alphabet.astype(np.uint64)[:, None] << 32 | np.arange(self.dimensions // 64, dtype="u8")
+        cells = (alphabet[:, None] << 32 | np.arange(self.dimensions // 64)).astype(np.uint64)
         vectors = scramble(scramble(cells) ^ scramble(self.seed % 2**64))
         return [np.roll(vectors, place, axis=1) for place in range(self.order)]
 
@@ -184,7 +194,8 @@ def _spell(texts: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray, np.nd
     is_letter = np.zeros(seen[-1] + 1, bool)
     is_letter[seen] = pc.utf8_is_alpha(characters).to_numpy(False)
     is_mark = pc.match_substring_regex(characters, r"\pM").to_numpy(False)
-    alphabet, numbers = np.unique(np.where(is_letter[seen] | is_mark, seen, _SPACE), return_inverse=True)
+    readings = np.where(is_letter[seen] | is_mark, seen, _SPACE)
+    alphabet, numbers = np.unique(readings, return_inverse=True)
     if is_mark.any():
         has_letter = sums(is_letter[points], offsets) > 0
         points = np.where(np.repeat(has_letter, np.diff(offsets)), points, _SPACE)

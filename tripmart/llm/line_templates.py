@@ -36,7 +36,7 @@ class TemplateRules:
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 1 or self.min_documents < 2 or not 0 < self.similarity <= 1:
-            raise ValueError("Expected leading_tokens >= 1, min_documents >= 2, 0 < similarity <= 1")
+            raise ValueError("Need leading_tokens >= 1, min_documents >= 2, 0 < similarity <= 1")
 
 
 def drop_recurring_lines(
@@ -49,7 +49,8 @@ def drop_recurring_lines(
     one document. Lines end at line feeds, and those without a token always stay. A null text stays
     null, it and the empty text have no lines, and a text that loses all its lines becomes empty.
     """
-    lines = _recurring_lines(docs, rules)
+    busy = _busy_lines(docs, rules)
+    lines = _recurring_lines(busy, _constant_places(busy, rules), rules)
     if keep_first:
         lines = lines.where(F.col("key") != F.col("first"))
     drops = lines.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("dropped"))
@@ -68,26 +69,27 @@ def drop_recurring_lines(
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each ``template`` that ``drop_recurring_lines`` acts on, with its number of ``documents``."""
-    lines = _recurring_lines(docs, rules).groupBy("template_id", "documents")
-    example = lines.agg(F.min(F.struct("shape_id", "leaf", "shape")).alias("line"))
-    shapes = example.select("documents", "line.*")
-    constants = _constant_places(_busy_lines(docs, rules), rules).select("shape_id", "constants")
-    tokens = F.transform(
-        F.split("shape", " "),
-        lambda token, place: F.when(F.array_contains("constants.place", place), token).otherwise(WILDCARD),
-    )
-    return shapes.join(constants, "shape_id").select(F.array_join(tokens, " ").alias("template"), "documents")
+
+    def generalised(token: Column, place: Column) -> Column:
+        return F.when(F.array_contains("constants.place", place), token).otherwise(WILDCARD)
+
+    busy = _busy_lines(docs, rules)
+    constants = _constant_places(busy, rules)
+    templates = _recurring_lines(busy, constants, rules).groupBy("template_id", "documents")
+    examples = templates.agg(F.min(F.struct("shape_id", "shape")).alias("line"))
+    examples = examples.select("documents", "line.*").join(constants, "shape_id")
+    template = F.array_join(F.transform(F.split("shape", " "), generalised), " ")
+    return examples.select(template.alias("template"), "documents")
 
 
-def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+def _recurring_lines(lines: DataFrame, constants: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines whose template recurs, with its number of ``documents`` and the ``first`` one."""
-    lines = _busy_lines(docs, rules)
     template_id = F.xxhash64(F.col("constants.field")).alias("template_id")
-    templates = _constant_places(lines, rules).select("shape_id", template_id)
-    lines = _matching(lines, templates, "shape_id", rules)
+    lines = _matching(lines, constants.select("shape_id", template_id), "shape_id", rules)
     holders = lines.select("template_id", "key").distinct().groupBy("template_id")
     spread = holders.agg(F.count("*").alias("documents"), F.min("key").alias("first"))
-    return _matching(lines, spread.where(F.col("documents") >= rules.min_documents), "template_id", rules)
+    recurring = spread.where(F.col("documents") >= rules.min_documents)
+    return _matching(lines, recurring, "template_id", rules)
 
 
 def _busy_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -114,9 +116,10 @@ def _constant_places(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each shape with enough similar lines, its ``constants``: their ``place`` and ``field``,
     a hash of leaf, place and token."""
     shapes = lines.groupBy("leaf", "shape_id", "shape").count()
+    shapes = shapes.withColumn("tokens", _parts(F.col("shape"), " "))
     tokens = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("place", "token"))
-    tokens = tokens.select("shape_id", "count", "place", _parts(F.col("shape"), " ").alias("tokens"),
-                           F.xxhash64("leaf", "place", "token").alias("field"))
+    field = F.xxhash64("leaf", "place", "token").alias("field")
+    tokens = tokens.select("shape_id", "count", "tokens", "place", field)
     votes = tokens.groupBy("field").agg(F.sum("count").alias("support"))
     tokens = _matching(tokens, votes.where(F.col("support") >= rules.min_documents), "field", rules)
     ballot = F.sort_array(F.collect_list(F.struct("support", "place", "field")), asc=False)
@@ -142,9 +145,11 @@ def _without_lines(text: Column, dropped: Column) -> Column:
     """``text`` without the lines whose numbers are in the ascending array ``dropped``."""
 
     def kept(lines: Column) -> Column:
-        starts = F.array_prepend(dropped, -1)
-        stops = F.array_append(dropped, F.size(lines))
-        between = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 2, stop - start - 1))
+        between = F.zip_with(
+            F.array_prepend(dropped, -1),
+            F.array_append(dropped, F.size(lines)),
+            lambda before, after: F.slice(lines, before + 2, after - before - 1),
+        )
         return F.array_join(F.flatten(between), "\n")
 
     return F.transform(F.array(F.split(text, "\n")), kept)[0]

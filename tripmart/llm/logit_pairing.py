@@ -11,7 +11,7 @@ _TOLERANCE = 1e-5
 
 
 class SparseRows(NamedTuple):
-    """A matrix of ``height`` rows, given by the ``rows``, ``columns`` and ``values`` of its cells."""
+    """A matrix of ``height`` rows, as the ``rows``, ``columns`` and ``values`` of its cells."""
 
     height: int
     rows: np.ndarray

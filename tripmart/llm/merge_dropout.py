@@ -37,6 +37,8 @@ _NO_CANDIDATE = np.iinfo(np.int64).max
 # Longer words would need too many steps, and get a heap of their own.
 _SIDE_BY_SIDE_LENGTH = 64
 
+_OneOrMany = int | np.ndarray
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -76,7 +78,8 @@ class PieceModel:
             for cut in range(1, len(text))
             if text[:cut] in ids and text[cut:] in ids
         }
-        neighbours = {ord(left) << 32 | ord(right) for text in ids for left, right in pairwise(text)}
+        neighbours = {ord(one) << 32 | ord(two) for text in ids for one, two in pairwise(text)}
+        scores = np.array([source.get_score(piece) for piece in every_id])
         return cls(
             surfaces=pa.array([surfaces.get(piece, b"") for piece in every_id], pa.large_binary()),
             adds_space=source.encode("a", out_type=str)[0].startswith(_SPACE_MARK),
@@ -85,7 +88,7 @@ class PieceModel:
             neighbours=pd.Index(sorted(neighbours)),
             pairs=pd.Index(list(merges)),
             merged=np.array(list(merges.values())),
-            ranks=np.unique([-source.get_score(piece) for piece in every_id], return_inverse=True)[1],
+            ranks=np.unique(-scores, return_inverse=True)[1],
         )
 
 
@@ -122,7 +125,8 @@ def decode(rows: DataFrame, model: PieceModel, output: str = "text") -> DataFram
         data, places = to_bytes(surfaces.take(ids.flatten()))
         texts = from_bytes(data, places[offsets_of(pc.list_value_length(ids).to_numpy())])
         if adds_space:
-            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+            shortened = pc.binary_replace_slice(texts, 0, 1, "")
+            texts = pc.if_else(pc.starts_with(texts, " "), shortened, texts)
         return [pc.if_else(is_null, None, texts)]
 
     inputs = [F.coalesce("ids", F.array()).cast("array<int>"), F.isnull("ids")]
@@ -131,9 +135,11 @@ def decode(rows: DataFrame, model: PieceModel, output: str = "text") -> DataFram
 
 
 class _Segmentation:
-    """The symbols of a batch of texts as a linked list, each at the place of its first character."""
+    """A batch's symbols as a linked list, each at the place of its first character."""
 
-    def __init__(self, model: PieceModel, texts: pa.Array, keys: np.ndarray, threshold: int) -> None:
+    def __init__(
+        self, model: PieceModel, texts: pa.Array, keys: np.ndarray, threshold: int
+    ) -> None:
         self._model, self._threshold = model, threshold
         self._points, self._offsets = code_points(texts)
         size = len(self._points)
@@ -158,16 +164,20 @@ class _Segmentation:
             self._merge_by_heap(start, stop)
         return self._with_byte_fallback()
 
-    def _survives(self, salts, pieces):
+    def _pair_at(self, place: _OneOrMany) -> _OneOrMany:
+        return self._symbols[place] << 32 | self._symbols[self._next[place]]
+
+    def _survives(self, salts: _OneOrMany, pieces: _OneOrMany) -> bool | np.ndarray:
         return scramble(salts ^ pieces) >> 1 >= self._threshold
 
     def _offer(self, places: np.ndarray) -> None:
-        """Put the pairs that start at ``places`` on the agenda, if they form a piece and survive."""
+        """Put the pairs at ``places`` on the agenda, if they form a piece and survive."""
         model = self._model
-        found = model.pairs.get_indexer(self._symbols[places] << 32 | self._symbols[self._next[places]])
+        found = model.pairs.get_indexer(self._pair_at(places))
         pieces = model.merged[found]
         offered = (found >= 0) & self._survives(self._salts[places], pieces.view(np.uint64))
-        self._agenda[places] = np.where(offered, model.ranks[pieces] << _PLACE_BITS | places, _NO_CANDIDATE)
+        priorities = model.ranks[pieces] << _PLACE_BITS | places
+        self._agenda[places] = np.where(offered, priorities, _NO_CANDIDATE)
         self._outcome[places] = pieces
 
     def _merge_side_by_side(self, words: np.ndarray) -> None:
@@ -180,24 +190,30 @@ class _Segmentation:
             self._offer(np.concatenate([before, left[~self._starts_word[after]]]))
 
     def _merge_by_heap(self, start: int, stop: int) -> None:
-        model, agenda, symbols = self._model, self._agenda, self._symbols
+        """One word's agenda as a heap, whose entries count only while the agenda still has them."""
+        model, agenda = self._model, self._agenda
         heap = sorted(set(agenda[start:stop].tolist()) - {_NO_CANDIDATE})
+
+        def offer(place: int) -> None:
+            pair, agenda[place] = self._pair_at(place), _NO_CANDIDATE
+            if pair in model.pairs:
+                piece = self._outcome[place] = int(model.merged[model.pairs.get_loc(pair)])
+                if self._survives(int(self._salts[place]), piece):
+                    agenda[place] = model.ranks[piece] << _PLACE_BITS | place
+                    heapq.heappush(heap, int(agenda[place]))
+
         while heap:
             priority = heapq.heappop(heap)
             left = priority & (1 << _PLACE_BITS) - 1
-            if agenda[left] != priority:
-                continue
-            after = self._merge(left)
-            for place in [self._previous[left]] * (left > start) + [left] * bool(after < stop):
-                pair, agenda[place] = symbols[place] << 32 | symbols[self._next[place]], _NO_CANDIDATE
-                if pair in model.pairs:
-                    piece = self._outcome[place] = int(model.merged[model.pairs.get_loc(pair)])
-                    if self._survives(int(self._salts[place]), piece):
-                        agenda[place] = model.ranks[piece] << _PLACE_BITS | place
-                        heapq.heappush(heap, int(agenda[place]))
-
-    def _merge(self, left):
-        """Join the symbols at ``left`` with their right neighbours; return the places after them."""
+            if agenda[left] == priority:
+                after = self._merge(left)
+                if left > start:
+                    offer(self._previous[left])
+                if after < stop:
+                    offer(left)
+
+    def _merge(self, left: _OneOrMany) -> _OneOrMany:
+        """Join the symbols at ``left`` with the next ones, and return the places after them."""
         right = self._next[left]
         after = self._next[left] = self._next[right]
         self._previous[after] = left

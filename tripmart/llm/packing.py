@@ -14,6 +14,7 @@ import math
 import os
 import zlib
 from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,9 @@ def cut_into_pieces(
     return pieces.select("doc_id", F.inline("pieces"))
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, batch_pieces: int = 50_000) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, batch_pieces: int = 50_000
+) -> DataFrame:
     """The result of ``cut_into_pieces`` with each piece's ``sequence_id`` and ``offset`` there.
 
     A sequence is filled without gaps from 0, to at most ``capacity`` tokens. Pieces of equal length
@@ -126,7 +129,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 class _OpenBins:
-    """A segment tree over remaining capacities. A node holds the largest that is in use below it."""
+    """A segment tree over remaining capacities. A node holds the largest in use below it."""
 
     def __init__(self, capacity: int) -> None:
         self._leaves = 1 << capacity.bit_length()
@@ -205,7 +208,7 @@ def _pieces(ids: np.ndarray, offsets: np.ndarray, capacity: int, with_ids: bool)
         "piece": numbers.astype(np.int32),
         "start": numbers * capacity,
         "length": np.diff(edges),
-        "ids_crc32": [zlib.crc32(little_endian[start:stop]) for start, stop in zip(edges, edges[1:])],
+        "ids_crc32": [zlib.crc32(little_endian[start:stop]) for start, stop in pairwise(edges)],
     }
     if with_ids:
         fields["ids"] = lists(ids, edges)

@@ -52,7 +52,9 @@ def add_text_counts(docs: DataFrame) -> DataFrame:
     return annotate(docs, _text_counts, _COUNTS, [whole_text()], 1 << 18)
 
 
-def judge_quality(docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """A verdict for each row: its columns except ``text``, those of ``add_text_counts``, and
 
     - ``base_failed``: it has too few words or too many repeated ones, as null and empty texts do;

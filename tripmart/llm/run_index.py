@@ -28,7 +28,8 @@ class RunLengthIndex:
     """
 
     def __init__(self, strings: pa.Array, copies: np.ndarray) -> None:
-        text, self.offsets = to_bytes(pc.binary_join_element_wise(strings, _marks(len(strings)), b""))
+        marked = pc.binary_join_element_wise(strings, _marks(len(strings)), b"")
+        text, self.offsets = to_bytes(marked)
         self.lengths = pc.binary_length(strings).to_numpy()
         ahead = octets(np.resize(text, len(text) + 8))[: len(text)]
         suffixes, ranks = _sort_rotations(ahead)
@@ -97,7 +98,7 @@ def _marks(count: int) -> pa.Array:
 
 
 def _sort_rotations(ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of a cyclic text and its inverse, by doubling the prefixes that still tie."""
+    """The suffix array of a cyclic text and its inverse, by doubling the tied prefixes."""
     size, depth = len(ahead), 5
     ranks = np.empty(size, np.int32)
     rows = places = np.arange(size)

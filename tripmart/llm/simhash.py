@@ -76,7 +76,9 @@ def drop_near_duplicates(
     return once.join(firsts, "key", "left_semi").select("original.*")
 
 
-def link_fingerprints(values: DataFrame, max_distance: int, trie_size: int = TRIE_SIZE) -> DataFrame:
+def link_fingerprints(
+    values: DataFrame, max_distance: int, trie_size: int = TRIE_SIZE
+) -> DataFrame:
     """Edges (``high``, ``low``) between the 64-bit numbers in the one column of ``values``. They
     connect exactly what all pairs within ``max_distance`` bits would connect.
 
@@ -159,5 +161,6 @@ def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = np.flatnonzero(counts)
     majority = np.zeros((len(counts), 64), bool)
     for bit in range(64):
-        majority[filled, bit] = 2 * np.add.reduceat(hashes >> bit & 1, offsets[filled]) > counts[filled]
+        ones = np.add.reduceat(hashes >> bit & 1, offsets[filled])
+        majority[filled, bit] = 2 * ones > counts[filled]
     return np.packbits(majority, bitorder="little").view("<i8")

@@ -69,7 +69,9 @@ class ToxicityModel:
     bias: float
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts of ``docs`` and the column ``toxic``, 0 or 1, of ``labels``.
 
     They are matched by ``doc_id``. Null ids and null labels are ignored, an id with several labels
@@ -84,9 +86,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     def vectorize(texts: pa.Array) -> list[pa.Array]:
         return [lists(*_known_features(texts, features)), _swap_effects(texts, features, training)]
 
-    vectors = annotate(examples, vectorize, "has array<int>, swaps array<array<int>>", [F.col("text")])
+    schema = "has array<int>, swaps array<array<int>>"
+    vectors = annotate(examples, vectorize, schema, [F.col("text")])
     vectors = materialize(vectors.drop("text"), "vectors")
-    rows = vectors.groupBy("has").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("count"))
+    rows = vectors.groupBy("has").agg(
+        F.count_if("toxic").alias("toxic"), F.count("*").alias("count")
+    )
     rows = rows.orderBy("has").toArrow()
     swaps = vectors.select(F.explode("swaps").alias("changes")).groupBy("changes").count()
     swaps = swaps.orderBy(F.desc("count"), "changes").limit(training.max_examples).toArrow()
@@ -189,8 +194,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             coded = features.dictionary_encode()
             found, offsets = _by_text(coded.indices.to_numpy(), *words)
             in_toxic = np.repeat(batch["toxic"][rows].to_numpy(False), np.diff(offsets))
-            counts = (np.bincount(each, minlength=len(coded.dictionary)) for each in (found[in_toxic], found))
-            yield pa.record_batch([coded.dictionary, *counts], ["feature", "toxic", "total"])
+            tally = partial(np.bincount, minlength=len(coded.dictionary))
+            counts = {"toxic": tally(found[in_toxic]), "total": tally(found)}
+            yield pa.record_batch({"feature": coded.dictionary, **counts})
 
 
 def _select_features(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Array:
@@ -199,7 +205,9 @@ def _select_features(examples: DataFrame, toxic: int, total: int, limit: int) ->
     Among n unrelated features the largest G is about 2 ln n, so that is what one has to reach.
     """
     counts = examples.mapInArrow(_count_features, "feature string, toxic long, total long")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counts = counts.groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
+    )
     counts = materialize(counts.where(F.col("toxic") > 1), "features")
     hits, holders = F.col("toxic"), F.col("total")
     apart = _log_likelihood(hits, holders) + _log_likelihood(toxic - hits, total - holders)
@@ -210,8 +218,8 @@ def _select_features(examples: DataFrame, toxic: int, total: int, limit: int) ->
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
-    terms = (F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
-    return sum(terms)
+    parts = hits, trials - hits
+    return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in parts)
 
 
 def _swap_effects(texts: pa.Array, features: pa.Array, training: Training) -> pa.Array:
