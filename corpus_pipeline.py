@@ -63,7 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], cuts: str) -> DataFrame:
+def _rewrite_texts(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], cuts: str
+) -> DataFrame:
     """Apply an operator that shortens texts and counts its ``cuts``, whatever columns ``docs`` has.
 
     A document goes if the cuts left it without a word. One that never had a word stays.
