@@ -114,7 +114,9 @@ def test_a_replayed_batch_of_late_records_counts_once(
         (monitors.track_vehicles, layout.VEHICLE_STATUS, monitors.vehicle_status),
     ],
 )
-def test_a_late_record_costs_one_row_until_a_compaction(spark, lake, monkeypatch, stream, table, read):
+def test_a_late_record_costs_one_row_until_a_compaction(
+    spark, lake, monkeypatch, stream, table, read
+):
     def deliver(trips):
         batches.land_trips(lake, trip_log(spark, trips))
         stream(lake).awaitTermination()

@@ -83,7 +83,8 @@ def test_a_batch_is_appended_once_and_rewrites_nothing(spark, lake, table):
 
 
 @pytest.mark.parametrize(
-    ("moves_before_the_stop", "compacted_meanwhile"), [(0, False), (1, False), (2, False), (2, True)]
+    ("moves_before_the_stop", "compacted_meanwhile"),
+    [(0, False), (1, False), (2, False), (2, True)],
 )
 def test_an_interrupted_append_is_finished_by_the_next_attempt(
     spark, table, monkeypatch, moves_before_the_stop, compacted_meanwhile

@@ -42,12 +42,17 @@ def lookup(
     values = [name for name in members.columns if name not in keys]
     packed = members.select(*keys, F.struct(*values).alias("_member"))
     used = materialize(_used_members(rows, packed, keys, hot_share), "members")
-    joined = rows.join(used, keys, "left") if _fits_broadcast(used) else _salted_join(rows, used, keys)
+    if _fits_broadcast(used):
+        joined = rows.join(used, keys, "left")
+    else:
+        joined = _salted_join(rows, used, keys)
     found = joined.withColumns({name: F.col("_member")[name] for name in values})
     return found.drop("_hot", "_member")
 
 
-def _used_members(rows: DataFrame, packed: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
+def _used_members(
+    rows: DataFrame, packed: DataFrame, keys: list[str], hot_share: float
+) -> DataFrame:
     """The keys of ``rows`` that have a ``_member`` or are ``_hot``."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     is_hot = F.col("_rows") > counts.agg(F.sum("_rows")).scalar() * hot_share

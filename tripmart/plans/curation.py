@@ -1,4 +1,4 @@
-"""One standardised trip history from the stored log and a new delivery, with nothing unaccounted."""
+"""One standardised trip history from the stored log and a new delivery."""
 
 from __future__ import annotations
 
@@ -78,7 +78,8 @@ def trip_history(records: DataFrame, company_lists: DataFrame) -> DataFrame:
     code = parsing.parse_integer(F.col("survivor.empresa_operadora")).alias("code")
     listed = company_lists.select(parsing.parse_integer(F.col("tipo_de_dia")).alias("code"))
     listed = listed.distinct().withColumn("key", surrogate_key(F.col("code")))
-    trips = lookup(merged.select("*", "survivor.*", code).drop("survivor"), listed, ["code"], costly=True)
+    survivors = merged.select("*", "survivor.*", code).drop("survivor")
+    trips = lookup(survivors, listed, ["code"], costly=True)
 
     start, arrival = dates.minute_timestamp(F.col("start")), parsing.parse_clock(F.col("chegada"))
     return trips.select(

@@ -34,9 +34,11 @@ def spells(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     last_failure = F.max(F.when(F.col("interruptions") > 0, start))
     earlier = Window.rangeBetween(Window.unboundedPreceding, -1)
     days = starts.groupBy("veiculo", "day").agg(last_failure.alias("carried"))
-    days = days.withColumn("carried", F.max("carried").over(earlier.partitionBy("veiculo").orderBy("day")))
+    earlier_days = earlier.partitionBy("veiculo").orderBy("day")
+    days = days.withColumn("carried", F.max("carried").over(earlier_days))
     same_day = last_failure.over(earlier.partitionBy("veiculo", "day").orderBy(start))
-    labelled = starts.join(days, ["veiculo", "day"]).withColumn("since", F.coalesce(same_day, "carried"))
+    since = F.coalesce(same_day, "carried")
+    labelled = starts.join(days, ["veiculo", "day"]).withColumn("since", since)
 
     shares = labelled.groupBy("veiculo", "since", "codigo_empresa")
     shares = shares.agg(*(F.sum(name).alias(name) for name in measures))

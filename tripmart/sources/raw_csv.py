@@ -79,12 +79,14 @@ def read_headers(raw_root: StoragePath, encoding: str = UTF_8) -> DataFrame:
     """
     lines = read_lines(raw_root, encoding).groupBy("dataset", "file_name", "part")
     headers = lines.agg(first_line().alias("header")).dropna()
-    unsplit = _folder_loader(raw_root, "*/")(lambda read: read.format("text").option("lineSep", "\n"))
+    load = _folder_loader(raw_root, "*/")
+    unsplit = load(lambda read: read.format("text").option("lineSep", "\n"))
     unread = F.max("_metadata.file_size") - F.sum(F.octet_length("value") + 1)
     marks = unsplit.groupBy(F.col("_metadata.file_path").alias("part"))
     marks = marks.agg(F.when(unread > 0, BYTE_ORDER_MARK).otherwise("").alias("mark"))
     text = F.concat("mark", "header.line_text").alias("line_text")
-    return headers.join(marks, "part").select("dataset", "file_name", "part", "header.line_no", text)
+    marked = headers.join(marks, "part")
+    return marked.select("dataset", "file_name", "part", "header.line_no", text)
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from tripmart.operators.ranking import deduplicate
 from tripmart.plans.code_lists import listed_codes, totals_by_code
 from tripmart.runtime import cached, materialize
 from tripmart.sources.lake import Lake
+from tripmart.sources.tables import StoredTable
 from tripmart.streaming import batches
 
 _MEASURES = ("trips", "failed", "riders")
@@ -87,11 +88,7 @@ def watch_lines(
     def store(trips: DataFrame, batch: str) -> None:
         with cached(_add_up(trips)) as hours:
             batches.append_changes(table, _add_up, hours, batch)
-            worsened = _windows(hours.where(F.col("failed") > 0), rule).select(_WINDOW)
-            weeks = F.sequence(_week("window_start"), _week("window_end"), F.expr("INTERVAL 7 DAYS"))
-            nearby = batches.partitions_touched(table, worsened.select(F.explode(weeks).alias("week")))
-            alarming = _windows(nearby.join(worsened, "linha", "left_semi"), rule).where(rule.is_met())
-            lake.table(layout.LINE_ALERTS).append(alarming.join(worsened, _WINDOW, "left_semi"), batch)
+            lake.table(layout.LINE_ALERTS).append(_raised(table, hours, rule), batch)
 
     trips = (
         compute_once(batches.arriving_trips(lake), start=trip.start_minute())
@@ -166,7 +163,17 @@ def _newest_status(rows: DataFrame) -> DataFrame:
 def _windows(hours: DataFrame, rule: AlertRule) -> DataFrame:
     window = F.window("hour", f"{rule.hours} hours", "1 hour").alias("window")
     spread = hours.select("linha", window, "trips", "failed")
-    return _add_up(spread.select("linha", "window.*", "trips", "failed").toDF(*_WINDOW, "trips", "failed"))
+    flat = spread.select("linha", "window.*", "trips", "failed")
+    return _add_up(flat.toDF(*_WINDOW, "trips", "failed"))
+
+
+def _raised(stored: StoredTable, new_hours: DataFrame, rule: AlertRule) -> DataFrame:
+    """The windows that meet ``rule`` among those to which ``new_hours`` brought a failure."""
+    worsened = _windows(new_hours.where(F.col("failed") > 0), rule).select(_WINDOW)
+    weeks = F.sequence(_week("window_start"), _week("window_end"), F.expr("INTERVAL 7 DAYS"))
+    nearby = batches.partitions_touched(stored, worsened.select(F.explode(weeks).alias("week")))
+    alarming = _windows(nearby.join(worsened, "linha", "left_semi"), rule).where(rule.is_met())
+    return alarming.join(worsened, _WINDOW, "left_semi")
 
 
 def _week(moment: str) -> Column:
