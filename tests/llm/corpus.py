@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import NOW, frame
 
 SYLLABLES = {
     "aa": "ka ta ma ki lo nu sa ri pe yo".split(),
@@ -64,11 +64,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> Dat
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column for each ``CLASHING`` name, and one with a point in its name."""
-    return docs.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, "a.b")))
+    """``docs`` with a column for each ``CLASHING`` name, and a nested one with a point in its."""
+    nested = F.struct(F.lit(NOW).alias("at"), F.create_map(F.lit(1), F.lit([2.5])).alias("map"))
+    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING), nested.alias("a.b"))
 
 
 def assert_passed_through(rows: list[dict], *outputs: str) -> None:
     """All columns of ``with_clashes`` but the ``outputs`` still hold their own names."""
-    untouched = {*CLASHING, "a.b"} - set(outputs)
+    untouched = set(CLASHING) - set(outputs)
     assert rows and all(row[name] == name for row in rows for name in untouched)
+    assert all(row["a.b"] == {"at": NOW, "map": [(1, [2.5])]} for row in rows)

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.llm.arrays import from_varints, offsets_of, run_offsets, to_varints
@@ -97,12 +98,14 @@ class Blocks:
     ) -> DataFrame:
         """The documents with the columns of ``schema``, for which ``compute`` returns arrays."""
         fields, result = arrow_schema(schema), spare_name("result")
+        extended = StructType(list(self._rows.schema)).add(result, StructType.fromDDL(schema))
+        # Timestamps arrive in the session's time zone, but must return in UTC.
+        returned = to_arrow_schema(extended)
 
         def extend(rows: pa.Table, *arguments) -> pa.Table:
             found = pa.record_batch(list(compute(*arguments)), schema=fields)
-            return rows.append_column(result, found.to_struct_array())
+            return rows.append_column(result, found.to_struct_array()).cast(returned)
 
-        extended = StructType(list(self._rows.schema)).add(result, StructType.fromDDL(schema))
         text = F.when(F.col("original.text"), F.col("body"))
         original = F.col("original").withField("text", text).alias("original")
         docs = self._visit(extend, extended, replies).select(original, result)
