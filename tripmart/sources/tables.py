@@ -83,6 +83,11 @@ class StoredTable:
         folders = self._partitions(version)
         return self._scan(version, [f for f in folders if f.name.partition("=")[2] in wanted])
 
+    def has_batch(self, batch: str) -> bool:
+        """True if the rows of this batch were written, so that :meth:`append` would ignore them."""
+        version = self._latest()
+        return bool(version and (batch in version.appended or self._staged(version, batch)))
+
     def appended_batches(self) -> dict[str, int]:
         """The appended batches that the table's rows include, with the sizes given for them.
 

@@ -127,10 +127,10 @@ def track_vehicles(
     table = lake.table(layout.VEHICLE_STATUS)
 
     def store(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
+        if table.has_batch(batch):
             # Spark's state advances only if the batch is computed, also when it is a replay.
-            changed.count()
-            batches.append_changes(table, _newest_status, changed, batch)
+            changed.write.format("noop").mode("append").save()
+        batches.append_changes(table, _newest_status, changed, batch)
 
     start, line = F.col("start"), F.col("linha")
     now = F.lit(dates.as_utc(clock)) if clock else F.current_timestamp()
