@@ -60,9 +60,10 @@ def test_dropout_skips_exactly_the_merges_that_the_hash_picks(spark, model, orig
 
 @pytest.mark.parametrize("dropout", [0.1, 1])
 def test_every_segmentation_decodes_to_its_text(spark, model, original, dropout):
-    encoded = encode(with_clashes(documents(spark, ROWS)), model, dropout)
+    encoded = encode(with_clashes(documents(spark, ROWS)), model, dropout, round_trip=True)
     found = records(decode(encoded.drop("text"), model))
     assert bag((row["doc_id"], row["text"]) for row in found) == bag(ROWS)
+    assert all(row["decoded"] == row["text"] for row in found)
     assert_passed_through(found, "ids")
     assert all(original.decode(row["ids"]) == row["text"] for row in found if row["ids"])
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -92,12 +93,21 @@ class PieceModel:
         )
 
 
-def encode(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    model: PieceModel,
+    dropout: float = 0.1,
+    seed: int = 0,
+    *,
+    round_trip: bool = False,
+) -> DataFrame:
     """``docs`` with the piece ``ids`` of each text: none for an empty text, and null for null.
 
     Each candidate merge is skipped with the probability ``dropout``. At 0 the ids are those of
     SentencePiece itself, except that a literal U+2581 is spelled in bytes and so survives. Rows
     with the same ``doc_id`` and text get the same ids; another ``seed`` gives other ones.
+
+    With ``round_trip``, the same task also decodes the ids again, into the column ``decoded``.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
@@ -107,10 +117,12 @@ def encode(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int =
         if model.adds_space:
             texts = pc.if_else(pc.equal(texts, ""), b"", framed(texts, b" ", b""))
         ids = _Segmentation(model, texts, keys.to_numpy(), threshold).ids()
-        return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null)]
+        decoded = _spell(model.surfaces, model.adds_space, ids, is_null) if round_trip else []
+        return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null), *decoded]
 
     inputs = [whole_text(), F.xxhash64(F.lit(seed), "doc_id"), F.isnull("text")]
-    return annotate(docs, segment, "ids array<int>", inputs, 1 << 17)
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return annotate(docs, segment, schema, inputs, 1 << 17)
 
 
 def decode(rows: DataFrame, model: PieceModel, output: str = "text") -> DataFrame:
@@ -119,21 +131,23 @@ def decode(rows: DataFrame, model: PieceModel, output: str = "text") -> DataFram
     Null ids give null. Control pieces and null elements spell nothing, bytes that are not UTF-8
     become U+FFFD, and an id outside the vocabulary is an error.
     """
-    surfaces, adds_space = model.surfaces, model.adds_space
-
-    def spell(ids: pa.Array, is_null: pa.Array) -> list[pa.Array]:
-        data, places = to_bytes(surfaces.take(ids.flatten()))
-        texts = from_bytes(data, places[offsets_of(pc.list_value_length(ids).to_numpy())])
-        if adds_space:
-            shortened = pc.binary_replace_slice(texts, 0, 1, "")
-            texts = pc.if_else(pc.starts_with(texts, " "), shortened, texts)
-        return [pc.if_else(is_null, None, texts)]
-
+    spell = partial(_spell, model.surfaces, model.adds_space)
     inputs = [F.coalesce("ids", F.array()).cast("array<int>"), F.isnull("ids")]
     spelled = annotate(rows, spell, f"`{output}` binary", inputs, 1 << 18)
     return spelled.withColumn(output, F.make_valid_utf8(F.col(output).cast("string")))
 
 
+def _spell(
+    surfaces: pa.Array, adds_space: bool, ids: pa.Array, is_null: pa.Array
+) -> list[pa.Array]:
+    data, places = to_bytes(surfaces.take(ids.flatten()))
+    texts = from_bytes(data, places[offsets_of(pc.list_value_length(ids).to_numpy())])
+    if adds_space:
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        texts = pc.if_else(pc.starts_with(texts, " "), shortened, texts)
+    return [pc.if_else(is_null, None, texts)]
+
+
 class _Segmentation:
     """A batch's symbols as a linked list, each at the place of its first character."""
 

@@ -11,7 +11,7 @@ from tripmart.llm.byte_repeats import remove_repeated_bytes
 from tripmart.llm.kneser_ney import train_model
 from tripmart.llm.language import identify_language, learn_languages
 from tripmart.llm.line_templates import drop_recurring_lines
-from tripmart.llm.merge_dropout import PieceModel, decode, encode
+from tripmart.llm.merge_dropout import PieceModel, encode
 from tripmart.llm.packing import cut_into_pieces, pack
 from tripmart.llm.quality import judge_quality
 from tripmart.llm.simhash import near_duplicate_groups
@@ -71,7 +71,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its very text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    decoded = decode(encode(read_table(spark, folder), model), model, "decoded")
+    decoded = encode(read_table(spark, folder), model, round_trip=True)
     return decoded.select(
         "doc_id",
         "ids",
