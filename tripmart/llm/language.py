@@ -172,8 +172,8 @@ def keep_known_languages(
 ) -> DataFrame:
     """The documents in one of the learned languages, with a null ``lang`` filled in.
 
-    Texts that are null or have no letter go, and so do those that score under ``min_score``. The
-    default is what chance gives a text in an unknown script at 4,096 dimensions, at the very most.
+    Texts that are null or have no letter go, and so do those that score under ``min_score``. At
+    4,096 dimensions, a text in an unknown script seldom reaches the default by chance.
     """
     rows = docs.select(F.struct("*").alias("original"), "text")
     known = identify_language(rows, profiles).where(
