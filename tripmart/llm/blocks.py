@@ -49,6 +49,8 @@ class Blocks:
     """``docs`` in blocks of about ``block_bytes`` of text. ``size`` is the bytes of them all.
 
     ``tag`` is a further integer, never null, that the passes need to know of each document.
+    ``docs`` must give the same rows whenever it is computed. Copies of a text are spread over the
+    blocks by their ids; only rows that are equal in both id and text always share one.
     """
 
     def __init__(

@@ -151,6 +151,7 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
     Only ``text`` is read. Of equally near languages the first by name wins. A text that is null or
     has no letter gets ``UNDETERMINED`` and 0, as does every text if no language was learned.
+    Every row stays, repeated or not, and an input column with either name is replaced.
     """
     encoder, names = profiles.encoder, profiles.languages
     shared = docs.sparkSession.sparkContext.broadcast(profiles.prototypes)

@@ -48,6 +48,7 @@ def drop_recurring_lines(
     a text with many copies survives once; null ids come last. Rows with the same id and text are
     one document. Lines end at line feeds, and those without a token always stay. A null text stays
     null, it and the empty text have no lines, and a text that loses all its lines becomes empty.
+    Other columns are kept unless they are named like a count, and no rows give no rows.
     """
     busy = _busy_lines(docs, rules)
     lines = _recurring_lines(busy, _constant_places(busy, rules), rules)

@@ -106,6 +106,7 @@ def encode(
     Each candidate merge is skipped with the probability ``dropout``. At 0 the ids are those of
     SentencePiece itself, except that a literal U+2581 is spelled in bytes and so survives. Rows
     with the same ``doc_id`` and text get the same ids; another ``seed`` gives other ones.
+    Other columns are kept unless they are named like an output, and no rows give no rows.
 
     With ``round_trip``, the same task also decodes the ids again, into the column ``decoded``.
     """

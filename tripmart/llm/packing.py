@@ -48,7 +48,9 @@ def cut_into_pieces(
     Each piece has ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``,
     ``ids_crc32`` (the CRC-32 of its ids as little-endian 32-bit numbers) and, ``with_ids``, the
     ``ids`` themselves. A null or empty text is one piece of just ``end_id``, and a repeated row
-    gives its pieces again. The tokenizer is read where this is called and sent to the executors.
+    gives its pieces again. Other columns are ignored, and no rows give no pieces.
+
+    The tokenizer is read where this is called and sent to the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

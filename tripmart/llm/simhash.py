@@ -54,7 +54,8 @@ def near_duplicate_groups(
     of fingerprints, each within ``max_distance`` bits of the next, leads to.
 
     All texts without words are one group. A null id links like any other but names no group, so
-    ``component_id`` is null only where a whole group has no id.
+    ``component_id`` is null only where a whole group has no id. A repeated row is returned as often
+    as it was given, other columns are ignored, and no rows give no rows.
     """
     rows = _with_roots(docs, F.col("doc_id"), shingle_words, max_distance, trie_size)
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))

@@ -46,6 +46,7 @@ def remove_repeated_windows(
     if it is among ``window`` consecutive words that a document with a smaller ``doc_id`` has too.
     All windows are judged on the input. Repeats within a document or among rows with the same id
     stay, a null id comes after all others, and a null text stays null and has no words.
+    Other columns are kept unless they are named like a count, and no rows give no rows.
 
     The sketch has ``depth`` rows of ``counters_per_byte`` counters for each byte of the corpus.
     Its size changes how much is grouped, never the result.

@@ -48,9 +48,13 @@ _SLICE_BYTES = 1 << 21
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_examples`` labelled documents, drawn by a hash of their ids, and at most
-    ``max_features`` features are fitted. ``pairing`` weighs the counterfactual penalty of each
-    sentence, and ``sparsity`` and ``ridge`` those on the weights, against one document's loss."""
+    """The bounds and penalties of a fit.
+
+    It takes at most ``max_examples`` labelled documents, drawn by a hash of their ids, as many of
+    their most frequent distinct swaps, and ``max_features`` features. Against one document's loss,
+    ``pairing`` weighs the counterfactual penalty of each sentence, and ``sparsity`` and ``ridge``
+    those on the weights.
+    """
 
     max_examples: int = 50_000
     max_features: int = 2_000
@@ -114,6 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     """``docs`` with ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only ``text`` is read. A text that is null or has no known feature scores by the bias alone.
+    Every row stays, repeated or not, and an input column with either name is replaced.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
