@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of the
-tables. All but the last return the columns that they were given, with ``n_chars`` up to date. They
-treat nulls, repeated rows and empty tables as their operators in ``tripmart.llm`` do.
+tables. All but the last return the columns that they were given, whatever their names, with
+``n_chars`` up to date. Texts are processed whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,27 +22,44 @@ from tripmart.runtime import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the languages that the corpus is labelled with."""
+    """Keep the documents whose text is in one of the languages that the corpus is labelled with.
+
+    Null texts and those without a letter go, as do all if none is labelled. A null ``lang`` is
+    filled in, and repeated rows stay.
+    """
     return keep_known_languages(docs, learn_languages(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines, and the documents that had nothing else."""
+    """Drop boilerplate lines, and the documents that had nothing else.
+
+    A template stays in the document with the smallest id, null ids last. Repeated rows count once
+    and are treated alike, and null and empty texts stay as they are.
+    """
     return _rewrite_texts(docs, drop_recurring_lines, "n_dropped")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked within three bits."""
+    """Keep the first document of each group whose SimHashes are linked within three bits.
+
+    Null ids come last, one of several repeated rows stays, and texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what repeats 13 words of an earlier document, and drop those that had nothing else."""
+    """Cut what repeats 13 words of an earlier document, and drop those that had nothing else.
+
+    Null ids come last, rows with the same id do not cut each other, and null and empty texts stay.
+    """
     return _rewrite_texts(docs, remove_repeated_windows, "n_removed")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4,096 tokens."""
+    """Give each piece of each document its place in a sequence of 4,096 tokens.
+
+    A null or empty text is one piece of one token, and a repeated row is packed again.
+    """
     return pack(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), end_id=END_OF_DOCUMENT))
 
 
