@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import company_list, final_plan, settings, trip_log
+from tripmart.operators.intervals import overlapping_pairs
 from tripmart.operators.lookup import lookup
 from tripmart.queries import QUERIES
 from tripmart.reports.estimates import vehicle_sketches
@@ -91,6 +92,17 @@ def test_validation_joins_the_log_in_a_single_write(spark, data_dir, monkeypatch
     assert sum("unknown_company" in plan for plan in plans) == 1
 
 
+def test_the_overlaps_of_a_hot_bus_are_found_by_all_tasks(spark):
+    number = F.col("id")
+    bus = F.when(number % 3 == 0, -1).otherwise(number % 500).alias("bus")
+    trips = spark.range(30_000).select(bus, number.alias("start"), (number + 60).alias("end"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        pairs = overlapping_pairs(trips, "bus", bucket=60)
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == sum(10_000 - later for later in range(1, 20))
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+
+
 def test_a_hot_day_is_written_by_many_tasks_and_a_small_day_by_one(spark, lake):
     number = F.col("id")
     day = F.when(number % 100 == 0, number % 700).otherwise(1).cast("int")
