@@ -10,8 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
-from tests.support import bag, final_plan, frame, hash_key, settings
+from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose, with_clashes
+from tests.support import bag, final_plan, frame, hash_key, records, settings
 from tripmart.llm.imatch import SUBSET_SHARES, build_lexicon, fingerprints, likeness
 
 ROWS = [(seed, f"The, THE {prose(seed, 300)} typo{seed}") for seed in range(60)]
@@ -62,11 +62,12 @@ def test_order_case_stop_words_and_rarities_change_nothing(spark, lexicon):
 
 
 def test_every_odd_row_gets_the_fingerprint_of_its_text(spark):
-    docs = with_clashes(documents(spark, odd_rows()))
-    found = fingerprints(docs, build_lexicon(docs), ["doc_id", "text", "place"]).collect()
-    assert bag(row[:2] for row in found) == bag(odd_rows())
-    by_text = {row.text: row.fingerprint for row in found}
-    assert all(by_text[row.text] == row.fingerprint for row in found)
+    docs = with_clashes(documents(spark, odd_rows()).withColumn("body of text", F.col("text")))
+    found = records(fingerprints(docs.withColumn("fingerprint", F.lit(0)), build_lexicon(docs)))
+    assert bag((row["doc_id"], row["body of text"]) for row in found) == bag(odd_rows())
+    assert_passed_through(found)
+    by_text = {row["body of text"]: row["fingerprint"] for row in found}
+    assert all(by_text[row["body of text"]] == row["fingerprint"] for row in found)
     assert by_text[None] == by_text[""] != by_text["x"] != by_text["12 345 !?"]
 
 
@@ -76,6 +77,11 @@ def test_an_empty_table(spark):
 
 
 def test_likeness_skips_the_subsets_that_both_texts_lack(spark):
-    pairs = [("a:b::", "a:b::", 1.0), ("a:b:c::d", "x:b:::d", 0.5), ("a::", "b::", 0.0), ("a", None, None)]
+    pairs = [
+        ("a:b::", "a:b::", 1.0),
+        ("a:b:c::d", "x:b:::d", 0.5),
+        ("a::", "b::", 0.0),
+        ("a", None, None),
+    ]
     table = frame(spark, "one string, other string, expected double", pairs)
     assert bag(table.withColumn("expected", likeness(F.col("one"), F.col("other")))) == bag(pairs)

@@ -24,6 +24,8 @@ from tripmart.llm.frames import BROADCAST_ROWS, lookup_numbers, spare_name, whol
 IDF_BAND = (math.log(10), math.log(10_000))
 SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 8) for _ in range(2)))
 _SEPARATOR = ":"
+# Naming a to z first spares most characters the lookup of their Unicode properties.
+_TERM = r"[a-z\p{IsAlphabetic}\p{N}]+"
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -49,34 +51,47 @@ def fingerprints(
     seed: int = 0,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """For each row of ``docs``, its ``keys`` and the ``fingerprint`` of its text.
+    """``docs`` with the ``fingerprint`` of each text instead of the text.
 
     That is a hexadecimal signature for each random subset, which has one of the ``shares`` of the
     lexicon, with colons between them. A signature is empty if the text has no term of the subset.
     A text with no lexicon term at all is signed by all its terms instead, so such texts are not
-    alike; null and empty texts are. Equal texts have equal fingerprints.
+    alike; null and empty texts are. Equal texts have equal fingerprints. Every row stays, repeated
+    or not, with its other columns; only one named ``fingerprint`` is replaced.
 
-    Only term ids are shuffled, and nothing if ``docs`` are partitioned by some of the ``keys``
-    and the lexicon has at most ``broadcast_rows`` terms.
+    Terms are gathered by ``keys``, of which no value may have very many rows. Only term ids are
+    shuffled, and nothing at all if ``docs`` are partitioned by the keys and the lexicon has at most
+    ``broadcast_rows`` terms.
     """
-    key_names, term_ids = [spare_name("key") for _ in keys], F.col("term_ids")
-    rows = docs.select(*(F.col(key).alias(name) for key, name in zip(keys, key_names)), "text")
-    rows = rows.select(*key_names, _term_ids().alias("term_ids"))
+    aliases, term_ids = {key: spare_name("key") for key in keys}, F.col("term_ids")
+    rows = docs.select(
+        *(F.col(key).alias(alias) for key, alias in aliases.items()),
+        F.struct("*").dropFields("text").alias("row"),
+        _term_ids().alias("term_ids"),
+    )
     rows = rows.withColumn("all_terms", F.xxhash64(F.sort_array(term_ids)))
-    terms = rows.select(*key_names, "all_terms", F.posexplode_outer(term_ids).alias("place", "term_id"))
+    terms = rows.select("*", F.posexplode_outer(term_ids).alias("place", "term_id"))
     terms = lookup_numbers(terms, lexicon.select("term_id", "idf"), ["term_id"], broadcast_rows)
 
+    # Only a text's first term carries the rest of its row, which keeps all others narrow.
     is_first, in_lexicon = F.coalesce("place", F.lit(0)) == 0, F.isnotnull("idf")
-    grouped = terms.where(in_lexicon | is_first).groupBy("all_terms", *key_names)
-    signed = grouped.agg(
-        F.sort_array(F.collect_set(F.when(in_lexicon, F.col("term_id")))).alias("term_ids"),
-        F.count_if(is_first).cast("int").alias("rows"),
+    narrow = terms.where(in_lexicon | is_first).withColumns(
+        {"term_id": F.when(in_lexicon, F.col("term_id")), "row": F.when(is_first, F.col("row"))}
+    )
+    texts = narrow.groupBy("all_terms", *aliases.values()).agg(
+        F.sort_array(F.collect_set("term_id")).alias("term_ids"),
+        F.collect_list("row").alias("rows"),
     )
     signatures = [_signature(term_ids, seed, subset, share) for subset, share in enumerate(shares)]
     signatures[0] = F.when(F.size(term_ids) == 0, F.hex("all_terms")).otherwise(signatures[0])
-    fingerprint = F.lower(F.concat_ws(_SEPARATOR, *signatures))
-    for_each_row = F.explode(F.array_repeat(fingerprint, F.col("rows")))
-    return signed.select(*key_names, for_each_row).toDF(*keys, "fingerprint")
+    signed = spare_name("fingerprint")
+    texts = texts.withColumn(signed, F.lower(F.concat_ws(_SEPARATOR, *signatures)))
+
+    # Taking the keys from the groups, not the rows, lets later steps reuse the partitioning.
+    sources = {**aliases, "fingerprint": signed}
+    rows = texts.withColumn("row", F.explode("rows")).select("row.*", *sources.values())
+    renamed = {name: F.col(source) for name, source in sources.items()}
+    return rows.withColumns(renamed).drop(*sources.values())
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -92,7 +107,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _term_ids() -> Column:
-    terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{IsAlphabetic}\p{N}]+"), 0)
+    terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
 
 
@@ -101,4 +116,6 @@ def _signature(term_ids: Column, seed: int, subset: int, share: float) -> Column
     key, limit = F.xxhash64(F.lit(seed), F.lit(subset)), min(int(share * 2**64) - 2**63, 2**63 - 1)
     drawn = F.filter(term_ids, lambda term_id: F.xxhash64(key, term_id) <= limit)
     # Hashing an empty array changes nothing, which shows it without drawing a second time.
-    return F.replace(F.lpad(F.hex(F.xxhash64(key, drawn)), 16, "0"), F.lpad(F.hex(F.xxhash64(key)), 16, "0"))
+    hashes = F.xxhash64(key, drawn), F.xxhash64(key)
+    signature, of_nothing = (F.lpad(F.hex(value), 16, "0") for value in hashes)
+    return F.replace(signature, of_nothing)
