@@ -43,6 +43,7 @@ IDENTITY_TERMS = (
 NEUTRAL_TERMS = ("people", "person", "local", "tall", "other", "ordinary", "several", "typical")
 STEM_LENGTHS = (4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 2
+_MIN_LIFT = 2
 _SLICE_BYTES = 1 << 21
 
 
@@ -207,7 +208,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _select_features(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Array:
     """The features that toxic texts have more often than chance explains, by the G-test.
 
-    Among n unrelated features the largest G is about 2 ln n, so that is what one has to reach.
+    Among n unrelated features the largest G is about 2 ln n, so that is what one has to reach. In a
+    large sample even common words reach it, so a feature must also be much likelier in toxic texts.
     """
     counts = examples.mapInArrow(_count_features, "feature string, toxic long, total long")
     counts = counts.groupBy("feature").agg(
@@ -217,7 +219,8 @@ def _select_features(examples: DataFrame, toxic: int, total: int, limit: int) ->
     hits, holders = F.col("toxic"), F.col("total")
     apart = _log_likelihood(hits, holders) + _log_likelihood(toxic - hits, total - holders)
     evidence = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total)))
-    telling = (hits * total > holders * toxic) & (evidence >= 2 * math.log(1 + counts.count()))
+    is_marked = hits * (total - toxic) >= _MIN_LIFT * (holders - hits) * toxic
+    telling = is_marked & (evidence >= 2 * math.log(1 + counts.count()))
     best = counts.where(telling).orderBy(evidence.desc(), "feature").limit(limit)
     return pa.array([row.feature for row in best.collect()], pa.string())
 
