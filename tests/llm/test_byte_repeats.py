@@ -34,7 +34,9 @@ def test_matching_statistics_are_the_longest_repeats(monkeypatch, count, packed_
     statistics = index.matching_statistics()
     for string, offset in zip(strings, index.offsets):
         places = range(len(string))
-        longest = [sum(occurrences[string[at : stop + 1]] > 1 for stop in places[at:]) for at in places]
+        longest = [
+            sum(occurrences[string[at : stop + 1]] > 1 for stop in places[at:]) for at in places
+        ]
         assert statistics[offset : offset + len(string)].tolist() == longest
 
 
@@ -46,7 +48,9 @@ def test_near_copies_add_few_runs():
 
 def brute_force(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(data[at : at + length] for data in texts for at in range(len(data) - length + 1))
+    counts = Counter(
+        data[at : at + length] for data in texts for at in range(len(data) - length + 1)
+    )
     for (doc_id, _), data in zip(rows, texts):
         removed = bytearray(len(data))
         for at in range(len(data) - length + 1):
@@ -66,15 +70,16 @@ def assert_equals_brute_force(spark, rows, length, **options):
     return found
 
 
-@pytest.mark.parametrize("length", [200, 21])
-def test_exactly_the_repeated_bytes_go(spark, length):
+@pytest.mark.parametrize(("length", "hot_anchor"), [(200, 2000), (21, 2000), (40, 1)])
+def test_exactly_the_repeated_bytes_go(spark, length, hot_anchor):
     texts = ["a" * length, "b" * (length + 1), "é" * 40_000, "xyz " * 300]
     for seed, size in enumerate([length - 1, length, length + 1, 3 * length]):
         passage, inner = prose(seed, 200)[:size], prose(seed + 50, 200)[:size]
         texts += [f"{prose(seed + 10, 50, 'cc')}<{passage}>", f"{passage}]", f"({inner})[{inner}]"]
     halves = prose(99, 100)[: 2 * length - 2]
     texts += [halves, halves[: length - 1], halves[length - 1 :]]
-    found = assert_equals_brute_force(spark, [*enumerate(texts), *odd_rows()], length, block_bytes=30_000)
+    rows, options = [*enumerate(texts), *odd_rows()], {"hot_anchor": hot_anchor}
+    found = assert_equals_brute_force(spark, rows, length, block_bytes=30_000, **options)
     assert_passed_through(found, "kept", "spans", "n_removed")
 
 

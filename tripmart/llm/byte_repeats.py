@@ -7,7 +7,8 @@ anchors, so an index of the passages of some anchors finds all of their repeats.
 
 1. Anchors are counted. A passage whose anchor occurs once cannot hold a repeat.
 2. A hot anchor would overfill its index. Each of its windows becomes a passage, anchored by the
-   hash of all its bytes, and those anchors are counted in turn.
+   hash of all its bytes, and those anchors are counted in turn. Of overlapping repeated windows a
+   block sends only enough to cover them. Two holders of each, its *witnesses*, always send it.
 3. Passages are grouped by anchor into ``RunLengthIndex``es, whose matching statistics mark the
    long matches. Hashes only route the text; every match is established on the bytes.
 4. The marks return to their documents.
@@ -29,10 +30,12 @@ from tripmart.llm.arrays import (
     merge_spans,
     octets,
     offsets_of,
+    owners,
     portions,
     ranges,
     run_offsets,
     scramble,
+    sums,
 )
 from tripmart.llm.blocks import (
     BLOCK_BYTES,
@@ -64,23 +67,24 @@ def remove_repeated_bytes(
     hot_anchor: int = 2000,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """``docs`` with ``kept``, the UTF-8 bytes that remain, and ``spans``, ``n_bytes``, ``n_removed``.
+    """``docs`` with ``kept`` (the UTF-8 bytes that stay), ``spans``, ``n_bytes``, ``n_removed``.
 
     A byte is removed if it lies in a string of ``min_length`` bytes that also starts anywhere else,
     in the same document or another. So all copies go, and repeated rows remove each other. Matches
     never cross documents. ``spans`` are the maximal removed ranges, half-open and from 0. They may
-    cut through a character, which is why ``kept`` is binary. A null text has no bytes.
+    cut through a character, which is why ``kept`` is binary. A null text has no bytes. Ids play no
+    part, other columns are kept unless they are named like an output, and no rows give no rows.
 
     An anchor is hot if it occurs more than ``hot_anchor`` times. That changes no result.
     """
-    if min_length < 8 or hot_anchor < 256:
-        raise ValueError("min_length must be at least 8, and hot_anchor at least 256")
+    if min_length < 8 or hot_anchor < 1:
+        raise ValueError("min_length must be at least 8, and hot_anchor at least 1")
     blocks = Blocks(docs, block_bytes)
     shards = group_count(docs.sparkSession, blocks.size, _TEXT_BYTES_PER_SHARD)
     router, width = _Router(min_length, hot_anchor, shards), hash_shard_width(shards)
 
     anchors = answer(blocks.ask(router.count_anchors, width), _totals, arrays=2)
-    windows = answer(blocks.ask(router.count_hot_windows, width, anchors), _totals, arrays=2)
+    windows = answer(blocks.ask(router.count_hot_windows, width, anchors), _summons, arrays=2)
     passages = blocks.apply(router.route, _PASSAGE, anchors, windows)
     marks = passages.groupBy("shard").applyInArrow(lambda rows: _mark(rows, min_length), MESSAGE)
     return blocks.annotate(router.cut, _RESULT, anchors, windows, marks)
@@ -98,6 +102,16 @@ class _Passages(NamedTuple):
         return by_anchor[np.unique(self.anchors, return_inverse=True)[1]]
 
 
+class _Candidates(NamedTuple):
+    """The passages that a block sends. Each has one of the distinct ``contents``, by its number."""
+
+    contents: list[bytes]
+    numbers: np.ndarray
+    passages: _Passages
+    totals: np.ndarray
+    is_witness: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Router:
     """The passes over a block. Places count in its texts, each of which a spare byte follows."""
@@ -115,32 +129,35 @@ class _Router:
         anchors, counts = np.unique(windows.anchors, return_counts=True)
         return anchors, np.minimum(counts, 2)
 
-    def route(self, block: Block, *totals: np.ndarray) -> pa.Table:
-        """The block's distinct passages that may hold a repeat, each with its shard."""
-        distinct, numbers, passages, counts = self._candidates(block, *totals)
-        _, firsts, copies = np.unique(numbers, return_index=True, return_counts=True)
-        anchors = passages.anchors[firsts]
-        # A window that very many blocks hold is dealt to several shards, each of which gets plenty.
-        salts = (scramble(block.number) >> 1) % -(-counts[firsts] // self.hot)
+    def route(self, block: Block, *replies: np.ndarray) -> pa.Table:
+        """The block's distinct passages that may hold a repeat, each with its shard.
+
+        A window that very many blocks hold has several shards, and its witnesses go to them all.
+        """
+        sent = self._candidates(block, *replies)
+        _, firsts, copies = np.unique(sent.numbers, return_index=True, return_counts=True)
+        salts = -(-sent.totals[firsts] // self.hot)
+        numbers = owners(offsets_of(np.where(sent.is_witness[firsts], salts, 1)))
+        anchors = sent.passages.anchors[firsts[numbers]]
+        salt = (np.arange(len(numbers)) + (scramble(block.number) >> 2)) % salts[numbers]
         return pa.table(
             {
-                "shard": (anchors + salts) % self.shards,
+                "shard": (anchors + salt) % self.shards,
                 "anchor": anchors,
-                "passage": pa.array(distinct, pa.binary()),
-                "copies": copies,
-                "block": np.full(len(distinct), block.number),
-                "number": np.arange(len(distinct)),
+                "passage": pa.array(sent.contents, pa.binary()).take(numbers),
+                "copies": copies[numbers],
+                "block": np.full(len(numbers), block.number),
+                "number": numbers,
             }
         )
 
-    def cut(self, block: Block, anchors: np.ndarray, windows: np.ndarray, marks: np.ndarray) -> list:
-        """Apply the marks of each distinct passage wherever the block has that passage."""
-        distinct, numbers, passages, _ = self._candidates(block, anchors, windows)
-        marks = marks.reshape(-1, 3)
+    def cut(self, block: Block, *replies: np.ndarray) -> list:
+        """Apply the marks of each distinct passage wherever the block sent that passage from."""
+        sent, marks = self._candidates(block, *replies[:-1]), replies[-1].reshape(-1, 3)
         marks = marks[np.argsort(marks[:, 0])]
-        counts = np.bincount(marks[:, 0], minlength=len(distinct))
-        applied = marks[ranges(offsets_of(counts)[numbers], counts[numbers])]
-        origins = np.repeat(passages.starts, counts[numbers])
+        counts = np.bincount(marks[:, 0], minlength=len(sent.contents))
+        applied = marks[ranges(offsets_of(counts)[sent.numbers], counts[sent.numbers])]
+        origins = np.repeat(sent.passages.starts, counts[sent.numbers])
         return _without_spans(block.texts, origins + applied[:, 1], origins + applied[:, 2])
 
     def _scan(self, block: Block) -> tuple[bytes, _Passages]:
@@ -154,22 +171,33 @@ class _Router:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64, len(starts))
         return _Passages(as_key(hashes), starts, np.ones_like(starts))
 
-    def _candidates(
-        self, block: Block, anchor_totals: np.ndarray, window_totals: np.ndarray
-    ) -> tuple[list[bytes], np.ndarray, _Passages, np.ndarray]:
-        """The passages with a repeated anchor: their distinct contents, the number of each one's
-        content, the passages themselves and the totals of their anchors."""
+    def _candidates(self, block: Block, totals: np.ndarray, summons: np.ndarray) -> _Candidates:
         data, passages = self._scan(block)
-        windows = self._hot_windows(data, passages, anchor_totals)
-        totals = passages.spread(anchor_totals * (anchor_totals <= self.hot))
-        totals = np.concatenate([totals, windows.spread(window_totals)])
-        shared = totals > 1
-        found = _Passages(*(np.concatenate(both)[shared] for both in zip(passages, windows)))
-        stops = found.starts + found.windows + self.length - 1
+        windows = self._hot_windows(data, passages, totals)
+        totals = passages.spread(totals)
+        window_totals, is_witness = np.divmod(windows.spread(summons), 2)
+        chosen = np.flatnonzero(window_totals > 1)
+        chosen = chosen[(is_witness[chosen] > 0) | _covering(windows.starts[chosen], self.length)]
+        shared = (totals > 1) & (totals <= self.hot)
+
+        def pick(of_passages: np.ndarray, of_windows: np.ndarray) -> np.ndarray:
+            return np.concatenate([of_passages[shared], of_windows[chosen]])
+
+        sent = _Passages(*map(pick, passages, windows))
+        stops = sent.starts + sent.windows + self.length - 1
         known: dict[bytes, int] = {}
-        contents = map(data.__getitem__, map(slice, memoryview(found.starts), memoryview(stops)))
+        contents = map(data.__getitem__, map(slice, memoryview(sent.starts), memoryview(stops)))
         numbers = np.fromiter((known.setdefault(each, len(known)) for each in contents), np.int64)
-        return list(known), numbers, found, totals[shared]
+        is_witness = pick(np.zeros_like(totals), is_witness)
+        return _Candidates(list(known), numbers, sent, pick(totals, window_totals), is_witness)
+
+
+def _covering(starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the windows at the ascending ``starts`` suffice to cover what all of them cover."""
+    needed = starts % length == 0
+    runs = run_offsets(starts - np.arange(len(starts)))
+    needed[runs[:-1]] = needed[runs[1:] - 1] = True
+    return needed
 
 
 def _anchored_passages(data: np.ndarray, offsets: np.ndarray, length: int) -> _Passages:
@@ -209,6 +237,17 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(groups, counts).astype(np.int64)[groups]
 
 
+def _summons(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Twice each key's total, plus 1 for two of its holders, which differ from key to key."""
+    order = np.argsort(keys, kind="stable")
+    offsets = run_offsets(keys[order])
+    group = owners(offsets)
+    is_witness = (np.arange(len(keys)) + keys[order]) % np.diff(offsets)[group] < 2
+    replies = np.empty_like(keys)
+    replies[order] = 2 * sums(counts[order], offsets)[group] + is_witness
+    return replies
+
+
 def _mark(rows: pa.Table, length: int) -> pa.Table:
     """Tell the blocks what is repeated in one shard's passages: (number, start, stop) triples."""
     rows = rows.sort_by("anchor")
