@@ -12,9 +12,10 @@ fetches the entries that it needs. Both ways give the same numbers.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ _START, _END = b"\xff", b"\xfe"
 _IN_WORD = np.array([bytes([byte]).isalnum() or 0x80 <= byte < ord(_END) for byte in range(256)])
 _STARTS_WORD = np.outer(~_IN_WORD, _IN_WORD).ravel()
 _GRAM, _CONTEXT = 0, 1
-_SLICE_BYTES = 1 << 21
-_PENDING_GRAMS = 1 << 21
+_SLICE_BYTES = 1 << 20
+_PENDING_GRAMS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,13 @@ class NgramModel:
     arrays: DataFrame
 
 
+class TextMeasure(NamedTuple):
+    """The columns of ``schema``, and how to ``compute`` them from an Arrow array of texts."""
+
+    schema: str
+    compute: Callable[[pa.Array], list[np.ndarray]]
+
+
 def language_key() -> Column:
     """A number for the value of ``lang``. Rows without a language count as one more language."""
     return F.xxhash64(F.col("lang").cast("string"))
@@ -76,22 +84,32 @@ def train_model(docs: DataFrame, order: int = 5, shard_entries: int = 1 << 18) -
 
 
 def add_perplexity(
-    docs: DataFrame, model: NgramModel, broadcast_entries: int = BROADCAST_ENTRIES
+    docs: DataFrame,
+    model: NgramModel,
+    broadcast_entries: int = BROADCAST_ENTRIES,
+    along: Sequence[TextMeasure] = (),
 ) -> DataFrame:
     """``docs`` with ``log_perplexity``: the text's nats per word under the model of its ``lang``.
 
     Every byte is scored, but only runs of letters and digits count as words, so markup between them
     makes a text costlier. The end of the text counts as a byte and a word, so null and empty texts
     have a value too. In a language that the model has not seen, all bytes are equally likely.
+
+    The measures ``along`` are taken in the same pass, which spares each task a second worker.
     """
-    order, schema = model.order, "log_perplexity double"
+    order = model.order
+    schema = ", ".join([*(measure.schema for measure in along), "log_perplexity double"])
+
+    def measures(texts: pa.Array, languages: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+        others = (column for measure in along for column in measure.compute(texts))
+        return [*others, _perplexities(texts, languages, order, partial(_find, *arrays))]
+
     if model.entries <= broadcast_entries:
         stored = model.arrays.toArrow().sort_by("shard")
         shared = docs.sparkSession.sparkContext.broadcast(_arrays_of(stored))
 
         def score(texts: pa.Array, languages: pa.Array) -> list[np.ndarray]:
-            find = partial(_find, *shared.value)
-            return [_perplexities(texts, languages.to_numpy(), order, find)]
+            return measures(texts, languages.to_numpy(), *shared.value)
 
         return annotate(docs, score, schema, [whole_text(), language_key()], _SLICE_BYTES)
 
@@ -102,8 +120,8 @@ def add_perplexity(
         return reply_to(mail, lambda keys: _find(hashes % width, weights, keys).view(np.int32), 1)
 
     def score_block(block: Block, replies: np.ndarray) -> list[np.ndarray]:
-        excerpt = _needed_hashes(block, order), replies.astype(np.int32).view(np.float32)
-        return [_perplexities(block.texts, block.tags, order, partial(_find, *excerpt))]
+        weights = replies.astype(np.int32).view(np.float32)
+        return measures(block.texts, block.tags, _needed_hashes(block, order), weights)
 
     questions = blocks.ask(lambda block: [_needed_hashes(block, order)], width).groupBy("shard")
     replies = questions.cogroup(model.arrays.groupBy("shard")).applyInArrow(serve, MESSAGE)

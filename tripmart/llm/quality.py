@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import covered, owners, sums
-from tripmart.llm.frames import annotate, lookup_numbers, spare_name, whole_text
-from tripmart.llm.kneser_ney import NgramModel, add_perplexity, language_key
+from tripmart.llm.frames import lookup_numbers, spare_name
+from tripmart.llm.kneser_ney import NgramModel, TextMeasure, add_perplexity, language_key
 from tripmart.llm.texts import split_words, to_bytes, window_starts
 from tripmart.runtime import materialize
 
@@ -42,31 +42,25 @@ class QualityRules:
     min_spread: float = 0.25
 
 
-def add_text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with five counts, all 0 for a null text. Words lie between ASCII white space.
-
-    They are ``n_words``, their characters (``word_chars``), ``n_symbols``, the lines with a word
-    that equal an earlier line (``n_dup_lines``), and the words in windows of five that the text
-    has more than once (``n_repeat_words``).
-    """
-    return annotate(docs, _text_counts, _COUNTS, [whole_text()], 1 << 18)
-
-
 def judge_quality(
     docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """A verdict for each row: its columns except ``text``, those of ``add_text_counts``, and
+    """A verdict for each row: its columns except ``text``, and
 
+    - ``n_words`` between ASCII white space, their characters (``word_chars``) and ``n_symbols``;
+    - ``n_dup_lines``, which have a word and equal an earlier line;
+    - ``n_repeat_words``, which lie in windows of five that the text has more than once;
     - ``base_failed``: it has too few words or too many repeated ones, as null and empty texts do;
     - ``log_perplexity``, and its language's band from ``band_low`` to ``band_high``;
     - ``kept``: it passed the base rules and lies in the band, whose ends are included.
 
     A band is set by all texts of the language that passed the base rules, and is null if none did.
-    Copies of a text count once. Rows whose ``lang`` is null have a band of their own.
+    Copies of a text count once. Rows whose ``lang`` is null have a band of their own. Every row
+    stays, repeated or not, and an input column that is named like an output is replaced.
     """
     words, perplexity, language = F.col("n_words"), F.col("log_perplexity"), spare_name("language")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    measured = add_perplexity(add_text_counts(docs), model).drop("text")
+    measured = add_perplexity(docs, model, along=[TextMeasure(_COUNTS, _text_counts)]).drop("text")
     measured = measured.withColumn("base_failed", (words < rules.min_words) | repetitive)
     measured = materialize(measured.drop("band_low", "band_high"), "measures")
     measured = measured.withColumn(language, language_key())
