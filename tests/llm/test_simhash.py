@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose, with_clashes
-from tests.support import bag, frame, records
+from tests.support import bag, final_plan, frame, records, settings
 from tripmart.llm import hamming_trie
 from tripmart.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 
@@ -99,9 +99,10 @@ def test_groups_follow_chains(spark, corpus):
 
 
 def test_one_row_of_each_group_stays(spark, corpus):
-    kept = records(
-        drop_near_duplicates(with_clashes(documents(spark, [row[:2] for row in corpus])))
-    )
+    result = drop_near_duplicates(with_clashes(documents(spark, [row[:2] for row in corpus])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" not in final_plan(result).split("SortMergeJoin")[0]
+    kept = records(result)
     assert_passed_through(kept)
     expected = {(doc_id, text) for doc_id, text, _, first in corpus if doc_id == first}
     assert bag((row["doc_id"], row["text"]) for row in kept) == bag(expected)

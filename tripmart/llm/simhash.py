@@ -72,9 +72,11 @@ def drop_near_duplicates(
     """
     key = document_key().alias("key")
     rows = _with_roots(docs, key, shingle_words, max_distance, trie_size)
-    firsts = rows.groupBy("root").agg(F.min("key").alias("key"))
-    once = top_per_key(docs.select(key, F.struct("*").alias("original")), ["key"], [F.lit(0)], 1)
-    return once.join(firsts, "key", "left_semi").select("original.*")
+    firsts = rows.groupBy("root").agg(F.min("key").alias("key")).select("key.*")
+    keyed = docs.select(key, F.struct("*").alias("original")).select("key.*", "original")
+    # With the same plain columns as keys, dropping repeated rows reuses the join's shuffle.
+    kept = top_per_key(keyed.join(firsts, firsts.columns), firsts.columns, [F.lit(0)], 1)
+    return kept.select("original.*")
 
 
 def link_fingerprints(
