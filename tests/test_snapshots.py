@@ -7,12 +7,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import NOW, RUN_ID, bag, failing, files_under, frame, utc
 from tripmart.functions.run_ids import format_run_id
 from tripmart.layout import TRIP_LOG
 from tripmart.operators import runs
+from tripmart.quality.cleanup_trial import rehearse_cleanup
 from tripmart.quality.queries import bronze_zone_cleanup, snapshot_retention
+from tripmart.sources.scratch import ScratchFolder
 from tripmart.sources.snapshots import NoSnapshotError
 
 LISTING = "dataset string, run_id string, file_name string, size_bytes bigint"
@@ -164,3 +167,44 @@ def test_a_rehearsed_cleanup_removes_only_its_own_stand_ins(spark, lake):
     zone = Path(left.inputFiles()[0].removeprefix("file://")).parents[1]
     assert len(list(zone.glob("run=*"))) == 2
     assert files_under(lake, "") == before
+
+
+def test_the_driver_does_not_handle_each_file_of_a_rehearsed_cleanup(spark, tmp_path):
+    files = [(str(n), noon(day), "_SUCCESS", 0) for n in range(20) for day in range(1, 6)]
+    frame(spark, LISTING, files).write.parquet(str(tmp_path / "bronze_files.parquet"))
+    left = bronze_zone_cleanup(spark, str(tmp_path))
+    assert bag(left) == bag(file[:3] for file in files if file[1] >= noon(3))
+    (listing,) = left.inputFiles()
+    stand_ins = Path(listing.removeprefix("file://")).parents[1].glob("run=*/*")
+    assert [file.stat().st_size for file in stand_ins] == [0] * 60
+
+
+def test_a_cleanup_in_many_shards_keeps_odd_names_and_repeated_rows(spark):
+    # Made up for the test: names that no file could have, or that would lead out of a folder.
+    names = ["../../x", ".hidden", "_a/b", "", "A", "a", "a", None, '+ %41"\\\n*', "é" * 3000]
+    files = [
+        (dataset, run_id, name, 7)
+        for dataset in ("..", "a/b", "")
+        for run_id in (noon(1), noon(19), "..")
+        for name in names
+    ]
+    left = rehearse_cleanup(frame(spark, LISTING, files), NOW, runs.Retention(), files_per_shard=25)
+    assert bag(left) == bag(file for file in files if file[1] != noon(1))
+    zone = Path(left.inputFiles()[0].removeprefix("file://")).parents[2]
+    assert len(list(zone.glob("shard=*"))) > 1
+    assert [len(list(zone.glob(found))) for found in ("*/run=*", "*/run=*/*")] == [6, 60]
+
+
+@pytest.mark.parametrize("files", [[], [("things", noon(1), "unfinished", 1)]])
+def test_a_cleanup_may_leave_nothing(spark, files):
+    left = rehearse_cleanup(frame(spark, LISTING, files), NOW, runs.Retention())
+    assert left.columns == [*runs.RUN, "file_name", "size_bytes"] and left.collect() == []
+
+
+def test_a_scratch_folder_removes_nothing_outside_itself(spark):
+    own, other = ScratchFolder(spark, "trial"), ScratchFolder(spark, "trial")
+    for folder in (own, other):
+        folder.path.make_folder()
+    with pytest.raises(PythonException, match="not a path inside"):
+        own.remove_folders(frame(spark, "path string", [(f"../{other.path.name}",)]))
+    assert other.path.exists()

@@ -8,33 +8,80 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.runs import RUN, Retention, catalog_runs, decide_retention
+from tripmart.operators.runs import RUN, Retention, catalog_runs, decide_retention, expired_files
 from tripmart.runtime import materialize
 from tripmart.sources.scratch import ScratchFolder
 
+FILES_PER_SHARD = 20_000
 _STAND_IN = "dataset string, run_id string, file_name string, size_bytes bigint"
+_LONGEST_NAME = 240
 
 
-def rehearse_cleanup(listing: DataFrame, clock: datetime, retention: Retention) -> DataFrame:
+def rehearse_cleanup(
+    listing: DataFrame,
+    clock: datetime,
+    retention: Retention,
+    files_per_shard: int = FILES_PER_SHARD,
+) -> DataFrame:
     """The rows of ``listing`` whose stand-in files are still there once expired runs are removed.
 
-    Each run gets a folder, named by a hash so that no name in the listing can steer a removal. Each
-    row gets a file in it that holds the row. Runs are found, and the result is read, from storage.
+    Each run gets a folder, named by a hash so that no name in the listing can steer a removal, and
+    each row a file in it. The folders are dealt into shards of about ``files_per_shard`` files, and
+    a task makes, lists or cleans one shard. Runs are found, and the result is read, from storage.
     """
-    zone = ScratchFolder(listing.sparkSession, "trial-zone")
-    run_folder = F.sha2(F.to_json(F.array(*RUN)), 256)
-    stand_ins = listing.select(*RUN, "file_name", "size_bytes", run_folder.alias("run"))
-    tasks = listing.sparkSession.sparkContext.defaultParallelism
-    writer = stand_ins.repartition(tasks, "run", F.pmod(F.hash("file_name"), 2)).write
-    writer.option("maxRecordsPerFile", 1).partitionBy("run").json(zone.path.uri)
+    spark = listing.sparkSession
+    zone = ScratchFolder(spark, "trial-zone")
+    shards = listing.count() // files_per_shard + 1
+    zone.create_files(_stand_ins(listing, shards))
 
     def stored() -> DataFrame:
-        return zone.read("json", _STAND_IN)
+        folder = F.format_string("shard=%s", "id").alias("path")
+        return _rows_of(zone.list_files(spark.range(shards, numPartitions=shards).select(folder)))
 
-    decisions = decide_retention(materialize(catalog_runs(stored()), "runs"), clock, retention)
-    expired = decisions.where(F.col("action") == "expire").select(run_folder)
-    zone.remove_children(f"run={name}" for (name,) in expired.toLocalIterator())
-    return stored()
+    found = materialize(stored(), "zone-listing")
+    decisions = decide_retention(materialize(catalog_runs(found), "runs"), clock, retention)
+    expired = expired_files(found, decisions).repartitionById(shards, "shard")
+    zone.remove_folders(expired.select("shard", F.col("folder").alias("path")).distinct())
+
+    # Each shard keeps the listing of what is left beside its runs.
+    left = stored().drop("folder").withColumn("listing", F.lit("left"))
+    left.write.mode("append").partitionBy("shard", "listing").parquet(zone.path.uri)
+    return zone.read("shard=*/listing=left", _STAND_IN)
+
+
+def _stand_ins(listing: DataFrame, shards: int) -> DataFrame:
+    """The ``path`` and ``text`` of a file for each row, in one partition for each shard.
+
+    A file's name spells its row, so it takes no space and need not be opened. Only a row that is
+    too long for a name is written into the file. A serial number keeps repeated rows apart.
+    """
+    run = F.sha2(F.to_json(F.array(*RUN)), 256)
+    placed = listing.withColumn("run", run).withColumn("shard", F.pmod(F.hash("run"), shards))
+    serial = F.row_number().over(
+        Window.partitionBy("shard", "run").orderBy("file_name", "size_bytes")
+    )
+    row = F.array(*RUN, "file_name", F.col("size_bytes").cast("string"), serial.cast("string"))
+    sharded = placed.repartitionById(shards, "shard")
+    spelled = sharded.withColumn("row", F.url_encode(F.to_json(row)))
+    fits = F.length("row") <= _LONGEST_NAME
+    name = F.when(fits, F.col("row")).otherwise(F.sha2("row", 256))
+    return spelled.select(
+        F.format_string("shard=%s/run=%s/%s", "shard", "run", name).alias("path"),
+        F.when(fits, "").otherwise(F.col("row")).alias("text"),
+    )
+
+
+def _rows_of(files: DataFrame) -> DataFrame:
+    """The row that each stand-in spells, with its ``shard`` and the ``folder`` of its run."""
+    path, text, row = F.col("path"), F.col("text"), F.col("row")
+    spelled = F.when(text == "", F.substring_index(path, "/", -1)).otherwise(text)
+    stand_ins = files.where(path.contains("/run="))
+    return stand_ins.withColumn("row", F.from_json(F.url_decode(spelled), "array<string>")).select(
+        *(row[index].alias(name) for index, name in enumerate([*RUN, "file_name"])),
+        row[3].cast("bigint").alias("size_bytes"),
+        F.regexp_extract(path, r"\Ashard=([0-9]+)", 1).cast("int").alias("shard"),
+        F.substring_index(path, "/", 2).alias("folder"),
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.runtime import default_setting, scratch_folder
@@ -12,7 +15,11 @@ from tripmart.sources.storage import LISTING_TASKS, StoragePath
 
 class ScratchFolder:
     """A new folder with a random name in the cluster's shared working folder. It cannot be
-    pointed at a place that exists, so all that it ever holds was written after it was made."""
+    pointed at a place that exists, so all that it ever holds was written after it was made.
+
+    Spark's readers and writers pass every file name through the driver. Here tasks create, list and
+    remove small files themselves, each for its partition of a table of relative ``path`` values.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._path = StoragePath(spark, scratch_folder(spark, purpose))
@@ -22,16 +29,61 @@ class ScratchFolder:
         """Where to write."""
         return self._path
 
-    def read(self, file_format: str, schema: str) -> DataFrame:
-        """The rows of all files that lie in the folder now, at any depth."""
+    def read(self, pattern: str, schema: str) -> DataFrame:
+        """The rows of the Parquet folders that match ``pattern``; none if there is no match."""
         spark = self._path.spark
-        reader = spark.read.format(file_format).schema(schema).option("recursiveFileLookup", True)
+        folders = [folder.pattern for folder in self._path.glob(pattern)]
         with default_setting(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            return reader.load(self._path.pattern)
-
-    def remove_children(self, names: Iterable[str]) -> None:
-        """Remove those of the folder's own entries that have one of ``names``, with all in them."""
-        own = {child.name: child for child in self._path.glob("*")}
-        for name in names:
-            if name in own and not own[name].file_system.delete(own[name].hadoop_path, True):
-                raise OSError(f"Could not remove {own[name]}")
+            return spark.read.schema(schema).parquet(*folders)
+
+    def create_files(self, files: DataFrame) -> None:
+        """Write each ``text`` to its ``path``, with the folders that lead there."""
+
+        def create(storage: FileSystem, root: str, path: str, text: str) -> None:
+            storage.create_dir(f"{root}/{path}".rpartition("/")[0])
+            with storage.open_output_stream(f"{root}/{path}", compression=None) as file:
+                file.write(text.encode())
+
+        self._for_each(files.select("path", "text"), create).count()
+
+    def list_files(self, folders: DataFrame) -> DataFrame:
+        """The ``path`` and ``text`` of all files below ``folders``, empty and hidden ones too."""
+
+        def find(storage: FileSystem, root: str, path: str) -> list[dict[str, str]]:
+            def read(name: str) -> str:
+                with storage.open_input_stream(name, compression=None) as file:
+                    return file.read().decode()
+
+            below = FileSelector(f"{root}/{path}", allow_not_found=True, recursive=True)
+            return [
+                {"path": file.path[len(root) + 1 :], "text": read(file.path) if file.size else ""}
+                for file in storage.get_file_info(below)
+                if file.is_file
+            ]
+
+        return self._for_each(folders.select("path"), find)
+
+    def remove_folders(self, folders: DataFrame) -> None:
+        """Remove those of the folder's own subfolders that ``folders`` name, with all in them."""
+
+        def remove(storage: FileSystem, root: str, path: str) -> None:
+            # A task that is retried finds some of its folders gone.
+            if storage.get_file_info(f"{root}/{path}").type == FileType.Directory:
+                storage.delete_dir(f"{root}/{path}")
+
+        self._for_each(folders.select("path"), remove).count()
+
+    def _for_each(self, rows: DataFrame, action: Callable[..., list | None]) -> DataFrame:
+        # Arrow knows Hadoop's s3a scheme as s3.
+        uri = re.sub("^s3a:", "s3:", self._path.qualified().hadoop_path.toUri().toASCIIString())
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    if {"", ".", ".."}.intersection(row["path"].split("/")):
+                        raise ValueError(f"{row['path']!r} is not a path inside {uri}")
+                    if found := action(storage, root, **row):
+                        yield pa.RecordBatch.from_pylist(found)
+
+        return rows.mapInArrow(run, "path string, text string")
