@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.layout import CAUSE_LIST, COMPANY_LIST, TRIP_LOG, VEHICLE_SKETCHES
 from tripmart.plans.gold import STAR_TABLES, Star
 from tripmart.reports import companies, estimates, fleet, groups, lines, reliability, service
-from tripmart.sources.exports import open_source, snapshots
+from tripmart.sources.exports import in_small_tasks, open_source, snapshots
 from tripmart.sources.lake import Lake
 
 
@@ -110,7 +110,8 @@ def vehicle_duties(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """How many buses each company had on the road at once, at each day's peak."""
-    return fleet.peak_fleet(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
+    source = in_small_tasks(open_source(spark, folder))
+    return fleet.peak_fleet(source.snapshot(TRIP_LOG), source.snapshot(COMPANY_LIST))
 
 
 def fleet_reliability_curves(spark: SparkSession, folder: str) -> DataFrame:

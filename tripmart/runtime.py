@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.storage import StoragePath
 
+# A stored trip takes about ten bytes, but some hundred in a sort or a hash table. So this much of a
+# table, or of a shuffle, is all that a task should get: about a million rows.
+TASK_BYTES = 8 * 2**20
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SHORT_LIVED: ContextVar[list[StoragePath]] = ContextVar("short_lived")
 
 
@@ -33,6 +41,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_sized_for(rows: DataFrame) -> SparkSession:
+    """A session in which a job on the stored table ``rows`` gets more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and only when a result is computed. So the settings go
+    into a copy of the table's session, which the result keeps; the caller's own is left alone.
+    Settings that ask for smaller tasks hold. A table that fits one task keeps its session.
+    """
+    spark = rows.sparkSession
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= TASK_BYTES:
+        return spark
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(name, value)
+
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for name in _TASK_SIZES:
+        sized.conf.set(name, min(in_bytes(spark.conf.get(name)), TASK_BYTES))
+    # Hashing fills partitions unevenly, and a task after a shuffle often holds its rows twice.
+    usual = spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    sized.conf.set(_SHUFFLE_PARTITIONS, max(usual, 2 * size // TASK_BYTES))
+    return sized
+
+
 def materialize(rows: DataFrame, purpose: str, *, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 

@@ -7,13 +7,15 @@ is first restored into a lake of its own.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.layout import TRIP_LOG
+from tripmart.runtime import session_sized_for
 from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import UTF_8, first_line, visible_name
 from tripmart.sources.storage import StoragePath, move_all
@@ -74,6 +76,11 @@ def open_source(spark: SparkSession, folder: str, encoding: str = UTF_8) -> Sour
     return Lake(spark, root.uri, encoding) if is_lake else Export(spark, root.uri)
 
 
+def in_small_tasks(source: Source) -> Source:
+    """``source`` for a job that sorts or hashes single trips, and so must bound a task's rows."""
+    return replace(source, spark=session_sized_for(source.snapshot(TRIP_LOG)))
+
+
 def snapshots(spark: SparkSession, folder: str, *datasets: str) -> list[DataFrame]:
     """The newest snapshots of ``datasets`` in the lake or export at ``folder``."""
     source = open_source(spark, folder)
