@@ -20,7 +20,7 @@ from tripmart.plans.refresh import refresh
 from tripmart.plans.rehearsal import CLOCK
 from tripmart.quality import checks, cleanup_trial, raw_files, trip_log
 from tripmart.runtime import scratch_folder
-from tripmart.sources.exports import open_source, snapshots
+from tripmart.sources.exports import in_small_tasks, open_source, snapshots
 from tripmart.sources.raw_csv import UTF_8
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def snapshot_size_drift(spark: SparkSession, folder: str, factor: float = 2.0) -
 
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the candidate keys of the main tables are unique."""
-    source = open_source(spark, folder)
+    source = in_small_tasks(open_source(spark, folder))
     dimension = source.company_dimension()
     candidates = {
         "dim_key": (dimension, ["sk_empresa"]),
@@ -103,7 +103,8 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_keys_top50(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 most repeated trip keys."""
-    return most_repeated(*snapshots(spark, folder, TRIP_LOG), trip.KEY, 50)
+    source = in_small_tasks(open_source(spark, folder))
+    return most_repeated(source.snapshot(TRIP_LOG), trip.KEY, 50)
 
 
 def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
