@@ -46,6 +46,7 @@ def export(spark, tmp_path_factory) -> str:
         "company_peak_fleet",
         "unique_key_check",
         "duplicate_keys_top50",
+        "fleet_reliability_curves",
     ],
 )
 def test_a_large_log_gives_the_same_rows_from_smaller_tasks(spark, export, monkeypatch, name):

@@ -116,7 +116,8 @@ def company_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_reliability_curves(spark: SparkSession, folder: str) -> DataFrame:
     """How far each company's buses run before a trip is interrupted, as survival curves."""
-    spells = reliability.spells(*snapshots(spark, folder, TRIP_LOG, COMPANY_LIST))
+    source = in_small_tasks(open_source(spark, folder))
+    spells = reliability.spells(source.snapshot(TRIP_LOG), source.snapshot(COMPANY_LIST))
     return reliability.survival_curves(spells)
 
 

@@ -17,31 +17,42 @@ def spells(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     """Each bus's runs from one interruption to the next: ``codigo_empresa``, ``km``, ``failed``.
 
     A spell ends with the start of an interrupted trip, and the last one may be unfinished. It
-    belongs to the company with most of its trips. A bus's trips are sorted a day at a time, and
-    each day is told only of the last interruption before it.
+    belongs to the company with most of its trips. A bus's trips are sorted a day at a time and at
+    once reduced to the stretches between that day's interruptions. Only these are stored, told of
+    the last interruption before their day, and joined to the company list.
     """
     start = F.col("start")
-    trips = compute_once(latest_records(trip_log), start=trip.start_minute())
-    measures = {
-        "trips": F.count("*"),
-        "metres": total_of_positives(trip.metres()),
-        "interruptions": F.count_if(F.col("ocorrencia") == trip.INTERRUPTED),
-    }
-    trips = trips.where(present("veiculo", "start"))
-    starts = company_totals(trips, company_list, ["veiculo", "start"], measures)
-    starts = materialize(starts.withColumn("day", F.floor(start / dates.MINUTES_PER_DAY)), "starts")
-
-    last_failure = F.max(F.when(F.col("interruptions") > 0, start))
+    trips = compute_once(latest_records(trip_log), start=trip.start_minute(), metres=trip.metres())
+    trips = trips.where(present("veiculo", "start")).select(
+        "veiculo",
+        F.floor(start / dates.MINUTES_PER_DAY).alias("day"),
+        start,
+        "empresa_operadora",
+        "metres",
+        F.when(F.col("ocorrencia") == trip.INTERRUPTED, start).alias("failure"),
+    )
+    last_failure = F.max("failure")
     earlier = Window.rangeBetween(Window.unboundedPreceding, -1)
-    days = starts.groupBy("veiculo", "day").agg(last_failure.alias("carried"))
+    same_day = last_failure.over(earlier.partitionBy("veiculo", "day").orderBy(start))
+    stretches = (
+        trips.withColumn("since", same_day)
+        .groupBy("veiculo", "day", "since", "empresa_operadora")
+        .agg(
+            F.count("*").alias("trips"),
+            total_of_positives(F.col("metres")).alias("metres"),
+            last_failure.alias("failure"),
+        )
+    )
+    stretches = materialize(stretches, "stretches")
+
+    days = stretches.groupBy("veiculo", "day").agg(last_failure.alias("carried"))
     earlier_days = earlier.partitionBy("veiculo").orderBy("day")
     days = days.withColumn("carried", F.max("carried").over(earlier_days))
-    same_day = last_failure.over(earlier.partitionBy("veiculo", "day").orderBy(start))
-    since = F.coalesce(same_day, "carried")
-    labelled = starts.join(days, ["veiculo", "day"]).withColumn("since", since)
+    since = F.coalesce("since", "carried")
+    labelled = stretches.join(days.hint("merge"), ["veiculo", "day"]).withColumn("since", since)
 
-    shares = labelled.groupBy("veiculo", "since", "codigo_empresa")
-    shares = shares.agg(*(F.sum(name).alias(name) for name in measures))
+    sums = {"trips": F.sum("trips"), "metres": F.sum("metres"), "interruptions": F.count("failure")}
+    shares = company_totals(labelled, company_list, ["veiculo", "since"], sums)
     whole = shares.groupBy("veiculo", "since").agg(
         heaviest(F.col("codigo_empresa"), F.col("trips")).alias("codigo_empresa"),
         F.expr("sum(metres) div 1000").alias("km"),
