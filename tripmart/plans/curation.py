@@ -18,6 +18,12 @@ from tripmart.sources.exports import Source
 from tripmart.sources.lake import Lake
 
 SNAPSHOT_ORIGIN = "snapshot"
+# A start that exists in every month. One match clears most records, without reading their date.
+_PLAIN_START = (
+    r"(?:0[1-9]|1[0-9]|2[0-8])/(?:0[1-9]|1[0-2])/[1-9][0-9]{3} (?:[01][0-9]|2[0-3]):[0-5][0-9]"
+)
+# The age of a record without a closing time, which ranks below all others.
+_NEVER_CLOSED = 2**62
 # Among records closed at the same time, the smallest in these columns survives.
 _TIE_BREAKERS = (
     "empresa_operadora",
@@ -60,37 +66,47 @@ def publish_trip_history(lake: Lake, source: Source) -> None:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The unrepaired records that even a repair leaves without a start or line, with ``reason``."""
-    faults = {"no_start": F.isnull("start"), "no_line": F.isnull("line")}
-    reason = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
-    faulty = _with_repairs(records).where(~present("start", "line"))
-    return faulty.select(*records.columns, reason.alias("reason"))
+    no_start, no_line = _day().isNull() | _departure().isNull(), _trimmed("linha").isNull()
+    reason = F.concat_ws(",", F.when(no_start, "no_start"), F.when(no_line, "no_line"))
+    plain = parsing.has_shape(F.concat_ws(" ", "viagem", "saida"), _PLAIN_START)
+    doubtful = ~(present("viagem", "saida") & plain)
+    return records.where((doubtful & no_start) | no_line).withColumn("reason", reason)
 
 
 def trip_history(records: DataFrame, company_lists: DataFrame) -> DataFrame:
     """One typed row per repaired line, bus and start: its most recently closed record, and the
     number of ``records`` merged into it. A company code counts as the integer that it reads as."""
-    latest_first = _nulls_last(-F.unix_seconds(trip.closed_at()), "age")
+    # This aggregate runs as a sort, in which a leading number settles most comparisons.
+    keys = ("start", "line", "bus")
     ties = (part for name in _TIE_BREAKERS for part in _nulls_last(F.col(name), name))
     usable = _with_repairs(records).where(present("start", "line"))
-    merged = usable.groupBy("line", "bus", "start").agg(
-        F.min(F.struct(*latest_first, *ties)).alias("survivor"), F.count("*").alias("records")
+    merged = usable.groupBy(*keys).agg(
+        F.min(F.struct("age", *ties)).alias("survivor"), F.count("*").alias("records")
+    )
+    arrival = parsing.parse_clock(F.col("chegada"))
+    typed = compute_once(
+        merged.select(*keys, "survivor.*", "records"),
+        code=parsing.parse_integer(F.col("empresa_operadora")),
+        minutes=F.pmod(arrival - F.col("start"), dates.MINUTES_PER_DAY).cast("int"),
+        metres=trip.metres(),
+        riders=trip.riders(),
     )
-    code = parsing.parse_integer(F.col("survivor.empresa_operadora")).alias("code")
+    survivors = typed.select(*keys, "code", "minutes", "metres", "riders", "ocorrencia", "records")
+
+    # Without their hash keys, which do not compress, many more companies fit a broadcast.
     listed = company_lists.select(parsing.parse_integer(F.col("tipo_de_dia")).alias("code"))
-    listed = listed.distinct().withColumn("key", surrogate_key(F.col("code")))
-    survivors = merged.select("*", "survivor.*", code).drop("survivor")
+    listed = listed.distinct().withColumn("listed", F.lit(True))
     trips = lookup(survivors, listed, ["code"], costly=True)
 
-    start, arrival = dates.minute_timestamp(F.col("start")), parsing.parse_clock(F.col("chegada"))
+    start = dates.minute_timestamp(F.col("start"))
     return trips.select(
         F.col("line").alias("linha"),
         F.col("bus").alias("veiculo"),
         start.alias("start_ts"),
         dates.date_key(dates.utc_date(start)).alias("sk_data"),
-        key_or_unknown(F.col("key")).alias("sk_empresa"),
-        F.pmod(arrival - F.col("start"), dates.MINUTES_PER_DAY).cast("int").alias("minutes"),
-        F.when(trip.metres() >= 0, trip.metres()).alias("metres"),
-        F.when(trip.riders() >= 0, trip.riders()).alias("riders"),
+        key_or_unknown(F.when(F.col("listed"), surrogate_key(F.col("code")))).alias("sk_empresa"),
+        "minutes",
+        *(F.when(F.col(name) >= 0, F.col(name)).alias(name) for name in ("metres", "riders")),
         "ocorrencia",
         "records",
     )
@@ -98,19 +114,32 @@ def trip_history(records: DataFrame, company_lists: DataFrame) -> DataFrame:
 
 def _with_repairs(records: DataFrame) -> DataFrame:
     """``records`` with ``line``, ``bus`` and ``start``, read in spite of padding, lower case and
-    dates in ISO form. The start is in minutes since the epoch."""
-
-    def trimmed(name: str) -> Column:
-        return F.nullif(F.trim(name), F.lit(""))
-
-    day = F.coalesce(parsing.parse_date(F.trim("viagem")), parsing.parse_iso_date(F.trim("viagem")))
+    dates in ISO form, and an ``age`` that is smallest for the one closed last. The start is in
+    minutes since the epoch."""
+    line = _trimmed("linha")
+    # Translating is slow, and hardly any line needs it.
+    upper_case = F.translate(line, string.ascii_lowercase, string.ascii_uppercase)
     return compute_once(
         records,
-        line=F.translate(trimmed("linha"), string.ascii_lowercase, string.ascii_uppercase),
-        bus=trimmed("veiculo"),
-        start=dates.epoch_minute(day, parsing.parse_clock(F.trim("saida"))),
+        line=F.when(F.upper(line) == line, line).otherwise(upper_case),
+        bus=_trimmed("veiculo"),
+        start=dates.epoch_minute(_day(), _departure()),
+        age=F.coalesce(-F.unix_seconds(trip.closed_at()), F.lit(_NEVER_CLOSED)),
     )
 
 
+def _trimmed(name: str) -> Column:
+    return F.nullif(F.trim(name), F.lit(""))
+
+
+def _day() -> Column:
+    text = F.trim("viagem")
+    return F.coalesce(parsing.parse_date(text), parsing.parse_iso_date(text))
+
+
+def _departure() -> Column:
+    return parsing.parse_clock(F.trim("saida"))
+
+
 def _nulls_last(value: Column, name: str) -> tuple[Column, Column]:
     return value.isNull().alias(f"no_{name}"), value.alias(name)

@@ -20,7 +20,7 @@ from tripmart.plans.curation import publish_trip_history
 from tripmart.plans.gold import Star
 from tripmart.plans.refresh import refresh
 from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF, STAR_INPUTS
-from tripmart.sources.exports import Source, open_source, restore_runs
+from tripmart.sources.exports import Source, in_small_tasks, open_source, restore_runs
 from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import UTF_8
 
@@ -170,7 +170,7 @@ def fact_trip_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_trip_history(spark: SparkSession, folder: str, encoding: str = UTF_8) -> DataFrame:
     """One repaired, deduplicated trip history from the stored log and the raw files."""
-    source = open_source(spark, folder, encoding)
+    source = in_small_tasks(open_source(spark, folder, encoding))
     lake = rehearsal.lake_with_raw_files(source, [layout.TRIP_LOG, layout.COMPANY_LIST])
     publish_trip_history(lake, source)
     return lake.table(layout.TRIP_HISTORY).read()
