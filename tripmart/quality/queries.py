@@ -137,7 +137,8 @@ def refresh_reconciliation(spark: SparkSession, folder: str, encoding: str = UTF
 
 def trips_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The trip log with only the most recently closed record of each trip."""
-    return trip_log.latest_records(*snapshots(spark, folder, TRIP_LOG))
+    source = in_small_tasks(open_source(spark, folder))
+    return trip_log.latest_records(source.snapshot(TRIP_LOG))
 
 
 def trips_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:

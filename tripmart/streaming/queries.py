@@ -7,6 +7,7 @@ one and resumed from its checkpoint for the next, and the query returns what it
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart import layout
 from tripmart.plans import gold, rehearsal, silver
 from tripmart.plans.rehearsal import CLOCK, DELIVERY_CUTOFF
+from tripmart.runtime import session_sized_for
 from tripmart.sources.exports import Source, open_source, restore_runs
 from tripmart.sources.lake import Lake
 from tripmart.sources.raw_csv import UTF_8
@@ -66,7 +68,8 @@ def stream_trip_upsert(spark: SparkSession, folder: str) -> DataFrame:
     source = open_source(spark, folder)
     lake = source.scratch_lake()
     _replay_trips(source, lake, loads.upsert_trips)
-    return loads.current_trips(lake).drop("sk_data")
+    sized = replace(lake, spark=session_sized_for(lake.table(layout.CURRENT_TRIPS).read()))
+    return loads.current_trips(sized).drop("sk_data")
 
 
 def stream_daily_company_trips(spark: SparkSession, folder: str) -> DataFrame:
