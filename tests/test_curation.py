@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, company_list, final_plan, hash_key, settings, trip_log
-from tripmart.plans.curation import rejected_records, trip_history
+from tests.support import (
+    NOW,
+    bag,
+    company_list,
+    deliver,
+    final_plan,
+    hash_key,
+    settings,
+    trip_log,
+)
+from tripmart import layout
+from tripmart.plans import curation
+from tripmart.plans.curation import publish_trip_history, rejected_records, trip_history
+from tripmart.sources.lake import Lake
 
 TRIP = {"viagem": "02/01/2025", "linha": "10A", "veiculo": "7", "saida": "08:00"}
 
 
+def fill(lake, stored, delivered):
+    """Give the lake a snapshot of the trips ``stored`` and a file with the lines ``delivered``."""
+    lake.bronze(layout.TRIP_LOG).write(trip_log(lake.spark, stored), NOW)
+    lake.bronze(layout.COMPANY_LIST).write(company_list(lake.spark, ("1", "Alfa")), NOW)
+    deliver(lake, **{layout.TRIP_LOG: "\n".join(["Viagem;Linha;Veiculo;Saida", *delivered])})
+
+
 def test_the_latest_record_survives_and_then_the_smallest_with_nulls_last(spark, join_mode):
     changes = [
         {"empresa_operadora": "0"},
@@ -45,3 +65,53 @@ def test_closing_times_are_parsed_once_and_a_long_company_list_moves_no_trip(spa
         assert "BroadcastHashJoin" in final_plan(history)
     logical = history._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("RLIKE(data_fechamento") == 1
+
+
+def test_a_stored_record_is_read_once_for_the_rejects_and_once_for_the_history(
+    spark, lake, monkeypatch
+):
+    fill(lake, [TRIP] * 10, [])
+    snapshots = {name: lake.snapshot(name) for name in (layout.TRIP_LOG, layout.COMPANY_LIST)}
+    log, read = snapshots[layout.TRIP_LOG], spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    snapshots[layout.TRIP_LOG] = log.mapInArrow(count, log.schema)
+    monkeypatch.setattr(Lake, "snapshot", lambda _lake, name: snapshots[name])
+    publish_trip_history(lake, lake)
+    assert read.value == 2 * 10
+
+
+@pytest.mark.parametrize(
+    ("stored", "delivered", "history", "rejects"),
+    [
+        pytest.param([], [], [], [], id="empty"),
+        pytest.param([{}, {}], [";;;"], [], ["snapshot"] * 2 + ["delivery.csv"], id="all_null"),
+        pytest.param(
+            [TRIP, TRIP, TRIP | {"veiculo": None}, TRIP | {"linha": None}],
+            ["2025-01-02;10a;7;08:00", "02/01/2025;10A; ;08:00"],
+            [("7", 3), (None, 2)],
+            ["snapshot"],
+            id="repeats",
+        ),
+    ],
+)
+def test_every_record_is_accounted_for(lake, stored, delivered, history, rejects):
+    fill(lake, stored, delivered)
+    publish_trip_history(lake, lake)
+    assert bag(lake.table(layout.TRIP_HISTORY).read().select("veiculo", "records")) == bag(history)
+    assert bag(lake.table(layout.REJECTED_RECORDS).read().select("origin")) == bag(zip(rejects))
+
+
+def test_a_history_that_lost_a_record_is_not_published(lake, monkeypatch):
+    def lossy(records, company_lists):
+        return trip_history(records, company_lists).where("linha = '10A'")
+
+    fill(lake, [TRIP], ["02/01/2025;20;7;08:00"])
+    monkeypatch.setattr(curation, "trip_history", lossy)
+    with pytest.raises(curation.UnaccountedRecordsError, match="1 of 2"):
+        publish_trip_history(lake, lake)
+    assert not lake.table(layout.TRIP_HISTORY).exists()

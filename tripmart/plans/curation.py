@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart import layout
@@ -52,9 +52,11 @@ def publish_trip_history(lake: Lake, source: Source) -> None:
     company_lists = source.snapshot(layout.COMPANY_LIST).select("tipo_de_dia")
     company_lists = company_lists.unionByName(lake.raw(layout.COMPANY_LIST).read(), True)
 
-    rejects = lake.table(layout.REJECTED_RECORDS)
-    rejects.replace(rejected_records(records))
-    expected = records.count() - rejects.read().count()
+    # The search for rejects also counts the records. It has no shuffle, so Spark takes each task's
+    # count once, even if the task runs again.
+    rejects, seen = lake.table(layout.REJECTED_RECORDS), Observation()
+    rejects.replace(rejected_records(records, seen))
+    expected = seen.get["records"] - rejects.read().count()
 
     def account_for(history: DataFrame) -> None:
         merged = history.agg(total(F.col("records"))).first()[0]
@@ -64,13 +66,21 @@ def publish_trip_history(lake: Lake, source: Source) -> None:
     lake.table(layout.TRIP_HISTORY).replace(trip_history(records, company_lists), check=account_for)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The unrepaired records that even a repair leaves without a start or line, with ``reason``."""
+def rejected_records(records: DataFrame, seen: Observation | None = None) -> DataFrame:
+    """The unrepaired records that even a repair leaves without a start or line, with ``reason``.
+
+    Once they are computed, ``seen`` has the number of all ``records``, rejected or not.
+    """
     no_start, no_line = _day().isNull() | _departure().isNull(), _trimmed("linha").isNull()
     reason = F.concat_ws(",", F.when(no_start, "no_start"), F.when(no_line, "no_line"))
     plain = parsing.has_shape(F.concat_ws(" ", "viagem", "saida"), _PLAIN_START)
-    doubtful = ~(present("viagem", "saida") & plain)
-    return records.where((doubtful & no_start) | no_line).withColumn("reason", reason)
+    doubtful = ~(present("viagem", "saida") & plain) | no_line
+    # Spark copies each row that it observes, so only the doubtful ones keep their columns.
+    screened = records.select(F.when(doubtful, F.struct("*")).alias("record"))
+    if seen is not None:
+        screened = screened.observe(seen, F.count("*").alias("records"))
+    suspects = screened.where(present("record")).select("record.*")
+    return suspects.where(no_start | no_line).withColumn("reason", reason)
 
 
 def trip_history(records: DataFrame, company_lists: DataFrame) -> DataFrame:
