@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from tests.support import bag, company_list, trip_log
+import pytest
+
+from tests.support import bag, company_list, final_plan, trip_log
+from tripmart.operators import skew
 from tripmart.reports import reliability
 from tripmart.runtime import materialize
 
+# Made up for the tests.
+TRIP = {"viagem": "02/01/2025", "linha": "10", "veiculo": "7", "saida": "08:00", "extensao": "1000"}
+
 
 def test_spells_cross_days_and_only_their_stretches_are_stored(spark, join_mode, monkeypatch):
     stored = []
@@ -32,3 +38,57 @@ def test_spells_cross_days_and_only_their_stretches_are_stored(spark, join_mode,
     spells = reliability.spells(log, company_list(spark, ("1", "Alfa"), ("19", "Beta")))
     assert bag(spells) == bag([("7", "1", 15, True), ("7", "UNKNOWN", 15, False)])
     assert [rows.where("empresa_operadora = '1'").count() for rows in stored] == [1]
+
+
+@pytest.fixture
+def plan_of_stretches(spark, tmp_path, monkeypatch):
+    """Gives the plan by which some trips, as a stored log, are reduced to stretches."""
+    plans = []
+
+    def note_and_store(rows, purpose):
+        plans.append(final_plan(rows))
+        return materialize(rows, purpose)
+
+    def plan(trips):
+        trip_log(spark, trips).write.parquet(str(tmp_path / "log"))
+        reliability.spells(spark.read.parquet(str(tmp_path / "log")), company_list(spark))
+        return plans[-1]
+
+    monkeypatch.setattr(reliability, "materialize", note_and_store)
+    return plan
+
+
+def test_trips_are_shuffled_and_sorted_once_and_without_their_remarks(plan_of_stretches):
+    plan = plan_of_stretches([TRIP])
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "observacao" not in plan
+
+
+def test_a_flood_of_one_trip_is_reduced_before_it_is_shuffled(plan_of_stretches):
+    plan = plan_of_stretches([TRIP] * (skew.HARMLESS_ROWS + 1))
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_repeats_ties_and_nulls_count_the_same_by_either_route(spark, monkeypatch, hot):
+    changes = [
+        {},
+        {},
+        {"linha": None},
+        {"linha": None},
+        {"linha": ""},
+        {"veiculo": None},
+        {"viagem": None},
+        {"viagem": "2/1/2025"},
+        {"saida": "8:00"},
+        {"veiculo": "8", "tipo_dia": "2"},
+        {"veiculo": "8", "tipo_dia": "1", "extensao": "5000", "ocorrencia": "VI"},
+        {"veiculo": "9", "ocorrencia": "VI", "data_fechamento": "31/02/2025 09:00"},
+        {"veiculo": "9", "extensao": None, "data_fechamento": "03/01/2025 09:00"},
+        {"veiculo": "", "total_usuarios": "1", "observacao": "b"},
+        {"veiculo": "", "total_usuarios": "2", "observacao": "a", "ocorrencia": "VI"},
+    ]
+    monkeypatch.setattr(reliability, "has_hot_key", lambda *_: hot)
+    log = trip_log(spark, [TRIP | change for change in changes])
+    spells = reliability.spells(log, company_list(spark)).drop("codigo_empresa")
+    assert bag(spells) == bag([("7", 3, False), ("8", 5, True), ("9", 0, False), ("", 1, False)])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import company_list, final_plan, settings, trip_log
 from tripmart.operators.intervals import overlapping_pairs
 from tripmart.operators.lookup import lookup
+from tripmart.operators.skew import HARMLESS_ROWS, has_hot_key
 from tripmart.queries import QUERIES
 from tripmart.reports.estimates import vehicle_sketches
 from tripmart.runtime import materialize, scratch_folder, short_lived_results
@@ -136,3 +137,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
+
+
+def test_a_key_is_hot_if_it_has_many_rows_and_a_large_share(spark):
+    number = F.col("id")
+    fifth_is_null = F.when(number % 5 > 0, number).alias("id")
+    many, few = spark.range(200 * HARMLESS_ROWS), spark.range(HARMLESS_ROWS)
+    assert has_hot_key(many.select(fifth_is_null), ["id"])
+    for rows in (many, few.select(fifth_is_null), few.limit(0)):
+        assert not has_hot_key(rows, ["id"])

@@ -74,3 +74,12 @@ def test_a_sized_session_takes_over_settings_and_changes_none(spark, export, mon
         assert spark.conf.getAll == before
     assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert sized.conf.get(SPLIT) == "1024"
+
+
+def test_a_job_of_double_weight_gets_twice_the_shuffle_partitions(spark, export, monkeypatch):
+    trips = spark.read.parquet(f"{export}/{TRIP_LOG}.parquet")
+    monkeypatch.setattr(runtime, "TASK_BYTES", TASK_BYTES)
+    sessions = (runtime.session_sized_for(trips, weight) for weight in (1, 2))
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual, doubled = (int(session.conf.get(name)) for session in sessions)
+    assert doubled // 2 == usual

fleet_reliability_curves: shuffle the trips once, by bus and day

Symptom: Every trip was shuffled twice: with all its columns to drop repeats, then by bus and day to cut the spells.
Evidence: On 0.04 GB of input those two shuffles wrote 260 and 111 MB of 447 MB.
Fix: Both steps share one shuffle and one sort of only the columns that decide the result, in twice the partitions per input byte. A counting pass over two columns keeps the two-shuffle plan if one bus's day is hot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1153 -> 825 s, shuffle 5.81 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.76 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 151 -> 185 MB; at 6 GB of input CPU 5147 -> 3537 s, shuffle 37.80 -> 18.51 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 5.17 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 294 -> 185 MB; with hot keys, at 1 GB of input CPU 1202 -> 862 s, shuffle 5.79 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.81 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 117 -> 185 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,22 @@ from tripmart.sources.exports import Source
 from tripmart.sources.lake import Lake
 
 
-def latest_records(trip_log: DataFrame) -> DataFrame:
-    """The most recently closed record of each trip, without its repeats and earlier versions."""
-    newest_first = trip.closed_at().desc_nulls_last()
-    return deduplicate(trip_log.select(*trip.COLUMNS), trip.KEY, [newest_first])
+def latest_records(
+    trip_log: DataFrame,
+    key: Sequence[str] = trip.KEY,
+    columns: Sequence[str] = trip.COLUMNS,
+    shuffle_by: Sequence[str] = (),
+) -> DataFrame:
+    """The most recently closed record of each trip, without its repeats and earlier versions.
+
+    The result has ``columns``, which include ``key``; the others break ties, from left to right.
+    With ``shuffle_by``, a part of the key, later steps on those columns need no shuffle of their
+    own. Repeats are then dropped only after the shuffle, so none of its keys may be hot.
+    """
+    records = trip_log.select(*columns, trip.closed_at().alias("_closed_at"))
+    if shuffle_by:
+        records = records.repartition(*shuffle_by)
+    return deduplicate(records, key, [F.desc_nulls_last("_closed_at")]).drop("_closed_at")
 
 
 def with_faults(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def company_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_reliability_curves(spark: SparkSession, folder: str) -> DataFrame:
     """How far each company's buses run before a trip is interrupted, as survival curves."""
-    source = in_small_tasks(open_source(spark, folder))
+    # A task holds its sorted trips and their totals at the same time.
+    source = in_small_tasks(open_source(spark, folder), weight=2)
     spells = reliability.spells(source.snapshot(TRIP_LOG), source.snapshot(COMPANY_LIST))
     return reliability.survival_curves(spells)
 

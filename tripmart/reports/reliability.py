@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tripmart.functions import dates, trip
 from tripmart.functions.aggregates import heaviest, total_of_positives
 from tripmart.operators.columns import compute_once, present
+from tripmart.operators.skew import has_hot_key
 from tripmart.plans.code_lists import company_totals
 from tripmart.quality.trip_log import latest_records
 from tripmart.runtime import materialize
 
+# The log's columns after these only break ties between records that are alike for a spell.
+_DECIDING = ("empresa_operadora", "tipo_dia", "chegada", "extensao", "total_usuarios", "ocorrencia")
+
 
 def spells(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     """Each bus's runs from one interruption to the next: ``codigo_empresa``, ``km``, ``failed``.
@@ -22,13 +26,12 @@ def spells(trip_log: DataFrame, company_list: DataFrame) -> DataFrame:
     the last interruption before their day, and joined to the company list.
     """
     start = F.col("start")
-    trips = compute_once(latest_records(trip_log), start=trip.start_minute(), metres=trip.metres())
-    trips = trips.where(present("veiculo", "start")).select(
+    trips = _latest_trips(trip_log).select(
         "veiculo",
-        F.floor(start / dates.MINUTES_PER_DAY).alias("day"),
+        "day",
         start,
         "empresa_operadora",
-        "metres",
+        trip.metres().alias("metres"),
         F.when(F.col("ocorrencia") == trip.INTERRUPTED, start).alias("failure"),
     )
     last_failure = F.max("failure")
@@ -75,3 +78,18 @@ def survival_curves(bus_spells: DataFrame) -> DataFrame:
     at_risk = F.sum(failed + F.col("unfinished")).over(company.orderBy(F.desc("km")))
     survival = F.product(1 - failed / F.col("at_risk")).over(company.orderBy("km"))
     return counts.withColumn("at_risk", at_risk).withColumn("survival", survival)
+
+
+def _latest_trips(trip_log: DataFrame) -> DataFrame:
+    """The latest record of each trip that has a bus and a ``start``, with its ``day``.
+
+    They come out shuffled by bus and day and sorted by start, as the spells need them. Only if one
+    bus's day is hot are they shuffled by trip, so that its repeats do not all go to one task.
+    """
+    dated = trip_log.where(present("veiculo", "viagem"))
+    records = compute_once(dated, start=trip.start_minute()).where(present("start"))
+    records = records.withColumn("day", F.floor(F.col("start") / dates.MINUTES_PER_DAY))
+    # A start can be written in one way only, so this key tells the same trips apart as the log's.
+    key = ("veiculo", "day", "start", "linha")
+    shuffle_by = () if has_hot_key(dated, ["veiculo", "viagem"]) else ("veiculo", "day")
+    return latest_records(records, key, (*key, *_DECIDING), shuffle_by)

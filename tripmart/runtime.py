@@ -41,15 +41,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def session_sized_for(rows: DataFrame) -> SparkSession:
+def session_sized_for(rows: DataFrame, weight: int = 1) -> SparkSession:
     """A session in which a job on the stored table ``rows`` gets more tasks, not larger ones.
 
     Spark sizes tasks by compressed bytes, and only when a result is computed. So the settings go
     into a copy of the table's session, which the result keeps; the caller's own is left alone.
     Settings that ask for smaller tasks hold. A table that fits one task keeps its session.
+    If the job holds more than usual per stored byte, let the table count ``weight`` times.
     """
     spark = rows.sparkSession
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = weight * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size <= TASK_BYTES:
         return spark
     sized = spark.newSession()

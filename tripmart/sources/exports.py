@@ -76,9 +76,9 @@ def open_source(spark: SparkSession, folder: str, encoding: str = UTF_8) -> Sour
     return Lake(spark, root.uri, encoding) if is_lake else Export(spark, root.uri)
 
 
-def in_small_tasks(source: Source) -> Source:
+def in_small_tasks(source: Source, weight: int = 1) -> Source:
     """``source`` for a job that sorts or hashes single trips, and so must bound a task's rows."""
-    return replace(source, spark=session_sized_for(source.snapshot(TRIP_LOG)))
+    return replace(source, spark=session_sized_for(source.snapshot(TRIP_LOG), weight))
 
 
 def snapshots(spark: SparkSession, folder: str, *datasets: str) -> list[DataFrame]:
