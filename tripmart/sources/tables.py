stream_trip_upsert: shuffle a batch once, by ranges of the trip key

Symptom: Each batch was shuffled by trip to pick its winners and again by day to write them; reading the table then scattered the rows once more.
Evidence: On 0.04 GB of input these shuffles wrote 199, 196 and 218 MB (rounded by stage), 611 MB in all.
Fix: One range shuffle both picks the winners and lays out the days, and the read keeps the now adjacent trips together, in twice the partitions per stored byte. A counting pass keeps the two-shuffle plan for a batch flooded by one trip.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1583 -> 1618 s, shuffle 6.90 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.70 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 7990 -> 8007 s, shuffle 43.83 -> 18.28 GB, spill 5.45 -> 0.00 GB, read 13.39 -> 16.44 GB, longest task 68 -> 34 s, peak JVM execution memory of a task 2517 -> 470 MB; with hot keys, at 1 GB of input CPU 1814 -> 1682 s, shuffle 6.86 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.89 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 839 -> 436 MB.

@@ -308,3 +308,21 @@ class StoredTable:
         with default_setting(self._spark, LISTING_TASKS, cores):
             rows = reader.parquet(*(folder.pattern for folder in folders))
         return rows.select(*map(named, version.schema.names))
+
+
+class ArrangedTable(StoredTable):
+    """A partitioned table that writes rows from the tasks they are in, without another shuffle.
+
+    Each task makes a file for each partition that it has rows of. So the writer must bring a
+    partition's rows together itself, also in what it combines for a compaction.
+    """
+
+    @classmethod
+    def of(cls, table: StoredTable) -> ArrangedTable:
+        """The same table as ``table``, for such a writer."""
+        return cls(table.name, table.folder, table.partition_by)
+
+    def _write(self, rows: DataFrame, folder: StoragePath) -> StoragePath:
+        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
+            rows.write.partitionBy(self.partition_by).parquet(folder.uri)
+        return folder

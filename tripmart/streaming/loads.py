@@ -12,8 +12,10 @@ from tripmart import layout
 from tripmart.functions import trip
 from tripmart.functions.run_ids import parse_run_id
 from tripmart.operators.ranking import deduplicate
+from tripmart.operators.skew import has_hot_key
 from tripmart.plans import companies, gold, maintenance, silver
 from tripmart.sources.lake import Lake
+from tripmart.sources.tables import ArrangedTable
 from tripmart.streaming import batches
 
 # What the table of current records keeps of a trip, in the order in which ties are broken.
@@ -45,23 +47,31 @@ def load_fact(lake: Lake, interval: str | None = None) -> StreamingQuery:
 
 
 def upsert_trips(lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep the most recently closed record of each trip; an older one that comes late loses."""
-    records = batches.arriving_trips(lake).select(
-        *trip.KEY,
-        trip.closed_at().alias("closed_at"),
-        *RECORD_COLUMNS,
-        trip.day_key().alias("sk_data"),
-    )
+    """Keep the most recently closed record of each trip; an older one that comes late loses.
+
+    A trip's key starts with its day. So one shuffle by ranges of keys serves both to pick a batch's
+    winners and to write a small day from one or two tasks, and a hot day from many. No range can
+    split the records of one trip: a batch that is flooded with those is reduced before it moves.
+    """
+    table = ArrangedTable.of(lake.table(layout.CURRENT_TRIPS))
 
     def store(arrived: DataFrame, batch: str) -> None:
-        batches.append_changes(lake.table(layout.CURRENT_TRIPS), _winners, _winners(arrived), batch)
+        if has_hot_key(arrived, trip.KEY):
+            changes = _winners_by_day(_parsed(arrived))
+        else:
+            changes = _winners(_parsed(arrived.repartitionByRange(*trip.KEY)))
+        batches.append_changes(table, _winners_by_day, changes, batch)
 
+    records = batches.arriving_trips(lake).select(*trip.KEY, "data_fechamento", *RECORD_COLUMNS)
     return batches.start(lake, "trip_upsert", records, store, interval)
 
 
 def current_trips(lake: Lake) -> DataFrame:
     """The record of each trip that :func:`upsert_trips` holds. A filter on ``sk_data`` prunes."""
-    return _winners(lake.table(layout.CURRENT_TRIPS).read())
+    # A bus's trips on one line and day are stored side by side, and compress well if they stay so.
+    # They are few: each batch has left one row per departure at most.
+    stored = lake.table(layout.CURRENT_TRIPS).read()
+    return _winners(stored.repartition("viagem", "linha", "veiculo"))
 
 
 def sync_companies(lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -87,5 +97,18 @@ def sync_companies(lake: Lake, interval: str | None = None) -> StreamingQuery:
     return batches.start(lake, "company_sync", snapshots.announcements(), store, interval)
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    return records.select(
+        *trip.KEY,
+        trip.closed_at().alias("closed_at"),
+        *RECORD_COLUMNS,
+        trip.day_key().alias("sk_data"),
+    )
+
+
 def _winners(records: DataFrame) -> DataFrame:
     return deduplicate(records, ["sk_data", *trip.KEY], [F.desc_nulls_last("closed_at")])
+
+
+def _winners_by_day(records: DataFrame) -> DataFrame:
+    return _winners(records).hint("rebalance", "sk_data")

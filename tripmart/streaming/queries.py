@@ -68,7 +68,9 @@ def stream_trip_upsert(spark: SparkSession, folder: str) -> DataFrame:
     source = open_source(spark, folder)
     lake = source.scratch_lake()
     _replay_trips(source, lake, loads.upsert_trips)
-    sized = replace(lake, spark=session_sized_for(lake.table(layout.CURRENT_TRIPS).read()))
+    stored = lake.table(layout.CURRENT_TRIPS).read()
+    # Being sorted by key, the table has more rows to a byte.
+    sized = replace(lake, spark=session_sized_for(stored, weight=2))
     return loads.current_trips(sized).drop("sk_data")
 
 
